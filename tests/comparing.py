@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -51,6 +51,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
                 assert math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-7), (row, twin)
 
 
+def assert_same_records(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+    """As `assert_same_rows`, for expected rows that name their values."""
+    columns = actual.columns
+    assert_same_rows(actual, [[record.get(name) for name in columns] for record in expected])
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
@@ -59,6 +65,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of DuckDB SQL over the tables in ``data_dir``."""
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL over the same tables."""
     with database(data_dir) as connection:

@@ -14,6 +14,7 @@ from tripledger.functions.reading import TOTAL_TYPE, UNITS, day_month_year
 from tripledger.functions.text import folded, non_blank
 from tripledger.journals.postings import DETAIL, LEGS
 from tripledger.operators.medians import doubled_median
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
@@ -101,17 +102,14 @@ def revalue_fallbacks(lines: DataFrame) -> DataFrame:
         .withColumn("known", F.expr("IF(rate IS NULL OR day IS NULL, NULL, struct(day, rate))"))
         .select("sales_currency", "day", F.last("known", True).over(so_far).alias("latest"))
     )
-    return (
-        foreign.where("billed IS NULL AND posted IS NOT NULL")
-        .join(rates, ["sales_currency", "day"], "left")
-        .selectExpr(
-            "line_id",
-            "sales_currency",
-            "posted",
-            "latest.day AS rate_date",
-            "latest.rate",
-            "posted * latest.rate AS revalued",
-        )
+    unconverted = foreign.where("billed IS NULL AND posted IS NOT NULL")
+    return lookup(unconverted, rates, ["sales_currency", "day"], "left").selectExpr(
+        "line_id",
+        "sales_currency",
+        "posted",
+        "latest.day AS rate_date",
+        "latest.rate",
+        "posted * latest.rate AS revalued",
     )
 
 
@@ -126,9 +124,9 @@ def fare_outliers(
     route = ["line_type", "route"]
     tickets = checkpointed(
         lines.where(is_ticket(F.col("line_type")))
-        .select("line_id", "line_type", folded("routing").alias("route"), CARD.amount("net").alias("net"))
+        .withColumns({"route": folded("routing"), "net": CARD.amount("net")})
         .where("route IS NOT NULL AND net > 0")
-        .selectExpr("*", f"CAST(net * {UNITS} AS bigint) AS units")
+        .selectExpr("line_id", *route, "net", f"CAST(net * {UNITS} AS bigint) AS units")
     )
     # Doubling at each median keeps all values whole, so the comparisons below are exact.
     medians = checkpointed(
@@ -136,13 +134,14 @@ def fare_outliers(
         .where(f"size >= {min_tickets}")
         .selectExpr(*route, "size AS tickets", "doubled_median AS median2")
     )
-    compared = tickets.join(medians, route).selectExpr("*", "abs(2 * units - median2) AS distance2")
+    compared = lookup(tickets, medians, route).selectExpr(
+        "*", "abs(2 * units - median2) AS distance2"
+    )
     spread = doubled_median(compared, route, "distance2").selectExpr(
         *route, "doubled_median AS spread4"
     )
     return (
-        compared.where(f"2BD * units > {multiple}BD * median2")
-        .join(spread, route)
+        lookup(compared.where(f"2BD * units > {multiple}BD * median2"), spread, route)
         .where(f"4BD * units > 2BD * median2 + {spreads}BD * spread4")
         .selectExpr(
             "line_id",

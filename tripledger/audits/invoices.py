@@ -11,6 +11,7 @@ from tripledger.functions.coding import compact_invoice_no
 from tripledger.functions.descriptions import RECEIPT_COLUMNS, receipt_reference
 from tripledger.journals.card import card_invoices, payable_amount
 from tripledger.operators.ordering import MAX, by_id, with_preceding
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
@@ -27,7 +28,7 @@ def number_collisions(lines: DataFrame) -> DataFrame:
         )
     )
     shared = invoices.groupBy("printed_no").agg(row_count("spellings")).where("spellings > 1")
-    return invoices.join(shared, "printed_no").select(
+    return lookup(invoices, shared, ["printed_no"]).select(
         "invoice_key", "printed_no", "spellings", "lines", "first_line_id", "payable"
     )
 
@@ -47,8 +48,7 @@ def reference_mismatches(lines: DataFrame) -> DataFrame:
     )
     stray = "own_reference <> payable_reference"
     return (
-        parts.withColumn("own_reference", receipt_reference())
-        .join(payables, "invoice_key")
+        lookup(parts.withColumn("own_reference", receipt_reference()), payables, ["invoice_key"])
         .groupBy("invoice_key", "payable_reference")
         .agg(
             F.expr("sum(lines) AS lines"),

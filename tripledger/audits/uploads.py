@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.feeds import Feed, FeedLines
+from tripledger.feeds import Feed, FeedLines, of_feed
 from tripledger.functions.aggregates import row_count, total
 from tripledger.operators.ordering import by_id, with_row_number
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
+from tripledger.sinks.tables import staged
 from tripledger.sources.tables import cell_columns, per_feed, received_files, typed_lines
 
 _FILE = ["feed", "file_id"]
@@ -38,7 +40,7 @@ def _with_original(files: DataFrame) -> DataFrame:
         .agg(F.expr("min(file_id) AS original_file_id"), row_count("copies"))
         .where("copies > 1")
     )
-    return files.join(originals, content)
+    return lookup(files, originals, content)
 
 
 def repeated_uploads(tables: FeedLines) -> DataFrame:
@@ -63,9 +65,9 @@ def repeated_uploads(tables: FeedLines) -> DataFrame:
         .groupBy(*_FILE)
         .agg(row_count("lines"), F.expr("sum(decimal(hash(cells))) AS fingerprint"))
     )
-    suspects = checkpointed(_with_original(rough).select(*_FILE))
+    suspects = staged(_with_original(rough).select(*_FILE))
     narrowed = {
-        feed: lines.join(suspects.where(F.col("feed") == feed.name), "file_id", "left_semi")
+        feed: lookup(lines, of_feed(suspects, feed), ["file_id"], "left_semi")
         for feed, lines in tables.items()
     }
     hashed = checkpointed(

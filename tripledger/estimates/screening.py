@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import FeedLines
 from tripledger.functions.coding import compact_invoice_no
 from tripledger.operators import bloom
+from tripledger.operators.rows import lookup
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import received_files, typed_lines
 
@@ -16,11 +17,9 @@ _INVOICE = ["feed", "printed_no"]
 
 def received_invoices(tables: FeedLines, uploads: DataFrame) -> DataFrame:
     """Each invoice, by its number without spaces, with its first and last time of arrival."""
+    mentions = typed_lines(tables, "feed", "file_id", "invoice_key").dropna().distinct()
     return (
-        typed_lines(tables, "feed", "file_id", "invoice_key")
-        .where("invoice_key IS NOT NULL")
-        .distinct()
-        .join(received_files(uploads), ["feed", "file_id"])
+        lookup(mentions, received_files(uploads), ["feed", "file_id"])
         .groupBy("feed", compact_invoice_no("invoice_key").alias("printed_no"))
         .agg(
             F.expr("min(received_at) AS first_received"),

@@ -147,6 +147,11 @@ FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 FeedLines = Mapping[Feed, DataFrame]
 
 
+def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows whose ``feed`` column names the given feed."""
+    return rows.where(f"feed = '{feed.name}'")
+
+
 def by_feed(value: Callable[[Feed], str], otherwise: str = "NULL") -> Column:
     """Choose a SQL value by the ``feed`` column."""
     cases = " ".join(f"WHEN '{feed.name}' THEN {value(feed)}" for feed in FEEDS)

@@ -44,7 +44,7 @@ def non_blank(text: Column | str) -> Column:
 
 def folded(text: Column | str) -> Column:
     """The form in which names compare: trimmed, lower case, single spaces; null if blank."""
-    return F.lower(F.regexp_replace(non_blank(text), f"[{WHITE_SPACE}]+", " "))
+    return F.lower(F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit("")))
 
 
 def printed(text: Column | str, null_text: str = NULL_TEXT) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.feeds import CARD, FEEDS, FEEDS_BY_NAME, Feed
+from tripledger.feeds import CARD, FEEDS, FEEDS_BY_NAME, Feed, of_feed
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.reading import day_month_year, integer_code, is_unreadable
 from tripledger.intake.checks import missing_headers
@@ -21,9 +21,10 @@ from tripledger.journals.hotel import ABSENT_COLUMNS
 from tripledger.journals.postings import journal_stats
 from tripledger.ledger.exports import write_journal_workbooks
 from tripledger.operators.ordering import BATCH_ORDER
-from tripledger.operators.rows import stack
-from tripledger.runtime import cached, checkpointed, together
+from tripledger.operators.rows import lookup, stack
+from tripledger.runtime import cached, together
 from tripledger.sinks.store import Store
+from tripledger.sinks.tables import staged
 from tripledger.sources.inbox import read_inbox
 from tripledger.sources.records import OK, file_lines, header_place, parse_files
 
@@ -62,7 +63,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
         return f"present & {bit[column]} = 0"
 
     batches = (
-        parsed.where(F.col("feed") == feed.name)
+        of_feed(parsed, feed)
         .groupBy("batch_id", "feed")
         .agg(
             row_count("files"),
@@ -98,7 +99,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
 def batch_journals(lines: DataFrame, batches: DataFrame, feed: Feed) -> DataFrame:
     """The journals of the batches that `validate_batches` finds no error in."""
     sound = batches.where("error IS NULL").select("batch_id", ABSENT_COLUMNS)
-    return feed_journal(feed, lines.join(sound, "batch_id"), BATCH_ORDER)
+    return feed_journal(feed, lookup(lines, sound, ["batch_id"]), BATCH_ORDER)
 
 
 def _run_log(batches: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def post_batches(parsed: DataFrame, feed: Feed, store: Store) -> None:
     ``run_log`` each batch's outcome and counts. ``parsed`` is read twice, so it should be cached.
     """
     with cached(file_lines(parsed, feed)) as lines:
-        batches = checkpointed(validate_batches(parsed, lines, feed))
+        batches = staged(validate_batches(parsed, lines, feed))
         journal = store.append("journal", batch_journals(lines, batches, feed))
     log = _run_log(batches.join(journal_stats(journal, "batch_id"), "batch_id", "left"))
     folder = f"{store.folder}/workbooks"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import CARD, FEEDS_BY_NAME, Feed, by_feed
 from tripledger.functions.aggregates import row_count
 from tripledger.headers import ENGLISH_NAMES
+from tripledger.operators.rows import lookup
 from tripledger.sources.records import OK, header_place
 
 
@@ -57,7 +58,7 @@ def mark_copies(described: DataFrame) -> DataFrame:
         .agg(F.expr("min(file_id) AS original"), row_count("copies"))
         .where("copies > 1")
     )
-    return described.join(originals, ["feed", "digest"], "left").selectExpr(
+    return lookup(described, originals, ["feed", "digest"], "left").selectExpr(
         *described.drop("digest").columns, "nullif(original, file_id) AS copy_of"
     )
 
@@ -85,7 +86,8 @@ def file_layouts(parsed: DataFrame) -> DataFrame:
     usual = layouts.groupBy("feed").agg(
         F.expr("min_by(headers, struct(-files, first_file_id)) AS usual")
     )
-    return layouts.join(usual, "feed").select(
+    # There is one usual layout per feed.
+    return layouts.join(F.broadcast(usual), "feed").select(
         "feed",
         "first_file_id",
         "files",

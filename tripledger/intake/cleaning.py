@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.headers import ENGLISH_NAMES
 from tripledger.intake.checks import english_headers
-from tripledger.sinks.workbooks import Sheet, text_cells, write_workbooks
+from tripledger.sinks.workbooks import Sheet, write_workbooks
 from tripledger.sources.records import split_cells, unless_missing
 
 CLEAN_SHEET = "Sheet1"
@@ -50,11 +50,11 @@ def name_collisions(parsed: DataFrame) -> DataFrame:
 
 def write_clean_workbooks(cleaned: DataFrame, folder: str) -> DataFrame:
     """Write each statement of `clean_statements` as a workbook, and return the manifest."""
-    labels = cleaned.where("record_no = 0").selectExpr("file_id", "cells AS names")
     return write_workbooks(
-        cleaned.where("record_no > 0").join(labels, "file_id"),
+        cleaned.where("record_no > 0"),
         folder,
-        Sheet(F.lit(CLEAN_SHEET), F.col("names"), text_cells("cells")),
+        Sheet(F.lit(CLEAN_SHEET), F.col("names"), ["cells"]),
         shard_by=["file_id"],
         order_by=["record_no"],
+        shards=cleaned.where("record_no = 0").selectExpr("file_id", "cells AS names"),
     )

@@ -142,6 +142,11 @@ def post_card_invoices(
     )
 
 
+def card_totals(lines: DataFrame, feed: Feed = CARD, order: RowOrder = LINE_ORDER) -> DataFrame:
+    """The payable and the tax posting of each card invoice."""
+    return post_card_invoices(card_invoices(lines, feed, order), feed, order)
+
+
 def card_payable(lines: DataFrame, feed: Feed = CARD, order: RowOrder = LINE_ORDER) -> DataFrame:
     """One posting per card invoice that credits the gross of its items, rounded to cents."""
     return post_card_invoices(card_invoices(lines, feed, order), feed, order, legs=[PAYABLE])
@@ -152,22 +157,18 @@ def card_tax(lines: DataFrame, feed: Feed = CARD, order: RowOrder = LINE_ORDER)
     return post_card_invoices(card_invoices(lines, feed, order), feed, order, legs=[TAX])
 
 
-def card_detail(
-    lines: DataFrame,
+def post_card_lines(
+    coded: DataFrame,
     feed: Feed = CARD,
     order: RowOrder = LINE_ORDER,
     *,
     strict: bool = False,
-    carried: int | None = None,
     wording: CardWording = FULL_WORDING,
 ) -> DataFrame:
-    """One coded posting per card line with its net.
-
-    ``carried`` is the activity handed on by lines that were posted earlier.
-    """
+    """The detail postings of card lines that `card_activity` has given their activity."""
     read_date = strictly(day_month_year) if strict else day_month_year
     read_account = strictly(integer_code) if strict else integer_code
-    coded = card_activity(_checked(lines, feed, order), order, carried).withColumns(
+    worded = coded.withColumns(
         {
             "invoice_key": F.col("invoice_no"),
             "invoice_no": wording.invoice_no("invoice_no"),
@@ -176,7 +177,7 @@ def card_detail(
     )
     project = F.col("project_no")
     return post(
-        coded,
+        worded,
         feed,
         order,
         leg=F.lit(DETAIL),
@@ -192,6 +193,16 @@ def card_detail(
     )
 
 
+def card_detail(
+    lines: DataFrame, feed: Feed = CARD, order: RowOrder = LINE_ORDER, carried: int | None = None
+) -> DataFrame:
+    """One coded posting per card line with its net.
+
+    ``carried`` is the activity handed on by lines that were posted earlier.
+    """
+    return post_card_lines(card_activity(_checked(lines, feed, order), order, carried), feed, order)
+
+
 def card_journal(
     lines: DataFrame,
     feed: Feed = CARD,
@@ -212,9 +223,10 @@ def card_journal(
     Raises:
         MissingColumnsError: naming every required column that ``lines`` lacks.
     """
+    coded = card_activity(_checked(lines, feed, order), order)
     return union_legs(
         post_card_invoices(card_invoices(lines, feed, order), feed, order, wording=wording),
-        card_detail(lines, feed, order, strict=strict, wording=wording),
+        post_card_lines(coded, feed, order, strict=strict, wording=wording),
     )
 
 

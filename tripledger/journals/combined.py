@@ -1,42 +1,41 @@
-"""The journals of several feeds as one ledger, and views of it."""
+"""The journal of any feed, and the journals of several feeds as one ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed, FeedLines
-from tripledger.journals.card import card_detail, card_journal
-from tripledger.journals.hotel import (
-    hotel_expense_detail,
-    hotel_expense_journal,
-    hotel_invoice_detail,
-    hotel_invoice_journal,
-)
-from tripledger.journals.postings import JOURNAL_COLUMNS, journal_stats, with_sort_key
+from tripledger.journals import card, hotel
+from tripledger.journals.postings import journal_stats, union_legs, with_sort_key
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
-from tripledger.operators.positions import head_rows, number_rows, tail_rows
+from tripledger.operators.positions import number_rows
 from tripledger.sources.tables import per_feed
 
-_JOURNALS = {
-    CARD.name: card_journal,
-    HOTEL_INVOICE.name: hotel_invoice_journal,
-    HOTEL_EXPENSE.name: hotel_expense_journal,
+_TOTALS = {
+    CARD.name: card.card_totals,
+    HOTEL_INVOICE.name: hotel.hotel_invoice_totals,
+    HOTEL_EXPENSE.name: hotel.hotel_expense_totals,
 }
 _DETAILS = {
-    CARD.name: card_detail,
-    HOTEL_INVOICE.name: hotel_invoice_detail,
-    HOTEL_EXPENSE.name: hotel_expense_detail,
+    CARD.name: card.card_detail,
+    HOTEL_INVOICE.name: hotel.hotel_invoice_detail,
+    HOTEL_EXPENSE.name: hotel.hotel_expense_detail,
 }
 
-# The sections of a preview, by first and last entry number, and the length of its tail.
-PREVIEW_SECTIONS = {"head": (1, 10), "range_a": (3, 7), "range_b": (8, 13)}
-PREVIEW_TAIL = 5
+
+def feed_totals(feed: Feed, lines: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
+    """The payable and tax postings of any feed."""
+    return _TOTALS[feed.name](lines, feed, order)
+
+
+def feed_details(feed: Feed, lines: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
+    """The detail postings of any feed."""
+    return _DETAILS[feed.name](lines, feed, order)
 
 
 def feed_journal(feed: Feed, lines: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
-    """The journal of any feed."""
-    return _JOURNALS[feed.name](lines, feed, order)
+    """The whole journal of any feed."""
+    return union_legs(feed_totals(feed, lines, order), feed_details(feed, lines, order))
 
 
 def with_posting_date(feed: Feed, postings: DataFrame) -> DataFrame:
@@ -51,9 +50,7 @@ def ledger(tables: FeedLines) -> DataFrame:
 
 def ledger_details(tables: FeedLines) -> DataFrame:
     """Only the detail leg of `ledger`."""
-    return per_feed(
-        tables, lambda feed, lines: with_posting_date(feed, _DETAILS[feed.name](lines, feed))
-    )
+    return per_feed(tables, lambda feed, lines: with_posting_date(feed, feed_details(feed, lines)))
 
 
 def entry_counts(tables: FeedLines) -> DataFrame:
@@ -66,24 +63,3 @@ def numbered_entries(postings: DataFrame) -> DataFrame:
     keyed, sort_key = with_sort_key(postings)
     others = [name for name in postings.columns if name != "feed"]
     return number_rows(keyed, ["feed"], sort_key, "entry_no").select("feed", "entry_no", *others)
-
-
-def preview(feed: Feed, journal: DataFrame, order: RowOrder = LINE_ORDER) -> DataFrame:
-    """The first entries, two ranges and the last entries of a journal, without sorting it."""
-    keyed, sort_key = with_sort_key(with_posting_date(feed, journal), order)
-    sections = ", ".join(
-        f"IF(entry_no BETWEEN {first} AND {last}, '{name}', NULL)"
-        for name, (first, last) in PREVIEW_SECTIONS.items()
-    )
-    # Both windows run over the few rows that the limits leave.
-    front = (
-        head_rows(keyed, max(last for _, last in PREVIEW_SECTIONS.values()), sort_key)
-        .withColumn("entry_no", F.row_number().over(Window.orderBy(*sort_key)))
-        .withColumn("section", F.expr(f"explode(array_compact(array({sections})))"))
-    )
-    from_end = F.row_number().over(Window.orderBy(*map(F.desc, sort_key)))
-    entries = journal.groupBy().count().scalar()
-    back = tail_rows(keyed, PREVIEW_TAIL, sort_key).withColumns(
-        {"entry_no": entries + 1 - from_end, "section": F.lit("tail")}
-    )
-    return front.unionByName(back).select("section", "entry_no", *JOURNAL_COLUMNS)

@@ -75,7 +75,13 @@ def _details(lines: DataFrame, feed: Feed, order: RowOrder, invoice_no: Column)
     )
 
 
-def _invoice_legs(lines: DataFrame, feed: Feed, order: RowOrder, legs: Sequence[str]) -> DataFrame:
+def hotel_invoice_totals(
+    lines: DataFrame,
+    feed: Feed = HOTEL_INVOICE,
+    order: RowOrder = LINE_ORDER,
+    legs: Sequence[str] = INVOICE_LEGS,
+) -> DataFrame:
+    """The payable and the tax posting of each hotel invoice, or only the given ``legs``."""
     wording = by_leg(descriptions.PAYABLE_WORDING, descriptions.TAX_WORDING)
     return post(
         with_legs(_invoices(lines, feed, order, texts=[]), legs),
@@ -88,7 +94,13 @@ def _invoice_legs(lines: DataFrame, feed: Feed, order: RowOrder, legs: Sequence[
     )
 
 
-def _expense_legs(lines: DataFrame, feed: Feed, order: RowOrder, legs: Sequence[str]) -> DataFrame:
+def hotel_expense_totals(
+    lines: DataFrame,
+    feed: Feed = HOTEL_EXPENSE,
+    order: RowOrder = LINE_ORDER,
+    legs: Sequence[str] = INVOICE_LEGS,
+) -> DataFrame:
+    """The payable and the tax posting of each expense invoice, or only the given ``legs``."""
     texts = [*descriptions.RECEIPT_COLUMNS, *descriptions.HOTEL_SEGMENTS, ABSENT_COLUMNS]
     invoice_no = descriptions.receipt_reference()
     return post(
@@ -106,14 +118,14 @@ def hotel_invoice_payable(
     lines: DataFrame, feed: Feed = HOTEL_INVOICE, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """One posting per hotel invoice that credits its summed gross, unrounded."""
-    return _invoice_legs(lines, feed, order, [PAYABLE])
+    return hotel_invoice_totals(lines, feed, order, [PAYABLE])
 
 
 def hotel_invoice_tax(
     lines: DataFrame, feed: Feed = HOTEL_INVOICE, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """One posting per hotel invoice with its summed VAT."""
-    return _invoice_legs(lines, feed, order, [TAX])
+    return hotel_invoice_totals(lines, feed, order, [TAX])
 
 
 def hotel_invoice_detail(
@@ -128,7 +140,7 @@ def hotel_invoice_journal(
 ) -> DataFrame:
     """The payable, tax and detail postings of centrally billed hotel stays."""
     return union_legs(
-        _invoice_legs(lines, feed, order, INVOICE_LEGS), hotel_invoice_detail(lines, feed, order)
+        hotel_invoice_totals(lines, feed, order), hotel_invoice_detail(lines, feed, order)
     )
 
 
@@ -136,14 +148,14 @@ def hotel_expense_payable(
     lines: DataFrame, feed: Feed = HOTEL_EXPENSE, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """One posting per expense invoice that credits its summed gross, under its first receipt."""
-    return _expense_legs(lines, feed, order, [PAYABLE])
+    return hotel_expense_totals(lines, feed, order, [PAYABLE])
 
 
 def hotel_expense_tax(
     lines: DataFrame, feed: Feed = HOTEL_EXPENSE, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """One posting per expense invoice with its summed VAT, under its first receipt."""
-    return _expense_legs(lines, feed, order, [TAX])
+    return hotel_expense_totals(lines, feed, order, [TAX])
 
 
 def hotel_expense_detail(
@@ -161,5 +173,5 @@ def hotel_expense_journal(
     Where a billing amount is missing, the sales-currency amount is posted unconverted.
     """
     return union_legs(
-        _expense_legs(lines, feed, order, INVOICE_LEGS), hotel_expense_detail(lines, feed, order)
+        hotel_expense_totals(lines, feed, order), hotel_expense_detail(lines, feed, order)
     )

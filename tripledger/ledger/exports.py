@@ -17,7 +17,7 @@ from tripledger.journals.postings import (
 )
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
 from tripledger.sinks.tables import write_table
-from tripledger.sinks.workbooks import SHEET_ENTRIES, Sheet, typed_cells, write_workbooks
+from tripledger.sinks.workbooks import SHEET_ENTRIES, Sheet, write_workbooks
 
 
 def _control_figures(sort_key: list[str]) -> dict[str, Column]:
@@ -38,7 +38,7 @@ def write_journal_workbooks(
     return write_workbooks(
         keyed,
         folder,
-        Sheet(F.lit(feed.sheet), F.lit(list(labels.values())), typed_cells(keyed, list(labels))),
+        Sheet(F.lit(feed.sheet), F.lit(list(labels.values())), list(labels)),
         shard_by=["feed", *order.within],
         order_by=sort_key,
         figures={"total": total("amount")},
@@ -57,7 +57,7 @@ def write_monthly_workbooks(
     sheet = Sheet(
         name=by_feed(lambda feed: f"'{feed.sheet}'"),
         labels=by_feed(labels),
-        cells=typed_cells(keyed, list(JOURNAL_COLUMNS)),
+        columns=list(JOURNAL_COLUMNS),
     )
     return write_workbooks(
         keyed,

@@ -6,69 +6,64 @@ ids. Only the latest should stay posted; a latest version without lines withdraw
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.feeds import Feed, FeedLines, by_feed
+from tripledger.feeds import Feed, FeedLines, by_feed, of_feed
 from tripledger.functions.aggregates import money, total
-from tripledger.journals.combined import ledger
+from tripledger.journals.combined import feed_journal
 from tripledger.operators.ordering import LAST, by_id, with_preceding, with_row_number
-from tripledger.operators.rows import stack
+from tripledger.operators.rows import lookup, stack
 from tripledger.runtime import checkpointed
-from tripledger.sinks.store import Store, changes_between
+from tripledger.sinks.tables import staged
 from tripledger.sources.tables import cell_columns, per_feed
 
 _STATEMENT = ["feed", "file_name"]
-_POSTING_KEY = ["feed", "leg", "line_id"]
 _CORRECTION_KEY = ["feed", "invoice_key", "account_code", "cost_centre", "project_no", "tax_code"]
 
 
-def _one_version(tables: FeedLines, uploads: DataFrame, pick: Callable[[str], Column]) -> FeedLines:
-    kept = uploads.groupBy(*_STATEMENT).agg(pick("file_id").alias("kept"))
-    others = checkpointed(
-        uploads.join(kept, _STATEMENT).where("file_id <> kept").select("feed", "file_id")
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """The uploads of statements with several versions: ``feed, file_id, earliest, latest``."""
+    spans = (
+        uploads.groupBy(*_STATEMENT)
+        .agg(F.expr("min(file_id) AS first_id"), F.expr("max(file_id) AS last_id"))
+        .where("first_id < last_id")
+    )
+    return staged(
+        lookup(uploads, spans, _STATEMENT)
+        .selectExpr("feed", "file_id", "file_id = first_id AS earliest", "file_id = last_id AS latest")
+        .distinct()
     )
-    return {
-        feed: lines.join(others.where(F.col("feed") == feed.name), "file_id", "left_anti")
-        for feed, lines in tables.items()
-    }
-
-
-def earliest_lines(tables: FeedLines, uploads: DataFrame) -> FeedLines:
-    """The lines of each statement's first version, and those without an upload."""
-    return _one_version(tables, uploads, F.min)
 
 
-def current_lines(tables: FeedLines, uploads: DataFrame) -> FeedLines:
-    """The lines of each statement's latest version, and those without an upload."""
-    return _one_version(tables, uploads, F.max)
+def correction_postings(tables: FeedLines, uploads: DataFrame) -> DataFrame:
+    """The differences per invoice and coding between the ledgers of first and latest versions.
 
+    Only invoices with lines in a resent statement can differ, so no others are posted. Both ledgers
+    come from one plan, in which each line appears once for every ledger that it belongs to.
+    """
+    resent = resent_files(uploads)
 
-def merge_ledger(postings: DataFrame, store: Store) -> DataFrame:
-    """Bring the stored ledger to ``postings`` in one commit, and return it.
+    def postings(feed: Feed, lines: DataFrame) -> DataFrame:
+        # Wrapped in an array, a missing invoice number joins like any other.
+        marked = lookup(lines, of_feed(resent, feed), ["file_id"], "left").withColumn(
+            "invoice", F.array("invoice_no")
+        )
+        touched = staged(marked.where("earliest OR latest").select("invoice").distinct())
+        in_ledgers = (
+            lookup(marked, touched, ["invoice"], "left_semi")
+            .selectExpr("*", "explode(array(false, true)) AS is_new")
+            .where("IF(is_new, latest, earliest) IS NOT FALSE")
+        )
+        return feed_journal(feed, in_ledgers, by_id("line_id", ["is_new"]))
 
-    Only the postings that are new, changed or gone are written.
-    """
-    if "ledger" in store:
-        postings = changes_between(store.read("ledger"), postings, _POSTING_KEY)
-    store.upsert("ledger", postings, _POSTING_KEY)
-    store.commit()
-    return store.read("ledger")
-
-
-def correction_postings(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The differences per invoice and coding that take the ledger ``old`` to ``new``."""
-    both = stack(
-        [
-            old.selectExpr(*_CORRECTION_KEY, "amount AS old_amount"),
-            new.selectExpr(*_CORRECTION_KEY, "amount AS new_amount"),
-        ]
-    )
     return (
-        both.groupBy(*_CORRECTION_KEY)
-        .agg(total("old_amount").alias("old_amount"), total("new_amount").alias("new_amount"))
+        per_feed(tables, postings)
+        .groupBy(*_CORRECTION_KEY)
+        .agg(
+            total("amount", "NOT is_new").alias("old_amount"),
+            total("amount", "is_new").alias("new_amount"),
+        )
         .where("old_amount <> new_amount")
         .withColumn("correction", money(F.expr("new_amount - old_amount")))
     )
@@ -99,15 +94,15 @@ def changed_lines(tables: FeedLines, uploads: DataFrame) -> DataFrame:
             f"array({', '.join(names[feed.name])}) AS cells",
         )
 
-    steps = checkpointed(version_steps(uploads))
+    steps = staged(version_steps(uploads))
     resent = steps.selectExpr("feed", "explode(array(old_file_id, new_file_id)) AS file_id")
-    lines = checkpointed(per_feed(tables, cells).join(resent, ["feed", "file_id"], "left_semi"))
+    lines = checkpointed(lookup(per_feed(tables, cells), resent, ["feed", "file_id"], "left_semi"))
     numbered = with_row_number(lines, by_id("line_id", ["feed", "file_id", "item"]), "occurrence")
     roles = steps.selectExpr(
         "*", "stack(2, old_file_id, false, new_file_id, true) AS (file_id, is_new)"
     )
     pairs = (
-        numbered.join(roles, ["feed", "file_id"])
+        lookup(numbered, roles, ["feed", "file_id"])
         .groupBy(*steps.columns, "item", "occurrence")
         .agg(
             F.expr("max(IF(is_new, NULL, struct(line_id, cells))) AS old"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
 from tripledger.operators.ordering import by_id, with_row_number
-from tripledger.operators.rows import dedup_first
+from tripledger.operators.rows import dedup_first, lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
@@ -57,7 +57,7 @@ def refund_matches(lines: DataFrame) -> DataFrame:
         )
     )
     refunded = items.where("side < 0").select("booking").distinct()
-    candidates = checkpointed(items.join(refunded, "booking", "left_semi"))
+    candidates = checkpointed(lookup(items, refunded, ["booking"], "left_semi"))
     known = "booking.traveller IS NOT NULL AND booking.travel_date IS NOT NULL"
     return (
         with_row_number(candidates, by_id("line_id", ["booking", "side"]), "turn")

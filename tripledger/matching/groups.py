@@ -10,7 +10,7 @@ from tripledger.functions.aggregates import row_count, total
 from tripledger.functions.text import folded, non_blank, pieces
 from tripledger.journals.postings import by_invoice
 from tripledger.operators.graphs import linked_groups, trace_to_roots
-from tripledger.operators.rows import stack
+from tripledger.operators.rows import lookup, stack
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
@@ -22,8 +22,11 @@ def rebill_chains(lines: DataFrame) -> DataFrame:
     """
     typed = typed_lines({HOTEL_INVOICE: lines}, "invoice_key", "line_id", "gross", "zero_invoice_no")
     invoices = checkpointed(by_invoice(typed, ["gross"], ["zero_invoice_no"]))
-    parents = invoices.selectExpr("invoice_key AS node", "zero_invoice_no AS parent").join(
-        invoices.selectExpr("invoice_key AS parent"), "parent", "left_semi"
+    parents = lookup(
+        invoices.selectExpr("invoice_key AS node", "zero_invoice_no AS parent").dropna(),
+        invoices.selectExpr("invoice_key AS parent"),
+        ["parent"],
+        "left_semi",
     )
     replaced = parents.where("node <> parent").selectExpr("parent AS node", "true AS replaced")
     traced = checkpointed(
@@ -41,7 +44,7 @@ def rebill_chains(lines: DataFrame) -> DataFrame:
         )
     )
     chains = traced.groupBy("origin").agg(total("gross").alias("chain_gross"))
-    return traced.join(chains, "origin", "left").select(
+    return lookup(traced, chains, ["origin"], "left").select(
         "invoice_key", "parent", "origin", "depth", "chain_gross", "replaced"
     )
 
@@ -65,7 +68,7 @@ def _with_group_figures(nodes: DataFrame, memberships: DataFrame, *figures: Colu
         .groupBy("component")
         .agg(row_count("members"), F.expr("coalesce(sum(own_links), 0) AS links"), *figures)
     )
-    return placed.join(groups, "component")
+    return lookup(placed, groups, ["component"])
 
 
 def receipt_groups(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import FeedLines
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.text import folded, non_blank
+from tripledger.operators.rows import lookup
 from tripledger.sinks.tables import write_table
 from tripledger.sources.tables import typed_lines
 
@@ -56,8 +57,8 @@ def _fit(training: DataFrame, as_of: date) -> DataFrame:
 def _suggest(lines: DataFrame, model: DataFrame) -> DataFrame:
     vote = "struct(confidence, suggested)"
     for name in _CLUES:
-        votes = model.where(f"kind = '{name}'").selectExpr(f"clue AS {name}", f"{vote} AS by_{name}")
-        lines = lines.join(votes, name, "left")
+        votes = model.where(f"kind = '{name}'").selectExpr("clue", vote).toDF(name, f"by_{name}")
+        lines = lookup(lines, votes, [name], "left")
     surest = F.greatest(*[f"by_{name}" for name in _CLUES])
     overall = model.where("kind = 'any'").selectExpr(vote).scalar()
     return lines.withColumn("vote", F.coalesce(surest, overall))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import HOTEL_INVOICE
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.text import folded
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sinks.tables import write_table
 from tripledger.sources.tables import typed_lines
@@ -70,7 +71,7 @@ def _fit(training: DataFrame) -> DataFrame:
 def _predict(nights: DataFrame, model: DataFrame) -> DataFrame:
     for term in [*_PLACES, *_SEASON][1:]:
         known = model.where(f"term[0] = '{term}'").toDF(term, f"{term}_nights", f"{term}_sum")
-        nights = nights.join(known, term, "left")
+        nights = lookup(nights, known, [term], "left")
 
     def drawn_towards(prior: str, term: str) -> str:
         return (

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.task_files import ship_by_value
 
@@ -43,7 +44,7 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         .agg(F.expr("min(node) AS hub"), F.expr("max(node) AS other"))
         .where("hub <> other")
     )
-    edges = memberships.join(hubs, "link").selectExpr("hub AS low", "node AS high")
+    edges = lookup(memberships, hubs, ["link"]).selectExpr("hub AS low", "node AS high")
     return connected_components(edges, edges_per_task)
 
 
@@ -72,18 +73,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             )
         )
         passes.append(leaders)
-        edges = (
-            stars.join(leaders.toDF("node", "one"), "node")
-            .join(leaders.toDF("component", "other"), "component")
-            .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+        half_moved = lookup(stars, leaders.toDF("node", "one"), ["node"])
+        edges = lookup(half_moved, leaders.toDF("component", "other"), ["component"]).selectExpr(
+            "least(one, other) AS low", "greatest(one, other) AS high"
         )
 
     components = stars
     for leaders in reversed(passes):
+        moved = lookup(leaders, components.toDF("component", "merged"), ["component"], "left")
         components = checkpointed(
-            leaders.join(components.toDF("component", "merged"), "component", "left").selectExpr(
-                "node", "coalesce(merged, component) AS component"
-            )
+            moved.selectExpr("node", "coalesce(merged, component) AS component")
         )
     return components
 
@@ -127,15 +126,11 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
 
 def _doubled(paths: DataFrame) -> DataFrame:
     onward = paths.toDF("root", "next_root", "next_depth", "next_done")
-    extended = (
-        paths.where("NOT done")
-        .join(onward, "root", "left")
-        .selectExpr(
-            "node",
-            "coalesce(next_root, root) AS root",
-            "depth + coalesce(next_depth, 0) AS depth",
-            "coalesce(next_done, true) AS done",
-        )
+    extended = lookup(paths.where("NOT done"), onward, ["root"], "left").selectExpr(
+        "node",
+        "coalesce(next_root, root) AS root",
+        "depth + coalesce(next_depth, 0) AS depth",
+        "coalesce(next_done, true) AS done",
     )
     return paths.where("done").unionByName(extended)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.aggregates import row_count
 from tripledger.operators.ordering import SUM, by_id, with_preceding
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 
 
@@ -26,7 +27,7 @@ def doubled_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     lower = f"min(IF(2 * up_to >= size, {value}, NULL))"
     upper = f"min(IF(2 * up_to > size, {value}, NULL))"
     return (
-        ranked.join(sizes, list(keys))
+        lookup(ranked, sizes, keys)
         .groupBy(*keys, "size")
         .agg(F.expr(f"{lower} + {upper} AS doubled_median"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.runtime import checkpointed
+from tripledger.sinks.tables import staged
 
 
 def number_rows(
@@ -30,7 +31,7 @@ def number_rows(
         .agg(F.count("*").alias("_size"), F.max("_seat").alias("_last_seat"))
         .select("_group", "_range", (through_range - F.col("_last_seat")).alias("_offset"))
     )
-    return ranged.join(offsets, ["_group", "_range"]).select(
+    return ranged.join(staged(offsets), ["_group", "_range"]).select(
         *rows.columns, F.expr(f"_seat + _offset AS {name}")
     )
 

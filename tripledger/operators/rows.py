@@ -17,6 +17,22 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a ``table`` with few rows per key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. That fails in just the usual cases: when ``table``
+    is an aggregate by ``keys``, or the result is grouped by them. Joining on a digest of the keys
+    as well gives the join a partitioning of its own, so Spark is always free to split it.
+    """
+    digest = F.xxhash64(*keys)
+    return (
+        rows.withColumn("_digest", digest)
+        .join(table.withColumn("_digest", digest), ["_digest", *keys], how)
+        .drop("_digest")
+    )
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.audits import amounts, cells, coding, invoices, uploads
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import ledger
 from tripledger.operators.columns import drop_profiled_columns, profile_columns
-from tripledger.runtime import checkpointed, run_folder, together
+from tripledger.runtime import checkpointed, run_folder
 from tripledger.sinks.tables import write_table
 from tripledger.sources import tables
 from tripledger.sources.tables import per_feed, read_feeds, read_lines, read_uploads
@@ -55,9 +53,7 @@ def empty_column_profile(
         write_table(drop_profiled_columns(lines, profile), f"{output}/{feed.name}_lines.parquet")
         return profile
 
-    feeds = read_feeds(spark, data_dir)
-    profiles = together(spark, *[partial(prune, *table) for table in feeds.items()])
-    return per_feed(dict(zip(feeds, profiles)), lambda _, profile: profile)
+    return per_feed(read_feeds(spark, data_dir), prune)
 
 
 def amount_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.audits.cells import FATAL_KINDS, lines_with_unreadable_cells
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE
-from tripledger.journals import activity, card, card_views, combined, hotel
+from tripledger.journals import activity, card, card_views, combined, hotel, preview
 from tripledger.journals.postings import labelled, order_journal
 from tripledger.runtime import checkpointed, run_folder, together
 from tripledger.sinks.tables import write_table
@@ -142,7 +142,4 @@ def journal_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first entries, two ranges and the last entries of each journal."""
-    return per_feed(
-        read_feeds(spark, data_dir),
-        lambda feed, lines: combined.preview(feed, combined.feed_journal(feed, lines)),
-    )
+    return per_feed(read_feeds(spark, data_dir), preview.preview_lines)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import feed_journal, ledger, with_posting_date
 from tripledger.journals.postings import ENTRY_KINDS, TAX
-from tripledger.ledger import exports, history, incremental, publishing, versions
-from tripledger.runtime import cached, run_folder, together
+from tripledger.ledger import exports, history, incremental, merging, publishing, versions
+from tripledger.runtime import cached, run_folder
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import per_feed, read_feeds, read_lines, read_uploads
 from tripledger.streaming.backfill import id_ranges
@@ -40,11 +38,10 @@ def journal_csv_export(spark: SparkSession, data_dir: str, output: str | None =
     output = output or run_folder(spark, "journal_csv_export")
 
     def export(feed: Feed, lines: DataFrame) -> DataFrame:
-        return exports.write_journal_csv(feed_journal(feed, lines), feed, f"{output}/{feed.name}")
+        journal, folder = feed_journal(feed, lines), f"{output}/{feed.name}"
+        return with_posting_date(feed, exports.write_journal_csv(journal, feed, folder))
 
-    tables = read_feeds(spark, data_dir)
-    written = together(spark, *[partial(export, *table) for table in tables.items()])
-    return per_feed(dict(zip(tables, written)), with_posting_date)
+    return per_feed(read_feeds(spark, data_dir), export)
 
 
 def journal_entries_by_kind(
@@ -73,19 +70,15 @@ def ledger_merge_resent_files(
 ) -> DataFrame:
     """Store the ledger of each statement's first version, then merge in the latest versions."""
     store = Store(spark, output or run_folder(spark, "ledger_merge_resent_files"))
-    tables, uploads = read_feeds(spark, data_dir), read_uploads(spark, data_dir)
+    tables, resent = read_feeds(spark, data_dir), versions.resent_files(read_uploads(spark, data_dir))
     if "ledger" not in store:
-        versions.merge_ledger(ledger(versions.earliest_lines(tables, uploads)), store)
-    return versions.merge_ledger(ledger(versions.current_lines(tables, uploads)), store)
+        merging.merge_files(tables, resent.where("NOT earliest"), store)
+    return merging.merge_files(tables, resent.where("NOT latest"), store)
 
 
 def ledger_correction_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that take a closed ledger from first to latest versions of its statements."""
-    tables, uploads = read_feeds(spark, data_dir), read_uploads(spark, data_dir)
-    return versions.correction_postings(
-        ledger(versions.earliest_lines(tables, uploads)),
-        ledger(versions.current_lines(tables, uploads)),
-    )
+    return versions.correction_postings(read_feeds(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:

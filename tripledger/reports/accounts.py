@@ -14,6 +14,7 @@ from tripledger.functions.aggregates import debit_and_credit, money, row_count,
 from tripledger.functions.coding import tax_code
 from tripledger.journals.postings import by_invoice
 from tripledger.operators.columns import lenient_dates
+from tripledger.operators.rows import lookup
 from tripledger.sources.tables import received_files, typed_lines
 
 
@@ -65,7 +66,7 @@ def late_accruals(tables: FeedLines, uploads: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        per_file.join(received_files(uploads), file)
+        lookup(per_file, received_files(uploads), file)
         .withColumn("received_month", F.expr("trunc(date(received_at), 'month')"))
         .where("received_month > travel_month")
         .groupBy("cost_centre", "travel_month", "received_month")

@@ -164,19 +164,16 @@ class Store:
 
 def changes_between(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletions that `Store.upsert` needs to turn one into the other."""
-    values = [name for name in wanted.columns if name not in key]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(
-            f"struct({', '.join(key)}) AS row_key", f"struct({', '.join(values)}) AS {side}"
-        )
-
+    values = ", ".join(name for name in wanted.columns if name not in key)
+    before = stored.selectExpr(*[f"{name} AS stored_{name}" for name in key], f"struct({values}) AS stored")
+    after = wanted.selectExpr(*key, f"struct({values}) AS wanted")
+    same_key = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in key))
+    columns = [
+        f"coalesce({name}, stored_{name}) AS {name}" if name in key else f"wanted.{name}"
+        for name in wanted.columns
+    ]
     return (
-        packed(stored, "stored")
-        .join(packed(wanted, "wanted"), "row_key", "full")
+        before.join(after, same_key, "full")
         .where("stored IS DISTINCT FROM wanted")
-        .selectExpr(
-            *[f"{'row_key' if name in key else 'wanted'}.{name}" for name in wanted.columns],
-            f"wanted IS NULL AS {DELETED}",
-        )
+        .selectExpr(*columns, f"wanted IS NULL AS {DELETED}")
     )

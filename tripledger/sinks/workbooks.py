@@ -13,20 +13,24 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import ArrayType, DateType, NumericType, StringType
 
 from tripledger import filesystem
 from tripledger.functions.text import quoted
 from tripledger.operators.positions import number_rows
-from tripledger.operators.rows import stack
+from tripledger.operators.rows import join_with_nulls, stack
 from tripledger.runtime import checkpointed
 from tripledger.sinks import xlsx
 
 # A sheet has 1,048,576 rows, one of which is the header.
 SHEET_ENTRIES = 1_048_575
 
-# Older spreadsheet programs cannot open ZIP64, so only sheets with more cell bytes use it.
-_ZIP64_BYTES = 1 << 30
+# Older spreadsheet programs cannot open ZIP64, so only sheets that might exceed this size use it.
+_ZIP64_BYTES = 2_000_000_000
+
+# The most that the markup of a cell, and one escaped byte of its text, can take.
+_CELL_BYTES = 110
+_ESCAPE_BYTES = 7
 
 # Characters that XML cannot carry; workbooks spell them _xHHHH_.
 _UNSAFE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
@@ -37,14 +41,15 @@ class Sheet:
     """What the sheet of a workbook holds.
 
     Attributes:
-        name: the sheet's name; the same on all rows of a shard.
-        labels: the header row, as an array of texts; the same on all rows of a shard.
-        cells: a row's cells, from `typed_cells` or `text_cells`.
+        name: the sheet's name, as an expression over the columns of its shard.
+        labels: the header row as an array of texts, likewise.
+        columns: the columns to export. Numbers and dates stay such, and nulls are empty cells.
+            The last may be an array of texts, which gives one cell per element.
     """
 
     name: Column
     labels: Column
-    cells: Column
+    columns: Sequence[str]
 
 
 def _address(index: str | int) -> str:
@@ -77,26 +82,23 @@ def _date_cell(index: int, day: str) -> str:
            concat('><v>', CAST(datediff({day}, DATE'1899-12-30') AS string))), '</v></c>')"""
 
 
-def typed_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Render columns as cells: numbers and dates as such, nulls empty, all else as text."""
+def _cells(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Render columns as the cells of one row."""
     cells = []
     for index, name in enumerate(columns):
-        data_type = rows.schema[name].dataType
+        data_type, column = rows.schema[name].dataType, quoted(name)
         if isinstance(data_type, NumericType):
-            cells.append(_number_cell(index, quoted(name)))
+            cells.append(_number_cell(index, column))
         elif isinstance(data_type, DateType):
-            cells.append(_date_cell(index, quoted(name)))
+            cells.append(_date_cell(index, column))
+        elif isinstance(data_type, ArrayType):
+            cell = _text_cell(f"({index} + place)", "element")
+            cells.append(f"transform({column}, (element, place) -> {cell})")
         else:
-            cells.append(_text_cell(index, f"CAST({quoted(name)} AS string)"))
+            cells.append(_text_cell(index, f"CAST({column} AS string)"))
     return F.expr(f"concat_ws('', {', '.join(cells)})")
 
 
-def text_cells(array: str) -> Column:
-    """Render the elements of an array column as text cells."""
-    cell = _text_cell("place", "element")
-    return F.expr(f"array_join(transform({quoted(array)}, (element, place) -> {cell}), '')")
-
-
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -104,6 +106,7 @@ def write_workbooks(
     *,
     shard_by: Sequence[str],
     order_by: Sequence[str],
+    shards: DataFrame | None = None,
     figures: Mapping[str, Column] | None = None,
     max_entries: int = SHEET_ENTRIES,
 ) -> DataFrame:
@@ -119,6 +122,7 @@ def write_workbooks(
         sheet: the content of each workbook.
         shard_by: the columns whose values tell workbooks apart and make up their file names.
         order_by: the order of rows within a shard.
+        shards: one row per shard with further columns for the sheet's name and labels.
         figures: further aggregates to report per workbook.
         max_entries: the most rows in one workbook.
 
@@ -129,33 +133,33 @@ def write_workbooks(
     figures = figures or {}
     folder = filesystem.qualified(rows.sparkSession, folder)
     book_key = [*shard_by, "book_no"]
+    aggregates = {**_measures(rows, sheet, order_by), **figures}
+
+    def describe(booked: DataFrame) -> DataFrame:
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return checkpointed(booked.groupBy(*book_key).agg(*named))
 
     booked = rows.withColumn("book_no", F.lit(1))
-    books = _describe_books(booked, book_key, sheet, figures)
-    largest, edition = books.selectExpr("max(entries)", "hex(bit_xor(digest))").first()
-    if largest and largest > max_entries:
+    books = describe(booked)
+    if not books.where(f"entries > {max_entries}").isEmpty():
         booked = number_rows(rows, shard_by, order_by, "_entry").withColumn(
             "book_no", F.expr(f"CAST((_entry - 1) DIV {max_entries} + 1 AS int)")
         )
-        books = _describe_books(booked, book_key, sheet, figures)
-        edition = books.selectExpr("hex(bit_xor(digest))").first()[0]
+        books = describe(booked)
+    if shards is not None:
+        books = checkpointed(join_with_nulls(books, shards, shard_by))
+    books = _named(books.withColumns({"sheet": sheet.name, "labels": sheet.labels}), book_key)
 
-    name_parts = ", ".join(
-        f"url_encode(coalesce(CAST({name} AS string), 'none'))" for name in book_key
-    )
-    books = books.withColumn(
-        "file", F.expr(f"concat('{edition}/', concat_ws('_', {name_parts}), '.xlsx')")
-    )
     headers = books.select(
         *book_key,
-        F.expr(f"struct(file, sheet, entries, bytes > {_ZIP64_BYTES} AS zip64) AS book"),
-        text_cells("labels").alias("header_xml"),
+        F.expr(f"struct(file, sheet, entries, most_bytes > {_ZIP64_BYTES} AS zip64) AS book"),
+        _cells(books, ["labels"]).alias("header_xml"),
     )
     (
         stack([headers, booked])
         .repartition(*book_key)
-        .sortWithinPartitions(*book_key, F.isnull("book"), *order_by)
-        .select("book", F.coalesce("header_xml", sheet.cells).alias("xml"))
+        .sortWithinPartitions(F.hash(*book_key), *book_key, F.isnull("book"), *order_by)
+        .select("book", F.coalesce("header_xml", _cells(rows, sheet.columns)).alias("xml"))
         .mapInArrow(partial(xlsx.write_partition, folder), "file string")
         .write.save(format="noop", mode="append")
     )
@@ -163,17 +167,30 @@ def write_workbooks(
     return books.select(*book_key, "sheet", "entries", *figures, path)
 
 
-def _describe_books(
-    rows: DataFrame, book_key: Sequence[str], sheet: Sheet, figures: Mapping[str, Column]
-) -> DataFrame:
-    return checkpointed(
-        rows.withColumns({"sheet": sheet.name, "labels": sheet.labels, "_xml": sheet.cells})
-        .groupBy(*book_key, "sheet", "labels")
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("sum(octet_length(_xml)) AS bytes"),
-            F.expr("sum(crc32(CAST(_xml AS binary))) AS checksum"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
-        .withColumn("digest", F.xxhash64(*book_key, "sheet", "labels", "bytes", "checksum"))
-    )
+def _measures(rows: DataFrame, sheet: Sheet, order_by: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for a workbook's entries, a checksum of them and a bound on their size."""
+    columns = [quoted(name) for name in sheet.columns]
+    cells, texts = [str(len(columns))], ["''"]
+    for name, column in zip(sheet.columns, columns):
+        data_type = rows.schema[name].dataType
+        if isinstance(data_type, ArrayType):
+            cells.append(f"size({column})")
+        if isinstance(data_type, ArrayType | StringType):
+            texts.append(column)
+    size = f"""{_CELL_BYTES}L * ({" + ".join(cells)})
+        + {_ESCAPE_BYTES}L * octet_length(concat_ws({", ".join(texts)}))"""
+    content = ", ".join([*columns, *map(quoted, order_by)])
+    return {
+        "entries": F.count("*"),
+        "most_bytes": F.expr(f"sum({size})"),
+        "checksum": F.expr(f"bit_xor(xxhash64({content}))"),
+    }
+
+
+def _named(books: DataFrame, book_key: Sequence[str]) -> DataFrame:
+    """Add each workbook's ``file``, in a subfolder named after the content of all of them."""
+    digest = F.xxhash64(*book_key, "sheet", "labels", "entries", "checksum")
+    edition = books.select(F.hex(F.bit_xor(digest))).first()[0]
+    # Encoded values contain neither tildes nor brackets, so different shards get different names.
+    parts = ", ".join(f"coalesce(url_encode(string({name})), '(none)')" for name in book_key)
+    return books.withColumn("file", F.expr(f"'{edition}/' || concat_ws('~', {parts}) || '.xlsx'"))

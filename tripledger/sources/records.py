@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.feeds import Feed
+from tripledger.feeds import Feed, of_feed
 
 # What a file can turn out to be. Only an `OK` file gives records.
 OK = "ok"
@@ -162,7 +162,7 @@ def file_lines(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ("batch_id",
     A header that a file lacks gives null, and headers that the feed doesn't take are ignored.
     """
     places = ", ".join(header_place(feed, column) for column in feed.headers)
-    files = parsed.where(F.col("feed") == feed.name).selectExpr("*", f"array({places}) AS _places")
+    files = of_feed(parsed, feed).selectExpr("*", f"array({places}) AS _places")
     cells = [f"get(cells, _places[{index}]) AS {name}" for index, name in enumerate(feed.headers)]
     place = ["file_id", "record_no", *keep]
     return (

@@ -51,11 +51,13 @@ def cell_columns(lines: DataFrame) -> list[str]:
 
 
 def per_feed(tables: FeedLines, build: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
-    """Stack what ``build`` makes of each feed's lines, behind a first column ``feed``."""
-    return stack(
-        build(feed, lines).selectExpr(f"'{feed.name}' AS feed", "*")
-        for feed, lines in tables.items()
-    )
+    """Stack what ``build`` makes of each feed's lines, behind a first column ``feed``.
+
+    The feeds are handled side by side, so ``build`` may run actions.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    built = together(spark, *[partial(build, feed, lines) for feed, lines in tables.items()])
+    return stack(rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in zip(tables, built))
 
 
 def _fell_back(feed: Feed) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripledger import filesystem
 from tripledger.runtime import together
+from tripledger.streaming.portions import stream_session
 
 PORTIONS = 3
 
@@ -41,8 +42,9 @@ def backfill(
     watched = [f"{folder}/{number}" for number in range(len(inputs))]
     for path in watched:
         filesystem.make_folder(spark, path)
+    session = stream_session(spark)
     streams = [
-        spark.readStream.schema(portions[0].schema).parquet(path)
+        session.readStream.schema(portions[0].schema).parquet(path)
         for portions, path in zip(inputs, watched)
     ]
     writer = job(*streams).trigger(availableNow=True)

@@ -4,12 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripledger.runtime import cached
 from tripledger.sinks.store import Store
 
+# State never expires here, so it is kept on disk and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session to read streams from: the settings of ``spark``, plus defaults that suit state.
+
+    Unless set otherwise, state lives in RocksDB, in one partition per core.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    session = spark.newSession()
+    for name, value in {**_STATE_SETTINGS, **partitions, **spark.conf.getAll}.items():
+        if name in _STATE_SETTINGS or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
 
 def into_store(
     stream: DataFrame,
