@@ -121,9 +121,9 @@ def _statement(random: Random, feed: Feed, absent: list[str]) -> bytes:
 
 def scrambled_bytes(random: Random) -> bytes:
     """A short run of the bytes that matter to a CSV parser."""
-    pieces = [b";", b";", b'"', b'"', b"\n", b"\n", b"\r", b"\r\n", b"a", b" ", b"NA", b"\xa4", b"\0"]
+    pieces = [b";", b";", b'"', b'"', b"\n", b"\n", b"\r", b"\r\n", b"a", b" ", b"NA", b"\xa4"]
     header = random.choice([b"", b"a;b;c;d\n"])
-    return header + b"".join(random.choices([*pieces, b"\x85"], k=random.randrange(14)))
+    return header + b"".join(random.choices([*pieces, b"\0", b"\x85"], k=random.randrange(14)))
 
 
 def _files(random: Random) -> list[dict]:

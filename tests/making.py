@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
 
-_STAY = ["personal_id", "provider", "provider_tax_no", "destination", "hotel_country", "travel_date"]
+_HOTEL = ["provider", "provider_tax_no", "destination", "hotel_country"]
+_STAY = ["personal_id", *_HOTEL, "travel_date"]
 CELLS = {
     CARD: list(CARD.headers),
     HOTEL_INVOICE: [*HOTEL_INVOICE.headers, *_STAY, "service_code", "due_date", "zero_invoice_no"],

@@ -32,7 +32,8 @@ def test_head_counts_are_close(spark, data_dir):
         WHERE traveller IS NOT NULL AND year IS NOT NULL GROUP BY ROLLUP (cost_centre, year)""",
         data_dir,
     )
-    estimates = {row[:4]: row[4] for row in jobs.approx_distinct_travellers(spark, data_dir).collect()}
+    rows = jobs.approx_distinct_travellers(spark, data_dir).collect()
+    estimates = {row[:4]: row.travellers for row in rows}
     assert estimates.keys() == {row[:4] for row in exact}
     assert all(abs(estimates[row[:4]] - row[4]) <= max(2, 0.05 * row[4]) for row in exact)
 
@@ -40,7 +41,7 @@ def test_head_counts_are_close(spark, data_dir):
 def assert_percentiles(estimates, groups: dict) -> None:
     assert_same_rows(
         [row[:4] for row in estimates],
-        [(*key, percentile, len(nets)) for key, nets in groups.items() for percentile in (50, 90, 99)],
+        [(*key, share, len(nets)) for key, nets in groups.items() for share in (50, 90, 99)],
     )
     for row in estimates:
         nets = groups[row.feed, row.month]
@@ -75,7 +76,8 @@ def test_screening_never_misses_an_earlier_invoice(spark, data_dir):
         GROUP BY ALL HAVING max(received_at) >= '2025-07-01'""",
         data_dir,
     )
-    screened = {row[:2]: row.maybe_seen for row in jobs.seen_invoice_screen(spark, data_dir).collect()}
+    rows = jobs.seen_invoice_screen(spark, data_dir).collect()
+    screened = {row[:2]: row.maybe_seen for row in rows}
     assert screened.keys() == {row[:2] for row in exact}
     assert all(screened[row[:2]] for row in exact if row[2])
     unseen = [screened[row[:2]] for row in exact if not row[2]]
@@ -106,5 +108,5 @@ def test_the_stratified_sample_is_complete_fair_and_repeatable(spark, data_dir):
 def test_monetary_units_count_a_point_for_the_line_that_reaches_it(spark):
     nets = ["24", "1", "-50", "9,99", "30"]
     lines = making.lines(spark, CARD, *[{"net_amount_sc": net} for net in nets])
-    sample = samples.monetary_unit_sample({CARD: lines}, start=Decimal(25), interval=Decimal(10))
+    sample = samples.monetary_unit_sample({CARD: lines}, start=25, interval=10)
     assert_same_rows(sample.select("line_id", "hits"), [(2, 1), (5, 3)])

@@ -14,9 +14,8 @@ from tests import by_hand, making
 from tests.comparing import assert_same_records, assert_same_rows
 from tripledger.cli import JOBS
 from tripledger.feeds import CARD, FEEDS, FEEDS_BY_NAME, HOTEL_FEEDS
-from tripledger.headers import ENGLISH_NAMES
+from tripledger.headers import CARD_NUMBERS, ENGLISH_NAMES
 from tripledger.intake.batches import feed_store
-from tripledger.intake.landing import CARD_NUMBERS
 from tripledger.journals.postings import LEGS, journal_labels
 from tripledger.plans import files
 from tripledger.sinks.store import Store
@@ -66,7 +65,7 @@ def journals(runs) -> dict[tuple[int, str], list[dict]]:
 
 
 def records_of(files) -> list[tuple]:
-    return [(file.file_id, *record) for file in files for record in enumerate(file.records, start=1)]
+    return [(file.file_id, *record) for file in files for record in enumerate(file.records, 1)]
 
 
 def quarantined(table: DataFrame) -> list[tuple]:
@@ -81,7 +80,9 @@ def journal_order(posting: dict) -> tuple:
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_each_batch_gets_its_own_journal_and_workbook(spark, runs, journals, feed):
     result, output = runs[f"{feed.name}_files_to_journal"]
-    expected = {batch: rows for (batch, name), rows in journals.items() if name == feed.name and rows}
+    expected = {
+        batch: rows for (batch, name), rows in journals.items() if name == feed.name and rows
+    }
     assert_same_records(result, [posting for rows in expected.values() for posting in rows])
 
     books = feed_store(spark, output, feed).read("workbooks").collect()

@@ -65,7 +65,7 @@ def test_written_amounts_read_back_exactly(spark, amounts):
 
 def test_dates(spark):
     readable = {"1.2.2025": date(2025, 2, 1), "29.02.2024": date(2024, 2, 29), "1.1.0001": date.min}
-    unreadable = ["29.02.2025", "2025-02-01", "01.02.2025 10:00", "1.2.25", "1.1.0000", "1.2.2025\n"]
+    unreadable = ["29.02.2025", "2025-02-01", "1.2.2025 10:00", "1.2.25", "1.1.0000", "1.2.2025\n"]
     expected = readable | dict.fromkeys(unreadable)
     assert apply(spark, reading.day_month_year, expected) == expected
 
@@ -113,7 +113,7 @@ def test_credits_round_half_to_even(spark):
         (coding.review_project, {None: None, "NO": "NO", "P650": "P650 PROJECT NUMBER INC"}),
         (coding.hotel_account, {None: 6300, " \t": 6300, "NO": 4300, "P650 ": 4300, "P650": 4301}),
         (coding.compact_invoice_no, {" A 1\t": "A1\t", None: None}),
-        (coding.tax_code, {Decimal("19.00"): "SP", Decimal(7): "PL", Decimal("7.1"): "ZE", None: "ZE"}),
+        (coding.tax_code, {19.0: "SP", 7.0: "PL", 7.1: "ZE", None: "ZE"}),
     ],
 )
 def test_coding_rule(spark, rule, expected):

@@ -52,9 +52,9 @@ def test_a_restart_skips_finished_batches_and_retries_failed_ones(spark, tmp_pat
 def test_a_rerun_replaces_its_output_and_adds_nothing(spark, tmp_path):
     inbox, output = upload(tmp_path / "in", 1, 1, HEADER + LINE), tmp_path / "out"
     for _ in range(2):
-        log = run_batches(spark, inbox, str(output), "hotel_invoice", replace=True)
+        run_batches(spark, inbox, str(output), "hotel_invoice", replace=True)
     store = feed_store(spark, str(output), HOTEL_INVOICE)
-    assert (log.count(), store.read("journal").count(), store.read("workbooks").count()) == (1, 3, 1)
+    assert [store.read(name).count() for name in ("run_log", "journal", "workbooks")] == [1, 3, 1]
     assert len(list(output.rglob("*.xlsx"))) == 1
 
 

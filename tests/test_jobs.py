@@ -38,7 +38,8 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request, spark, pool):
     """Starts all selected cases at once; each test then waits for its own."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     return {
         (case["name"], case["tables"]): pool.submit(
             check, spark, case["name"], request.getfixturevalue(f"{case['tables']}_dir")

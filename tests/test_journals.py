@@ -101,22 +101,23 @@ EXPENSE_POSTINGS = """\
 def as_text(entry: tuple) -> str:
     """A workbook row in the notation above, without the copy of the amount and the supplier."""
     *coding, _, amount, description, tax_code, posting_type, _ = entry
-    values = [*coding, amount if amount is None else f"{amount:.2f}", description, tax_code, posting_type]
+    cents = None if amount is None else f"{amount:.2f}"
+    values = [*coding, cents, description, tax_code, posting_type]
     return "|".join("-" if value is None else str(value) for value in values)
 
 
 @pytest.mark.parametrize(
-    ("feed", "texts", "expected", "counts", "supplier", "sheet_name", "date_label"),
+    ("feed", "texts", "expected", "counts"),
     [
-        (CARD, CARD_FILES, CARD_POSTINGS, [2, 3, 7, 12], 41297, "All Data", "Invoice Date"),
-        (HOTEL_INVOICE, INVOICE_FILES, INVOICE_POSTINGS, [3, 3, 4, 10], 41253, "Journal", "Invoice Date"),
-        (HOTEL_EXPENSE, EXPENSE_FILES, EXPENSE_POSTINGS, [2, 2, 3, 7], 41253, "Journal", "Receipt Date"),
+        (CARD, CARD_FILES, CARD_POSTINGS, [2, 3, 7, 12]),
+        (HOTEL_INVOICE, INVOICE_FILES, INVOICE_POSTINGS, [3, 3, 4, 10]),
+        (HOTEL_EXPENSE, EXPENSE_FILES, EXPENSE_POSTINGS, [2, 2, 3, 7]),
     ],
     ids=[feed.name for feed in FEEDS],
 )
-def test_worked_example(
-    spark, tmp_path, feed, texts, expected, counts, supplier, sheet_name, date_label
-):
+def test_worked_example(spark, tmp_path, feed, texts, expected, counts):
+    supplier, sheet_name = (41297, "All Data") if feed is CARD else (41253, "Journal")
+    date_label = "Receipt Date" if feed is HOTEL_EXPENSE else "Invoice Date"
     # The names sort against the order of the list, which is the order that must count.
     paths = [str(tmp_path / name) for name in ("z.csv", "a.csv")][: len(texts)]
     for path, text in zip(paths, texts):
@@ -182,7 +183,8 @@ def test_strict_card_runs_fail_on_a_bad_date_or_account(spark, journal, cell):
 def test_the_card_job_writes_its_journal_and_lists_unreadable_lines(spark, tmp_path):
     cells = [{"invoice_date": "soon"}, {"net_amount_sc": "open"}, {"action_no": ""}]
     lines = [{"line_id": n, "file_id": 1, "line_no": n, **row} for n, row in enumerate(cells)]
-    journal = jobs.card_journal(spark, making.write_tables(tmp_path, card_lines=lines), f"{tmp_path}/out")
+    data_dir = making.write_tables(tmp_path, card_lines=lines)
+    journal = jobs.card_journal(spark, data_dir, f"{tmp_path}/out")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/journal"), journal)
     listed = spark.read.parquet(f"{tmp_path}/out/unreadable_lines")
     assert_same_rows(listed.select("line_id", "reasons.kind"), [(0, ["date"]), (2, ["account"])])

@@ -132,7 +132,7 @@ def test_a_late_line_splits_a_stored_period(spark, tmp_path):
         ]
         lines = making.lines(spark, HOTEL_INVOICE, *rows)
         merged = history.merge_history({HOTEL_INVOICE: lines}, Store(spark, str(tmp_path)))
-        return sorted((row.valid_from.day, row.cost_centre, row.days_seen) for row in merged.collect())
+        return sorted(merged.selectExpr("day(valid_from)", "cost_centre", "days_seen").collect())
 
     assert load((1, "1.3.2025", "A"), (2, "9.3.2025", "A")) == [(1, "A", 2)]
     assert load((3, "5.3.2025", "B")) == [(1, "A", 1), (5, "B", 1), (9, "A", 1)]

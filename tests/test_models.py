@@ -30,7 +30,8 @@ def test_flights_are_told_from_rail(spark, data_dir, tmp_path):
     rows = jobs.activity_classifier(spark, data_dir, str(tmp_path)).collect()
     asked = f"""WITH {LINES}
         SELECT line_id, if(line_type IS NULL, 'untyped', 'test'), 100 + (line_type = 'DO')::INT
-        FROM card WHERE line_type IS NULL OR line_type IN ('FL', 'DO') AND posting_date >= '{CUT}'"""
+        FROM card
+        WHERE line_type IS NULL OR line_type IN ('FL', 'DO') AND posting_date >= '{CUT}'"""
     assert_same_rows([row[:3] for row in rows], query(asked, data_dir))
     assert all(0 <= row.p_flight <= 1 for row in rows)
     assert all(row.predicted == (100 if row.p_flight >= 0.5 else 101) for row in rows)
@@ -47,7 +48,8 @@ def test_cost_centres_are_suggested_correctly(spark, data_dir):
         data_dir,
     )
     assert_same_rows(
-        [(row.feed, row.line_id, row.actual) for row in rows], [line[:3] for line in lines if line[3]]
+        [(row.feed, row.line_id, row.actual) for row in rows],
+        [line[:3] for line in lines if line[3]],
     )
     assert {row.suggested for row in rows} <= {line[2] for line in lines if not line[3]}
     assert all(0 <= row.confidence <= 1 for row in rows)
@@ -66,7 +68,8 @@ def test_room_prices_beat_the_median(spark, data_dir):
     assert all(row.expected > 0 for row in rows)
     charged, expected = np.log([(float(row.gross), row.expected) for row in rows]).T
     median = np.log(np.median([float(night[1]) for night in nights if not night[2]]))
-    assert len(rows) < 200 or np.abs(charged - expected).mean() <= 0.5 * np.abs(charged - median).mean()
+    error, naive_error = np.abs(charged - expected).mean(), np.abs(charged - median).mean()
+    assert len(rows) < 200 or error <= 0.5 * naive_error
 
 
 def _activities(spark, path, training: bool, label: str):
@@ -102,10 +105,12 @@ def test_only_training_lines_affect_a_prediction(spark, tmp_path, predict, label
 def test_segments_are_compact(spark, sample_dir):
     rows = jobs.traveller_segments(spark, sample_dir).collect()
     habits = f"""WITH {LINES} SELECT traveller, count(*), avg((line_type = 'FL')::INT), avg(net)
-        FROM card WHERE line_type IN ('FL', 'DO') AND traveller IS NOT NULL AND net > 0 GROUP BY 1"""
+        FROM card WHERE line_type IN ('FL', 'DO') AND traveller IS NOT NULL AND net > 0
+        GROUP BY traveller"""
     assert_same_rows([row[:4] for row in rows], query(habits, sample_dir))
 
-    points = np.array([(np.log(row.tickets), row.flight_share, np.log(row.mean_net)) for row in rows])
+    tickets, flight_share, mean_net = np.array([row[1:4] for row in rows]).T
+    points = np.column_stack([np.log(tickets), flight_share, np.log(mean_net)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = np.array([row.segment - 1 for row in rows])
     assert set(own) == {0, 1, 2, 3}

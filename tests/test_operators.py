@@ -5,7 +5,6 @@ from __future__ import annotations
 import statistics
 from collections import defaultdict
 from datetime import date
-from decimal import Decimal
 from random import Random
 
 import pytest
@@ -47,7 +46,7 @@ def test_running_values_cross_all_block_borders(spark, partitions):
 
 def test_carry_forward_and_row_numbers(spark):
     rows = table(spark, line_id=[1 << 50, 70_000, 5, -1], value=[None, "b", "a", None])
-    carried = ordering.carry_forward(rows, "value")
+    carried = ordering.carry_forward(rows, ["value"])
     assert_same_rows(
         ordering.with_row_number(carried, ordering.LINE_ORDER, "place"),
         [(-1, None, 1), (5, "a", 2), (70_000, "b", 3), (1 << 50, "b", 4)],
@@ -76,7 +75,8 @@ def test_head_slice_and_tail(spark):
 
 
 def test_dedup_keeps_the_whole_first_row_even_if_it_holds_nulls(spark):
-    rows = table(spark, line_id=[3, 1, 4, 2], key=["a", "a", None, None], value=["x", None, "y", "z"])
+    keys, values = ["a", "a", None, None], ["x", None, "y", "z"]
+    rows = table(spark, line_id=[3, 1, 4, 2], key=keys, value=values)
     assert_same_rows(dedup_first(rows, ["key"]), [(1, "a", None), (2, None, "z")])
 
 
@@ -117,15 +117,16 @@ def test_long_chains_reach_their_root_and_loops_do_not(spark):
 def test_a_full_bloom_filter_misses_nothing_and_rarely_errs(spark):
     words = bloom.words_for(50_000)
     built = bloom.build_filter(spark.range(50_000), ["id"], words)
-    probed = bloom.probe_filter(spark.range(100_000), ["id"], built, words, "seen")
-    found, wrong = probed.where("seen").selectExpr("count_if(id < 5e4)", "count_if(id >= 5e4)").first()
+    probed = bloom.probe_filter(spark.range(100_000), ["id"], built, words, "seen").where("seen")
+    found, wrong = probed.selectExpr("count_if(id < 5e4)", "count_if(id >= 5e4)").first()
     assert found == 50_000
     assert wrong < 50_000 * 0.004
 
 
 def test_all_missing_columns_are_named_at_once(spark):
     rows = table(spark, **{"A.I.D.A Nummer": ["1"], "b": ["2"], "c": ["3"]})
-    assert columns.select_columns(rows, ["A.I.D.A Nummer"], ["x", "c"]).columns == ["A.I.D.A Nummer", "c"]
+    selected = columns.select_columns(rows, ["A.I.D.A Nummer"], ["x", "c"])
+    assert selected.columns == ["A.I.D.A Nummer", "c"]
     with pytest.raises(columns.MissingColumnsError, match="x, y"):
         columns.select_columns(rows, ["x", "b", "y"])
 
@@ -134,7 +135,8 @@ def test_renaming_headers(spark):
     rows = table(spark, **{"My Order No": ["1"], "order no": ["2"]})
     replaced = columns.replace_in_headers(rows, {"Order No": "Activity Code"})
     assert replaced.columns == ["My Activity Code", "order no"]
-    assert columns.translate_headers(rows, {"Order No": "x", "order no": "y"}).columns == ["My Order No", "y"]
+    translated = columns.translate_headers(rows, {"Order No": "x", "order no": "y"})
+    assert translated.columns == ["My Order No", "y"]
     with pytest.raises(ValueError, match="order no"):
         columns.translate_headers(rows, {"My Order No": "order no"})
 
@@ -142,8 +144,9 @@ def test_renaming_headers(spark):
 def test_typing_columns_skips_those_that_are_absent(spark):
     rows = table(spark, a=["1,5"], b=["1.000,5"], day=["31.2.2025"])
     typed = columns.grouped_amounts(columns.comma_amounts(rows, ["a", "x"]), ["b"])
-    assert rows_of(columns.lenient_dates(typed, ["day"])) == [(Decimal("1.5"), Decimal("1000.5"), None)]
-    assert columns.strict_dates(table(spark, day=["1.2.2025"]), ["day"]).first().day == date(2025, 2, 1)
+    assert rows_of(columns.lenient_dates(typed, ["day"])) == [(1.5, 1000.5, None)]
+    sound = table(spark, day=["1.2.2025"])
+    assert columns.strict_dates(sound, ["day"]).first().day == date(2025, 2, 1)
     with pytest.raises(SparkRuntimeException, match="31.2.2025"):
         columns.strict_dates(rows, ["day"]).collect()
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -31,9 +33,10 @@ def cluster_like(spark):
     return session
 
 
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -50,7 +53,8 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_cannot(cluster_like):
     sizes = rows.groupBy("key").count()
 
     def share(joined: DataFrame) -> float:
-        return largest_task_share(joined.select(F.spark_partition_id().alias("task"), "id", "count").where("id + count > 0"))
+        placed = joined.withColumn("task", F.spark_partition_id())
+        return largest_task_share(placed.where("id + count > 0"))
 
     assert share(rows.join(sizes, "key")) > 0.33
     assert share(lookup(rows, sizes, ["key"])) < 0.15
@@ -64,26 +68,26 @@ def test_numbering_spreads_a_single_sequence_over_tasks(cluster_like):
 
 
 @pytest.mark.parametrize("feed", [HOTEL_INVOICE, HOTEL_EXPENSE], ids=lambda feed: feed.name)
-def test_a_hotel_journal_shuffles_once_and_never_its_details(cluster_like, sample_dir, feed, capsys):
+def test_a_hotel_journal_shuffles_once_and_never_its_details(cluster_like, sample_dir, feed):
     lines = read_lines(cluster_like, sample_dir, feed)
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of(feed_journal(feed, lines), capsys))) == 1
-    assert "Exchange" not in plan_of(feed_details(feed, lines), capsys)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(feed_journal(feed, lines)))) == 1
+    assert "Exchange" not in plan_of(feed_details(feed, lines))
 
 
-def test_card_lines_are_shuffled_whole_only_once_and_stay_in_the_jvm(cluster_like, sample_dir, capsys):
-    plan = plan_of(feed_journal(CARD, read_lines(cluster_like, sample_dir, CARD)), capsys)
+def test_card_lines_are_shuffled_whole_only_once_and_stay_in_the_jvm(cluster_like, sample_dir):
+    plan = plan_of(feed_journal(CARD, read_lines(cluster_like, sample_dir, CARD)))
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
     assert sum("traveller_name" in columns for columns, _ in shuffles) == 1
     assert not any("line_id" in columns for columns, kind in shuffles if "SinglePartition" in kind)
     assert not re.search("Python|Cartesian|Broadcast", plan)
 
 
-def test_unused_columns_are_not_read(cluster_like, sample_dir, capsys):
-    plan = plan_of(journals.card_payable_total(cluster_like, sample_dir), capsys)
+def test_unused_columns_are_not_read(cluster_like, sample_dir):
+    plan = plan_of(journals.card_payable_total(cluster_like, sample_dir))
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", schema) == ["line_id", "invoice_no", "item_no", "gross_amount"]
     assert "PushedFilters: [IsNotNull(invoice_no)]" in plan
 
 
-def test_reports_that_need_no_activity_do_not_carry_it(cluster_like, sample_dir, capsys):
-    assert "service_line2" not in plan_of(reports.trial_balance_monthly(cluster_like, sample_dir), capsys)
+def test_reports_that_need_no_activity_do_not_carry_it(cluster_like, sample_dir):
+    assert "service_line2" not in plan_of(reports.trial_balance_monthly(cluster_like, sample_dir))

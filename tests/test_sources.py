@@ -96,7 +96,8 @@ def test_each_loader_takes_the_headers_of_its_feed(spark, tmp_path):
     path = write(tmp_path, "mixed.csv", "Account Code;Action No;Name;Beleg;Other\n1;2;Roe;B1;x\n")
     assert statements.load_card(spark, [path]).first()[3:] == ("1", "Roe")
     assert statements.load_hotel_invoice(spark, [path]).columns[3:] == ["traveller_name"]
-    assert statements.load_hotel_expense(spark, [path]).columns[3:] == ["traveller_name", "receipt_no"]
+    expenses = statements.load_hotel_expense(spark, [path])
+    assert expenses.columns[3:] == ["traveller_name", "receipt_no"]
 
 
 def test_cleaning_a_statement_translates_and_drops_empty_columns(spark, tmp_path):

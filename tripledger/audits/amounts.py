@@ -10,37 +10,17 @@ from pyspark.sql import functions as F
 from tripledger.feeds import CARD, HOTEL_EXPENSE, FeedLines
 from tripledger.functions.aggregates import first_filled, total
 from tripledger.functions.coding import is_ticket
-from tripledger.functions.reading import TOTAL_TYPE, UNITS, day_month_year
+from tripledger.functions.reading import CENT, TOTAL_TYPE, UNITS, day_month_year
 from tripledger.functions.text import folded, non_blank
-from tripledger.journals.postings import DETAIL, LEGS
 from tripledger.operators.medians import doubled_median
 from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
-CENT = Decimal("0.01")
-
 # The currency of all billing amounts.
 BILLING_CURRENCY = "EUR"
 
 
-def unbalanced_invoices(postings: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
-    """The invoices of a ledger whose legs miss zero by ``tolerance`` or more.
-
-    A feed's details without an invoice number count as one invoice with a null key.
-    """
-    return (
-        postings.groupBy("feed", "invoice_key")
-        .agg(
-            *[total("amount", f"leg = '{leg}'").alias(leg) for leg in LEGS],
-            total("amount").alias("difference"),
-            F.expr(f"count_if(leg = '{DETAIL}') AS lines"),
-            F.expr(f"count_if(leg = '{DETAIL}' AND amount IS NULL) AS lines_without_net"),
-        )
-        .where(f"abs(difference) >= {tolerance}")
-    )
-
-
 def vat_gaps(tables: FeedLines, tolerance: Decimal = 2 * CENT) -> DataFrame:
     """The lines whose VAT misses their rate, or whose net and VAT miss their gross.
 
@@ -57,7 +37,7 @@ def vat_gaps(tables: FeedLines, tolerance: Decimal = 2 * CENT) -> DataFrame:
 
 
 def stated_total_mismatches(tables: FeedLines, tolerance: Decimal = CENT) -> DataFrame:
-    """The hotel invoices whose stated total is missing, varies, or misses the sum of their lines."""
+    """The hotel invoices whose stated total is absent, varies, or is not their lines' sum."""
     fields = ("feed", "invoice_key", "line_id", "file_id", "gross", "invoice_gross")
     parts = (
         typed_lines(tables, *fields)

@@ -32,6 +32,17 @@ def load_counts(tables: FeedLines, uploads: DataFrame) -> DataFrame:
     )
 
 
+def _packed(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Each line with its amounts, and with all its ``cells`` as one comparable value."""
+    return lines.select(
+        "file_id",
+        "line_id",
+        F.expr(f"array({', '.join(cell_columns(lines))}) AS cells"),
+        feed.amount("net").alias("net"),
+        feed.amount("vat").alias("vat"),
+    )
+
+
 def _with_original(files: DataFrame) -> DataFrame:
     """The files that share feed, line count and ``fingerprint``, each with the lowest such id."""
     content = ["feed", "lines", "fingerprint"]
@@ -50,18 +61,8 @@ def repeated_uploads(tables: FeedLines) -> DataFrame:
     search without shuffling lines. Only the lines of the remaining files are numbered, and each is
     hashed with its number by SHA-256; the sums of 180 of those bits then identify the content.
     """
-
-    def cells(feed: Feed, lines: DataFrame) -> DataFrame:
-        return lines.select(
-            "file_id",
-            "line_id",
-            F.expr(f"array({', '.join(cell_columns(lines))}) AS cells"),
-            feed.amount("net").alias("net"),
-            feed.amount("vat").alias("vat"),
-        )
-
     rough = (
-        per_feed(tables, cells)
+        per_feed(tables, _packed)
         .groupBy(*_FILE)
         .agg(row_count("lines"), F.expr("sum(decimal(hash(cells))) AS fingerprint"))
     )
@@ -71,7 +72,7 @@ def repeated_uploads(tables: FeedLines) -> DataFrame:
         for feed, lines in tables.items()
     }
     hashed = checkpointed(
-        per_feed(narrowed, cells).withColumn("cells", F.sha2(F.to_json("cells"), 256))
+        per_feed(narrowed, _packed).withColumn("cells", F.sha2(F.to_json("cells"), 256))
     )
     sums = [
         f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS decimal(28)))"
@@ -93,3 +94,23 @@ def repeated_uploads(tables: FeedLines) -> DataFrame:
         .where("file_id <> original_file_id")
         .select(*_FILE, "original_file_id", "lines", "net", "vat")
     )
+
+
+def repeated_lines(feed: Feed, lines: DataFrame) -> DataFrame:
+    """The lines that repeat an earlier line in every cell, and so post its amounts again.
+
+    Only hashes are shuffled at first. The few lines that share one are then compared in full.
+    """
+    hashed = lines.withColumn("hash", F.xxhash64(*cell_columns(lines)))
+    shared = staged(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    sharing = lookup(hashed, shared, ["hash"], "left_semi").drop("hash")
+    suspects = checkpointed(_packed(feed, sharing))
+    originals = suspects.groupBy("cells").agg(
+        F.expr("min(line_id) AS original_line_id"),
+        F.expr("min_by(file_id, line_id) AS original_file_id"),
+    )
+    return (
+        lookup(suspects, originals, ["cells"])
+        .where("line_id <> original_line_id")
+        .select("line_id", "file_id", "original_line_id", "original_file_id", "net", "vat")
+    )

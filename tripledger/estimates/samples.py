@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +14,19 @@ from tripledger.sources.tables import typed_lines
 
 
 def monetary_unit_sample(
-    tables: FeedLines, start: Decimal = Decimal(5_000), interval: Decimal = Decimal(10_000)
+    tables: FeedLines, start: int = 5_000, interval: int = 10_000
 ) -> DataFrame:
     """The lines in which a feed's running net passes ``start`` or a further ``interval``.
 
-    A line's chance thus follows its amount, and ``hits`` counts the points that it passes.
+    Both are whole euros. A line's chance thus follows its amount, and ``hits`` counts the points
+    that it passes.
     """
     if interval <= 0:
         raise ValueError("The interval must be positive.")
 
     def points_up_to(amount: str) -> str:
-        return f"IF({amount} < {start}BD, 0, ({amount} - {start}BD) DIV {interval}BD + 1)"
+        euros = f"bigint({amount})"
+        return f"IF({euros} < {start:d}, 0, ({euros} - {start:d}) DIV {interval:d} + 1)"
 
     charges = typed_lines(tables, "feed", "line_id", "net").where("net > 0")
     return (

@@ -69,9 +69,8 @@ def amount_percentiles(tables: FeedLines, percentiles: Sequence[int] = (50, 90,
         )
         .where("lines > 0")
         .selectExpr("*", f"stack({len(percentiles)}, {estimates}) AS (percentile, units)")
-        .selectExpr(
-            "feed", "month", "percentile", "lines", f"CAST(units / {UNITS}BD AS {AMOUNT_TYPE}) AS net"
-        )
+        .withColumn("net", F.expr(f"CAST(units / {UNITS}BD AS {AMOUNT_TYPE})"))
+        .select("feed", "month", "percentile", "lines", "net")
     )
 
 

@@ -26,6 +26,9 @@ FEE_TYPE = "SO"
 FLIGHT_WORD = "Flug"
 RAIL_WORD = "Bahn"
 
+# The hotel service code of one night in a room.
+LODGING = "LOG"
+
 # Tax codes by VAT rate in percent, and the code of every other rate.
 TAX_CODES = {19: "SP", 7: "PL"}
 OTHER_TAX_CODE = "ZE"

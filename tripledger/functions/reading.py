@@ -8,6 +8,7 @@ because Spark's casts accept more than a statement may contain. Cells of any oth
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ TOTAL_TYPE = "decimal(28,4)"
 # An amount times this is a whole number that fits 64 bits.
 UNITS = 10_000
 
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+CENT = Decimal("0.01")
+
+_DIGITS = r"[+-]?(?:\d++[.,]?\d*+|[.,]\d++)"
 _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
 _EXPONENT_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?\d++ *+\z"
 _DAY_MONTH_YEAR = r"\A\d\d?\.\d\d?\.(?!0000)\d{4}\z"
@@ -30,24 +33,25 @@ _ACCOUNT_CODE = r"\A *+[+-]?\d{1,14}(?:\.0*+)? *+\z"
 
 
 def _decimal(text: str) -> Column:
-    exact = f"try_cast({text} AS {AMOUNT_TYPE})"
+    pointed = f"replace({text}, ',', '.')"
+    exact = f"try_cast({pointed} AS {AMOUNT_TYPE})"
     # Scaling 1e-99999999 exactly would take minutes, so vanishing values are settled as doubles.
     return F.expr(
         f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
                  WHEN {text} RLIKE r'{_EXPONENT_NUMBER}'
-                 THEN IF(abs(CAST({text} AS double)) < 1e-5, CAST(0 AS {AMOUNT_TYPE}), {exact})
+                 THEN IF(abs(double({pointed})) < 1e-5, CAST(0 AS {AMOUNT_TYPE}), {exact})
             END"""
     )
 
 
 def comma_number(name: str) -> Column:
     """Take ``,`` as the decimal point: ``12,5`` and ``12.5`` are 12.5, ``1.234,56`` is null."""
-    return _decimal(f"replace({quoted(name)}, ',', '.')")
+    return _decimal(quoted(name))
 
 
 def dotted_number(name: str) -> Column:
     """Take ``.`` as a thousands mark: ``1.234,56`` is 1234.56, and ``12.5`` is 125."""
-    return _decimal(f"replace(replace({quoted(name)}, '.', ''), ',', '.')")
+    return _decimal(f"replace({quoted(name)}, '.', '')")
 
 
 def day_month_year(name: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Texts as a SQL array."""
+    literals = ["'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts]
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

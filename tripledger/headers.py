@@ -30,6 +30,9 @@ CARD_HEADERS = {
     "action_no": "Action No",
 }
 
+# The card columns that are loaded as numbers.
+CARD_NUMBERS = ("gross_amount", "net_amount_sc", "tax_sc", "gross_amount_bc", "vat_rate")
+
 # Card headers and what accounting calls them. A file may use either name.
 CARD_HEADER_SYNONYMS = {"Order No": "Activity Code", "Action No": "Account Code"}
 

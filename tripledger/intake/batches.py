@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import CARD, FEEDS, FEEDS_BY_NAME, Feed, of_feed
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.reading import day_month_year, integer_code, is_unreadable
-from tripledger.intake.checks import missing_headers
+from tripledger.intake.checks import absent_names, header_mask, missing_headers
 from tripledger.intake.salvage import parse_and_salvage
 from tripledger.journals.combined import feed_journal
 from tripledger.journals.hotel import ABSENT_COLUMNS
@@ -26,7 +26,7 @@ from tripledger.runtime import cached, together
 from tripledger.sinks.store import Store
 from tripledger.sinks.tables import staged
 from tripledger.sources.inbox import read_inbox
-from tripledger.sources.records import OK, file_lines, header_place, parse_files
+from tripledger.sources.records import OK, file_lines, parse_files
 
 DONE = "done"
 FAILED = "failed"
@@ -56,19 +56,13 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
 
     ``reason`` names the first broken file or cell, or all missing headers.
     """
-    bit = {column: 1 << place for place, column in enumerate(feed.headers)}
-    mask = " + ".join(f"IF({header_place(feed, name)} IS NULL, 0, {bit[name]})" for name in bit)
-
-    def is_absent(column: str) -> str:
-        return f"present & {bit[column]} = 0"
-
     batches = (
         of_feed(parsed, feed)
         .groupBy("batch_id", "feed")
         .agg(
             row_count("files"),
             F.expr("sum(array_size(records)) AS records"),
-            F.expr(f"bit_or({mask}) AS present"),
+            F.expr(f"bit_or({header_mask(feed)}) AS present"),
             F.expr(
                 f"""min_by(format_string('file %d (%s): %s', file_id, file_name, status),
                            IF(status = '{OK}', NULL, file_id)) AS unreadable_file"""
@@ -76,7 +70,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
         )
         .selectExpr(
             "*",
-            f"nullif(array_join({missing_headers(feed, is_absent)}, ', '), '') AS missing_header",
+            f"nullif(array_join({missing_headers(feed, 'present')}, ', '), '') AS missing_header",
         )
     )
     errors = ["unreadable_file", "missing_header"]
@@ -84,7 +78,6 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
         batches = batches.join(_first_bad_cells(lines), "batch_id", "left")
         errors += _STRICT_CARD_CELLS
     first_error = " ".join(f"WHEN {error} IS NOT NULL THEN '{error}'" for error in errors)
-    absent = ", ".join(f"IF({is_absent(column)}, '{column}', NULL)" for column in bit)
     return batches.selectExpr(
         "batch_id",
         "feed",
@@ -92,7 +85,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
         "records",
         f"CASE {first_error} END AS error",
         f"coalesce({', '.join(errors)}) AS reason",
-        f"array_compact(array({absent})) AS {ABSENT_COLUMNS}",
+        f"{absent_names(feed.headers, 'present')} AS {ABSENT_COLUMNS}",
     )
 
 

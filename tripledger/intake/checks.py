@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, FEEDS_BY_NAME, Feed, by_feed
 from tripledger.functions.aggregates import row_count
+from tripledger.functions.text import text_array
 from tripledger.headers import ENGLISH_NAMES
 from tripledger.operators.rows import lookup
-from tripledger.sources.records import OK, header_place
+from tripledger.sources.records import OK, header_places
 
 
-def missing_headers(feed: Feed, is_absent: Callable[[str], str]) -> str:
-    """SQL for the sorted required headers of the columns that meet the SQL test ``is_absent``."""
-    required = sorted(feed.required, key=feed.headers.get)
-    missing = [f"IF({is_absent(column)}, '{feed.headers[column]}', NULL)" for column in required]
-    return f"array_compact(array({', '.join(missing)}))"
+def header_mask(feed: Feed) -> str:
+    """SQL for a number with one bit set for each of the feed's columns that a file has.
 
+    Masks combine with ``bit_or`` into what any file of a batch has.
+    """
+    bits = "(place, bit) -> IF(place IS NULL, 0L, shiftleft(1L, bit))"
+    places = header_places(feed, feed.headers)
+    return f"aggregate(transform({places}, {bits}), 0L, (mask, one) -> mask | one)"
+
+
+def absent_names(names: Iterable[str], mask: str) -> str:
+    """SQL for those of ``names``, given per column of a feed, whose bit in ``mask`` is not set."""
+    return f"filter({text_array(names)}, (name, bit) -> getbit({mask}, bit) = 0)"
+
+
+def missing_headers(feed: Feed, mask: str) -> str:
+    """SQL for the required headers that a `header_mask` lacks, sorted."""
+    required = text_array(sorted(feed.headers[column] for column in feed.required))
+    return f"array_intersect({required}, {absent_names(feed.headers.values(), mask)})"
 
-def english_headers(german: list[str]) -> str:
+
+def english_headers(german: Iterable[str]) -> str:
     """SQL for ``headers`` with the given German ones put into English."""
     cases = " ".join(f"WHEN '{header}' THEN '{ENGLISH_NAMES[header]}'" for header in german)
     return f"transform(headers, header -> CASE header {cases} ELSE header END)"
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The files that give no records because they are broken, with their bytes and the reason."""
-    return parsed.where(f"status <> '{OK}'").selectExpr(
-        "file_id", "batch_id", "feed", "file_name", "status AS reason", "file_bytes"
-    )
+    """The files that give no records because they are broken, each with the ``reason``."""
+    broken = parsed.where(f"status <> '{OK}'")
+    return broken.drop("headers", "records").withColumnRenamed("status", "reason")
 
 
 def describe_files(parsed: DataFrame) -> DataFrame:
     """One narrow row per file: status, size, missing headers and a digest of its bytes."""
-
-    def missing(feed: Feed) -> str:
-        return missing_headers(feed, lambda column: f"{header_place(feed, column)} IS NULL")
-
-    return parsed.select(
+    missing = by_feed(lambda feed: missing_headers(feed, "present"), otherwise="array()")
+    return parsed.withColumn("present", by_feed(header_mask)).select(
         "file_id",
         "feed",
         "status",
         F.expr("array_size(headers) AS headers"),
         F.expr("CAST(array_size(records) AS bigint) AS records"),
-        F.when(F.isnotnull("headers"), by_feed(missing, "array()")).alias("missing_headers"),
+        F.when(F.isnotnull("headers"), missing).alias("missing_headers"),
         F.expr("unhex(sha2(file_bytes, 256)) AS digest"),
     )
 
@@ -65,7 +76,7 @@ def mark_copies(described: DataFrame) -> DataFrame:
 
 def _loader_names(feed: Feed) -> str:
     if feed is not CARD:
-        return english_headers(list(feed.headers.values()))
+        return english_headers(feed.headers.values())
     name = "header"
     for old, new in feed.synonyms.items():
         name = f"replace({name}, '{old}', '{new}')"

@@ -14,7 +14,7 @@ CLEAN_SHEET = "Sheet1"
 
 
 def _with_english_names(parsed: DataFrame) -> DataFrame:
-    return parsed.selectExpr("*", f"{english_headers(list(ENGLISH_NAMES))} AS names")
+    return parsed.selectExpr("*", f"{english_headers(ENGLISH_NAMES)} AS names")
 
 
 def clean_statements(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tripledger.feeds import CARD, HOTEL_FEEDS, Feed
+from tripledger.headers import CARD_NUMBERS
 from tripledger.intake.checks import unreadable_files
 from tripledger.operators.columns import comma_amounts
 from tripledger.operators.rows import stack
@@ -15,9 +16,6 @@ from tripledger.sinks.store import Store
 from tripledger.sources.inbox import read_inbox
 from tripledger.sources.records import file_lines, parse_files
 
-# The card cells that are landed as numbers.
-CARD_NUMBERS = ("gross_amount", "net_amount_sc", "tax_sc", "gross_amount_bc", "vat_rate")
-
 
 def card_records(parsed: DataFrame) -> DataFrame:
     """The records of card files under column names, with amounts and rates as numbers."""

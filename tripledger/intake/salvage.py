@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripledger.sources.records import (
-    FILE_TEXT,
+    LATIN1_TEXT,
     LONG_RECORD,
     OK,
     OPEN_QUOTE,
     QUOTED_TEXT,
+    as_latin9,
     parse_files,
     split_cells,
     split_records,
@@ -85,7 +86,7 @@ def _mended_files(files: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             rf"""CASE WHEN utf8 THEN regexp_replace({as_utf8}, r'\A\x{{FEFF}}', '')
-                      WHEN broken THEN {FILE_TEXT} END AS text""",
+                      WHEN broken THEN {as_latin9(LATIN1_TEXT)} END AS text""",
         )
         .selectExpr(
             "*", f"transform({split_records(requoted)}, one -> {split_cells('one')}) AS grid"

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.coding import inherits_activity, travel_mode
-from tripledger.operators.ordering import LAST, LINE_ORDER, RowOrder, with_preceding
+from tripledger.functions.coding import inherits_activity, is_ticket, travel_mode
+from tripledger.operators.ordering import LINE_ORDER, RowOrder, carry_forward
 
 
 def own_mode() -> Column:
@@ -25,26 +25,25 @@ def last_mode() -> Column:
     return F.max_by(mode, F.when(F.isnotnull(mode), F.col("line_id")))
 
 
-def _own_or_inherited(own: str, carried: Column) -> Column:
-    return F.coalesce(own, F.when(inherits_activity(F.col("line_type")), carried))
+def _if_coded(value: Column) -> Column:
+    line_type = F.col("line_type")
+    return F.when(is_ticket(line_type) | inherits_activity(line_type), value)
 
 
 def card_activity(
     lines: DataFrame, order: RowOrder = LINE_ORDER, carried: int | None = None
 ) -> DataFrame:
     """Add ``activity_code`` to card lines; ``carried`` is what earlier lines handed on."""
-    preceded = with_preceding(lines.withColumn("mode", own_mode()), order, mode=LAST)
-    activity = _own_or_inherited("mode", F.coalesce("mode_before", F.lit(carried)))
-    return preceded.withColumn("activity_code", activity).drop("mode", "mode_before")
+    modes = carry_forward(lines.withColumn("activity_code", own_mode()), ["activity_code"], order)
+    return modes.withColumn("activity_code", _if_coded(F.coalesce("activity_code", F.lit(carried))))
 
 
 def activity_sources(lines: DataFrame) -> DataFrame:
     """Each card line's ``activity_code`` and the ``source_line_id`` that it stems from."""
-    modes = lines.select("line_id", "line_type", own_mode().alias("mode")).selectExpr(
-        "*", "IF(mode IS NULL, NULL, line_id) AS source"
+    carried = ["activity_code", "source_line_id"]
+    modes = lines.select("line_id", "line_type", own_mode().alias("activity_code")).selectExpr(
+        "*", "IF(activity_code IS NULL, NULL, line_id) AS source_line_id"
     )
-    return with_preceding(modes, LINE_ORDER, mode=LAST, source=LAST).select(
-        "line_id",
-        _own_or_inherited("mode", F.col("mode_before")).alias("activity_code"),
-        _own_or_inherited("source", F.col("source_before")).alias("source_line_id"),
+    return carry_forward(modes, carried).select(
+        "line_id", *[_if_coded(F.col(name)).alias(name) for name in carried]
     )

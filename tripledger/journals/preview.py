@@ -10,7 +10,7 @@ from tripledger.journals.activity import own_mode
 from tripledger.journals.combined import feed_journal, with_posting_date
 from tripledger.journals.postings import INVOICE_LEGS, JOURNAL_COLUMNS, with_sort_key
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
-from tripledger.operators.positions import head_rows, tail_rows
+from tripledger.operators.positions import head_rows, slice_rows, tail_rows
 from tripledger.operators.rows import stack
 from tripledger.runtime import checkpointed, together
 
@@ -21,24 +21,25 @@ TAIL = 5
 _FRONT = max(last for _, last in SECTIONS.values())
 
 
-def preview(feed: Feed, journal: DataFrame, entries: int, order: RowOrder = LINE_ORDER) -> DataFrame:
+def preview(
+    feed: Feed, journal: DataFrame, entries: int, order: RowOrder = LINE_ORDER
+) -> DataFrame:
     """The `SECTIONS` and the tail of a journal that has ``entries`` entries in all."""
     keyed, sort_key = with_sort_key(with_posting_date(feed, journal), order)
-    sections = ", ".join(
-        f"IF(entry_no BETWEEN {first} AND {last}, '{name}', NULL)"
-        for name, (first, last) in SECTIONS.items()
-    )
-    # This window only ever runs over the few rows that a limit leaves.
+    # This window only ever runs over the few rows of one section.
     place = F.row_number().over(Window.orderBy(*sort_key)).cast("bigint")
-    front = (
-        head_rows(keyed, _FRONT, sort_key)
-        .withColumn("entry_no", place)
-        .withColumn("section", F.expr(f"explode(array_compact(array({sections})))"))
-    )
-    back = tail_rows(keyed, TAIL, sort_key).withColumns(
-        {"entry_no": place + max(entries - TAIL, 0), "section": F.lit("tail")}
-    )
-    return front.unionByName(back).select("section", "entry_no", *JOURNAL_COLUMNS)
+
+    def section(name: str, rows: DataFrame, skipped: int) -> DataFrame:
+        return rows.withColumn("entry_no", place + skipped).selectExpr(
+            f"'{name}' AS section", "entry_no", *JOURNAL_COLUMNS
+        )
+
+    front = [
+        section(name, slice_rows(keyed, first - 1, last, sort_key), first - 1)
+        for name, (first, last) in SECTIONS.items()
+    ]
+    back = section("tail", tail_rows(keyed, TAIL, sort_key), max(entries - TAIL, 0))
+    return stack([*front, back])
 
 
 def preview_lines(feed: Feed, lines: DataFrame) -> DataFrame:

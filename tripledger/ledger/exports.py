@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import Feed, by_feed
 from tripledger.functions.aggregates import total
+from tripledger.functions.text import text_array
 from tripledger.journals.postings import (
     JOURNAL_COLUMNS,
     entry_kind,
@@ -49,14 +50,10 @@ def write_monthly_workbooks(
     postings: DataFrame, folder: str, max_entries: int = SHEET_ENTRIES
 ) -> DataFrame:
     """Write a stored ledger as workbooks per feed and month; return the manifest."""
-
-    def labels(feed: Feed) -> str:
-        return "array('" + "', '".join(journal_labels(feed).values()) + "')"
-
     keyed, sort_key = with_sort_key(postings.withColumn("month", F.trunc("posting_date", "month")))
     sheet = Sheet(
         name=by_feed(lambda feed: f"'{feed.sheet}'"),
-        labels=by_feed(labels),
+        labels=by_feed(lambda feed: text_array(journal_labels(feed).values())),
         columns=list(JOURNAL_COLUMNS),
     )
     return write_workbooks(

@@ -57,7 +57,8 @@ def _uncounted_items(lines: DataFrame, store: Store) -> DataFrame:
     if "items" not in store:
         return items
     counted = store.read("items").selectExpr("invoice_key AS counted_in", "item_no AS counted_no")
-    marked = items.join(counted, F.expr("invoice_key = counted_in AND item_no <=> counted_no"), "left")
+    same_item = F.expr("invoice_key = counted_in AND item_no <=> counted_no")
+    marked = items.join(counted, same_item, "left")
     first_line_values = ("item_count", "gross", "payable_date_at")
     return marked.withColumns(
         {name: F.expr(f"IF(counted_in IS NULL, {name}, NULL)") for name in first_line_values}

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import Feed, FeedLines, by_feed, of_feed
 from tripledger.functions.aggregates import money, total
+from tripledger.functions.text import text_array
 from tripledger.journals.combined import feed_journal
 from tripledger.operators.ordering import LAST, by_id, with_preceding, with_row_number
-from tripledger.operators.rows import lookup, stack
+from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sinks.tables import staged
 from tripledger.sources.tables import cell_columns, per_feed
@@ -31,7 +32,9 @@ def resent_files(uploads: DataFrame) -> DataFrame:
     )
     return staged(
         lookup(uploads, spans, _STATEMENT)
-        .selectExpr("feed", "file_id", "file_id = first_id AS earliest", "file_id = last_id AS latest")
+        .selectExpr(
+            "feed", "file_id", "file_id = first_id AS earliest", "file_id = last_id AS latest"
+        )
         .distinct()
     )
 
@@ -109,7 +112,7 @@ def changed_lines(tables: FeedLines, uploads: DataFrame) -> DataFrame:
             F.expr("max(IF(is_new, struct(line_id, cells), NULL)) AS new"),
         )
     )
-    labels = by_feed(lambda feed: "array('" + "', '".join(names.get(feed.name, [])) + "')")
+    labels = by_feed(lambda feed: text_array(names.get(feed.name, [])))
     return (
         pairs.where("old.cells IS DISTINCT FROM new.cells")
         .withColumn("names", labels)

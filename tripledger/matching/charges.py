@@ -1,20 +1,25 @@
-"""Charges that were billed twice, and charges that were refunded."""
+"""Charges that were billed twice, that were refunded, or that contradict each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
+from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed, FeedLines
+from tripledger.functions.aggregates import row_count, total
+from tripledger.functions.coding import LODGING
+from tripledger.functions.text import folded
 from tripledger.operators.ordering import by_id, with_row_number
 from tripledger.operators.rows import dedup_first, lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
 
-def _charges(feed: Feed, lines: DataFrame) -> DataFrame:
-    return typed_lines({feed: lines}, "line_id", "traveller", "gross", "travel_date").where(
-        "traveller IS NOT NULL AND travel_date IS NOT NULL AND gross > 0"
+def _charges(feed: Feed, lines: DataFrame, id_name: str) -> DataFrame:
+    return (
+        typed_lines({feed: lines}, "line_id", "traveller", "gross", "travel_date")
+        .where("traveller IS NOT NULL AND travel_date IS NOT NULL AND gross > 0")
+        .withColumnRenamed("line_id", id_name)
     )
 
 
@@ -26,14 +31,14 @@ def double_billing(
     Each expense line is offered for every day that it could match, so this is an equality join
     which meets only the pairs it returns. It accepts two streams as well as two tables.
     """
-    invoiced = _charges(HOTEL_INVOICE, invoice_lines).withColumnRenamed("line_id", "invoice_line_id")
+    invoiced = _charges(HOTEL_INVOICE, invoice_lines, "invoice_line_id")
     claimed = (
-        _charges(HOTEL_EXPENSE, expense_lines)
+        _charges(HOTEL_EXPENSE, expense_lines, "expense_line_id")
         .selectExpr("*", f"explode(sequence(-{max_days_apart}, {max_days_apart})) AS days_apart")
         .withColumn("travel_date", F.date_sub("travel_date", "days_apart"))
     )
     return invoiced.join(claimed, ["traveller", "gross", "travel_date"]).selectExpr(
-        "invoice_line_id", "line_id AS expense_line_id", "traveller", "gross", "days_apart"
+        "invoice_line_id", "expense_line_id", "traveller", "gross", "days_apart"
     )
 
 
@@ -47,9 +52,9 @@ def refund_matches(lines: DataFrame) -> DataFrame:
     first_lines = dedup_first(
         lines.where("invoice_no IS NOT NULL").select(*cells), ["invoice_no", "item_no"]
     )
+    fields = ("line_id", "invoice_no", "gross", "traveller", "travel_date")
     items = checkpointed(
-        typed_lines({CARD: first_lines}, "line_id", "invoice_no", "gross", "traveller", "travel_date")
-        .selectExpr(
+        typed_lines({CARD: first_lines}, *fields).selectExpr(
             "line_id",
             "invoice_no",
             "sign(gross) AS side",
@@ -74,3 +79,19 @@ def refund_matches(lines: DataFrame) -> DataFrame:
             "refund.invoice_no = charge.invoice_no AS same_invoice",
         )
     )
+
+
+def overlapping_nights(tables: FeedLines) -> DataFrame:
+    """The nights on which one traveller is billed for a room in more than one town.
+
+    One row per traveller, night and town. A town whose charges were credited in full doesn't count.
+    """
+    night = ["traveller", "night"]
+    rooms = {feed: lines.where(F.col("service_code") == LODGING) for feed, lines in tables.items()}
+    stays = checkpointed(
+        typed_lines(rooms, "traveller", "travel_date", "destination", "gross")
+        .groupBy("traveller", F.expr("travel_date AS night"), folded("destination").alias("town"))
+        .agg(row_count("lines"), total("gross").alias("gross"))
+    ).where("traveller IS NOT NULL AND night IS NOT NULL AND town IS NOT NULL AND gross > 0")
+    overlaps = stays.groupBy(*night).agg(row_count("towns")).where("towns > 1")
+    return lookup(stays, overlaps, night)

@@ -20,7 +20,8 @@ def rebill_chains(lines: DataFrame) -> DataFrame:
 
     An invoice whose chain runs into a loop has no origin, depth or chain gross.
     """
-    typed = typed_lines({HOTEL_INVOICE: lines}, "invoice_key", "line_id", "gross", "zero_invoice_no")
+    fields = ("invoice_key", "line_id", "gross", "zero_invoice_no")
+    typed = typed_lines({HOTEL_INVOICE: lines}, *fields)
     invoices = checkpointed(by_invoice(typed, ["gross"], ["zero_invoice_no"]))
     parents = lookup(
         invoices.selectExpr("invoice_key AS node", "zero_invoice_no AS parent").dropna(),
@@ -105,7 +106,9 @@ def traveller_groups(tables: FeedLines) -> DataFrame:
         parts.where("link IS NOT NULL"),
         F.expr("min(struct(-own_lines, node)).node AS person"),
         F.expr("sum(own_lines) AS lines"),
-    ).selectExpr("node AS traveller", "person", "members AS names", "links AS personal_ids", "lines")
+    ).selectExpr(
+        "node AS traveller", "person", "members AS names", "links AS personal_ids", "lines"
+    )
 
 
 def _digest(*texts: str) -> str:

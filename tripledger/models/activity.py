@@ -34,11 +34,11 @@ def _with_clues(lines: DataFrame) -> DataFrame:
               concat('price:', {_PRICE_BAND}),
               concat('price by stops:', {_PRICE_BAND}, ':', array_size(stops))),
         transform(array_distinct(coalesce(stops, array())), stop -> concat('stop:', stop))))"""
-    activity = f"CASE line_type WHEN '{FLIGHT_TYPE}' THEN {FLIGHT}L WHEN '{RAIL_TYPE}' THEN {RAIL}L END"
+    activity = f"decode(line_type, '{FLIGHT_TYPE}', {FLIGHT}L, '{RAIL_TYPE}', {RAIL}L)"
     return (
         typed_lines({CARD: lines}, *fields)
         .withColumn("stops", pieces(F.upper("routing"), "/"))
-        .selectExpr(*fields[:3], f"{activity} AS actual", f"{clues} AS clues")
+        .selectExpr(*fields, f"{activity} AS actual", f"{clues} AS clues")
     )
 
 
@@ -72,6 +72,6 @@ def classify_activities(lines: DataFrame, held_out_from: date, model_path: str)
         "line_id",
         "IF(line_type IS NULL, 'untyped', 'test') AS role",
         "actual",
-        f"CASE WHEN p_flight >= 0.5 THEN {FLIGHT}L WHEN p_flight < 0.5 THEN {RAIL}L END AS predicted",
+        f"CASE p_flight >= 0.5 WHEN true THEN {FLIGHT}L WHEN false THEN {RAIL}L END AS predicted",
         "p_flight",
     )

@@ -16,9 +16,10 @@ def forecast_spend(tables: FeedLines, months: int = 3) -> DataFrame:
     All cost centres share one history, from the first to the last month with any spend. Months
     without spend count as 0 and so add nothing to the sums, which is why none are filled in.
     """
+    month_no = "12 * year(posting_date) + month(posting_date)"
     sums = checkpointed(
         typed_lines(tables, "cost_centre", "posting_date", "net")
-        .selectExpr("*", "IF(net IS NULL, NULL, 12 * year(posting_date) + month(posting_date)) AS x")
+        .selectExpr("*", f"IF(net IS NULL, NULL, {month_no}) AS x")
         .groupBy("cost_centre")
         .agg(
             F.expr("min(x) AS own_first"),

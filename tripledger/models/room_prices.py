@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import HOTEL_INVOICE
 from tripledger.functions.aggregates import row_count
+from tripledger.functions.coding import LODGING
 from tripledger.functions.text import folded
 from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
@@ -35,7 +36,7 @@ _PRIOR_NIGHTS = 2
 
 def _nights(lines: DataFrame) -> DataFrame:
     places = ("destination", "hotel_country")
-    lodging = {HOTEL_INVOICE: lines.where("service_code = 'LOG'")}
+    lodging = {HOTEL_INVOICE: lines.where(F.col("service_code") == LODGING)}
     terms = [f"{key} AS {term}" for term, key in {**_PLACES, **_SEASON}.items()]
     return (
         typed_lines(lodging, "line_id", "gross", "travel_date", "supplier", *places)
@@ -53,7 +54,10 @@ def _fit(training: DataFrame) -> DataFrame:
         )
     )
     hotels = cells.groupBy("hotel").agg(F.expr("sum(log_sum) / sum(nights) AS other_effect"))
-    sums = [F.expr("sum(nights) AS nights"), F.expr("sum(log_sum - nights * other_effect) AS log_sum")]
+    sums = [
+        F.expr("sum(nights) AS nights"),
+        F.expr("sum(log_sum - nights * other_effect) AS log_sum"),
+    ]
     seasons = cells.join(hotels, "hotel").groupBy(F.expr("season AS term")).agg(*sums)
     effects = seasons.selectExpr(
         "term AS season", f"log_sum / (nights + {_PRIOR_NIGHTS}) AS other_effect"

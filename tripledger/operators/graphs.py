@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """The ``component`` of every ``node`` on an edge between two different ``low`` and ``high``.
 
     Each pass merges what is connected within every task, points each node at one of the leaders
-    that it got, and contracts the graph to those leaders. Leaders are drawn afresh by hash, which
+    that it got, and shrinks the graph to those leaders. Leaders are drawn afresh by hash, which
     removes a constant share of the nodes per pass even along a path (randomised contraction).
     """
     passes: list[DataFrame] = []
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         rank = f"xxhash64({len(passes)}, {{}})"
         stars = checkpointed(
             edges.repartition(tasks, "low", "high")
-            .selectExpr("low", "high", *[f"{rank.format(end)} AS {end}_rank" for end in edges.columns])
+            .selectExpr("*", *[f"{rank.format(end)} AS {end}_rank" for end in ("low", "high")])
             .mapInArrow(_merge_locally, edges.selectExpr("low AS node", "low AS component").schema)
         )
         if tasks == 1:
@@ -113,7 +113,8 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
 
     Nodes whose path runs into a loop are left out. Every step doubles how far a node sees.
     """
-    paths, size = _counted(parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    first_steps = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
+    paths, size = _counted(first_steps)
     finished = 0
     while finished < size:
         earlier = finished

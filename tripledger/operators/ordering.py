@@ -137,12 +137,14 @@ def _fold_blocks(rows: DataFrame, order: RowOrder, folds: Mapping[str, Fold]) ->
     )
 
 
-def carry_forward(rows: DataFrame, column: str, order: RowOrder = LINE_ORDER) -> DataFrame:
-    """Fill the nulls of ``column`` with the latest earlier value."""
+def carry_forward(
+    rows: DataFrame, columns: Sequence[str], order: RowOrder = LINE_ORDER
+) -> DataFrame:
+    """Fill the nulls of each of the ``columns`` with its latest earlier value."""
     return (
-        with_preceding(rows, order, **{column: LAST})
-        .withColumn(column, F.coalesce(column, f"{column}_before"))
-        .drop(f"{column}_before")
+        with_preceding(rows, order, **dict.fromkeys(columns, LAST))
+        .withColumns({name: F.coalesce(name, f"{name}_before") for name in columns})
+        .drop(*[f"{name}_before" for name in columns])
     )
 
 

@@ -37,7 +37,7 @@ def number_rows(
 
 
 def head_rows(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``count`` rows. Each task keeps only its own first rows; nothing is sorted whole."""
+    """The first ``count`` rows. Each task keeps only its own first; nothing is sorted whole."""
     return rows.orderBy(*order_by).limit(count)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.audits import amounts, cells, coding, invoices, uploads
+from tripledger.audits import amounts, balance, cells, coding, invoices, uploads
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import ledger
 from tripledger.operators.columns import drop_profiled_columns, profile_columns
@@ -71,6 +71,11 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.repeated_uploads(read_feeds(spark, data_dir))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single lines that were billed more than once, in the same file or in another."""
+    return per_feed(read_feeds(spark, data_dir), uploads.repeated_lines)
+
+
 def project_coding(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the card and hotel rules format and book every project text."""
     return coding.project_coding(read_feeds(spark, data_dir))
@@ -103,7 +108,12 @@ def invoice_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose payable, tax and detail postings don't add up to zero."""
-    return amounts.unbalanced_invoices(ledger(read_feeds(spark, data_dir)))
+    return balance.unbalanced_invoices(ledger(read_feeds(spark, data_dir)))
+
+
+def invoice_imbalance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unbalanced invoice doesn't add up, with the amount that each cause explains."""
+    return per_feed(read_feeds(spark, data_dir), balance.imbalance_causes)
 
 
 def vat_line_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,7 +176,8 @@ priced AS (SELECT *, {dotted("gross_bc")} AS euros, {dotted("gross_sc")} AS post
 rates AS (
     SELECT sales_currency, posting_date AS rate_date, sum(euros) / sum(posted) AS rate
     FROM priced WHERE euros > 0 AND posted > 0 AND posting_date IS NOT NULL GROUP BY ALL)
-SELECT line_id, priced.sales_currency, posted, rate_date, rates.rate, posted * rates.rate AS revalued
+SELECT line_id, priced.sales_currency, posted, rate_date, rates.rate,
+       posted * rates.rate AS revalued
 FROM priced LEFT JOIN rates
   ON priced.sales_currency = rates.sales_currency AND rate_date <= posting_date
 WHERE euros IS NULL AND posted IS NOT NULL AND priced.sales_currency <> 'EUR'
@@ -195,3 +196,26 @@ judged AS (
 SELECT line_id, line_type, route, net, tickets, middle::DOUBLE AS median_net,
        deviation::DOUBLE AS spread
 FROM judged WHERE tickets >= 5 AND fare > middle + 6 * deviation AND fare > 2 * middle"""
+
+REPEATED_LINES = f"""WITH {LINES}, {LINE_CELLS}
+SELECT feed, line_id, file_id, first(line_id) OVER copies AS original_line_id,
+       first(file_id) OVER copies AS original_file_id, net, vat
+FROM line JOIN line_cells USING (feed, file_id, line_id)
+WINDOW copies AS (PARTITION BY feed, cells ORDER BY line_id) QUALIFY original_line_id < line_id"""
+
+INVOICE_IMBALANCE_CAUSES = f"""WITH {LINES},
+judged AS (
+    SELECT feed, invoice_key, coalesce(net, 0)::DECIMAL(28, 4) + coalesce(vat, 0) AS debit,
+           if(line_id = min(line_id) OVER whole, coalesce(gross, 0), 0) AS credit,
+           line_id > min(line_id) OVER (PARTITION BY feed, invoice_key, charge, line_type,
+                                        service_line2, gross, net, vat) AS again,
+           bool_and(net IS NOT NULL AND vat IS NOT NULL) OVER whole
+               AND first(gross) OVER (whole ORDER BY line_id) IS NOT NULL AS complete
+    FROM (SELECT *, if(feed = 'card', item, line_id::VARCHAR) AS charge FROM line)
+    WINDOW whole AS (PARTITION BY feed, invoice_key, charge))
+SELECT feed, invoice_key, difference, {total("debit", "again")} AS repeated_lines,
+       {total("debit - credit", "NOT again AND NOT complete")} AS missing_amounts,
+       {total("debit - credit", "NOT again AND complete")} AS inconsistent_amounts,
+       (difference - sum(debit - credit))::DECIMAL(28, 4) AS rounding
+FROM judged JOIN ({INVOICE_BALANCE_CHECK}) USING (feed, invoice_key)
+GROUP BY feed, invoice_key, difference"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +49,7 @@ def seen_invoice_screen(
 
 
 def audit_sample_monetary_unit(
-    spark: SparkSession,
-    data_dir: str,
-    start: Decimal = Decimal(5_000),
-    interval: Decimal = Decimal(10_000),
+    spark: SparkSession, data_dir: str, start: int = 5_000, interval: int = 10_000
 ) -> DataFrame:
     """The auditor's systematic sample, in which a line's chance follows its amount."""
     return samples.monetary_unit_sample(read_feeds(spark, data_dir), start, interval)

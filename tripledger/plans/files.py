@@ -67,8 +67,8 @@ def statement_records(spark: SparkSession, data_dir: str, output: str | None = N
     """Split every file into numbered records of cells, and list the ``unreadable_files``."""
     output = output or run_folder(spark, "statement_records")
     inbox = deliver_files(read_archive(spark, data_dir), f"{output}/inbox")
-    parsed = parse_files(read_inbox(spark, inbox))
-    write_table(checks.unreadable_files(parsed).drop("file_bytes"), f"{output}/unreadable_files")
+    parsed = checkpointed(parse_files(read_inbox(spark, inbox)).drop("file_bytes"))
+    write_table(checks.unreadable_files(parsed), f"{output}/unreadable_files")
     return file_records(parsed)
 
 

@@ -14,14 +14,16 @@ HOTEL_ACCOUNT = f"""CASE WHEN project_no LIKE '%650' THEN 4301
     WHEN coalesce({trimmed("project_no")}, '') = '' THEN 6300 ELSE 4300 END::BIGINT"""
 
 # Minus the summed gross, with a half cent going to the even cent.
-CARD_CREDIT = f"""(-if(abs({total("gross")}) % 0.02 = 0.005,
-    {total("gross")} - sign({total("gross")}) * 0.005, round({total("gross")}, 2)))::DECIMAL(28, 4)"""
+_GROSS = total("gross")
+CARD_CREDIT = f"""(-if(abs({_GROSS}) % 0.02 = 0.005,
+    {_GROSS} - sign({_GROSS}) * 0.005, round({_GROSS}, 2)))::DECIMAL(28, 4)"""
 
 ACTIVITIES = """
 card_mode AS (
     SELECT *, CASE WHEN line_type = 'FL' THEN 100 WHEN line_type = 'DO' THEN 101
                    WHEN line_type = 'SO' AND service_line2 LIKE '%Flug%' THEN 100
-                   WHEN line_type = 'SO' AND service_line2 LIKE '%Bahn%' THEN 101 END::BIGINT AS own,
+                   WHEN line_type = 'SO' AND service_line2 LIKE '%Bahn%' THEN 101
+              END::BIGINT AS own,
            coalesce(line_type IN ('FL', 'DO', 'SO'), true) AS coded
     FROM card),
 card_coded AS (

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from tripledger.feeds import CARD, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import feed_journal, ledger, with_posting_date
 from tripledger.journals.postings import ENTRY_KINDS, TAX
-from tripledger.ledger import exports, history, incremental, merging, publishing, versions
-from tripledger.runtime import cached, run_folder
+from tripledger.ledger import (
+    allocation,
+    exports,
+    history,
+    incremental,
+    merging,
+    publishing,
+    versions,
+)
+from tripledger.runtime import checkpointed, run_folder
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import per_feed, read_feeds, read_lines, read_uploads
 from tripledger.streaming.backfill import id_ranges
@@ -29,8 +37,8 @@ def journal_workbook_export(
 ) -> DataFrame:
     """Export the journals as XLSX workbooks per feed and month; return the manifest."""
     output = output or run_folder(spark, "journal_workbook_export")
-    with cached(ledger(read_feeds(spark, data_dir))) as postings:
-        return exports.write_monthly_workbooks(postings, output)
+    postings = checkpointed(ledger(read_feeds(spark, data_dir)))
+    return exports.write_monthly_workbooks(postings, output)
 
 
 def journal_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +78,8 @@ def ledger_merge_resent_files(
 ) -> DataFrame:
     """Store the ledger of each statement's first version, then merge in the latest versions."""
     store = Store(spark, output or run_folder(spark, "ledger_merge_resent_files"))
-    tables, resent = read_feeds(spark, data_dir), versions.resent_files(read_uploads(spark, data_dir))
+    tables = read_feeds(spark, data_dir)
+    resent = versions.resent_files(read_uploads(spark, data_dir))
     if "ledger" not in store:
         merging.merge_files(tables, resent.where("NOT earliest"), store)
     return merging.merge_files(tables, resent.where("NOT latest"), store)
@@ -81,6 +90,11 @@ def ledger_correction_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.correction_postings(read_feeds(spark, data_dir), read_uploads(spark, data_dir))
 
 
+def unassigned_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costs without a cost centre, shared to the cent among the cost centres of their invoice."""
+    return allocation.allocate_unassigned(read_feeds(spark, data_dir))
+
+
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line by line, what a supplier changed between versions of a statement."""
     return versions.changed_lines(read_feeds(spark, data_dir), read_uploads(spark, data_dir))

@@ -94,3 +94,22 @@ SELECT person AS personal_id, min(travel_day) AS valid_from,
        lead(min(travel_day)) OVER (PARTITION BY person ORDER BY min(travel_day)) AS valid_to,
        centre AS cost_centre, count(*) AS days_seen
 FROM run GROUP BY person, centre, run_no"""
+
+UNASSIGNED_COST_ALLOCATION = f"""WITH {LINES},
+spent AS (
+    SELECT feed, invoice_key, {filled("cost_centre")} AS cost_centre,
+           round({total("net")} * 100)::HUGEINT AS cents
+    FROM line WHERE invoice_key IS NOT NULL GROUP BY ALL),
+split AS (
+    SELECT feed, invoice_key, cost_centre, owed,
+           coalesce(abs(owed) * cents // sum(cents) OVER bill, abs(owed)) AS whole,
+           abs(owed) * cents % sum(cents) OVER bill AS remainder
+    FROM (SELECT feed, invoice_key, cents AS owed
+          FROM spent WHERE cost_centre IS NULL AND owed <> 0)
+    LEFT JOIN (FROM spent WHERE cost_centre IS NOT NULL AND cents > 0) USING (feed, invoice_key)
+    WINDOW bill AS (PARTITION BY feed, invoice_key))
+SELECT feed, invoice_key, cost_centre, (owed::DECIMAL(28) * 0.01)::DECIMAL(28, 4) AS unassigned,
+       ((sign(owed) * (whole + (row_number() OVER (bill ORDER BY remainder DESC, cost_centre)
+                                <= abs(owed) - sum(whole) OVER bill)::INT))::DECIMAL(28) * 0.01)
+           ::DECIMAL(28, 4) AS share
+FROM split WINDOW bill AS (PARTITION BY feed, invoice_key)"""

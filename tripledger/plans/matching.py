@@ -15,6 +15,11 @@ def hotel_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.double_billing(hotels[HOTEL_INVOICE], hotels[HOTEL_EXPENSE])
 
 
+def overlapping_hotel_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights on which one traveller is billed for rooms in different towns."""
+    return charges.overlapping_nights(read_feeds(spark, data_dir, HOTEL_FEEDS))
+
+
 def card_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card refund with the charge that it reverses, or without one."""
     return charges.refund_matches(read_lines(spark, data_dir, CARD))

@@ -9,6 +9,14 @@ SELECT invoice.line_id AS invoice_line_id, expense.line_id AS expense_line_id, t
        (expense.travel_day - invoice.travel_day)::INT AS days_apart
 FROM invoice JOIN expense USING (traveller, gross) WHERE gross > 0 AND abs(days_apart) <= 1"""
 
+OVERLAPPING_HOTEL_NIGHTS = f"""WITH {LINES}
+SELECT *, count(*) OVER (PARTITION BY traveller, night) AS towns
+FROM (SELECT traveller, travel_day AS night, {folded("destination")} AS town, count(*) AS lines,
+             {total("gross")} AS gross
+      FROM hotel WHERE service_code = 'LOG' GROUP BY ALL)
+WHERE traveller IS NOT NULL AND night IS NOT NULL AND town IS NOT NULL AND gross > 0
+QUALIFY towns > 1"""
+
 CARD_REFUND_MATCHING = f"""WITH {LINES},
 queued AS (
     SELECT *, row_number() OVER (PARTITION BY traveller, travel_day, gross ORDER BY line_id) AS k

@@ -12,7 +12,8 @@ history AS (
     SELECT cost_centre, unnest((SELECT range(min(x), max(x) + 1) FROM spent)) AS x
     FROM (SELECT DISTINCT cost_centre FROM spent)),
 trend AS (
-    SELECT history.cost_centre, avg(coalesce(y, 0)) AS level, max(history.x) - avg(history.x) AS lag,
+    SELECT history.cost_centre, avg(coalesce(y, 0)) AS level,
+           max(history.x) - avg(history.x) AS lag,
            if(count(*) > 1, regr_slope(coalesce(y, 0), history.x), 0) AS slope
     FROM history LEFT JOIN spent
       ON history.cost_centre IS NOT DISTINCT FROM spent.cost_centre AND history.x = spent.x

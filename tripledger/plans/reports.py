@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.feeds import CARD, HOTEL_INVOICE
+from tripledger.feeds import CARD, HOTEL_FEEDS, HOTEL_INVOICE
 from tripledger.journals.combined import ledger, ledger_details
 from tripledger.reports import accounts, spend
 from tripledger.sources.tables import read_feeds, read_lines, read_uploads
@@ -20,6 +20,11 @@ def vat_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.vat_return(read_feeds(spark, data_dir))
 
 
+def foreign_vat_reclaim(spark: SparkSession, data_dir: str, home_country: str = "DE") -> DataFrame:
+    """The hotel VAT paid abroad per country and year, for refund claims."""
+    return accounts.foreign_vat(read_feeds(spark, data_dir, HOTEL_FEEDS), home_country)
+
+
 def late_posting_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end accruals for travel whose statement arrived in a later month."""
     return accounts.late_accruals(read_feeds(spark, data_dir), read_uploads(spark, data_dir))

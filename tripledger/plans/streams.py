@@ -50,8 +50,9 @@ def stream_hotel_journals(
 
     def post(feed: Feed) -> DataFrame:
         folder = f"{output}/{feed.name}"
+        lines = _portions(spark, data_dir, feed, list(feed.headers))
         job = partial(journals.post_hotel_stream, feed=feed, folder=folder)
-        backfill(job, [_portions(spark, data_dir, feed, list(feed.headers))], f"{folder}/deliveries")
+        backfill(job, [lines], f"{folder}/deliveries")
         return stored_journal(Store(spark, folder))
 
     return stack(together(spark, *[partial(post, feed) for feed in HOTEL_FEEDS]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.feeds import HOTEL_INVOICE, FeedLines
 from tripledger.functions.aggregates import debit_and_credit, money, row_count, total
 from tripledger.functions.coding import tax_code
+from tripledger.functions.text import non_blank
 from tripledger.journals.postings import by_invoice
 from tripledger.operators.columns import lenient_dates
 from tripledger.operators.rows import lookup
@@ -49,6 +50,30 @@ def vat_return(tables: FeedLines) -> DataFrame:
     )
 
 
+def foreign_vat(tables: FeedLines, home_country: str = "DE") -> DataFrame:
+    """Per country and year, the VAT that hotels abroad charged.
+
+    The journals post it to the tax account like any other, but it must be reclaimed from that
+    country. A claim has to name the hotel's tax number, so ``documented_vat`` covers only the
+    lines that carry one.
+    """
+    fields = ("feed", "invoice_key", "hotel_country", "provider_tax_no", "posting_date", "vat")
+    return (
+        typed_lines(tables, *fields)
+        .withColumns(
+            {"country": F.upper(non_blank("hotel_country")), "tax_no": non_blank("provider_tax_no")}
+        )
+        .where((F.col("country") != home_country) & (F.col("vat") != 0))
+        .groupBy("country", F.expr("year(posting_date) AS year"))
+        .agg(
+            F.expr("count(DISTINCT feed, invoice_key) AS invoices"),
+            row_count("lines"),
+            total("vat").alias("vat"),
+            total("vat", "tax_no IS NOT NULL").alias("documented_vat"),
+        )
+    )
+
+
 def late_accruals(tables: FeedLines, uploads: DataFrame) -> DataFrame:
     """Per cost centre, the travel of one month whose statement arrived in a later one.
 

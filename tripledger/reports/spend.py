@@ -79,12 +79,10 @@ def top_suppliers(tables: FeedLines, count: int = 5) -> DataFrame:
 
 
 def segment_spend(lines: DataFrame) -> DataFrame:
-    """Traffic and spend between neighbouring stops, each ticket's net split evenly over its legs."""
+    """Traffic and spend between neighbouring stops; a ticket's legs share its net evenly."""
     segments = (
         lines.where(coding.is_ticket(F.col("line_type")))
-        .select(
-            "line_type", pieces(F.upper("routing"), "/").alias("stops"), CARD.amount("net").alias("net")
-        )
+        .withColumns({"stops": pieces(F.upper("routing"), "/"), "net": CARD.amount("net")})
         .selectExpr(
             "line_type",
             f"""inline(transform(slice(stops, 2, array_size(stops)), (stop, place) -> struct(

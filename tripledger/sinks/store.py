@@ -165,7 +165,8 @@ class Store:
 def changes_between(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletions that `Store.upsert` needs to turn one into the other."""
     values = ", ".join(name for name in wanted.columns if name not in key)
-    before = stored.selectExpr(*[f"{name} AS stored_{name}" for name in key], f"struct({values}) AS stored")
+    stored_key = [f"{name} AS stored_{name}" for name in key]
+    before = stored.selectExpr(*stored_key, f"struct({values}) AS stored")
     after = wanted.selectExpr(*key, f"struct({values}) AS wanted")
     same_key = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in key))
     columns = [

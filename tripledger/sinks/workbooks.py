@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, NumericType, StringType
+from pyspark.sql.types import StructType
 
 from tripledger import filesystem
+from tripledger.functions.spreadsheet import row_size_limit, row_xml
 from tripledger.functions.text import quoted
 from tripledger.operators.positions import number_rows
 from tripledger.operators.rows import join_with_nulls, stack
@@ -28,13 +29,6 @@ SHEET_ENTRIES = 1_048_575
 # Older spreadsheet programs cannot open ZIP64, so only sheets that might exceed this size use it.
 _ZIP64_BYTES = 2_000_000_000
 
-# The most that the markup of a cell, and one escaped byte of its text, can take.
-_CELL_BYTES = 110
-_ESCAPE_BYTES = 7
-
-# Characters that XML cannot carry; workbooks spell them _xHHHH_.
-_UNSAFE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-
 
 @dataclass(frozen=True)
 class Sheet:
@@ -43,8 +37,7 @@ class Sheet:
     Attributes:
         name: the sheet's name, as an expression over the columns of its shard.
         labels: the header row as an array of texts, likewise.
-        columns: the columns to export. Numbers and dates stay such, and nulls are empty cells.
-            The last may be an array of texts, which gives one cell per element.
+        columns: the columns to export; see `row_xml`.
     """
 
     name: Column
@@ -52,53 +45,6 @@ class Sheet:
     columns: Sequence[str]
 
 
-def _address(index: str | int) -> str:
-    """SQL for the opening of the cell in a 0-based column: A to Z, then AA and so on."""
-    return f"""concat('<c r="',
-        IF({index} < 702, '', char(65 + ({index} - 702) DIV 676)),
-        IF({index} < 26, '', char(65 + pmod(({index} - 26) DIV 26, 26))),
-        char(65 + pmod({index}, 26)), char({ord(xlsx.ROW_MARK)}), '"')"""
-
-
-def _text_cell(index: str | int, text: str) -> str:
-    markup = f"regexp_replace({text}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
-        markup = f"replace({markup}, char({ord(character)}), '{entity}')"
-    spelt_out = f"""array_join(transform(regexp_extract_all({markup}, r'{_UNSAFE}|[^{_UNSAFE}]+', 0),
-        piece -> IF(piece RLIKE r'{_UNSAFE}', format_string('_x%04X_', ascii(piece)), piece)), '')"""
-    escaped = rf"IF({text} RLIKE r'[_&<>\r{_UNSAFE}]', {spelt_out}, {text})"
-    return f"""concat({_address(index)},
-        ' t="inlineStr"><is><t xml:space="preserve">', {escaped}, '</t></is></c>')"""
-
-
-def _number_cell(index: int, number: str) -> str:
-    return f"concat({_address(index)}, '><v>', CAST({number} AS string), '</v></c>')"
-
-
-def _date_cell(index: int, day: str) -> str:
-    # Serial day numbers are reliable from March 1900; earlier days are written out.
-    return f"""concat({_address(index)}, ' s="{xlsx.DATE_STYLE}"',
-        IF({day} < DATE'1900-03-01', concat(' t="d"><v>', CAST({day} AS string)),
-           concat('><v>', CAST(datediff({day}, DATE'1899-12-30') AS string))), '</v></c>')"""
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Render columns as the cells of one row."""
-    cells = []
-    for index, name in enumerate(columns):
-        data_type, column = rows.schema[name].dataType, quoted(name)
-        if isinstance(data_type, NumericType):
-            cells.append(_number_cell(index, column))
-        elif isinstance(data_type, DateType):
-            cells.append(_date_cell(index, column))
-        elif isinstance(data_type, ArrayType):
-            cell = _text_cell(f"({index} + place)", "element")
-            cells.append(f"transform({column}, (element, place) -> {cell})")
-        else:
-            cells.append(_text_cell(index, f"CAST({column} AS string)"))
-    return F.expr(f"concat_ws('', {', '.join(cells)})")
-
-
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -117,7 +63,7 @@ def write_workbooks(
     holds exactly the workbooks of the manifest.
 
     Args:
-        rows: what to export. They are read more than once, so pass a stored or cached table.
+        rows: what to export. They are read more than once, so pass a stored table.
         folder: a folder that all executors can reach.
         sheet: the content of each workbook.
         shard_by: the columns whose values tell workbooks apart and make up their file names.
@@ -133,60 +79,32 @@ def write_workbooks(
     figures = figures or {}
     folder = filesystem.qualified(rows.sparkSession, folder)
     book_key = [*shard_by, "book_no"]
-    aggregates = {**_measures(rows, sheet, order_by), **figures}
-
-    def describe(booked: DataFrame) -> DataFrame:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return checkpointed(booked.groupBy(*book_key).agg(*named))
+    exported = StructType([rows.schema[name] for name in sheet.columns])
+    aggregates = [
+        F.count("*").alias("entries"),
+        F.sum(row_size_limit(exported)).alias("most_bytes"),
+        F.bit_xor(F.xxhash64(*map(quoted, [*sheet.columns, *order_by]))).alias("checksum"),
+        *[figure.alias(name) for name, figure in figures.items()],
+    ]
 
     booked = rows.withColumn("book_no", F.lit(1))
-    books = describe(booked)
-    if not books.where(f"entries > {max_entries}").isEmpty():
+    books = checkpointed(booked.groupBy(*book_key).agg(*aggregates))
+    if books.where(f"entries > {max_entries}").count():
         booked = number_rows(rows, shard_by, order_by, "_entry").withColumn(
             "book_no", F.expr(f"CAST((_entry - 1) DIV {max_entries} + 1 AS int)")
         )
-        books = describe(booked)
+        books = checkpointed(booked.groupBy(*book_key).agg(*aggregates))
     if shards is not None:
         books = checkpointed(join_with_nulls(books, shards, shard_by))
     books = _named(books.withColumns({"sheet": sheet.name, "labels": sheet.labels}), book_key)
 
-    headers = books.select(
-        *book_key,
-        F.expr(f"struct(file, sheet, entries, most_bytes > {_ZIP64_BYTES} AS zip64) AS book"),
-        _cells(books, ["labels"]).alias("header_xml"),
-    )
-    (
-        stack([headers, booked])
-        .repartition(*book_key)
-        .sortWithinPartitions(F.hash(*book_key), *book_key, F.isnull("book"), *order_by)
-        .select("book", F.coalesce("header_xml", _cells(rows, sheet.columns)).alias("xml"))
-        .mapInArrow(partial(xlsx.write_partition, folder), "file string")
-        .write.save(format="noop", mode="append")
-    )
+    rendered = _rendered(books, booked, exported, book_key, order_by)
+    written = rendered.mapInArrow(partial(xlsx.write_partition, folder), "file string")
+    written.write.save(format="noop", mode="append")
     path = F.concat(F.lit(f"{folder}/"), "file").alias("path")
     return books.select(*book_key, "sheet", "entries", *figures, path)
 
 
-def _measures(rows: DataFrame, sheet: Sheet, order_by: Sequence[str]) -> dict[str, Column]:
-    """Aggregates for a workbook's entries, a checksum of them and a bound on their size."""
-    columns = [quoted(name) for name in sheet.columns]
-    cells, texts = [str(len(columns))], ["''"]
-    for name, column in zip(sheet.columns, columns):
-        data_type = rows.schema[name].dataType
-        if isinstance(data_type, ArrayType):
-            cells.append(f"size({column})")
-        if isinstance(data_type, ArrayType | StringType):
-            texts.append(column)
-    size = f"""{_CELL_BYTES}L * ({" + ".join(cells)})
-        + {_ESCAPE_BYTES}L * octet_length(concat_ws({", ".join(texts)}))"""
-    content = ", ".join([*columns, *map(quoted, order_by)])
-    return {
-        "entries": F.count("*"),
-        "most_bytes": F.expr(f"sum({size})"),
-        "checksum": F.expr(f"bit_xor(xxhash64({content}))"),
-    }
-
-
 def _named(books: DataFrame, book_key: Sequence[str]) -> DataFrame:
     """Add each workbook's ``file``, in a subfolder named after the content of all of them."""
     digest = F.xxhash64(*book_key, "sheet", "labels", "entries", "checksum")
@@ -194,3 +112,29 @@ def _named(books: DataFrame, book_key: Sequence[str]) -> DataFrame:
     # Encoded values contain neither tildes nor brackets, so different shards get different names.
     parts = ", ".join(f"coalesce(url_encode(string({name})), '(none)')" for name in book_key)
     return books.withColumn("file", F.expr(f"'{edition}/' || concat_ws('~', {parts}) || '.xlsx'"))
+
+
+def _rendered(
+    books: DataFrame,
+    rows: DataFrame,
+    exported: StructType,
+    book_key: Sequence[str],
+    order_by: Sequence[str],
+) -> DataFrame:
+    """The ``xml`` of all rows, book by book. Each book's header row describes it in ``book``."""
+    headers = books.selectExpr(
+        *book_key,
+        f"struct(file, sheet, entries, most_bytes > {_ZIP64_BYTES} AS zip64) AS _book",
+        "labels AS _labels",
+    )
+    # Leading with a number that differs between books makes the sort several times cheaper.
+    in_book = Window.partitionBy(F.xxhash64(*book_key), *book_key).orderBy(
+        F.isnull("_book"), *order_by
+    )
+    header = row_xml(headers.select("_labels").schema, "_row_no")
+    xml = F.when(F.isnull("_book"), row_xml(exported, "_row_no")).otherwise(header)
+    return (
+        stack([headers, rows])
+        .withColumn("_row_no", F.row_number().over(in_book).cast("string"))
+        .select(F.col("_book").alias("book"), xml.alias("xml"))
+    )

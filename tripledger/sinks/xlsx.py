@@ -4,29 +4,23 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tripledger.task_files import create_whole, open_folder, ship_by_value
 
-# Stands for the row number in rendered cells. Text cannot contain it, as it gets escaped.
-ROW_MARK = "\x00"
-
-# The index of the date format in the style sheet below.
-DATE_STYLE = 1
-
-_ROWS_PER_WRITE = 1000
-
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-# The parts that every one-sheet workbook has in common (ECMA-376).
+# The parts that every one-sheet workbook has in common (ECMA-376). Cell style 1 is for dates.
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
@@ -65,8 +59,8 @@ _FIXED_PARTS = {
 }
 
 
-def write_workbook(stream: BinaryIO, sheet: str, rows: Iterable[str], zip64: bool) -> None:
-    """Stream the rendered ``rows`` into a one-sheet workbook; ``zip64`` lifts the 2 GiB limit."""
+def write_workbook(stream: BinaryIO, sheet: str, rows: Iterable[pa.Buffer], zip64: bool) -> None:
+    """Stream rendered ``rows`` into a one-sheet workbook; ``zip64`` lifts the 2 GiB limit."""
     parts = {
         **_FIXED_PARTS,
         "xl/workbook.xml": (
@@ -74,20 +68,28 @@ def write_workbook(stream: BinaryIO, sheet: str, rows: Iterable[str], zip64: boo
             f'<sheet name={quoteattr(sheet)} sheetId="1" r:id="rId1"/></sheets></workbook>'
         ),
     }
-    numbered = (
-        f'<row r="{number}">{cells.replace(ROW_MARK, str(number))}</row>'
-        for number, cells in enumerate(rows, start=1)
-    )
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for name, content in parts.items():
             book.writestr(name, _DECLARATION + content)
         with book.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as part:
             part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            while text := "".join(islice(numbered, _ROWS_PER_WRITE)):
-                part.write(text.encode())
+            for stretch in rows:
+                part.write(stretch)
             part.write(b"</sheetData></worksheet>")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer]]:
+    """Cut batches at every header row, and join the rows of each piece: (workbook, XML)."""
+    book = None
+    for batch in batches:
+        headers = pc.indices_nonzero(batch["book"].is_valid()).to_pylist()
+        cuts = sorted({0, *headers, len(batch)})
+        pieces = pa.ListArray.from_arrays(cuts, batch["xml"].cast(pa.string()))
+        for start, xml in zip(cuts, pc.binary_join(pieces, "")):
+            book = batch["book"][start].as_py() or book
+            yield book, xml.as_buffer()
+
+
 def write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write the workbooks of one task below ``folder``, holding one batch of rows at a time.
 
@@ -96,13 +98,9 @@ def write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
     system, root = open_folder(folder)
     drafts = f"{root}/_drafts"
     system.create_dir(drafts)
-    rows = (
-        row for batch in batches for row in zip(batch["book"].to_pylist(), batch["xml"].to_pylist())
-    )
-    for book, header in rows:
-        entries = (xml for _, xml in islice(rows, book["entries"]))
+    for book, stretches in groupby(_stretches(batches), key=itemgetter(0)):
         with create_whole(system, f"{root}/{book['file']}", drafts) as stream:
-            write_workbook(stream, book["sheet"], chain([header], entries), book["zip64"])
+            write_workbook(stream, book["sheet"], (xml for _, xml in stretches), book["zip64"])
         yield pa.record_batch({"file": [book["file"]]})
 
 

@@ -115,7 +115,8 @@ def _list_batches(inbox: str, batches: Batches) -> Batches:
     system, root = open_folder(inbox)
     for batch in batches:
         for folder in batch["path"].to_pylist():
-            paths = [f"{folder}/{entry.base_name}" for entry in _entries(system, f"{root}/{folder}")]
+            entries = _entries(system, f"{root}/{folder}")
+            paths = [f"{folder}/{entry.base_name}" for entry in entries]
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 

@@ -10,12 +10,13 @@ not tell a broken file from a sound one. Here every file is judged and aligned o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.feeds import Feed, of_feed
+from tripledger.functions.text import text_array
 
 # What a file can turn out to be. Only an `OK` file gives records.
 OK = "ok"
@@ -48,6 +49,10 @@ MISSING_MARKERS = (
 
 # Spark decodes ISO-8859-1 but not ISO-8859-15. These are the characters in which they differ.
 LATIN1_TO_LATIN9 = dict(zip("¤¦¨´¸¼½¾", "€ŠšŽžŒœŸ"))
+LATIN1_TEXT = "decode(file_bytes, 'ISO-8859-1')"
+
+# The records of a large file are shared among tasks in runs of this many.
+_RECORDS_PER_RUN = 5_000
 
 # All repetitions are possessive, so matching is linear and needs no stack however long a cell is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -60,9 +65,10 @@ _QUOTED_CELL = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 
 def as_latin9(latin1: str) -> str:
     """SQL that turns text decoded as ISO-8859-1 into what ISO-8859-15 would have given."""
+    latin9 = latin1
     for wrong, right in LATIN1_TO_LATIN9.items():
-        latin1 = f"replace({latin1}, '{wrong}', '{right}')"
-    return latin1
+        latin9 = f"replace({latin9}, '{wrong}', '{right}')"
+    return f"IF({latin1} RLIKE '[{''.join(LATIN1_TO_LATIN9)}]', {latin9}, {latin1})"
 
 
 def unless_missing(cell: str) -> str:
@@ -87,8 +93,8 @@ def _cell_count(record: str) -> str:
 
 
 def split_cells(record: str) -> str:
-    """SQL for the array of a record's unquoted cells. An unclosed quote is taken as text."""
-    unquoted = f"""IF(raw RLIKE r'{_QUOTED_CELL}',
+    """SQL for the array of a record's unquoted cells."""
+    unquoted = f"""IF(startswith(raw, '"'),
         concat(replace(regexp_extract(raw, r'{_QUOTED_CELL}', 1), '""', '"'),
                regexp_extract(raw, r'{_QUOTED_CELL}', 2)), raw)"""
     return f"""IF(contains({record}, '"'),
@@ -101,17 +107,14 @@ def split_records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
-# SQL for the text of a file.
-FILE_TEXT = as_latin9("decode(file_bytes, 'ISO-8859-1')")
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """Add to each file its ``status``, its ``headers`` and its unsplit ``records``.
 
     The last two are null unless the status is `OK`.
     """
+    header = "get(_rows, 0)"
     return (
-        files.selectExpr("*", f"{split_records(FILE_TEXT)} AS _rows")
+        files.selectExpr("*", f"{split_records(LATIN1_TEXT)} AS _rows")
         .selectExpr("*", f"transform(_rows, one -> {_cell_count('one')}) AS _widths")
         .selectExpr(
             "*",
@@ -119,41 +122,51 @@ def parse_files(files: DataFrame) -> DataFrame:
                      WHEN {_ends_in_quote("try_element_at(_rows, -1)")} THEN '{OPEN_QUOTE}'
                      WHEN array_max(_widths) > get(_widths, 0) THEN '{LONG_RECORD}'
                      ELSE '{OK}' END AS status""",
+            f"transform({split_cells(header)}, one -> {as_latin9('one')}) AS headers",
+            f"transform(slice(_rows, 2, size(_rows)), one -> {as_latin9('one')}) AS records",
         )
         .selectExpr(
             *files.columns,
             "status",
-            f"IF(status = '{OK}', {split_cells('get(_rows, 0)')}, NULL) AS headers",
-            f"IF(status = '{OK}', slice(_rows, 2, size(_rows)), NULL) AS records",
+            f"IF(status = '{OK}', headers, NULL) AS headers",
+            f"IF(status = '{OK}', records, NULL) AS records",
         )
     )
 
 
 def _numbered_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    # Exploding a bare column would make Spark add a filter that parses each file a second time.
-    return parsed.selectExpr(
-        *keep, "posexplode(coalesce(records, array())) AS (_index, _record)"
-    ).selectExpr(*keep, "_index + 1 AS record_no", f"{split_cells('_record')} AS cells")
+    """Split each record. Only finding a file's records takes one task; the rest is spread."""
+    runs = f"""transform(sequence(0, array_size(records), {_RECORDS_PER_RUN}), before -> struct(
+        before AS _before, slice(records, before + 1, {_RECORDS_PER_RUN}) AS _run))"""
+    return (
+        parsed.selectExpr(*keep, f"inline({runs})")
+        .repartition("file_id", "_before")
+        .selectExpr(*keep, "_before", "posexplode(_run) AS (_index, _record)")
+        .selectExpr(
+            *keep, "_before + _index + 1 AS record_no", f"{split_cells('_record')} AS cells"
+        )
+    )
 
 
-def file_records(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per record of `parse_files`: ``keep``, ``record_no`` from 1, and ``cells``.
+def file_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of `parse_files`: ``file_id``, ``record_no`` from 1, and ``cells``.
 
     Missing markers are null, and short records are padded with nulls to the header's length.
     """
-    records = _numbered_cells(parsed.withColumn("_width", F.size("headers")), [*keep, "_width"])
+    records = _numbered_cells(parsed.withColumn("_width", F.size("headers")), ["file_id", "_width"])
     return records.selectExpr(
-        *keep,
+        "file_id",
         "record_no",
         f"""concat(transform(cells, cell -> {unless_missing("cell")}),
                    array_repeat(CAST(NULL AS string), _width - size(cells))) AS cells""",
     )
 
 
-def header_place(feed: Feed, column: str) -> str:
-    """SQL for the 0-based place of the first header that means ``column``; null without one."""
-    places = [f"nullif(array_position(headers, '{name}'), 0)" for name in feed.headers_of(column)]
-    return f"CAST(array_min(array({', '.join(places)})) - 1 AS int)"
+def header_places(feed: Feed, columns: Iterable[str]) -> str:
+    """SQL for an array with the 0-based place of each column's first header; null without one."""
+    choices = ", ".join(text_array(feed.headers_of(column)) for column in columns)
+    found = "array_remove(transform(names, name -> array_position(headers, name)), 0L)"
+    return f"transform(array({choices}), names -> int(array_min({found}) - 1))"
 
 
 def file_lines(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -161,12 +174,11 @@ def file_lines(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ("batch_id",
 
     A header that a file lacks gives null, and headers that the feed doesn't take are ignored.
     """
-    places = ", ".join(header_place(feed, column) for column in feed.headers)
-    files = of_feed(parsed, feed).selectExpr("*", f"array({places}) AS _places")
-    cells = [f"get(cells, _places[{index}]) AS {name}" for index, name in enumerate(feed.headers)]
-    place = ["file_id", "record_no", *keep]
+    files = of_feed(parsed, feed).selectExpr("*", f"{header_places(feed, feed.headers)} AS _places")
+    values = f"transform(_places, place -> {unless_missing('get(cells, place)')}) AS _values"
+    columns = [f"_values[{index}] AS {name}" for index, name in enumerate(feed.headers)]
     return (
         _numbered_cells(files, ["file_id", *keep, "_places"])
-        .selectExpr(*place, *cells)
-        .selectExpr(*place, *[f"{unless_missing(name)} AS {name}" for name in feed.headers])
+        .selectExpr("*", values)
+        .selectExpr("file_id", "record_no", *keep, *columns)
     )

@@ -17,8 +17,13 @@ from tripledger import filesystem
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.text import quoted
-from tripledger.headers import ENGLISH_NAMES
-from tripledger.operators.columns import drop_profiled_columns, profile_columns, translate_headers
+from tripledger.headers import CARD_NUMBERS, ENGLISH_NAMES
+from tripledger.operators.columns import (
+    comma_amounts,
+    drop_profiled_columns,
+    profile_columns,
+    translate_headers,
+)
 from tripledger.operators.ordering import RowOrder
 from tripledger.operators.rows import stack
 from tripledger.runtime import together
@@ -124,9 +129,19 @@ def load_feed(
     return read_statements(spark, paths, multi_line=multi_line, column_name=names.get)
 
 
-load_card = partial(load_feed, CARD)
-load_hotel_invoice = partial(load_feed, HOTEL_INVOICE)
-load_hotel_expense = partial(load_feed, HOTEL_EXPENSE)
+def load_card(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Card statements, with their amounts and VAT rate as numbers."""
+    return comma_amounts(load_feed(CARD, spark, paths), CARD_NUMBERS)
+
+
+def load_hotel_invoice(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Hotel invoice statements under English column names, as text."""
+    return load_feed(HOTEL_INVOICE, spark, paths)
+
+
+def load_hotel_expense(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Hotel expense statements under English column names, as text."""
+    return load_feed(HOTEL_EXPENSE, spark, paths)
 
 
 def _statement_columns(statement: DataFrame) -> list[str]:

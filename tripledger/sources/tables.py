@@ -57,7 +57,9 @@ def per_feed(tables: FeedLines, build: Callable[[Feed, DataFrame], DataFrame]) -
     """
     spark = next(iter(tables.values())).sparkSession
     built = together(spark, *[partial(build, feed, lines) for feed, lines in tables.items()])
-    return stack(rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in zip(tables, built))
+    return stack(
+        rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in zip(tables, built)
+    )
 
 
 def _fell_back(feed: Feed) -> Column:

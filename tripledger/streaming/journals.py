@@ -76,7 +76,8 @@ def _item_changes(portion: DataFrame, store: Store) -> DataFrame:
     """Per item in the portion: its first line so far, and what the portion adds to its invoice."""
     lines = portion.selectExpr("*", "true AS fresh")
     if "items" in store:
-        earlier = join_with_nulls(store.read("items"), portion.select(*_ITEM).distinct(), _ITEM, "left_semi")
+        touched = portion.select(*_ITEM).distinct()
+        earlier = join_with_nulls(store.read("items"), touched, _ITEM, "left_semi")
         lines = stack([lines, earlier.selectExpr("*", "false AS fresh")])
     gross = F.expr("min_by(gross, line_id)")
     gross_so_far = F.expr("min_by(gross, IF(fresh, NULL, line_id))")

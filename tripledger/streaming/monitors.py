@@ -34,7 +34,7 @@ def _upserted(figures: DataFrame, folder: str, table: str, key: list[str]) -> Da
 
 
 def take_in_files(files: DataFrame, folder: str) -> DataStreamWriter:
-    """Land the ``records`` of arriving files, ``quarantine`` broken ones and count them ``daily``."""
+    """Land the ``records`` of arriving files, ``quarantine`` broken ones, count all ``daily``."""
     key = ["feed", "day"]
 
     def write(parsed: DataFrame, store: Store) -> None:

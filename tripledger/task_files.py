@@ -40,7 +40,7 @@ def create_whole(system: fs.FileSystem, path: str, drafts: str) -> Iterator[pa.N
     Until then it lies in the existing folder ``drafts``.
     """
     draft = f"{drafts}/{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         yield stream
     system.create_dir(posixpath.dirname(path))
     system.move(draft, path)
