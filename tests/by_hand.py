@@ -172,7 +172,7 @@ def _cell_value(cell: ElementTree.Element) -> object:
 
 def read_workbook(path: str) -> tuple[str, list[tuple]]:
     """The name and the rows of a workbook's only sheet."""
-    with zipfile.ZipFile(path.removeprefix("file:")) as book:
+    with zipfile.ZipFile(path) as book:
         parts = {name: ElementTree.fromstring(book.read(name)) for name in book.namelist()}
     (sheet,) = parts["xl/workbook.xml"].iterfind(".//{*}sheet")
     rows = []

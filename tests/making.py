@@ -14,9 +14,10 @@ from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
 
 _HOTEL = ["provider", "provider_tax_no", "destination", "hotel_country"]
 _STAY = ["personal_id", *_HOTEL, "travel_date"]
+_CENTRAL_BILLING = ["due_date", "zero_invoice_no", "travel_class", "fee_mark", "dom_mark"]
 CELLS = {
     CARD: list(CARD.headers),
-    HOTEL_INVOICE: [*HOTEL_INVOICE.headers, *_STAY, "service_code", "due_date", "zero_invoice_no"],
+    HOTEL_INVOICE: [*HOTEL_INVOICE.headers, *_STAY, "service_code", *_CENTRAL_BILLING],
     HOTEL_EXPENSE: [*HOTEL_EXPENSE.headers, *_STAY, "sales_currency"],
 }
 

@@ -16,11 +16,11 @@ from tripledger.feeds import CARD, FEEDS_BY_NAME, HOTEL_EXPENSE, HOTEL_INVOICE
 from tripledger.journals.combined import feed_journal, ledger
 from tripledger.journals.postings import journal_labels
 from tripledger.ledger import exports, history, incremental, merging, publishing
+from tripledger.operators.rows import id_ranges
 from tripledger.plans import journals_sql
 from tripledger.plans import ledger as jobs
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import read_lines
-from tripledger.streaming.backfill import id_ranges
 
 ENTRIES_IN_ORDER = f"""WITH {journals_sql.LEDGER}
 SELECT feed, date_trunc('month', posting_date)::DATE, {journals_sql.JOURNAL_COLUMNS}

@@ -111,7 +111,7 @@ def test_the_folder_of_an_export_holds_exactly_its_manifest(spark, tmp_path):
     folders = []
     for size in (3, 3, 2):
         manifest = export(spark.range(size).selectExpr("id AS shard", "id"), tmp_path).collect()
-        paths = {Path(book.path.removeprefix("file:")) for book in manifest}
+        paths = {Path(book.path) for book in manifest}
         (folder,) = {path.parent for path in paths}
         assert set(folder.iterdir()) == paths
         folders.append(folder)

@@ -49,6 +49,12 @@ def test_files_come_back_from_the_inbox_unchanged(spark, tmp_path):
     assert rows_of(read_inbox(spark, inbox, ["card"]).select("file_id")) == [(-1,)]
 
 
+def test_inbox_files_are_never_taken_for_a_small_table(spark, tmp_path, capsys):
+    inbox = deliver_files(making.files(spark, making.file(1, "a")), str(tmp_path))
+    read_inbox(spark, inbox).join(spark.range(10**9).toDF("file_id"), "file_id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_misplaced_files_and_missing_inboxes_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_inbox(spark, str(tmp_path / "nowhere"))

@@ -12,10 +12,11 @@ from tests.comparing import assert_matches_sql
 from tests.stopping import stop_after_commit, stop_before_commit
 from tripledger.feeds import CARD, FEEDS, HOTEL_EXPENSE
 from tripledger.ledger.incremental import stored_journal
+from tripledger.operators.rows import id_ranges
 from tripledger.plans import streams_sql
 from tripledger.sinks.store import Store
 from tripledger.streaming import journals, monitors
-from tripledger.streaming.backfill import backfill, id_ranges
+from tripledger.streaming.backfill import backfill
 
 
 def rolling_spend(*streams, folder):
@@ -27,13 +28,12 @@ def only(feed: str, sql: str) -> str:
 
 
 def run_with_stops(job, inputs, folder: str) -> Store:
-    """Deliver two portions per input. The job stops once on either side of a commit."""
-    run = partial(backfill, partial(job, folder=folder), folder=f"{folder}/deliveries")
-    with stop_after_commit(), pytest.raises(StreamingQueryException, match="Stop"):
-        run([portions[:1] for portions in inputs])
-    with stop_before_commit(), pytest.raises(StreamingQueryException, match="Stop"):
-        run([portions[1:] for portions in inputs])
-    run([[portions[0].limit(0)] for portions in inputs])
+    """Backfill a job that stops once on either side of a commit, and is then run to its end."""
+    run = partial(backfill, partial(job, folder=folder), inputs, f"{folder}/deliveries")
+    for stop in (stop_after_commit, stop_before_commit):
+        with stop(), pytest.raises(StreamingQueryException, match="Stop"):
+            run()
+    run()
     return Store(inputs[0][0].sparkSession, folder)
 
 
@@ -92,9 +92,8 @@ def test_the_activity_carries_over_restarts_and_order_is_enforced(spark, tmp_pat
         return making.lines(spark, CARD, {"line_id": line_id, "line_type": line_type})
 
     folder = str(tmp_path)
-    run_with_stops(journals.post_card_detail_stream, [[line(1, "DO"), line(3, "HO")]], folder)
-    job = partial(journals.post_card_detail_stream, folder=folder)
+    portions = [line(1, "DO"), line(3, "HO"), line(4), line(2)]
     with pytest.raises(StreamingQueryException, match="Line 2 arrived after line 4"):
-        backfill(job, [[line(4), line(2)]], f"{folder}/deliveries")
+        run_with_stops(journals.post_card_detail_stream, [portions], folder)
     details = Store(spark, folder).read("details").select("line_id", "activity_code")
     assert sorted(details.collect()) == [(1, 101), (3, None), (4, 101)]

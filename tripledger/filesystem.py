@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def expand(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)
@@ -55,19 +61,25 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str, drafts: str) -> None:
-    """Create a small file that appears whole or not at all, by way of the folder ``drafts``.
+def rename(spark: SparkSession, source: str, location: str) -> None:
+    """Move a file or folder to an unused ``location``.
 
     Raises:
         FileExistsError: if ``location`` is taken.
     """
     system, target = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{drafts}/{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_resolve(spark, source)[1], target):
+        raise FileExistsError(location)
+
+
+def publish_text(spark: SparkSession, location: str, text: str, drafts: str) -> None:
+    """Create a small file that appears whole or not at all, by way of the folder ``drafts``."""
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(location)
+    rename(spark, draft, location)

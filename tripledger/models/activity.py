@@ -34,7 +34,8 @@ def _with_clues(lines: DataFrame) -> DataFrame:
               concat('price:', {_PRICE_BAND}),
               concat('price by stops:', {_PRICE_BAND}, ':', array_size(stops))),
         transform(array_distinct(coalesce(stops, array())), stop -> concat('stop:', stop))))"""
-    activity = f"decode(line_type, '{FLIGHT_TYPE}', {FLIGHT}L, '{RAIL_TYPE}', {RAIL}L)"
+    activity = f"""CASE line_type WHEN '{FLIGHT_TYPE}' THEN {FLIGHT}L
+                                  WHEN '{RAIL_TYPE}' THEN {RAIL}L END"""
     return (
         typed_lines({CARD: lines}, *fields)
         .withColumn("stops", pieces(F.upper("routing"), "/"))

@@ -1,4 +1,4 @@
-"""Stacking, matching and thinning out rows."""
+"""Stacking, matching, thinning out and portioning rows."""
 
 from __future__ import annotations
 
@@ -56,3 +56,13 @@ def dedup_first(rows: DataFrame, keys: Sequence[str], order: RowOrder = LINE_ORD
             *[quoted(name) if name in keys else f"_first.{quoted(name)}" for name in rows.columns]
         )
     )
+
+
+def id_ranges(rows: DataFrame, column: str = "line_id", count: int = 3) -> list[DataFrame]:
+    """Cut all rows into ``count`` consecutive ranges of an id, of about equal size."""
+    shares = ", ".join(f"{number / count}D" for number in range(count + 1))
+    ids = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
+    cuts = (ids or [0] * (count + 1))[1:-1]
+    lower = ["true", *[f"{column} > {cut}" for cut in cuts]]
+    upper = [*[f"{column} <= {cut}" for cut in cuts], "true"]
+    return [rows.where(f"{above} AND {below}") for above, below in zip(lower, upper)]

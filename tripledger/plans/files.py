@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_FEEDS, HOTEL_INVOICE, Feed
 from tripledger.intake import batches, checks, cleaning, landing, salvage
+from tripledger.operators.rows import id_ranges
 from tripledger.runtime import cached, checkpointed, run_folder, together
 from tripledger.sinks.store import Store
 from tripledger.sinks.tables import write_table
 from tripledger.sources.inbox import deliver_files, read_inbox
 from tripledger.sources.records import file_records, parse_files
 from tripledger.sources.tables import read_archive
-from tripledger.streaming.backfill import id_ranges
 
 
 def _archived(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:

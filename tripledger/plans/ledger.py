@@ -17,10 +17,10 @@ from tripledger.ledger import (
     publishing,
     versions,
 )
+from tripledger.operators.rows import id_ranges
 from tripledger.runtime import checkpointed, run_folder
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import per_feed, read_feeds, read_lines, read_uploads
-from tripledger.streaming.backfill import id_ranges
 
 
 def ledger_table_publish(

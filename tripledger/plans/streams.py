@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.feeds import CARD, FEEDS, HOTEL_FEEDS, Feed
 from tripledger.ledger.incremental import stored_journal
 from tripledger.operators.columns import select_columns
-from tripledger.operators.rows import stack
+from tripledger.operators.rows import id_ranges, stack
 from tripledger.runtime import run_folder, together
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import read_archive, read_lines, read_uploads
 from tripledger.streaming import journals, monitors
-from tripledger.streaming.backfill import backfill, id_ranges
+from tripledger.streaming.backfill import backfill
 
 
 def _portions(

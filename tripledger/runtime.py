@@ -23,6 +23,7 @@ def session_builder(name: str = "tripledger") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column expression slows planning severalfold.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -77,7 +77,6 @@ def write_workbooks(
         ``path``.
     """
     figures = figures or {}
-    folder = filesystem.qualified(rows.sparkSession, folder)
     book_key = [*shard_by, "book_no"]
     exported = StructType([rows.schema[name] for name in sheet.columns])
     aggregates = [
@@ -98,9 +97,9 @@ def write_workbooks(
         books = checkpointed(join_with_nulls(books, shards, shard_by))
     books = _named(books.withColumns({"sheet": sheet.name, "labels": sheet.labels}), book_key)
 
+    write = partial(xlsx.write_partition, filesystem.qualified(rows.sparkSession, folder))
     rendered = _rendered(books, booked, exported, book_key, order_by)
-    written = rendered.mapInArrow(partial(xlsx.write_partition, folder), "file string")
-    written.write.save(format="noop", mode="append")
+    rendered.mapInArrow(write, "file string").write.save(format="noop", mode="append")
     path = F.concat(F.lit(f"{folder}/"), "file").alias("path")
     return books.select(*book_key, "sheet", "entries", *figures, path)
 

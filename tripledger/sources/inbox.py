@@ -14,12 +14,12 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger import filesystem
@@ -30,8 +30,9 @@ from tripledger.task_files import create_whole, open_folder, ship_by_value
 _BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 
-# Bytes handed to the JVM at a time.
+# How much is handed to the JVM at a time.
 _BYTES_PER_BATCH = 8 << 20
+_NAMES_PER_BATCH = 10_000
 
 # File systems limit a name to 255 bytes; the id in front needs some of them.
 _NAME_LIMIT = 200
@@ -72,9 +73,10 @@ def read_inbox(
         if name.startswith("feed=") and (feeds is None or _feed_of(name) in feeds)
     ]
     cores = spark.sparkContext.defaultParallelism
+    # Spark assumes no size for a table made from a list. Were it to go by these few rows, it would
+    # take everything read from them for small enough to broadcast.
     listing = (
-        spark.range(len(feed_folders), numPartitions=max(len(feed_folders), 1))
-        .select(F.get(F.lit(feed_folders).cast("array<string>"), F.expr("int(id)")).alias("path"))
+        spark.createDataFrame([(name,) for name in feed_folders], "path string")
         .mapInArrow(partial(_list_batches, inbox), "path string")
         .repartition(cores, "path")
         .mapInArrow(partial(_list_files, inbox), from_arrow_schema(_LISTING))
@@ -106,29 +108,23 @@ def _feed_of(folder_name: str) -> str:
     return unquote(folder_name.removeprefix("feed="))
 
 
-def _entries(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    listed = system.get_file_info(fs.FileSelector(folder))
-    return [entry for entry in listed if not entry.base_name.startswith((".", "_"))]
+def _entries(inbox: str, batches: Batches) -> Iterator[tuple[str, fs.FileInfo]]:
+    """What lies in each of the folders named by ``path``: (folder, entry)."""
+    system, root = open_folder(inbox)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
+            if not entry.base_name.startswith((".", "_")):
+                yield folder, entry
 
 
 def _list_batches(inbox: str, batches: Batches) -> Batches:
-    system, root = open_folder(inbox)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            entries = _entries(system, f"{root}/{folder}")
-            paths = [f"{folder}/{entry.base_name}" for entry in entries]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    for found in batched(_entries(inbox, batches), _NAMES_PER_BATCH):
+        yield pa.record_batch({"path": [f"{folder}/{entry.base_name}" for folder, entry in found]})
 
 
 def _list_files(inbox: str, batches: Batches) -> Batches:
-    system, root = open_folder(inbox)
-    for batch in batches:
-        files = [
-            _describe(folder, entry)
-            for folder in batch["path"].to_pylist()
-            for entry in _entries(system, f"{root}/{folder}")
-        ]
-        yield pa.RecordBatch.from_pylist(files, _LISTING)
+    for found in batched(_entries(inbox, batches), _NAMES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([_describe(*file) for file in found], _LISTING)
 
 
 def _describe(folder: str, entry: fs.FileInfo) -> dict[str, object]:

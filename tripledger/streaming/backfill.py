@@ -5,6 +5,7 @@ History arrives in portions, like live deliveries, and the job resumes from its
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,42 +16,39 @@ from tripledger import filesystem
 from tripledger.runtime import together
 from tripledger.streaming.portions import stream_session
 
-PORTIONS = 3
-
-
-def id_ranges(rows: DataFrame, column: str = "line_id", count: int = PORTIONS) -> list[DataFrame]:
-    """Cut all rows into ``count`` consecutive ranges of an id, of about equal size."""
-    shares = ", ".join(f"{number / count}D" for number in range(count + 1))
-    ids = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
-    cuts = (ids or [0] * (count + 1))[1:-1]
-    lower = ["true", *[f"{column} > {cut}" for cut in cuts]]
-    upper = [*[f"{column} <= {cut}" for cut in cuts], "true"]
-    return [rows.where(f"{above} AND {below}") for above, below in zip(lower, upper)]
-
 
 def backfill(
     job: Callable[..., DataStreamWriter], inputs: Sequence[Sequence[DataFrame]], folder: str
 ) -> None:
     """Deliver the portions of each input below ``folder``, and let ``job`` catch up after each.
 
+    All portions are written before the first is delivered. After a stop, the same call therefore
+    delivers just those that are still waiting.
+
     Args:
         job: makes a stream writer from one stream per input.
         inputs: per input, its portions in order of arrival; all inputs have equally many.
-        folder: where the deliveries go. The job can go on to watch ``folder/<input number>``.
+        folder: where the deliveries go. The job watches ``arrived/*/<input number>`` in it.
     """
     spark = inputs[0][0].sparkSession
-    watched = [f"{folder}/{number}" for number in range(len(inputs))]
-    for path in watched:
-        filesystem.make_folder(spark, path)
+    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
+    if not filesystem.exists(spark, waiting):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        writes = [
+            partial(rows.write.parquet, f"{draft}/{portion_no}/{input_no}")
+            for portion_no, delivery in enumerate(zip(*inputs, strict=True))
+            for input_no, rows in enumerate(delivery)
+        ]
+        together(spark, *writes)
+        filesystem.rename(spark, draft, waiting)
+
     session = stream_session(spark)
     streams = [
-        session.readStream.schema(portions[0].schema).parquet(path)
-        for portions, path in zip(inputs, watched)
+        session.readStream.schema(portions[0].schema).parquet(f"{arrived}/*/{input_no}")
+        for input_no, portions in enumerate(inputs)
     ]
     writer = job(*streams).trigger(availableNow=True)
-    for delivery in zip(*inputs, strict=True):
-        together(
-            spark,
-            *[partial(rows.write.parquet, path, "append") for rows, path in zip(delivery, watched)],
-        )
+    for portion_no in range(len(inputs[0])):
+        if filesystem.exists(spark, f"{waiting}/{portion_no}"):
+            filesystem.rename(spark, f"{waiting}/{portion_no}", f"{arrived}/{portion_no}")
         writer.start().awaitTermination()

@@ -46,7 +46,10 @@ def into_store(
 
     def commit_portion(portion: DataFrame, batch_no: int) -> None:
         store = Store(stream.sparkSession, folder)
-        if batch_no <= store.notes.get("batch_no", -1):
+        committed = store.notes.get("batch_no", -1)
+        if batch_no < committed:
+            raise RuntimeError(f"The checkpoint in {folder} is older than the tables there.")
+        if batch_no == committed:
             # Stateful operators save their state only when their output is read.
             portion.write.save(format="noop", mode="append")
             return
