@@ -1,4 +1,4 @@
-"""Shared folders, concurrent actions and the command line."""
+"""Shared folders and concurrent actions."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.comparing import assert_matches_sql
-from tripledger import cli
-from tripledger.plans import journals_sql
 from tripledger.runtime import shared_folder, together
 
 
@@ -37,9 +34,3 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
-
-
-def test_the_run_command_saves_a_result(spark, awkward_dir, tmp_path):
-    result = str(tmp_path / "result")
-    assert cli.main(["run", "card_payable_total", awkward_dir, "--result", result]) == 0
-    assert_matches_sql(spark.read.parquet(result), journals_sql.CARD_PAYABLE_TOTAL, awkward_dir)

@@ -37,6 +37,15 @@ def test_every_byte_decodes_as_latin9_and_long_cells_stay_whole(spark):
     assert record.cells == [cell.decode("iso-8859-15")]
 
 
+def test_a_file_that_is_shared_among_tasks_keeps_its_record_numbers(spark):
+    sizes = [9_999, 10_000, 10_001]
+    files = [making.file(size, "\n".join(map(str, range(size + 1)))) for size in sizes]
+    assert_same_rows(
+        file_records(parse_files(making.files(spark, *files))),
+        [(size, number, [str(number)]) for size in sizes for number in range(1, size + 1)],
+    )
+
+
 def test_files_come_back_from_the_inbox_unchanged(spark, tmp_path):
     files = making.files(
         spark,

@@ -9,8 +9,7 @@ from tripledger.feeds import Feed, FeedLines, of_feed
 from tripledger.functions.aggregates import row_count, total
 from tripledger.operators.ordering import by_id, with_row_number
 from tripledger.operators.rows import lookup
-from tripledger.runtime import checkpointed
-from tripledger.sinks.tables import staged
+from tripledger.runtime import checkpointed, staged
 from tripledger.sources.tables import cell_columns, per_feed, received_files, typed_lines
 
 _FILE = ["feed", "file_id"]

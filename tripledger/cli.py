@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.feeds import FEEDS_BY_NAME
 from tripledger.intake.batches import FAILED, run_batches
-from tripledger.intake.single_run import post_statements
+from tripledger.intake.single_run import export_clean_statement, post_statements
+from tripledger.journals.card import BASIC_CARD
 from tripledger.plans import (
     audits,
     estimates,
@@ -32,9 +33,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_JOURNALS = {**FEEDS_BY_NAME, "card_basic": BASIC_CARD}
+
 
 def _post(spark: SparkSession, options: argparse.Namespace) -> int:
-    feed = FEEDS_BY_NAME[options.feed]
+    feed = _JOURNALS[options.feed]
     run = post_statements(spark, feed, options.files, options.output, strict=not options.lenient)
     run.preview.where("section = 'head'").drop("section").show(truncate=False)
     for name, count in run.counts.items():
@@ -43,6 +46,12 @@ def _post(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
+    workbooks = export_clean_statement(spark, options.file, options.output)
+    workbooks.select("path", "entries").show(truncate=False)
+    return 0
+
+
 def _batches(spark: SparkSession, options: argparse.Namespace) -> int:
     log = run_batches(
         spark,
@@ -75,12 +84,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     post = commands.add_parser("post", help="turn statement files into a journal and a workbook")
-    post.add_argument("feed", choices=FEEDS_BY_NAME)
+    post.add_argument("feed", choices=_JOURNALS)
     post.add_argument("output", help="a new folder for the journal and the workbook")
     post.add_argument("files", nargs="+", help="CSV files or glob patterns, in posting order")
     post.add_argument("--lenient", action="store_true", help="accept bad card dates and accounts")
     post.set_defaults(command=_post)
 
+    clean = commands.add_parser("clean", help="turn a hotel statement into a readable workbook")
+    clean.add_argument("output", help="the folder for the workbook")
+    clean.add_argument("file", help="a CSV file with German headers")
+    clean.set_defaults(command=_clean)
+
     batches = commands.add_parser("batches", help="post an inbox; exits with 1 if a batch failed")
     batches.add_argument("inbox", help="a folder of feed=<feed>/batch=<id>/<file id>_<name>")
     batches.add_argument("output", help="the folder for journals, workbooks and run logs")

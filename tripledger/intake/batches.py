@@ -22,9 +22,8 @@ from tripledger.journals.postings import journal_stats
 from tripledger.ledger.exports import write_journal_workbooks
 from tripledger.operators.ordering import BATCH_ORDER
 from tripledger.operators.rows import lookup, stack
-from tripledger.runtime import cached, together
+from tripledger.runtime import cached, staged, together
 from tripledger.sinks.store import Store
-from tripledger.sinks.tables import staged
 from tripledger.sources.inbox import read_inbox
 from tripledger.sources.records import OK, file_lines, parse_files
 

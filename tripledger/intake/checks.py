@@ -21,8 +21,7 @@ def header_mask(feed: Feed) -> str:
     Masks combine with ``bit_or`` into what any file of a batch has.
     """
     bits = "(place, bit) -> IF(place IS NULL, 0L, shiftleft(1L, bit))"
-    places = header_places(feed, feed.headers)
-    return f"aggregate(transform({places}, {bits}), 0L, (mask, one) -> mask | one)"
+    return f"aggregate(transform({header_places(feed)}, {bits}), 0L, (mask, one) -> mask | one)"
 
 
 def absent_names(names: Iterable[str], mask: str) -> str:

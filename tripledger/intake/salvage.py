@@ -112,7 +112,7 @@ def _mended_files(files: DataFrame) -> DataFrame:
 def salvaged_records(files: DataFrame) -> DataFrame:
     """Every record of the damaged files, with the file's ``problems`` and the ``repair`` made.
 
-    ``cells`` lines up with the header, and ``surplus`` keeps whatever was cut off.
+    ``cells`` lines up with ``headers``, and ``surplus`` keeps whatever was cut off.
     """
     return (
         _mended_files(files)
@@ -131,6 +131,7 @@ def salvaged_records(files: DataFrame) -> DataFrame:
             "feed",
             "problems",
             "record.repair",
+            "new_headers AS headers",
             f"""zip_with(record.cells, new_headers, (cell, header) -> {unless_missing("cell")})
                 AS cells""",
             "record.surplus",

@@ -1,4 +1,4 @@
-"""One run over a hand-picked list of statement files."""
+"""Single runs over hand-picked statement files."""
 
 from __future__ import annotations
 
@@ -6,15 +6,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, Feed
-from tripledger.journals.card import card_journal
+from tripledger.intake.cleaning import CLEAN_SHEET
+from tripledger.journals.card import BASIC_CARD, card_journal, card_journal_basic
 from tripledger.journals.combined import feed_journal
 from tripledger.journals.postings import journal_stats
 from tripledger.journals.preview import preview
 from tripledger.ledger.exports import write_journal_workbooks
-from tripledger.sinks.tables import staged, write_table
-from tripledger.sources.statements import STATEMENT_ORDER, load_feed, load_stats
+from tripledger.runtime import staged
+from tripledger.sinks.tables import write_table
+from tripledger.sinks.workbooks import Sheet, write_workbooks
+from tripledger.sources.statements import (
+    STATEMENT_ORDER,
+    clean_statement,
+    load_feed,
+    load_stats,
+    read_statement,
+    require_sound_files,
+    statement_columns,
+)
 
 
 @dataclass(frozen=True)
@@ -39,11 +51,15 @@ def post_statements(
 ) -> Run:
     """Post the files, in the order given, to ``<output>/journal`` and ``<output>/workbooks``.
 
-    With ``strict``, an unreadable invoice date or account code on a card line fails the run.
+    A damaged file fails the run. With ``strict``, so does an unreadable invoice date or account
+    code on a card line. The feed `BASIC_CARD` gives the simpler card journal.
     """
+    require_sound_files(spark, paths)
     # Staging parses the files once, and fixes the row numbers that all legs go by.
     lines = staged(load_feed(feed, spark, paths))
-    if feed.name == CARD.name:
+    if feed is BASIC_CARD:
+        postings = card_journal_basic(lines, STATEMENT_ORDER, strict=strict)
+    elif feed.name == CARD.name:
         postings = card_journal(lines, feed, STATEMENT_ORDER, strict=strict)
     else:
         postings = feed_journal(feed, lines, STATEMENT_ORDER)
@@ -55,3 +71,15 @@ def post_statements(
         preview=preview(feed, journal, counts["total_entries"], STATEMENT_ORDER),
         counts=counts,
     )
+
+
+def export_clean_statement(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Write a hotel statement as a workbook, in English and without empty columns.
+
+    Returns the manifest.
+    """
+    require_sound_files(spark, [path])
+    cleaned = clean_statement(read_statement(spark, path))
+    names = statement_columns(cleaned)
+    sheet = Sheet(F.lit(CLEAN_SHEET), F.lit(names), names)
+    return write_workbooks(cleaned, output, sheet, shard_by=[], order_by=STATEMENT_ORDER.columns)

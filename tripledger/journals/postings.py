@@ -16,7 +16,6 @@ from tripledger.feeds import Feed
 from tripledger.functions.aggregates import first_filled, row_count, total
 from tripledger.functions.coding import PAYABLE_ACCOUNT, TAX_ACCOUNT
 from tripledger.functions.reading import TOTAL_TYPE
-from tripledger.functions.text import quoted
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
 from tripledger.operators.rows import stack
 
@@ -126,9 +125,8 @@ def conform_journal(postings: DataFrame, feed: Feed, order: RowOrder = LINE_ORDE
 
 def post(rows: DataFrame, feed: Feed, order: RowOrder, **values: Column) -> DataFrame:
     """Turn lines or invoices into postings whose journal columns have the given ``values``."""
-    chosen = rows.withColumns(values).selectExpr(
-        *order.within, *order.columns, *{"leg": None, "invoice_key": None, **values}
-    )
+    names = dict.fromkeys([*order.within, *order.columns, "leg", "invoice_key", *values])
+    chosen = rows.withColumns(values).selectExpr(*names)
     return conform_journal(stamp_posting(chosen, feed), feed, order)
 
 
@@ -141,29 +139,23 @@ def _own_name(column: str, feed: Feed) -> str:
     return feed.date_column if column == "posting_date" else column
 
 
-def journal_labels(feed: Feed) -> dict[str, str]:
-    """The columns of a feed's journal that are exported, each with its label."""
-    return {
+def journal_labels(feed: Feed, journal: DataFrame | None = None) -> dict[str, str]:
+    """A feed's exported columns with their labels; given a ``journal``, only those that it has."""
+    labels = {
         _own_name(name, feed): label or feed.date_label
         for name, (label, _) in JOURNAL_COLUMNS.items()
     }
+    present = labels if journal is None else journal.columns
+    return {name: label for name, label in labels.items() if name in present}
 
 
 def labelled(journal: DataFrame, feed: Feed) -> DataFrame:
     """Only the columns that accounting imports, under their labels."""
-    present = set(journal.columns)
-    return journal.selectExpr(
-        *[
-            f"{name} AS {quoted(label)}"
-            for name, label in journal_labels(feed).items()
-            if name in present
-        ]
-    )
+    labels = journal_labels(feed, journal)
+    return journal.select(*labels).toDF(*labels.values())
 
 
-def with_sort_key(
-    journal: DataFrame, order: RowOrder = LINE_ORDER
-) -> tuple[DataFrame, list[str]]:
+def with_sort_key(journal: DataFrame, order: RowOrder = LINE_ORDER) -> tuple[DataFrame, list[str]]:
     """Add the columns that define journal order, and name all columns to sort by.
 
     Payable postings come first, then tax postings, both by ``invoice_key``; details follow in the

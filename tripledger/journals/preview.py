@@ -26,12 +26,13 @@ def preview(
 ) -> DataFrame:
     """The `SECTIONS` and the tail of a journal that has ``entries`` entries in all."""
     keyed, sort_key = with_sort_key(with_posting_date(feed, journal), order)
+    shown = [name for name in JOURNAL_COLUMNS if name in keyed.columns]
     # This window only ever runs over the few rows of one section.
     place = F.row_number().over(Window.orderBy(*sort_key)).cast("bigint")
 
     def section(name: str, rows: DataFrame, skipped: int) -> DataFrame:
         return rows.withColumn("entry_no", place + skipped).selectExpr(
-            f"'{name}' AS section", "entry_no", *JOURNAL_COLUMNS
+            f"'{name}' AS section", "entry_no", *shown
         )
 
     front = [

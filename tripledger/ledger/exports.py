@@ -34,7 +34,7 @@ def write_journal_workbooks(
     journal: DataFrame, feed: Feed, folder: str, order: RowOrder = LINE_ORDER
 ) -> DataFrame:
     """Write a stored journal, or that of each batch, as a workbook; return the manifest."""
-    labels = journal_labels(feed)
+    labels = journal_labels(feed, journal)
     keyed, sort_key = with_sort_key(journal.withColumn("feed", F.lit(feed.name)), order)
     return write_workbooks(
         keyed,

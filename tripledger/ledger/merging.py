@@ -15,8 +15,8 @@ from tripledger.journals.card import post_card_lines
 from tripledger.journals.combined import feed_details, feed_totals, ledger, with_posting_date
 from tripledger.journals.postings import DETAIL, union_legs
 from tripledger.operators.rows import lookup, stack
+from tripledger.runtime import staged
 from tripledger.sinks.store import Store, changes_between
-from tripledger.sinks.tables import staged
 from tripledger.sources.tables import per_feed, typed_lines
 
 _POSTING_KEY = ["line_id", "leg"]

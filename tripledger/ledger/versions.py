@@ -15,8 +15,7 @@ from tripledger.functions.text import text_array
 from tripledger.journals.combined import feed_journal
 from tripledger.operators.ordering import LAST, by_id, with_preceding, with_row_number
 from tripledger.operators.rows import lookup
-from tripledger.runtime import checkpointed
-from tripledger.sinks.tables import staged
+from tripledger.runtime import checkpointed, staged
 from tripledger.sources.tables import cell_columns, per_feed
 
 _STATEMENT = ["feed", "file_name"]

@@ -1,4 +1,8 @@
-"""Connected groups and parent chains, in a number of passes that grows only logarithmically."""
+"""Connected groups and parent chains, in a number of passes that grows only logarithmically.
+
+Each pass is written as a table. A checkpoint would carry Spark's size estimate along, and every
+join squares that number, until merely computing it takes longer than the pass.
+"""
 
 from __future__ import annotations
 
@@ -12,19 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.rows import lookup
-from tripledger.runtime import checkpointed
+from tripledger.runtime import checkpointed, staged
 from tripledger.task_files import ship_by_value
 
 # The most edges that one task merges in memory.
 EDGES_PER_TASK = 500_000
 
 
-def _counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows``, and count those that meet ``condition``."""
-    kept = checkpointed(rows)
-    return kept, kept.where(condition).count()
-
-
 def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group the nodes that are joined through any chain of shared links.
 
@@ -57,21 +55,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     passes: list[DataFrame] = []
     while True:
-        edges, size = _counted(edges.where("low <> high").distinct())
-        tasks = max(math.ceil(size / edges_per_task), 1)
-        rank = f"xxhash64({len(passes)}, {{}})"
-        stars = checkpointed(
-            edges.repartition(tasks, "low", "high")
-            .selectExpr("*", *[f"{rank.format(end)} AS {end}_rank" for end in ("low", "high")])
-            .mapInArrow(_merge_locally, edges.selectExpr("low AS node", "low AS component").schema)
-        )
+        edges = staged(edges.where("low <> high").distinct())
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        stars = _local_stars(edges, tasks, seed=len(passes))
+        # Once the remaining edges are within one task's bound, its answer is final.
         if tasks == 1:
             break
-        leaders = checkpointed(
-            stars.groupBy("node").agg(
-                F.expr(f"min_by(component, {rank.format('component')}) AS component")
-            )
-        )
+        best = F.expr(f"min_by(component, xxhash64({len(passes)}, component)) AS component")
+        leaders = staged(stars.groupBy("node").agg(best))
         passes.append(leaders)
         half_moved = lookup(stars, leaders.toDF("node", "one"), ["node"])
         edges = lookup(half_moved, leaders.toDF("component", "other"), ["component"]).selectExpr(
@@ -81,12 +72,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     components = stars
     for leaders in reversed(passes):
         moved = lookup(leaders, components.toDF("component", "merged"), ["component"], "left")
-        components = checkpointed(
-            moved.selectExpr("node", "coalesce(merged, component) AS component")
-        )
+        components = staged(moved.selectExpr("node", "coalesce(merged, component) AS component"))
     return components
 
 
+def _local_stars(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Deal the edges out evenly, and give each ``node`` a ``component`` in every task it is in."""
+    ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("low", "high")]
+    schema = edges.selectExpr("low AS node", "low AS component").schema
+    dealt = edges.repartition(tasks, "low", "high").selectExpr("low", "high", *ranks)
+    return staged(dealt.mapInArrow(_merge_locally, schema))
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give every node of a task's edges the lowest-ranked node that those edges connect it to."""
     received = list(batches)
@@ -113,14 +110,13 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
 
     Nodes whose path runs into a loop are left out. Every step doubles how far a node sees.
     """
-    first_steps = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
-    paths, size = _counted(first_steps)
-    finished = 0
-    while finished < size:
-        earlier = finished
-        paths, finished = _counted(_doubled(_doubled(paths)), "done")
+    paths = staged(parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    unfinished = paths.count()
+    while unfinished:
+        paths = staged(_doubled(_doubled(paths)).hint("rebalance"))
+        earlier, unfinished = unfinished, paths.where("NOT done").count()
         # Depths have no gaps, so once a pass finishes no path, all that remain are endless.
-        if finished == earlier:
+        if unfinished == earlier:
             break
     return paths.where("done").drop("done")
 

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.runtime import checkpointed
-from tripledger.sinks.tables import staged
+from tripledger.runtime import checkpointed, staged
 
 
 def number_rows(

@@ -24,6 +24,8 @@ def session_builder(name: str = "tripledger") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Batch runs and streams repeat more generated code than Spark caches by default.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         # Recording the Python call site of every column expression slows planning severalfold.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -56,6 +58,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a table, so that Spark knows the true size of ``rows``.
+
+    A join with them is then a broadcast if they are small enough, and a shuffle if they are not.
+    """
+    folder = run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripledger.functions.text import quoted
-from tripledger.runtime import run_folder
 
 # Exports are UTF-8 with a header. An empty cell is null, and "" is the empty text.
 _CSV_DIALECT = {
@@ -28,8 +27,8 @@ def write_table(
 ) -> DataFrame:
     """Write ``rows`` to a new folder and return the table as it reads back.
 
-    The order of sorted rows is kept in the order of the file names. An existing ``path`` is an
-    error; use a `Store` for tables that are written more than once.
+    Sorted rows keep their order across files taken by name, up to 100,000 files. An existing
+    ``path`` is an error; use a `Store` for tables that are written more than once.
     """
     options = _CSV_DIALECT if file_format == "csv" else {}
     rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(path)
@@ -48,14 +47,6 @@ def read_table(
     return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared folder, so that Spark knows its true size.
-
-    A join with it is then a broadcast if it is small enough, and a shuffle if it is not.
-    """
-    return write_table(rows, run_folder(rows.sparkSession, "staged"))
-
-
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather rows for a write split by ``columns``: small parts share a task, large ones don't."""
     return rows.hint("rebalance", *columns)

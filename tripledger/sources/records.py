@@ -10,7 +10,7 @@ not tell a broken file from a sound one. Here every file is judged and aligned o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,8 @@ MISSING_MARKERS = (
 
 # Spark decodes ISO-8859-1 but not ISO-8859-15. These are the characters in which they differ.
 LATIN1_TO_LATIN9 = dict(zip("¤¦¨´¸¼½¾", "€ŠšŽžŒœŸ"))
+
+# SQL for the text of a file, before those characters are corrected.
 LATIN1_TEXT = "decode(file_bytes, 'ISO-8859-1')"
 
 # The records of a large file are shared among tasks in runs of this many.
@@ -162,9 +164,9 @@ def file_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def header_places(feed: Feed, columns: Iterable[str]) -> str:
+def header_places(feed: Feed) -> str:
     """SQL for an array with the 0-based place of each column's first header; null without one."""
-    choices = ", ".join(text_array(feed.headers_of(column)) for column in columns)
+    choices = ", ".join(text_array(feed.headers_of(column)) for column in feed.headers)
     found = "array_remove(transform(names, name -> array_position(headers, name)), 0L)"
     return f"transform(array({choices}), names -> int(array_min({found}) - 1))"
 
@@ -174,7 +176,7 @@ def file_lines(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ("batch_id",
 
     A header that a file lacks gives null, and headers that the feed doesn't take are ignored.
     """
-    files = of_feed(parsed, feed).selectExpr("*", f"{header_places(feed, feed.headers)} AS _places")
+    files = of_feed(parsed, feed).selectExpr("*", f"{header_places(feed)} AS _places")
     values = f"transform(_places, place -> {unless_missing('get(cells, place)')}) AS _values"
     columns = [f"_values[{index}] AS {name}" for index, name in enumerate(feed.headers)]
     return (

@@ -27,7 +27,7 @@ from tripledger.operators.columns import (
 from tripledger.operators.ordering import RowOrder
 from tripledger.operators.rows import stack
 from tripledger.runtime import together
-from tripledger.sources.records import LATIN1_TO_LATIN9, as_latin9, unless_missing
+from tripledger.sources.records import LATIN1_TO_LATIN9, OK, as_latin9, parse_files, unless_missing
 
 # Rows are ordered by their file's place in the list, their split of the file and their place in it.
 STATEMENT_ORDER = RowOrder(
@@ -56,6 +56,18 @@ def _matching_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return files
 
 
+def require_sound_files(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Raise a `ValueError` if a file has no header, an unclosed quote or an overlong record.
+
+    Spark's CSV reader would pass over the last two in silence, and lose cells or whole lines.
+    """
+    files = spark.read.format("binaryFile").load(_matching_files(spark, paths))
+    parsed = parse_files(files.selectExpr("path", "content AS file_bytes"))
+    (problem,) = parsed.selectExpr(f"min(path || ': ' || nullif(status, '{OK}'))").first()
+    if problem:
+        raise ValueError(f"Cannot read {problem}")
+
+
 def _scan(
     spark: SparkSession,
     file_numbers: dict[str, int],
@@ -144,7 +156,8 @@ def load_hotel_expense(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return load_feed(HOTEL_EXPENSE, spark, paths)
 
 
-def _statement_columns(statement: DataFrame) -> list[str]:
+def statement_columns(statement: DataFrame) -> list[str]:
+    """The columns that came from the files."""
     return [name for name in statement.columns if name not in STATEMENT_ORDER.columns]
 
 
@@ -152,7 +165,7 @@ def load_stats(statements: DataFrame, paths: Sequence[str]) -> DataFrame:
     """One row with the number of ``files``, ``columns`` and ``lines``; header-only files count."""
     return statements.agg(
         F.lit(len(_matching_files(statements.sparkSession, paths))).alias("files"),
-        F.lit(len(_statement_columns(statements))).alias("columns"),
+        F.lit(len(statement_columns(statements))).alias("columns"),
         row_count("lines"),
     )
 
@@ -163,5 +176,5 @@ def clean_statement(statement: DataFrame) -> DataFrame:
     Raises:
         ValueError: if two of the remaining headers have the same English name.
     """
-    profile = profile_columns(statement, _statement_columns(statement))
+    profile = profile_columns(statement, statement_columns(statement))
     return translate_headers(drop_profiled_columns(statement, profile), ENGLISH_NAMES)

@@ -27,7 +27,7 @@ def stream_session(spark: SparkSession) -> SparkSession:
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     session = spark.newSession()
     for name, value in {**_STATE_SETTINGS, **partitions, **spark.conf.getAll}.items():
-        if name in _STATE_SETTINGS or session.conf.isModifiable(name):
+        if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
 
