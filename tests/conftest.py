@@ -16,12 +16,16 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session. It writes no checksum files, which cost more than tiny tables do."""
     session = (
         session_builder("tripledger-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.default.parallelism", "2")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

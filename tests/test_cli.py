@@ -47,3 +47,11 @@ def test_run_saves_a_result(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     assert cli.main(["run", "card_payable_total", awkward_dir, "--result", result]) == 0
     assert_matches_sql(spark.read.parquet(result), journals_sql.CARD_PAYABLE_TOTAL, awkward_dir)
+
+
+def test_run_passes_settings_to_the_job(spark, awkward_dir, tmp_path):
+    result = str(tmp_path / "result")
+    cli.main(["run", "spend_forecast", awkward_dir, "months=5", "--result", result])
+    assert spark.read.parquet(result).selectExpr("max(months_ahead)").first()[0] == 5
+    with pytest.raises(SystemExit, match="The settings of spend_forecast are: months"):
+        cli.main(["run", "spend_forecast", awkward_dir, "weeks=5"])

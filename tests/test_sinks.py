@@ -40,6 +40,14 @@ def test_changes_are_invisible_until_they_are_committed_together(spark, tmp_path
     assert before.count() == 1
 
 
+def test_only_replaced_versions_are_unused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    earlier = store.replace("numbers", spark.range(1))
+    store.replace("numbers", spark.range(2))
+    (unused,) = store.unused_folders()
+    assert_same_rows(spark.read.parquet(unused), earlier)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(winner="first")

@@ -39,10 +39,12 @@ def run_with_stops(job, inputs, folder: str) -> Store:
 
 @pytest.fixture
 def halves(spark, awkward_dir):
-    """The lower and the upper half of a table."""
+    """The lower and the upper half of a table, in a session with few state partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
 
     def cut(name: str, column: str = "line_id"):
-        return id_ranges(spark.read.parquet(f"{awkward_dir}/{name}.parquet"), column, 2)
+        return id_ranges(session.read.parquet(f"{awkward_dir}/{name}.parquet"), column, 2)
 
     return cut
 

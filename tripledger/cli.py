@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 _JOURNALS = {**FEEDS_BY_NAME, "card_basic": BASIC_CARD}
 
+# How the text of a job setting is read, by the type of its parameter.
+_SETTING_READERS: dict[str, Callable[[str], object]] = {
+    "str": str,
+    "int": int,
+    "bool": lambda text: {"true": True, "false": False}[text.lower()],
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+}
+
 
 def _post(spark: SparkSession, options: argparse.Namespace) -> int:
     feed = _JOURNALS[options.feed]
@@ -69,10 +79,29 @@ def _batches(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1
 
 
+def _settings(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """A job's parameters beyond the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _read_settings(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    known, values = _settings(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise SystemExit(f"The settings of {job.__name__} are: {', '.join(known) or 'none'}")
+        values[name] = _SETTING_READERS[known[name].annotation.removesuffix(" | None")](text)
+    return values
+
+
+def _job_help(name: str, job: Callable[..., DataFrame]) -> str:
+    settings = [f"[{setting.name}={setting.default}]" for setting in _settings(job).values()]
+    return f"{' '.join([name, *settings])}\n    {inspect.getdoc(job).splitlines()[0]}"
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
-    writes = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output": options.output} if writes else {}))
+    result = job(spark, options.data_dir, **_read_settings(job, options.settings))
     if options.result:
         result = write_table(result, options.result)
     result.show()
@@ -106,12 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser(
         "run",
         help="run a job on the Parquet tables",
-        epilog="\n".join(f"{name}\n    {inspect.getdoc(job)}" for name, job in JOBS.items()),
+        epilog="\n".join(_job_help(name, job) for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("--output", help="where a job that writes puts its tables and files")
+    run.add_argument("settings", nargs="*", metavar="name=value", help="the job's own settings")
     run.add_argument("--result", help="a new folder in which to save the job's result")
     run.set_defaults(command=_run)
     return parser

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.feeds import CARD, HOTEL_FEEDS, Feed
+from tripledger.feeds import CARD, FEEDS_BY_NAME, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import feed_journal, ledger, with_posting_date
 from tripledger.journals.postings import ENTRY_KINDS, TAX
 from tripledger.ledger import (
@@ -24,11 +26,22 @@ from tripledger.sources.tables import per_feed, read_feeds, read_lines, read_upl
 
 
 def ledger_table_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: str | None = None,
+    month: date | None = None,
 ) -> DataFrame:
-    """Publish all journals as one table split by feed and month; return its control totals."""
+    """Publish all journals as one table split by feed and month; return its control totals.
+
+    Given a ``feed``, only its ``month`` is published again, or without one its undated postings.
+    """
     store = Store(spark, output or run_folder(spark, "ledger_table_publish"))
-    published = publishing.publish_ledger(ledger(read_feeds(spark, data_dir)), store)
+    postings = ledger(read_feeds(spark, data_dir))
+    if feed is None:
+        published = publishing.publish_ledger(postings, store)
+    else:
+        published = publishing.republish_month(postings, store, FEEDS_BY_NAME[feed], month)
     return publishing.control_totals(published)
 
 

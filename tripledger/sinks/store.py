@@ -130,6 +130,16 @@ class Store:
         )
         self._version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and of stopped runs, for housekeeping.
+
+        They can be removed while no job writes the store or still reads an earlier version.
+        """
+        used = {folder for table in self._tables.values() for folder in table.folders}
+        root = f"{filesystem.qualified(self.spark, self.folder)}/"
+        found = filesystem.expand(self.spark, f"{root}data/*/*")
+        return [path for path in found if path.removeprefix(root) not in used]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 
