@@ -94,7 +94,8 @@ def _feed_tables(random: Random, feed: Feed, file_ids: list[int]) -> tuple[list,
     return lines, uploads
 
 
-def _csv_cell(random: Random, text: str | None) -> str:
+def csv_cell(random: Random, text: str | None) -> str:
+    """A cell as a file holds it: quoted if it must be, and now and then if it need not."""
     text = text or ""
     needs_quotes = any(special in text for special in ';"\n') or random.random() < 0.1
     return '"' + text.replace('"', '""') + '"' if needs_quotes else text
@@ -114,7 +115,7 @@ def _statement(random: Random, feed: Feed, absent: list[str]) -> bytes:
         cells = [random.choice(pools[name]) for name in columns] + ["x"] * len(extra)
         rows.append(cells[: random.choice([0, 1, 8, *[len(cells)] * 12])])
     ending = random.choice(["\n", "\r\n"])
-    text = ending.join(";".join(_csv_cell(random, cell) for cell in row) for row in rows)
+    text = ending.join(";".join(csv_cell(random, cell) for cell in row) for row in rows)
     text += random.choice([""] * 9 + [ending] * 9 + ['\n"cut off', "\n" + ";" * 40])
     return text.encode(random.choice(["iso-8859-15"] * 9 + ["utf-8"]), errors="replace")
 

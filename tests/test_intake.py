@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from tests import making
+from tests import awkward, by_hand, making
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import Stop, stop_before_commit
 from tripledger import cli
@@ -94,6 +96,31 @@ def test_salvage_restores_the_records_of_damaged_files(spark):
     )
 
 
+def damage(file: by_hand.Statement, random: Random) -> tuple[bytes, list]:
+    """Put a stray quote or an unquoted ``;`` into one name: (the bytes, the true records)."""
+    records = [list(cells) for cells in file.records]
+    row, column = random.randrange(len(records)), file.headers.index("Name")
+    written, records[row][column] = random.choice([('"Roe', "Roe"), ("Roe; Ann", "Roe; Ann")])
+    grid = [[awkward.csv_cell(random, cell) for cell in cells] for cells in records]
+    grid[row][column] = written
+    return "\r\n".join(map(";".join, [file.headers, *grid])).encode("iso-8859-15"), records
+
+
+def test_salvage_undoes_damage_in_the_middle_of_real_files(spark, sample_dir):
+    random, files, truth = Random(0), [], {}
+    for file in by_hand.statements(sample_dir):
+        if len(file.records) > 1 and "Name" in file.headers:
+            content, truth[file.file_id] = damage(file, random)
+            files.append(making.file(file.file_id, content))
+    broken = {file["file_id"] for file in files if by_hand.statement(file).status != "ok"}
+
+    recovered = defaultdict(list)
+    for row in salvaged_records(making.files(spark, *files)).orderBy("record_no").collect():
+        recovered[row.file_id].append(row.cells)
+    assert len(broken) > 100
+    assert sum(recovered[file_id] == truth[file_id] for file_id in broken) >= 0.95 * len(broken)
+
+
 def test_with_salvage_a_damaged_batch_no_longer_fails_the_command(spark, tmp_path, capsys):
     inbox = upload(tmp_path / "in", 1, 1, HEADER + LINE[:-1] + ';surplus\n"cut off')
     command = ["batches", inbox, str(tmp_path / "out"), "--feed", "hotel_invoice"]

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tests.by_hand import read_workbook
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import table
+from tests.stopping import Stop
 from tripledger.sinks import store as store_module
 from tripledger.sinks.store import Store, changes_between
 from tripledger.sinks.tables import write_table
 from tripledger.sinks.workbooks import Sheet, write_workbooks
+from tripledger.task_files import create_whole, open_folder
 
 # Made-up texts that tend to get lost in CSV or XML.
 _PIECES = ["", " ", '"', ";", "\n", "\r", "\\", "#", "é€", "\x00", "\x1b", "_x0041", "_", "<&>"]
@@ -81,6 +83,18 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
         write_table(spark.range(1), str(tmp_path))
 
 
+def test_a_task_that_dies_leaves_no_partial_file(tmp_path):
+    system, root = open_folder(f"file:{tmp_path}")
+    target = tmp_path / "books" / "one.xlsx"
+    with pytest.raises(Stop), create_whole(system, str(target), root) as stream:
+        stream.write(b"half")
+        raise Stop
+    assert not target.exists()
+    with create_whole(system, str(target), root) as stream:
+        stream.write(b"whole")
+    assert [file.read_bytes() for file in target.parent.iterdir()] == [b"whole"]
+
+
 def export(rows, folder, **options):
     columns = [name for name in rows.columns if name != "shard"]
     sheet = Sheet(F.lit("R&D"), F.lit(columns), columns)

@@ -15,7 +15,9 @@ def money(amount: Column | str) -> Column:
 
 def total(amount: Column | str, where: str | None = None) -> Column:
     """The exact sum of the amounts on rows that meet ``where``; 0 if there are none."""
-    return money(F.sum(amount if where is None else F.when(F.expr(where), F.coalesce(amount))))
+    if where is not None:
+        amount = F.when(F.expr(where), F.col(amount) if isinstance(amount, str) else amount)
+    return money(F.sum(amount))
 
 
 def first_filled(value: Column | str, position: str) -> Column:

@@ -136,11 +136,8 @@ def hotel_account(project: Column, accounts: ExpenseAccounts = HOTEL_ACCOUNTS) -
 
 def tax_code(rate: Column) -> Column:
     """The tax code of a VAT rate; a missing rate is treated like an unknown one."""
-    codes = F.create_map(*[F.lit(part) for entry in TAX_CODES.items() for part in entry])
-    return F.coalesce(
-        F.try_element_at(codes.cast(f"map<{TOTAL_TYPE},string>"), rate.cast(TOTAL_TYPE)),
-        F.lit(OTHER_TAX_CODE),
-    )
+    known = [F.when(rate == percent, code) for percent, code in TAX_CODES.items()]
+    return F.coalesce(*known, F.lit(OTHER_TAX_CODE))
 
 
 def is_ticket(line_type: Column) -> Column:

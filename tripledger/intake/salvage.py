@@ -35,77 +35,97 @@ MERGED = "merged"
 CUT = "cut"
 FRAGMENT = "fragment"
 
+# At the start of a cell: either a properly quoted cell, which is captured, or stray quotes.
 _SOUND_OR_STRAY_QUOTE = rf'(?<![^;\n])(?:("{QUOTED_TEXT}"(?=;|\r?\n|\z))|"++)'
 
+# The kinds of cell that make up a record's pattern. The first match counts; all else is text.
+_CELL_KINDS = {
+    "date": r"\A\d+\.\d+\.\d+\z",
+    "amount": r"\A-?[\d.]*,\d+\z",
+    "digits": r"\A\d+\z",
+    "code": r"\d",
+}
+
 
 def _pattern(cells: str) -> str:
-    return rf"""transform({cells}, cell -> CASE WHEN trim(cell) = '' THEN NULL
-        WHEN cell RLIKE r'\A\d+\.\d+\.\d+\z' THEN 'date'
-        WHEN cell RLIKE r'\A-?[\d.]*,\d+\z' THEN 'amount'
-        WHEN cell RLIKE r'\A\d+\z' THEN 'digits'
-        WHEN cell RLIKE r'\d' THEN 'code' ELSE 'text' END)"""
+    """SQL for the kind of each cell; blank cells have none."""
+    kinds = " ".join(
+        f"WHEN cell RLIKE r'{form}' THEN '{kind}'" for kind, form in _CELL_KINDS.items()
+    )
+    return f"transform({cells}, cell -> CASE {kinds} WHEN trim(cell) <> '' THEN 'text' END)"
 
 
-def _fit(cells: str) -> str:
-    return f"size(filter(zip_with({_pattern(cells)}, usual, (a, b) -> a = b), same -> same))"
+def _reading(repair: str, cells: str, surplus: str = "CAST(array() AS array<string>)") -> str:
+    """SQL for one way to fit a record to its header."""
+    return f"struct({cells} AS cells, {surplus} AS surplus, '{repair}' AS repair)"
 
 
-def _mend(cells: str) -> str:
-    """SQL for a struct of a record's fitted ``cells``, its ``surplus`` and the ``repair`` made."""
-    extra = f"size({cells}) - width"
+def _readings(cells: str) -> str:
+    """SQL for the ways to shorten a long record: cut its end, or merge at any text column."""
+    extra = f"(size({cells}) - width)"
+    cut = _reading(CUT, f"slice({cells}, 1, width)", f"slice({cells}, width + 1, {extra})")
     merged = f"""concat(slice({cells}, 1, place - 1),
-        array(array_join(slice({cells}, place, {extra} + 1), ';')),
-        slice({cells}, place + {extra} + 1, width - place))"""
-    readings = f"""array_prepend(
-        transform(filter(sequence(1, width), place -> try_element_at(usual, place) = 'text'),
-            place -> named_struct('cells', {merged}, 'surplus', no_cells, 'repair', '{MERGED}')),
-        named_struct('cells', slice({cells}, 1, width),
-            'surplus', slice({cells}, width + 1, {extra}), 'repair', '{CUT}'))"""
-    # Among equal fits, cutting comes first, then the merge whose first cell ends a phrase.
-    best = f"""array_max(transform({readings}, (reading, rank) -> named_struct(
-        'fit', {_fit("reading.cells")},
-        'cut', rank = 0,
-        'phrase', exists(reading.cells, cell -> contains(cell, '; ')),
-        'rank', rank,
-        'reading', reading))).reading"""
-    return f"""IF({extra} > 0, {best}, named_struct('cells', {cells}, 'surplus', no_cells,
-        'repair', IF(2 * size({cells}) < width, '{FRAGMENT}', '{INTACT}')))"""
+                        array(array_join(slice({cells}, place, {extra} + 1), ';')),
+                        slice({cells}, place + {extra} + 1, width - place))"""
+    may_be_text = "coalesce(try_element_at(usual, place), 'text') = 'text'"
+    text_places = f"filter(sequence(1, width), place -> {may_be_text})"
+    return f"array_prepend(transform({text_places}, place -> {_reading(MERGED, merged)}), {cut})"
+
+
+def _best(readings: str) -> str:
+    """SQL for the reading with the fewest cells that contradict their ``usual`` kind.
+
+    On a tie cutting wins, and then a merge that leaves ``;`` before a space, as in prose.
+    """
+    clashes = f"zip_with({_pattern('reading.cells')}, usual, (own, other) -> own <> other)"
+    return f"""array_max(transform({readings}, reading -> struct(
+        -size(filter({clashes}, clash -> clash)) AS fit,
+        reading.repair = '{CUT}' AS is_cut,
+        size(filter(reading.cells, cell -> contains(cell, '; '))) AS prose,
+        reading AS reading))).reading"""
+
+
+def _mend(cells: str) -> str:
+    """SQL for a record's fitted ``cells``, its ``surplus`` and the ``repair`` made."""
+    return f"""CASE WHEN size({cells}) > width THEN {_best(_readings(cells))}
+                    WHEN 2 * size({cells}) < width THEN {_reading(FRAGMENT, cells)}
+                    ELSE {_reading(INTACT, cells)} END"""
+
+
+def _with_mended_text(parsed: DataFrame) -> DataFrame:
+    """Add a file's ``problems`` and, if it has any, its rightly decoded and quoted ``text``."""
+    as_utf8 = "CAST(file_bytes AS string)"
+    decoded = parsed.selectExpr(
+        "*",
+        f"is_valid_utf8({as_utf8}) AND length({as_utf8}) < length(file_bytes) AS utf8",
+        f"status IN ('{OPEN_QUOTE}', '{LONG_RECORD}') AS broken",
+    ).selectExpr(
+        "*",
+        rf"""CASE WHEN utf8 THEN regexp_replace({as_utf8}, r'\A\x{{FEFF}}', '')
+                  WHEN broken THEN {as_latin9(LATIN1_TEXT)} END AS text""",
+    )
+    problems = f"array(IF(utf8, '{WRONG_ENCODING}', NULL), IF(broken, status, NULL))"
+    return decoded.selectExpr(
+        *parsed.columns,
+        f"array_compact({problems}) AS problems",
+        f"IF(broken, regexp_replace(text, r'{_SOUND_OR_STRAY_QUOTE}', '$1'), text) AS text",
+    )
 
 
 def _mended_files(files: DataFrame) -> DataFrame:
     """`parse_files` plus ``problems`` and, if there are any, ``new_headers`` and ``mended``."""
-    parsed = parse_files(files)
-    as_utf8 = "CAST(file_bytes AS string)"
-    requoted = f"IF(broken, regexp_replace(text, r'{_SOUND_OR_STRAY_QUOTE}', '$1'), text)"
+    first_whole_record = "get(filter(body, one -> size(one) = width), 0)"
     return (
-        parsed.selectExpr(
-            "*",
-            f"is_valid_utf8({as_utf8}) AND length({as_utf8}) < length(file_bytes) AS utf8",
-            f"status IN ('{OPEN_QUOTE}', '{LONG_RECORD}') AS broken",
-        )
-        .selectExpr(
-            "*",
-            rf"""CASE WHEN utf8 THEN regexp_replace({as_utf8}, r'\A\x{{FEFF}}', '')
-                      WHEN broken THEN {as_latin9(LATIN1_TEXT)} END AS text""",
-        )
-        .selectExpr(
-            "*", f"transform({split_records(requoted)}, one -> {split_cells('one')}) AS grid"
-        )
+        _with_mended_text(parse_files(files))
+        .selectExpr("*", f"transform({split_records('text')}, one -> {split_cells('one')}) AS grid")
         .selectExpr(
             "*",
             "get(grid, 0) AS new_headers",
             "array_size(get(grid, 0)) AS width",
             "slice(grid, 2, array_size(grid)) AS body",
-            "CAST(array() AS array<string>) AS no_cells",
-        )
-        .selectExpr("*", f"{_pattern('get(filter(body, one -> size(one) = width), 0)')} AS usual")
-        .selectExpr(
-            *parsed.columns,
-            f"""array_compact(array(IF(utf8, '{WRONG_ENCODING}', NULL), IF(broken, status, NULL)))
-                AS problems""",
-            "new_headers",
-            f"transform(body, one -> {_mend('one')}) AS mended",
         )
+        .selectExpr("*", f"{_pattern(first_whole_record)} AS usual")
+        .selectExpr("*", f"transform(body, one -> {_mend('one')}) AS mended")
     )
 
 

@@ -173,6 +173,7 @@ def post_card_lines(
             "invoice_key": F.col("invoice_no"),
             "invoice_no": wording.invoice_no("invoice_no"),
             "project_no": wording.project(F.col("project_no")),
+            "vat_rate": feed.read_number("vat_rate"),
         }
     )
     project = F.col("project_no")
@@ -189,7 +190,7 @@ def post_card_lines(
         posting_date=read_date("invoice_date"),
         amount=feed.amount("net"),
         description=descriptions.card_description("invoice_no", wording.routing),
-        tax_code=coding.tax_code(feed.read_number("vat_rate")),
+        tax_code=coding.tax_code(F.col("vat_rate")),
     )
 
 

@@ -59,7 +59,7 @@ def _leg_amount() -> Column:
 def _details(lines: DataFrame, feed: Feed, order: RowOrder, invoice_no: Column) -> DataFrame:
     project = F.col("project_no")
     return post(
-        _prepared(lines, feed, order),
+        _prepared(lines, feed, order).withColumn("vat_rate", feed.read_number("vat_rate")),
         feed,
         order,
         leg=F.lit(DETAIL),
@@ -71,7 +71,7 @@ def _details(lines: DataFrame, feed: Feed, order: RowOrder, invoice_no: Column)
         posting_date=F.col("posting_date"),
         amount=feed.amount("net"),
         description=descriptions.hotel_description(invoice_no, ABSENT_COLUMNS),
-        tax_code=coding.tax_code(feed.read_number("vat_rate")),
+        tax_code=coding.tax_code(F.col("vat_rate")),
     )
 
 
