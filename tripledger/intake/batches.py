@@ -22,7 +22,7 @@ from tripledger.journals.postings import journal_stats
 from tripledger.ledger.exports import write_journal_workbooks
 from tripledger.operators.ordering import BATCH_ORDER
 from tripledger.operators.rows import lookup, stack
-from tripledger.runtime import cached, staged, together
+from tripledger.runtime import cached, checkpointed, staged, together
 from tripledger.sinks.store import Store
 from tripledger.sources.inbox import read_inbox
 from tripledger.sources.records import OK, file_lines, parse_files
@@ -110,9 +110,9 @@ def post_batches(parsed: DataFrame, feed: Feed, store: Store) -> None:
     ``journal`` gets the postings, ``workbooks`` the manifest of each batch's workbook, and
     ``run_log`` each batch's outcome and counts. ``parsed`` is read twice, so it should be cached.
     """
-    with cached(file_lines(parsed, feed)) as lines:
-        batches = staged(validate_batches(parsed, lines, feed))
-        journal = store.append("journal", batch_journals(lines, batches, feed))
+    lines = checkpointed(file_lines(parsed, feed))
+    batches = staged(validate_batches(parsed, lines, feed))
+    journal = store.append("journal", batch_journals(lines, batches, feed))
     log = _run_log(batches.join(journal_stats(journal, "batch_id"), "batch_id", "left"))
     folder = f"{store.folder}/workbooks"
     together(
@@ -156,7 +156,8 @@ def run_batches(
     """Run every batch in the inbox through its feed's job, and return the whole run log.
 
     Each feed commits on its own. Batches that an earlier run has finished are skipped unread,
-    while failed ones are tried again, so after a stop the same call completes the work.
+    while failed ones are tried again, so after a stop the same call completes the work. A finished
+    batch is closed: a file added to it later counts only with ``replace``.
 
     Args:
         spark: the session.
