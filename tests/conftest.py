@@ -52,6 +52,12 @@ def empty_dir(tmp_path_factory) -> str:
     return making.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """The realistic and the awkward tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Threads to run jobs side by side; a job on small tables leaves most cores idle."""

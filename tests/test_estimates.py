@@ -7,8 +7,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
-import pytest
-
 from tests import making
 from tests.comparing import assert_same_rows, query
 from tripledger.estimates import samples, sketches
@@ -18,11 +16,6 @@ from tripledger.plans.cells_sql import LINES
 from tripledger.sources.tables import read_feeds
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def test_head_counts_are_close(spark, data_dir):
     exact = query(
         f"""WITH {LINES}

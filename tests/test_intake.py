@@ -63,13 +63,13 @@ def test_a_rerun_replaces_its_output_and_adds_nothing(spark, tmp_path):
 def test_a_file_lands_once_however_often_loading_stops_or_repeats(spark, tmp_path):
     inbox, landing = upload(tmp_path / "in", 1, 1, HEADER + LINE), str(tmp_path / "landing")
     land_hotel_files(inbox, Store(spark, landing))
-    upload(tmp_path / "in", 1, 2, HEADER + LINE)
+    upload(tmp_path / "in", 2, 1, HEADER + LINE)
     upload(tmp_path / "in", 1, 3, "")
     with stop_before_commit(), pytest.raises(Stop):
         land_hotel_files(inbox, Store(spark, landing))
     for _ in range(2):
         landed = land_hotel_files(inbox, Store(spark, landing))
-    assert_same_rows(landed.select("file_id", "traveller_name"), [(1, "Müller"), (2, "Müller")])
+    assert_same_rows(landed.select("batch_id", "traveller_name"), [(1, "Müller"), (2, "Müller")])
     assert rows_of(Store(spark, landing).read("quarantine").select("file_id")) == [(3,)]
 
 

@@ -53,11 +53,11 @@ def test_republishing_changes_one_month_and_survives_a_stop(spark, tmp_path):
     assert amounts() == [2, 10]
 
 
-def test_monthly_workbooks_hold_the_ledger_in_journal_order(spark, awkward_dir, tmp_path):
+def test_monthly_workbooks_hold_the_ledger_in_journal_order(spark, data_dir, tmp_path):
     expected = defaultdict(list)
-    for feed, month, *entry in query(ENTRIES_IN_ORDER, awkward_dir):
+    for feed, month, *entry in query(ENTRIES_IN_ORDER, data_dir):
         expected[feed, month].append(tuple(entry))
-    manifest = jobs.journal_workbook_export(spark, awkward_dir, str(tmp_path)).collect()
+    manifest = jobs.journal_workbook_export(spark, data_dir, str(tmp_path)).collect()
 
     assert_same_rows([book[:3] for book in manifest], [(*key, 1) for key in expected])
     for book in manifest:

@@ -21,11 +21,6 @@ CUT = date(2025, 7, 1)
 BEFORE, AFTER = "30.06.2025", "01.07.2025"
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def test_flights_are_told_from_rail(spark, data_dir, tmp_path):
     rows = jobs.activity_classifier(spark, data_dir, str(tmp_path)).collect()
     asked = f"""WITH {LINES}
@@ -102,13 +97,17 @@ def test_only_training_lines_affect_a_prediction(spark, tmp_path, predict, label
     assert rows_of(predict(spark, str(tmp_path / "untrained"), False, labels[0])) == [(None,)] * 2
 
 
-def test_segments_are_compact(spark, sample_dir):
-    rows = jobs.traveller_segments(spark, sample_dir).collect()
+def test_every_traveller_gets_a_segment(spark, data_dir):
+    rows = jobs.traveller_segments(spark, data_dir).collect()
     habits = f"""WITH {LINES} SELECT traveller, count(*), avg((line_type = 'FL')::INT), avg(net)
         FROM card WHERE line_type IN ('FL', 'DO') AND traveller IS NOT NULL AND net > 0
         GROUP BY traveller"""
-    assert_same_rows([row[:4] for row in rows], query(habits, sample_dir))
+    assert_same_rows([row[:4] for row in rows], query(habits, data_dir))
+    assert {row.segment for row in rows} <= {1, 2, 3, 4}
+
 
+def test_segments_are_compact(spark, sample_dir):
+    rows = jobs.traveller_segments(spark, sample_dir).collect()
     tickets, flight_share, mean_net = np.array([row[1:4] for row in rows]).T
     points = np.column_stack([np.log(tickets), flight_share, np.log(mean_net)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -126,6 +125,14 @@ def test_identical_travellers_share_one_segment(spark):
     assert rows_of(found.select("segment")) == [(1,)] * 3
 
 
+def test_every_invoice_gets_a_score(spark, data_dir):
+    rows = jobs.invoice_anomaly_scores(spark, data_dir).collect()
+    invoices = f"""WITH {LINES} SELECT feed, invoice_key, count(*) FROM line
+        WHERE invoice_key IS NOT NULL GROUP BY ALL"""
+    assert_same_rows([row[:3] for row in rows], query(invoices, data_dir))
+    assert all(0 <= row.score < np.inf for row in rows)
+
+
 def test_tampered_invoices_rank_first(spark, sample_dir, tmp_path):
     # Two invoices are tampered with for this test: one is inflated, and one billed years late.
     lines = read_lines(spark, sample_dir, HOTEL_INVOICE)

@@ -15,11 +15,13 @@ from tests.by_hand import read_workbook
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import table
 from tests.stopping import Stop
+from tripledger.functions.spreadsheet import row_size_limit, row_xml
 from tripledger.sinks import store as store_module
 from tripledger.sinks.store import Store, changes_between
 from tripledger.sinks.tables import write_table
 from tripledger.sinks.workbooks import Sheet, write_workbooks
-from tripledger.task_files import create_whole, open_folder
+from tripledger.sinks.xlsx import write_workbook
+from tripledger.task_files import create_whole, open_location
 
 # Made-up texts that tend to get lost in CSV or XML.
 _PIECES = ["", " ", '"', ";", "\n", "\r", "\\", "#", "é€", "\x00", "\x1b", "_x0041", "_", "<&>"]
@@ -84,7 +86,7 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
 
 
 def test_a_task_that_dies_leaves_no_partial_file(tmp_path):
-    system, root = open_folder(f"file:{tmp_path}")
+    system, root = open_location(f"file:{tmp_path}")
     target = tmp_path / "books" / "one.xlsx"
     with pytest.raises(Stop), create_whole(system, str(target), root) as stream:
         stream.write(b"half")
@@ -114,6 +116,22 @@ def test_workbooks_keep_texts_numbers_and_dates(spark, tmp_path):
     assert read_workbook(book.path) == ("R&D", [tuple(rows.columns), *rows_of(rows)])
 
 
+def test_the_size_limit_of_a_row_is_never_too_low(spark):
+    rows = table(spark, text=TEXTS).selectExpr(
+        "text", f"-0.{'9' * 38}BD AS amount", "DATE'0001-01-01' AS day", "array(text, '') AS more"
+    )
+    sizes = rows.withColumn("row_no", F.lit("1048576")).select(
+        row_size_limit(rows.schema) - F.octet_length(row_xml(rows.schema, "row_no"))
+    )
+    assert min(sizes.collect())[0] >= 0
+
+
+def test_a_workbook_that_may_pass_two_gibibytes_is_still_readable(tmp_path):
+    with (tmp_path / "large.xlsx").open("wb") as stream:
+        write_workbook(stream, "Large", [b'<row r="1"><c r="A1"><v>1</v></c></row>'], zip64=True)
+    assert read_workbook(str(tmp_path / "large.xlsx")) == ("Large", [(1,)])
+
+
 def test_large_shards_fill_several_workbooks_in_order(spark, tmp_path):
     rows = spark.range(25).selectExpr("IF(id < 23, NULL, 'none') AS shard", "id").repartition(3)
     manifest = export(rows, tmp_path, max_entries=10).collect()

@@ -71,6 +71,10 @@ def test_misplaced_files_and_missing_inboxes_are_errors(spark, tmp_path):
     batch.mkdir(parents=True)
     (batch / ".still uploading").touch()
     assert read_inbox(spark, str(tmp_path)).count() == 0
+    (batch / "7_one.csv").touch()
+    (batch / "07_other.csv").touch()
+    with pytest.raises(ValueError, match="batch 1 have the same id"):
+        read_inbox(spark, str(tmp_path))
     (batch / "no number.csv").touch()
     with pytest.raises(PythonException, match="no number.csv is not laid out"):
         read_inbox(spark, str(tmp_path))

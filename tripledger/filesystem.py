@@ -45,10 +45,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie directly in ``folder``; 0 if it doesn't exist."""
-    system, path = _resolve(spark, folder)
-    return len(system.listStatus(path)) if system.exists(path) else 0
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern, without fetching them one by one."""
+    system, path = _resolve(spark, pattern)
+    return len(system.globStatus(path) or [])
 
 
 def read_text(spark: SparkSession, location: str) -> str:

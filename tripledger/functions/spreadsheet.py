@@ -12,7 +12,7 @@ from tripledger.functions.text import quoted
 DATE_STYLE = 1
 
 # The most that the markup of a cell, and one escaped byte of its text, can take.
-_CELL_BYTES = 110
+_CELL_BYTES = 75
 _ESCAPE_BYTES = 7
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}

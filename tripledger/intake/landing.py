@@ -52,7 +52,7 @@ def land_files(
             store.spark,
             lambda: store.append("records", records(parsed)),
             lambda: store.append("quarantine", unreadable_files(parsed)),
-            lambda: store.append("seen", parsed.select("file_id")),
+            lambda: store.append("seen", parsed.select("feed", "batch_id", "file_id")),
         )
     store.commit()
     return store.read("records")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripledger.journals.activity import last_mode
 from tripledger.journals.card import add_up_items, card_detail, card_items, post_card_invoices
 from tripledger.journals.postings import union_legs
-from tripledger.runtime import checkpointed, together
+from tripledger.operators.rows import lookup, stack
+from tripledger.runtime import checkpointed, staged, together
 from tripledger.sinks.store import Store
 
 
@@ -36,12 +37,15 @@ def post_increment(lines: DataFrame, store: Store) -> None:
 
 
 def _update_invoices(lines: DataFrame, store: Store) -> None:
-    items = checkpointed(_uncounted_items(lines, store))
-    parts = items.drop("item_no")
+    items, earlier_totals = card_items(lines), []
     if "invoices" in store:
-        touched = items.select("invoice_key").distinct()
-        parts = parts.unionByName(store.read("invoices").join(touched, "invoice_key", "left_semi"))
-    invoices = add_up_items(parts)
+        # Stored rows are narrowed to the invoices that go on, so history is scanned but not moved.
+        touched = staged(lines.selectExpr("invoice_no AS invoice_key").distinct())
+        counted = lookup(store.read("items"), touched, ["invoice_key"], "left_semi")
+        items = _without_counted_gross(items, counted)
+        earlier_totals = [store.read("invoices").join(touched, "invoice_key", "left_semi")]
+    items = checkpointed(items)
+    invoices = add_up_items(stack([items.drop("item_no"), *earlier_totals]))
     new_items = items.where("item_count > 0").select("invoice_key", "item_no")
     together(
         store.spark,
@@ -51,14 +55,10 @@ def _update_invoices(lines: DataFrame, store: Store) -> None:
     )
 
 
-def _uncounted_items(lines: DataFrame, store: Store) -> DataFrame:
-    """The items of ``lines``; those begun in an earlier delivery add nothing to the payable."""
-    items = card_items(lines)
-    if "items" not in store:
-        return items
-    counted = store.read("items").selectExpr("invoice_key AS counted_in", "item_no AS counted_no")
+def _without_counted_gross(items: DataFrame, counted: DataFrame) -> DataFrame:
+    """Make the items that were ``counted`` in an earlier delivery add nothing to the payable."""
     same_item = F.expr("invoice_key = counted_in AND item_no <=> counted_no")
-    marked = items.join(counted, same_item, "left")
+    marked = items.join(counted.toDF("counted_in", "counted_no"), same_item, "left")
     first_line_values = ("item_count", "gross", "payable_date_at")
     return marked.withColumns(
         {name: F.expr(f"IF(counted_in IS NULL, {name}, NULL)") for name in first_line_values}

@@ -59,7 +59,7 @@ class Store:
         self.folder = folder
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        self._version = filesystem.count_entries(spark, f"{folder}/commits")
+        self._version = filesystem.count_matches(spark, f"{folder}/commits/*.json")
         if self._version:
             commit = json.loads(filesystem.read_text(spark, self._commit_path(self._version)))
             self.notes = commit["notes"]

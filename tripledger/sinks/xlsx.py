@@ -12,7 +12,7 @@ from xml.sax.saxutils import quoteattr
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripledger.task_files import create_whole, open_folder, ship_by_value
+from tripledger.task_files import create_whole, open_location, ship_by_value
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -95,7 +95,7 @@ def write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
     Each workbook arrives as its header row, whose ``book`` describes it, followed by its entries.
     """
-    system, root = open_folder(folder)
+    system, root = open_location(folder)
     drafts = f"{root}/_drafts"
     system.create_dir(drafts)
     for book, stretches in groupby(_stretches(batches), key=itemgetter(0)):

@@ -1,0 +1,45 @@
+"""Reading the header rows of many statement files in one job."""
+
+from __future__ import annotations
+
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tripledger.task_files import open_location, ship_by_value
+
+_HEADERS = pa.schema([("path", pa.string()), ("header", pa.list_(pa.string()))])
+
+
+def files_by_header(spark: SparkSession, files: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+    """Group fully qualified file paths by their header row, in order of first appearance.
+
+    Raises:
+        ValueError: if a file has no header.
+    """
+    paths = spark.createDataFrame(pa.table({"path": list(dict.fromkeys(files))}))
+    grouped = defaultdict(list)
+    for file in paths.mapInArrow(_read_headers, "path string, header array<string>").collect():
+        if file.header is None:
+            raise ValueError(f"{file.path} has no header")
+        grouped[tuple(file.header)].append(file.path)
+    return grouped
+
+
+def _read_header(location: str) -> list[str] | None:
+    system, path = open_location(location)
+    with io.TextIOWrapper(system.open_input_stream(path), "iso-8859-15", newline="") as text:
+        return next(filter(None, csv.reader(text, delimiter=";")), None)
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        yield pa.record_batch([paths, [_read_header(path) for path in paths]], _HEADERS)
+
+
+ship_by_value(__name__)

@@ -1,8 +1,8 @@
 """The inbox: a folder tree of uploaded statement files.
 
 Its layout is ``feed=<feed>/batch=<batch id>/<file id>_<file name>``, with feed and file name
-percent-encoded. File ids are unique and give the order of a batch's files. Names that start with
-``.`` or ``_`` are ignored, so an upload can be written under such a name and then renamed.
+percent-encoded. File ids give the order of a batch's files. Names that start with ``.`` or ``_``
+are ignored, so an upload can be written under such a name and then renamed.
 
 The executors list and read the tree. Spark's ``binaryFile`` source would hold the whole listing in
 one process, and it skips files without bytes, which must fail their batch.
@@ -20,11 +20,12 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger import filesystem
 from tripledger.runtime import checkpointed
-from tripledger.task_files import create_whole, open_folder, ship_by_value
+from tripledger.task_files import create_whole, open_location, ship_by_value
 
 # How much one task reads, and what opening a file costs in the same unit.
 _BYTES_PER_TASK = 64 << 20
@@ -85,13 +86,25 @@ def read_inbox(
         listing = listing.join(skip, skip.columns, "left_anti")
     # Every later step, and every retry of one, must see the same files.
     listing = checkpointed(listing)
-    work = listing.selectExpr(f"sum(size + {_OPEN_COST_BYTES})").first()[0] or 0
-    tasks = max(cores, math.ceil(work / _BYTES_PER_TASK))
+    tasks = max(cores, math.ceil(_checked_size(listing) / _BYTES_PER_TASK))
     return listing.repartition(tasks, "path").mapInArrow(
         partial(_read_files, inbox), from_arrow_schema(_FILES)
     )
 
 
+def _checked_size(listing: DataFrame) -> int:
+    """The cost in bytes of reading the listed files, none of which may share its id in a batch."""
+    size, clash = (
+        listing.groupBy("feed", "batch_id", "file_id")
+        .agg(F.expr("sum(size) AS size"), F.expr("count(*) AS files"))
+        .selectExpr(f"sum(size + {_OPEN_COST_BYTES})", "min(IF(files > 1, batch_id, NULL))")
+        .first()
+    )
+    if clash is not None:
+        raise ValueError(f"Several files of batch {clash} have the same id.")
+    return size or 0
+
+
 def deliver_files(files: DataFrame, inbox: str) -> str:
     """Put archived files into the inbox, bytes unchanged, and return the inbox's full path."""
     inbox = filesystem.qualified(files.sparkSession, inbox)
@@ -110,7 +123,7 @@ def _feed_of(folder_name: str) -> str:
 
 def _entries(inbox: str, batches: Batches) -> Iterator[tuple[str, fs.FileInfo]]:
     """What lies in each of the folders named by ``path``: (folder, entry)."""
-    system, root = open_folder(inbox)
+    system, root = open_location(inbox)
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
         for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
             if not entry.base_name.startswith((".", "_")):
@@ -145,7 +158,7 @@ def _describe(folder: str, entry: fs.FileInfo) -> dict[str, object]:
 
 
 def _read_files(inbox: str, batches: Batches) -> Batches:
-    system, root = open_folder(inbox)
+    system, root = open_location(inbox)
     pending, pending_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         with system.open_input_file(f"{root}/{file['path']}") as stream:
@@ -158,7 +171,7 @@ def _read_files(inbox: str, batches: Batches) -> Batches:
 
 
 def _write_files(inbox: str, batches: Batches) -> Batches:
-    system, root = open_folder(inbox)
+    system, root = open_location(inbox)
     drafts = f"{root}/_drafts"
     system.create_dir(drafts)
     for batch in batches:

@@ -6,11 +6,10 @@ row. For whole folders of uploads, with a verdict on every file, see `tripledger
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import filesystem
@@ -25,9 +24,9 @@ from tripledger.operators.columns import (
     translate_headers,
 )
 from tripledger.operators.ordering import RowOrder
-from tripledger.operators.rows import stack
-from tripledger.runtime import together
-from tripledger.sources.records import LATIN1_TO_LATIN9, OK, as_latin9, parse_files, unless_missing
+from tripledger.operators.rows import lookup, stack
+from tripledger.sources.header_rows import files_by_header
+from tripledger.sources.records import OK, as_latin9, parse_files, unless_missing
 
 # Rows are ordered by their file's place in the list, their split of the file and their place in it.
 STATEMENT_ORDER = RowOrder(
@@ -35,17 +34,6 @@ STATEMENT_ORDER = RowOrder(
 )
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(sep=";", escape='"', encoding="ISO-8859-1", multiLine=multi_line)
-
-
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    first = _reader(spark, multi_line=True).csv(path).first()
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    return tuple((name or "").translate(str.maketrans(LATIN1_TO_LATIN9)) for name in first)
-
-
 def _matching_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     files = []
     for pattern in paths:
@@ -69,27 +57,27 @@ def require_sound_files(spark: SparkSession, paths: Sequence[str]) -> None:
 
 
 def _scan(
-    spark: SparkSession,
-    file_numbers: dict[str, int],
-    columns: Sequence[str | None],
-    multi_line: bool,
+    spark: SparkSession, files: Sequence[str], columns: Sequence[str | None], multi_line: bool
 ) -> DataFrame:
     """Read files that share one header. ``columns`` names their cells; None skips a cell."""
     cells = {}
     for place, name in enumerate(columns):
         if name:
-            cells.setdefault(name, as_latin9(unless_missing(f"cell{place}")))
-    numbers = F.map_from_arrays(F.lit(list(file_numbers)), F.lit(list(file_numbers.values())))
-    own_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+            cells.setdefault(name, f"cell{place}")
+    value = as_latin9(unless_missing("cell"))
     return (
-        _reader(spark, multi_line)
-        .schema(", ".join(f"cell{place} string" for place in range(len(columns))))
-        .csv(list(file_numbers), header=True)
-        .select(
-            F.element_at(numbers, own_path).alias("file_no"),
-            F.expr("_metadata.file_block_start AS split_start"),
-            F.expr("monotonically_increasing_id() AS row_no"),
-            *[F.expr(f"{cell} AS {quoted(name)}") for name, cell in cells.items()],
+        spark.read.schema(", ".join(f"cell{place} string" for place in range(len(columns))))
+        .options(sep=";", escape='"', encoding="ISO-8859-1", header=True, multiLine=multi_line)
+        .csv(list(files))
+        .selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS row_no",
+            f"transform(array({', '.join(cells.values())}), cell -> {value}) AS _values",
+        )
+        .selectExpr(
+            "* EXCEPT (_values)",
+            *[f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(cells)],
         )
     )
 
@@ -115,17 +103,14 @@ def read_statements(
         column_name: the name of the column under a header, or None to leave it out.
     """
     files = _matching_files(spark, paths)
-    headers = together(spark, *[partial(_header, spark, path) for path in files])
-    # One scan binds cells by position and visits a file once, hence one per header and mention.
-    scans: dict[tuple[tuple[str, ...], int], dict[str, int]] = defaultdict(dict)
-    mentions: Counter[str] = Counter()
-    for file_no, (path, header) in enumerate(zip(files, headers), start=1):
-        scans[header, mentions[path]][path] = file_no
-        mentions[path] += 1
-    return stack(
-        _scan(spark, file_numbers, [column_name(name) for name in header], multi_line)
-        for (header, _), file_numbers in scans.items()
+    numbers = pa.table({"_path": files, "file_no": range(1, len(files) + 1)})
+    # A scan binds cells by position, so each header row needs a scan of its own.
+    rows = stack(
+        _scan(spark, alike, [column_name(name) for name in header], multi_line)
+        for header, alike in files_by_header(spark, files).items()
     )
+    numbered = lookup(rows, spark.createDataFrame(numbers), ["_path"])
+    return numbered.selectExpr("file_no", "* EXCEPT (_path, file_no)")
 
 
 def read_statement(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:

@@ -53,7 +53,7 @@ def total_card_stream(lines: DataFrame, folder: str) -> DataStreamWriter:
         items = checkpointed(_item_changes(portion, store))
         parts = items.selectExpr("invoice_key", "lines", "item_count", "added AS gross", "tax")
         if "invoices" in store:
-            touched = items.select("invoice_key").distinct()
+            touched = portion.select("invoice_key").distinct()
             parts = stack([parts, store.read("invoices").join(touched, "invoice_key", "left_semi")])
         invoices = parts.groupBy("invoice_key").agg(
             F.expr("sum(lines) AS lines"),

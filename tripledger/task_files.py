@@ -25,10 +25,10 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder, as `filesystem.qualified` names it, and its path there."""
-    scheme, authority, *_ = urlsplit(folder)
-    path = folder.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, as `filesystem.qualified` names it, and its path there."""
+    scheme, authority, *_ = urlsplit(location)
+    path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
     system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     return system, root.rstrip("/") + path
 
