@@ -17,7 +17,7 @@ from tripledger.operators.rows import stack
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
-# 2^14 registers: at most 8 KiB per HyperLogLog sketch, for a standard error of 0.8%.
+# 2^14 registers: at most 16 KiB per HyperLogLog sketch, for a standard error of 0.8%.
 _HLL_PRECISION = 14
 
 # The size of a KLL sketch; this one misplaces a rank by less than 0.1 percentage points.

@@ -7,6 +7,8 @@ from the medians, and the measure that contributes most is given as the reason.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +22,36 @@ from tripledger.sinks.tables import write_table
 from tripledger.sources.tables import typed_lines
 
 
-def _damped(value: str) -> str:
-    return f"asinh(double({value}))"
+class Measure(NamedTuple):
+    """A SQL aggregate over an invoice's lines, and a difference in it too small to matter."""
+
+    aggregate: str
+    least_spread: float
+
+
+def _magnitude(value: str, least_spread: float = 0.1) -> Measure:
+    """A measure in which ratios count rather than differences."""
+    return Measure(f"asinh(double({value}))", least_spread)
 
 
-def _share(condition: str) -> str:
-    return f"count_if({condition}) / (count(*) + 1)"
+def _share(condition: str) -> Measure:
+    """The share of lines that meet a condition, damped so that one line of one weighs less."""
+    return Measure(f"count_if({condition}) / (count(*) + 1)", least_spread=0.05)
 
 
 _COMPLETE_LENGTHS = ", ".join(map(str, PROJECT_SEPARATORS))
 
-# Aggregates over an invoice's lines. Shares are damped, so one odd line of one weighs less.
 MEASURES = {
-    "invoice_total": _damped("abs(sum(net))"),
-    "largest_line": _damped("max(abs(net))"),
+    "invoice_total": _magnitude("abs(sum(net))"),
+    "largest_line": _magnitude("max(abs(net))"),
     "credit_lines": _share("net < 0"),
     "unreadable_amounts": _share("net IS NULL"),
     "vat_off_rate": _share("abs(vat - net * vat_rate / 100) > 0.02"),
     "missing_cost_centres": _share("cost_centre IS NULL"),
     "incomplete_projects": _share(f"coalesce(length(project_no), 0) NOT IN ({_COMPLETE_LENGTHS})"),
     "undated_lines": _share("posting_date IS NULL"),
-    "billing_delay": "double(max(abs(datediff(posting_date, travel_date))))",
-    "posting_date_span": _damped("datediff(max(posting_date), min(posting_date))"),
+    "billing_delay": Measure("double(max(abs(datediff(posting_date, travel_date))))", 7),
+    "posting_date_span": _magnitude("datediff(max(posting_date), min(posting_date))", 1),
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -59,7 +69,7 @@ def describe_invoices(tables: FeedLines) -> DataFrame:
         .agg(
             row_count("lines"),
             total("net").alias("net"),
-            *[F.expr(f"{measure} AS {name}") for name, measure in MEASURES.items()],
+            *[F.expr(f"{measure.aggregate} AS {name}") for name, measure in MEASURES.items()],
         )
     )
 
@@ -67,16 +77,17 @@ def describe_invoices(tables: FeedLines) -> DataFrame:
 def usual_invoices(invoices: DataFrame) -> DataFrame:
     """One row per feed with the median and spread of each measure.
 
-    The spread is robust, but is at least half the standard deviation, because a measure that is
-    nearly always 0 has no interquartile range.
+    The spread goes by the interquartile range. A measure that is nearly always 0 has none and would
+    drown all others, so half the standard deviation and its `least_spread` are lower bounds.
     """
     figures = []
-    for name in MEASURES:
+    for name, measure in MEASURES.items():
         quartiles = f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000)"
         robust = f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}"
+        spread = f"greatest({robust}, stddev_pop({name}) / 2, {measure.least_spread}D)"
         figures += [
             F.expr(f"{quartiles}[1] AS {name}_median"),
-            F.expr(f"greatest({robust}, stddev_pop({name}) / 2) AS {name}_spread"),
+            F.expr(f"{spread} AS {name}_spread"),
         ]
     return invoices.groupBy("feed").agg(*figures)
 

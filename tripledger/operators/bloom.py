@@ -2,7 +2,7 @@
 
 All bits of a key lie in one 64-bit word (a blocked Bloom filter). Building the filter is then an
 aggregate by word, and testing keys is a join on it. With three keys per word, about one absent key
-in 450 is wrongly reported as present; a key that was added is never missed.
+in 670 is wrongly reported as present; a key that was added is never missed.
 """
 
 from __future__ import annotations
