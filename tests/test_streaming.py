@@ -74,6 +74,15 @@ def test_the_register_ignores_copies_however_late(halves, awkward_dir, tmp_path)
     assert_matches_sql(store.read("register"), streams_sql.STREAM_UPLOAD_VERSIONS, awkward_dir)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(halves, tmp_path):
+    uploads = halves("statement_uploads", "file_id")[0]
+    job = partial(monitors.register_versions, folder=str(tmp_path))
+    backfill(job, [[uploads]], f"{tmp_path}/deliveries")
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert uploads.sparkSession.conf.get(provider, None) is None
+
+
 def test_each_alert_is_raised_once_whichever_side_comes_first(halves, awkward_dir, tmp_path):
     inputs = [halves("hotel_invoice_lines"), halves("hotel_expense_lines")[::-1]]
     store = run_with_stops(monitors.alert_double_billing, inputs, str(tmp_path))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripledger import filesystem
 from tripledger.runtime import together
-from tripledger.streaming.portions import stream_session
+from tripledger.streaming.portions import start_stream
 
 
 def backfill(
@@ -42,13 +42,12 @@ def backfill(
         together(spark, *writes)
         filesystem.rename(spark, draft, waiting)
 
-    session = stream_session(spark)
     streams = [
-        session.readStream.schema(portions[0].schema).parquet(f"{arrived}/*/{input_no}")
+        spark.readStream.schema(portions[0].schema).parquet(f"{arrived}/*/{input_no}")
         for input_no, portions in enumerate(inputs)
     ]
     writer = job(*streams).trigger(availableNow=True)
     for portion_no in range(len(inputs[0])):
         if filesystem.exists(spark, f"{waiting}/{portion_no}"):
             filesystem.rename(spark, f"{waiting}/{portion_no}", f"{arrived}/{portion_no}")
-        writer.start().awaitTermination()
+        start_stream(spark, writer).awaitTermination()

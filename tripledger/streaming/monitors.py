@@ -1,7 +1,7 @@
 """Figures and alerts kept current from streams. Each function returns a writer into a store.
 
-Input may arrive in any order and is never dropped for being late, so state does not expire. Read
-the streams from a `stream_session`, which keeps that state off the heap.
+Input may arrive in any order and is never dropped for being late, so state does not expire. Start
+the writers with `start_stream`, which keeps that state off the heap.
 """
 
 from __future__ import annotations

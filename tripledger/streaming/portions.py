@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripledger.runtime import cached
 from tripledger.sinks.store import Store
@@ -18,18 +20,22 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A session to read streams from: the settings of ``spark``, plus defaults that suit state.
 
-    Unless set otherwise, state lives in RocksDB, in one partition per core.
+def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state lives in RocksDB, in one partition per core.
+
+    These are only defaults: whatever the session sets itself wins. A stream copies its settings as
+    it starts, so the session is left as it was.
     """
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    session = spark.newSession()
-    for name, value in {**_STATE_SETTINGS, **partitions, **spark.conf.getAll}.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
-    return session
+    with _STARTING, ExitStack() as restore:
+        for name, value in {**_STATE_SETTINGS, **partitions}.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        return writer.start()
 
 
 def into_store(
