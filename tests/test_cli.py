@@ -8,7 +8,7 @@ from tests.by_hand import read_workbook
 from tests.comparing import assert_matches_sql
 from tripledger import cli
 from tripledger.journals.card import BASIC_CARD
-from tripledger.plans import journals_sql
+from tripledger.plans import journals_sql, ledger_sql
 
 
 def only_workbook(folder) -> list[tuple]:
@@ -55,3 +55,13 @@ def test_run_passes_settings_to_the_job(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(result).selectExpr("max(months_ahead)").first()[0] == 5
     with pytest.raises(SystemExit, match="The settings of spend_forecast are: months"):
         cli.main(["run", "spend_forecast", awkward_dir, "weeks=5"])
+
+
+def test_publishing_one_month_again_leaves_the_control_totals(spark, awkward_dir, tmp_path):
+    publish = ["run", "ledger_table_publish", awkward_dir, f"output={tmp_path}/ledger"]
+    result = str(tmp_path / "result")
+    cli.main(publish)
+    cli.main([*publish, "feed=card", "month=2025-02-01", "--result", result])
+    assert_matches_sql(spark.read.parquet(result), ledger_sql.LEDGER_TABLE_PUBLISH, awkward_dir)
+    assert len(list(tmp_path.glob("ledger/data/ledger/*/feed=card/month=2025-02-01"))) == 2
+    assert len(list(tmp_path.glob("ledger/data/ledger/*/feed=hotel_invoice"))) == 1

@@ -17,6 +17,7 @@ from tripledger.plans import streams_sql
 from tripledger.sinks.store import Store
 from tripledger.streaming import journals, monitors
 from tripledger.streaming.backfill import backfill
+from tripledger.streaming.portions import start_stream
 
 
 def rolling_spend(*streams, folder):
@@ -108,3 +109,19 @@ def test_the_activity_carries_over_restarts_and_order_is_enforced(spark, tmp_pat
         run_with_stops(journals.post_card_detail_stream, [portions], folder)
     details = Store(spark, folder).read("details").select("line_id", "activity_code")
     assert sorted(details.collect()) == [(1, 101), (3, None), (4, 101)]
+
+
+def test_a_live_stream_updates_its_table_as_files_arrive(spark, tmp_path):
+    arrivals, folder = tmp_path / "arrivals", str(tmp_path / "payables")
+    arrivals.mkdir()
+    stream = spark.readStream.schema(making.lines(spark, CARD).schema).parquet(str(arrivals))
+    running = start_stream(spark, journals.total_card_stream(stream, folder))
+    try:
+        for number in (1, 2):
+            item = {"line_id": number, "invoice_no": "A", "item_no": str(number)}
+            lines = making.lines(spark, CARD, {**item, "gross_amount": "5"})
+            lines.write.parquet(str(arrivals), mode="append")
+            running.processAllAvailable()
+            assert Store(spark, folder).read("invoices").first().payable == -5 * number
+    finally:
+        running.stop()
