@@ -15,7 +15,7 @@ from tripledger.journals.card import post_card_lines
 from tripledger.journals.combined import feed_details, feed_totals, ledger, with_posting_date
 from tripledger.journals.postings import DETAIL, union_legs
 from tripledger.operators.rows import lookup, stack
-from tripledger.runtime import staged
+from tripledger.runtime import staged, together
 from tripledger.sinks.store import Store, changes_between
 from tripledger.sources.tables import per_feed, typed_lines
 
@@ -58,13 +58,14 @@ def merge_files(tables: FeedLines, left_out: DataFrame, store: Store) -> DataFra
 def _changes(feed: Feed, stored: DataFrame, current: DataFrame, moving: DataFrame) -> DataFrame:
     """What to upsert in one feed's ``stored`` postings when the lines ``moving`` enter or leave."""
     details, totals = stored.where(f"leg = '{DETAIL}'"), stored.where(f"leg <> '{DETAIL}'")
-    if feed.name == CARD.name:
-        lines = staged(_recoded(details, current))
-        new_details = post_card_lines(current.join(lines, "line_id"), feed)
-    else:
-        lines = staged(moving.select("line_id"))
-        new_details = feed_details(feed, current.join(lines, "line_id"))
-    invoices = staged(moving.select("invoice_no").distinct())
+    is_card = feed.name == CARD.name
+    lines, invoices = together(
+        stored.sparkSession,
+        lambda: staged(_recoded(details, current) if is_card else moving.select("line_id")),
+        lambda: staged(moving.select("invoice_no").distinct()),
+    )
+    reposted = current.join(lines, "line_id")
+    new_details = post_card_lines(reposted, feed) if is_card else feed_details(feed, reposted)
     new_totals = feed_totals(feed, lookup(current, invoices, ["invoice_no"], "left_semi"))
 
     affected = union_legs(
