@@ -6,38 +6,134 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripledger.llm import packing, token_files
+from tripledger.llm.archives import fetch_records, resolve_revisits, write_archive
+from tripledger.llm.convnet import ByteConvNet
+from tripledger.llm.decontamination import find_contamination
+from tripledger.llm.licenses import scan_licenses
+from tripledger.llm.minhash import MinHash
+from tripledger.llm.near_duplicates import near_duplicate_groups
+from tripledger.llm.neighbours import nearest_neighbours
+from tripledger.llm.packing import pack_sequences, unpack_pieces
+from tripledger.llm.quality import fit_quality_model, quality_score
+from tripledger.llm.sharding import write_shards
+from tripledger.llm.token_files import read_token_files, write_token_files
 from tripledger.llm.tokenizing import DocumentTokenizer
+from tripledger.llm.url_rules import Rule, judge_urls
 from tripledger.runtime import run_folder
 
+# A document counts as good from this score on.
+LEAST_QUALITY = 0.3
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+# The fifth of the documents whose labels are kept back to measure the classifier.
+_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a table folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, queries=embeddings.where("vec_id % 100 = 0"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
+    """The classifier that the labels teach, apart from the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those whose labels were held out."""
+    score = quality_score("text", quality_model(spark, data_dir))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as shards of at most 64 MiB of text, and tell where each one went."""
+    folder = output or run_folder(spark, "shards")
+    written = write_shards(read_table(spark, data_dir, "documents"), folder)
+    return written.selectExpr("doc_id", "shard", "coalesce(octet_length(text), 0L) AS n_bytes")
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and tell each one's place and checksum from the files."""
     folder = output or run_folder(spark, "tokens")
     tokenizer = _tokenizer(spark, "word_bpe_49k.json", end_id=1)
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder)
-    return token_files.read_token_files(spark, folder).selectExpr(
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder)
+    return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 % of their three-word shingles, directly or in a chain."""
+    minhash = MinHash(shingle_words=3, threshold=0.85)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, fetch them again by URL through the index, and describe each record."""
+    folder = output or run_folder(spark, "archive")
+    pages = read_table(spark, data_dir, "pages")
+    write_archive(pages, folder)
+    records = fetch_records(pages, folder)
+    measured = records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    return resolve_revisits(measured.drop("payload"), ["payload_bytes"]).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats the benchmark, and which items it repeats."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece lies."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The place and checksum of each piece of ``docs`` in sequences of 1024 tokens."""
+    """The place, checksum and ids of each piece of ``docs`` in sequences of 1024 tokens."""
     tokenizer = _tokenizer(docs.sparkSession, "byte_bpe_50k.json", end_id=2)
-    sequences = packing.pack_sequences(docs, tokenizer, capacity=1024)
-    return packing.unpack_pieces(sequences).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+    return unpack_pieces(pack_sequences(docs, tokenizer, capacity=1024)).selectExpr(
+        *("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"),
+        *("sequence_id", "offset", "ids"),
     )
 
 
