@@ -24,12 +24,15 @@ def _charges(feed: Feed, lines: DataFrame, id_name: str) -> DataFrame:
 
 
 def double_billing(
-    invoice_lines: DataFrame, expense_lines: DataFrame, max_days_apart: int = 1
+    invoice_lines: DataFrame, expense_lines: DataFrame, max_days_apart: int = 1, spread: int = 1
 ) -> DataFrame:
     """The hotel charges found on both feeds: same traveller, same gross, nearly the same day.
 
     Each expense line is offered for every day that it could match, so this is an equality join
     which meets only the pairs it returns. It accepts two streams as well as two tables.
+
+    With a ``spread``, the lines of one key meet on a square grid of that size: an invoice line
+    fills one row of it and an expense line one column, so each pair still meets exactly once.
     """
     invoiced = _charges(HOTEL_INVOICE, invoice_lines, "invoice_line_id")
     claimed = (
@@ -37,7 +40,15 @@ def double_billing(
         .selectExpr("*", f"explode(sequence(-{max_days_apart}, {max_days_apart})) AS days_apart")
         .withColumn("travel_date", F.date_sub("travel_date", "days_apart"))
     )
-    return invoiced.join(claimed, ["traveller", "gross", "travel_date"]).selectExpr(
+    every = f"explode(sequence(0L, {spread - 1}))"
+    invoiced = invoiced.selectExpr(
+        "*", f"pmod(xxhash64(invoice_line_id), {spread}) AS grid_row", f"{every} AS grid_column"
+    )
+    claimed = claimed.selectExpr(
+        "*", f"pmod(xxhash64(expense_line_id), {spread}) AS grid_column", f"{every} AS grid_row"
+    )
+    keys = ["traveller", "gross", "travel_date", "grid_row", "grid_column"]
+    return invoiced.join(claimed, keys).selectExpr(
         "invoice_line_id", "expense_line_id", "traveller", "gross", "days_apart"
     )
 
@@ -84,14 +95,16 @@ def refund_matches(lines: DataFrame) -> DataFrame:
 def overlapping_nights(tables: FeedLines) -> DataFrame:
     """The nights on which one traveller is billed for a room in more than one town.
 
-    One row per traveller, night and town. A town whose charges were credited in full doesn't count.
+    One row per traveller, night, town and currency. Credits offset only charges in their own
+    currency, and what was credited in full doesn't count.
     """
     night = ["traveller", "night"]
     rooms = {feed: lines.where(F.col("service_code") == LODGING) for feed, lines in tables.items()}
     stays = checkpointed(
-        typed_lines(rooms, "traveller", "travel_date", "destination", "gross")
-        .groupBy("traveller", F.expr("travel_date AS night"), folded("destination").alias("town"))
+        typed_lines(rooms, "traveller", "travel_date", "destination", "gross", "gross_currency")
+        .withColumnsRenamed({"travel_date": "night", "gross_currency": "currency"})
+        .groupBy(*night, folded("destination").alias("town"), "currency")
         .agg(row_count("lines"), total("gross").alias("gross"))
     ).where("traveller IS NOT NULL AND night IS NOT NULL AND town IS NOT NULL AND gross > 0")
-    overlaps = stays.groupBy(*night).agg(row_count("towns")).where("towns > 1")
+    overlaps = stays.groupBy(*night).agg(F.expr("count(DISTINCT town) AS towns")).where("towns > 1")
     return lookup(stays, overlaps, night)

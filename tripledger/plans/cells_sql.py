@@ -71,6 +71,12 @@ def _fallback(amount: str) -> str:
     return f"coalesce({dotted(f'{amount}_bc')}, {dotted(f'{amount}_sc')})"
 
 
+def currency(amount: str) -> str:
+    """What a hotel line's ``vat`` or ``gross`` is in."""
+    is_foreign = f"{dotted(f'{amount}_bc')} IS NULL AND {dotted(f'{amount}_sc')} IS NOT NULL"
+    return f"IF({is_foreign}, upper({filled('sales_currency')}), 'EUR')"
+
+
 _FELL_BACK = " OR ".join(
     f"{dotted(f'{amount}_bc')} IS NULL AND {dotted(f'{amount}_sc')} IS NOT NULL"
     for amount in ("net", "vat", "gross")

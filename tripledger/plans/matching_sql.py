@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripledger.plans.cells_sql import LINES, filled, first, folded, total
+from tripledger.plans.cells_sql import LINES, currency, filled, first, folded, total
 
 HOTEL_DOUBLE_BILLING = f"""WITH {LINES}
 SELECT invoice.line_id AS invoice_line_id, expense.line_id AS expense_line_id, traveller, gross,
@@ -10,9 +10,9 @@ SELECT invoice.line_id AS invoice_line_id, expense.line_id AS expense_line_id, t
 FROM invoice JOIN expense USING (traveller, gross) WHERE gross > 0 AND abs(days_apart) <= 1"""
 
 OVERLAPPING_HOTEL_NIGHTS = f"""WITH {LINES}
-SELECT *, count(*) OVER (PARTITION BY traveller, night) AS towns
-FROM (SELECT traveller, travel_day AS night, {folded("destination")} AS town, count(*) AS lines,
-             {total("gross")} AS gross
+SELECT *, count(DISTINCT town) OVER (PARTITION BY traveller, night) AS towns
+FROM (SELECT traveller, travel_day AS night, {folded("destination")} AS town,
+             {currency("gross")} AS currency, count(*) AS lines, {total("gross")} AS gross
       FROM hotel WHERE service_code = 'LOG' GROUP BY ALL)
 WHERE traveller IS NOT NULL AND night IS NOT NULL AND town IS NOT NULL AND gross > 0
 QUALIFY towns > 1"""

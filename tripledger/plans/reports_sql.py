@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripledger.plans.cells_sql import LINES, day, filled, first, month, total, trimmed
+from tripledger.plans.cells_sql import LINES, currency, day, filled, first, month, total, trimmed
 from tripledger.plans.journals_sql import LEDGER, TAX_CODE
 from tripledger.plans.ledger_sql import DEBIT_AND_CREDIT
 
@@ -20,6 +20,7 @@ FROM line GROUP BY ALL"""
 
 FOREIGN_VAT_RECLAIM = f"""WITH {LINES}
 SELECT upper({filled("hotel_country")}) AS country, year(posting_date)::INT AS year,
+       {currency("vat")} AS currency,
        count(DISTINCT feed || invoice_key) AS invoices, count(*) AS lines, {total("vat")} AS vat,
        {total("vat", filled("provider_tax_no") + " IS NOT NULL")} AS documented_vat
 FROM hotel WHERE country <> 'DE' AND vat <> 0 GROUP BY ALL"""

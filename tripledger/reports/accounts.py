@@ -51,20 +51,21 @@ def vat_return(tables: FeedLines) -> DataFrame:
 
 
 def foreign_vat(tables: FeedLines, home_country: str = "DE") -> DataFrame:
-    """Per country and year, the VAT that hotels abroad charged.
+    """Per country, year and currency, the VAT that hotels abroad charged.
 
     The journals post it to the tax account like any other, but it must be reclaimed from that
     country. A claim has to name the hotel's tax number, so ``documented_vat`` covers only the
-    lines that carry one.
+    lines that carry one. VAT that is stated only in the hotel's own currency is totalled in that.
     """
-    fields = ("feed", "invoice_key", "hotel_country", "provider_tax_no", "posting_date", "vat")
+    fields = ("feed", "invoice_key", "hotel_country", "provider_tax_no", "posting_date")
     return (
-        typed_lines(tables, *fields)
+        typed_lines(tables, *fields, "vat", "vat_currency")
         .withColumns(
             {"country": F.upper(non_blank("hotel_country")), "tax_no": non_blank("provider_tax_no")}
         )
+        .withColumnRenamed("vat_currency", "currency")
         .where((F.col("country") != home_country) & (F.col("vat") != 0))
-        .groupBy("country", F.expr("year(posting_date) AS year"))
+        .groupBy("country", F.expr("year(posting_date) AS year"), "currency")
         .agg(
             F.expr("count(DISTINCT feed, invoice_key) AS invoices"),
             row_count("lines"),

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import FEEDS, Feed, FeedLines
 from tripledger.functions.reading import day_month_year
-from tripledger.functions.text import folded
+from tripledger.functions.text import folded, non_blank
 from tripledger.operators.rows import stack
 from tripledger.runtime import together
 
 # The columns of a line table that place a line; all others are its cells.
 PLACE_COLUMNS = ("line_id", "file_id", "line_no")
 
+BILLING_CURRENCY = "EUR"
+
 
 def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The lines of one feed, with their cells as written."""
@@ -71,6 +73,14 @@ def _fell_back(feed: Feed) -> Column:
     return reduce(or_, replaced, F.lit(False))
 
 
+def _currency(feed: Feed, kind: str) -> Column:
+    billing, *fallbacks = feed.amounts[kind]
+    if not fallbacks:
+        return F.lit(BILLING_CURRENCY)
+    fell_back = F.isnull(feed.read_number(billing)) & F.isnotnull(feed.amount(kind))
+    return F.when(fell_back, F.upper(non_blank("sales_currency"))).otherwise(BILLING_CURRENCY)
+
+
 _TYPED_FIELDS: dict[str, Callable[[Feed], Column]] = {
     "feed": lambda feed: F.lit(feed.name),
     "invoice_key": lambda feed: F.col("invoice_no"),
@@ -83,6 +93,8 @@ _TYPED_FIELDS: dict[str, Callable[[Feed], Column]] = {
     "vat_rate": lambda feed: feed.read_number("vat_rate"),
     "invoice_gross": lambda feed: feed.read_number("invoice_gross"),
     "fell_back": _fell_back,
+    "vat_currency": lambda feed: _currency(feed, "vat"),
+    "gross_currency": lambda feed: _currency(feed, "gross"),
     "traveller": lambda feed: folded("traveller_name"),
     "supplier": lambda feed: folded(feed.supplier_column),
 }
@@ -97,6 +109,7 @@ def typed_lines(tables: FeedLines, *fields: str) -> DataFrame:
     - the dates ``posting_date`` and ``travel_date``;
     - the numbers ``net``, ``vat``, ``gross``, ``vat_rate`` and, for hotels, ``invoice_gross``;
     - ``fell_back``, true if an amount was taken from the sales currency;
+    - ``vat_currency`` and ``gross_currency``, what that amount is really in; null if not stated;
     - the folded names ``traveller`` and ``supplier``.
     """
     return stack(
