@@ -91,8 +91,7 @@ def test_medians_are_exact(spark):
     )
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 25])
-def test_components_of_a_path_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_path_a_star_and_a_ring(spark):
     names = [f"n{number}" for number in range(160)]
     Random(0).shuffle(names)
     path, star, ring, pair = names[:100], names[100:150], names[150:158], names[158:]
@@ -101,10 +100,11 @@ def test_components_of_a_path_a_star_and_a_ring(spark, edges_per_task):
     low, high = zip(*edges)
 
     found = defaultdict(list)
-    components = graphs.connected_components(table(spark, low=low, high=high), edges_per_task)
+    components = graphs.connected_components(table(spark, low=low, high=high))
     for node, component in components.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [path, star, ring, pair]))
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
 def test_long_chains_reach_their_root_and_loops_do_not(spark):

@@ -6,35 +6,24 @@ join squares that number, until merely computing it takes longer than the pass.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed, staged
-from tripledger.task_files import ship_by_value
-
-# The most edges that one task merges in memory.
-EDGES_PER_TASK = 500_000
 
 
-def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_groups(memberships: DataFrame) -> DataFrame:
     """Group the nodes that are joined through any chain of shared links.
 
     The nodes of a link are tied to its lowest node only, so a popular link gives no pairs.
 
     Args:
         memberships: rows of ``node`` (text, bytes or integer) and ``link``, neither null.
-        edges_per_task: the most edges that one task merges in memory.
 
     Returns:
-        ``node`` and its ``component``, which is one node of its group. A node that shares no link
-        may be left out.
+        ``node`` and its ``component``, the lowest node of its group. A node that shares no link
+        is left out.
     """
     memberships = checkpointed(memberships.select("node", "link"))
     hubs = (
@@ -43,66 +32,40 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         .where("hub <> other")
     )
     edges = lookup(memberships, hubs, ["link"]).selectExpr("hub AS low", "node AS high")
-    return connected_components(edges, edges_per_task)
+    return connected_components(edges)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """The ``component`` of every ``node`` on an edge between two different ``low`` and ``high``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on an edge between different ``low`` and ``high``, and the lowest it reaches.
 
-    Each pass merges what is connected within every task, points each node at one of the leaders
-    that it got, and shrinks the graph to those leaders. Leaders are drawn afresh by hash, which
-    removes a constant share of the nodes per pass even along a path (randomised contraction).
+    In each pass every node hooks onto its lowest neighbour, and the resulting trees shrink to their
+    roots. At least half of the nodes go in any two passes, which repeat until no edge is left.
     """
-    passes: list[DataFrame] = []
-    while True:
-        edges = staged(edges.where("low <> high").distinct())
-        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-        stars = _local_stars(edges, tasks, seed=len(passes))
-        # Once the remaining edges are within one task's bound, its answer is final.
-        if tasks == 1:
-            break
-        best = F.expr(f"min_by(component, xxhash64({len(passes)}, component)) AS component")
-        leaders = staged(stars.groupBy("node").agg(best))
-        passes.append(leaders)
-        half_moved = lookup(stars, leaders.toDF("node", "one"), ["node"])
-        edges = lookup(half_moved, leaders.toDF("component", "other"), ["component"]).selectExpr(
-            "least(one, other) AS low", "greatest(one, other) AS high"
-        )
-
-    components = stars
-    for leaders in reversed(passes):
-        moved = lookup(leaders, components.toDF("component", "merged"), ["component"], "left")
-        components = staged(moved.selectExpr("node", "coalesce(merged, component) AS component"))
-    return components
-
-
-def _local_stars(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Deal the edges out evenly, and give each ``node`` a ``component`` in every task it is in."""
-    ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("low", "high")]
-    schema = edges.selectExpr("low AS node", "low AS component").schema
-    dealt = edges.repartition(tasks, "low", "high").selectExpr("low", "high", *ranks)
-    return staged(dealt.mapInArrow(_merge_locally, schema))
-
-
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every node of a task's edges the lowest-ranked node that those edges connect it to."""
-    received = list(batches)
-    if not received:
-        return
-    edges = pa.Table.from_batches(received)
-    ends = pa.chunked_array(edges["low"].chunks + edges["high"].chunks)
-    ranks = pa.chunked_array(edges["low_rank"].chunks + edges["high_rank"].chunks)
-    nodes = pc.unique(ends.take(pc.sort_indices(ranks)))
-    pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-
-    leader = np.arange(len(nodes))
-    while pairs.size:
-        np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(shortened := leader[leader], leader):
-            leader = shortened
-        pairs = leader[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(leader)})
+    edges = _distinct_edges(edges)
+    placed = roots = _hooked(edges)
+    while not (edges := _distinct_edges(_moved(edges, roots, "low", "high"))).isEmpty():
+        roots = _hooked(edges)
+        placed = staged(_moved(placed, roots, "component").unionByName(roots))
+    return placed.selectExpr("component AS node", "component").distinct().unionByName(placed)
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
+    return staged(ordered.where("low <> high").distinct())
+
+
+def _hooked(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a lower neighbour, and the ``component`` that going downhill leads to."""
+    parents = edges.groupBy(F.expr("high AS node")).agg(F.expr("min(low) AS parent"))
+    return trace_to_roots(parents).selectExpr("node", "root AS component")
+
+
+def _moved(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the ``columns`` with their roots, where they have one."""
+    for name in columns:
+        found = lookup(rows, roots.toDF(name, "_root"), [name], "left")
+        rows = found.withColumn(name, F.coalesce("_root", name)).drop("_root")
+    return rows
 
 
 def trace_to_roots(parents: DataFrame) -> DataFrame:
@@ -130,6 +93,3 @@ def _doubled(paths: DataFrame) -> DataFrame:
         "coalesce(next_done, true) AS done",
     )
     return paths.where("done").unionByName(extended)
-
-
-ship_by_value(__name__)
