@@ -146,11 +146,11 @@ def drop_profiled_columns(
     return rows.drop(*[row.column_name for row in dropped])
 
 
-def drop_null_columns(rows: DataFrame) -> DataFrame:
-    """Drop the columns that are null in every row."""
-    return drop_profiled_columns(rows, profile_columns(rows, rows.columns), [DROP_NULL])
+def drop_null_columns(rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Drop the columns that are null in every row, going by their ``profile`` if given."""
+    return drop_profiled_columns(rows, profile or profile_columns(rows, rows.columns), [DROP_NULL])
 
 
-def drop_blank_columns(rows: DataFrame) -> DataFrame:
-    """Drop the columns that are ``''`` in every row."""
-    return drop_profiled_columns(rows, profile_columns(rows, rows.columns), [DROP_EMPTY])
+def drop_blank_columns(rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Drop the columns that are ``''`` in every row, going by their ``profile`` if given."""
+    return drop_profiled_columns(rows, profile or profile_columns(rows, rows.columns), [DROP_EMPTY])

@@ -10,7 +10,7 @@ not tell a broken file from a sound one. Here every file is judged and aligned o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ NO_HEADER = "no_header"
 OPEN_QUOTE = "open_quote"
 LONG_RECORD = "long_record"
 
+# An optional column of files: what is known to be wrong with one before its bytes are looked at.
+FAULT = "fault"
+
 # Whole cells that mean null, in code point order.
 MISSING_MARKERS = (
     "",
@@ -58,7 +61,7 @@ _RECORDS_PER_RUN = 5_000
 
 # All repetitions are possessive, so matching is linear and needs no stack however long a cell is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^;\n])"{QUOTED_TEXT}"?|"|\r(?!\n))++'
+RECORD = rf'(?:[^"\r\n]++|(?<![^;\n])"{QUOTED_TEXT}"?|"|\r(?!\n))++'
 _OPENING_QUOTE = r'(?<![^;])"'
 _QUOTED_PART = rf'{_OPENING_QUOTE}{QUOTED_TEXT}"'
 _CELL = rf'((?:"{QUOTED_TEXT}")?+[^;]*+);'
@@ -88,7 +91,7 @@ def _ends_in_quote(record: str) -> str:
     return f"{_unquoted_outline(record)} RLIKE r'{_OPENING_QUOTE}'"
 
 
-def _cell_count(record: str) -> str:
+def cell_count(record: str) -> str:
     """SQL for the number of cells in a record, which is cheaper than splitting it."""
     return f"""1 + IF(contains({record}, '"'), regexp_count({_unquoted_outline(record)}, ';'),
                       octet_length({record}) - octet_length(replace({record}, ';')))"""
@@ -106,29 +109,34 @@ def split_cells(record: str) -> str:
 
 def split_records(text: str) -> str:
     """SQL for the array of a text's records, the header included, with their quotes in place."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract_all({text}, r'{RECORD}', 0)"
+
+
+def damage(records: str, width: str) -> str:
+    """SQL for what is wrong with an array of unsplit records under a header of ``width`` cells."""
+    return f"""CASE WHEN {width} IS NULL THEN '{NO_HEADER}'
+        WHEN {_ends_in_quote(f"try_element_at({records}, -1)")} THEN '{OPEN_QUOTE}'
+        WHEN array_max(transform({records}, one -> {cell_count("one")})) > {width}
+            THEN '{LONG_RECORD}' END"""
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add to each file its ``status``, its ``headers`` and its unsplit ``records``.
 
-    The last two are null unless the status is `OK`.
+    The last two are null unless the status is `OK`. A file's `FAULT` becomes its status.
     """
     header = "get(_rows, 0)"
+    fault = FAULT if FAULT in files.columns else "NULL"
     return (
         files.selectExpr("*", f"{split_records(LATIN1_TEXT)} AS _rows")
-        .selectExpr("*", f"transform(_rows, one -> {_cell_count('one')}) AS _widths")
         .selectExpr(
             "*",
-            f"""CASE WHEN size(_rows) = 0 THEN '{NO_HEADER}'
-                     WHEN {_ends_in_quote("try_element_at(_rows, -1)")} THEN '{OPEN_QUOTE}'
-                     WHEN array_max(_widths) > get(_widths, 0) THEN '{LONG_RECORD}'
-                     ELSE '{OK}' END AS status""",
+            f"coalesce({fault}, {damage('_rows', cell_count(header))}, '{OK}') AS status",
             f"transform({split_cells(header)}, one -> {as_latin9('one')}) AS headers",
             f"transform(slice(_rows, 2, size(_rows)), one -> {as_latin9('one')}) AS records",
         )
         .selectExpr(
-            *files.columns,
+            *[name for name in files.columns if name != FAULT],
             "status",
             f"IF(status = '{OK}', headers, NULL) AS headers",
             f"IF(status = '{OK}', records, NULL) AS records",
@@ -136,8 +144,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Split each record. Only finding a file's records takes one task; the rest is spread."""
+def numbered_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of `parse_files` with the ``record_no`` and ``cells`` of each record.
+
+    Only finding a file's records takes one task; splitting them is spread.
+    """
     runs = f"""transform(sequence(0, array_size(records), {_RECORDS_PER_RUN}), before -> struct(
         before AS _before, slice(records, before + 1, {_RECORDS_PER_RUN}) AS _run))"""
     return (
@@ -155,7 +166,7 @@ def file_records(parsed: DataFrame) -> DataFrame:
 
     Missing markers are null, and short records are padded with nulls to the header's length.
     """
-    records = _numbered_cells(parsed.withColumn("_width", F.size("headers")), ["file_id", "_width"])
+    records = numbered_cells(parsed.withColumn("_width", F.size("headers")), ["file_id", "_width"])
     return records.selectExpr(
         "file_id",
         "record_no",
@@ -171,16 +182,22 @@ def header_places(feed: Feed) -> str:
     return f"transform(array({choices}), names -> int(array_min({found}) - 1))"
 
 
-def file_lines(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
+def file_lines(
+    parsed: DataFrame,
+    feed: Feed,
+    keep: Sequence[str] = ("batch_id",),
+    split: Callable[[DataFrame, Sequence[str]], DataFrame] = numbered_cells,
+) -> DataFrame:
     """The records of one feed's files as lines: a text column per header, whatever its place.
 
     A header that a file lacks gives null, and headers that the feed doesn't take are ignored.
+    ``split`` may stand in for `numbered_cells`.
     """
     files = of_feed(parsed, feed).selectExpr("*", f"{header_places(feed)} AS _places")
     values = f"transform(_places, place -> {unless_missing('get(cells, place)')}) AS _values"
     columns = [f"_values[{index}] AS {name}" for index, name in enumerate(feed.headers)]
     return (
-        _numbered_cells(files, ["file_id", *keep, "_places"])
+        split(files, ["file_id", *keep, "_places"])
         .selectExpr("*", values)
         .selectExpr("file_id", "record_no", *keep, *columns)
     )

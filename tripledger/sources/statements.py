@@ -1,4 +1,4 @@
-"""Statements named by path, read with Spark's CSV reader.
+"""Statements named by path.
 
 This is the way in for a hand-picked list of files, and for single files too large to hold in one
 row. For whole folders of uploads, with a verdict on every file, see `tripledger.sources.inbox`.
@@ -6,27 +6,25 @@ row. For whole folders of uploads, with a verdict on every file, see `tripledger
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger import filesystem
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE, Feed
 from tripledger.functions.aggregates import row_count
-from tripledger.functions.text import quoted
 from tripledger.headers import CARD_NUMBERS, ENGLISH_NAMES
 from tripledger.operators.columns import (
     comma_amounts,
-    drop_profiled_columns,
+    drop_blank_columns,
+    drop_null_columns,
     profile_columns,
     translate_headers,
 )
 from tripledger.operators.ordering import RowOrder
-from tripledger.operators.rows import lookup, stack
-from tripledger.sources.header_rows import files_by_header
-from tripledger.sources.records import OK, as_latin9, parse_files, unless_missing
+from tripledger.runtime import checkpointed
+from tripledger.sources.record_runs import match_files, read_runs
+from tripledger.sources.records import cell_count, damage, split_cells, unless_missing
 
 # Rows are ordered by their file's place in the list, their split of the file and their place in it.
 STATEMENT_ORDER = RowOrder(
@@ -34,65 +32,18 @@ STATEMENT_ORDER = RowOrder(
 )
 
 
-def _matching_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    files = []
-    for pattern in paths:
-        matches = filesystem.expand(spark, pattern)
-        if not matches:
-            raise FileNotFoundError(pattern)
-        files += matches
-    return files
-
-
-def require_sound_files(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Raise a `ValueError` if a file has no header, an unclosed quote or an overlong record.
-
-    Spark's CSV reader would pass over the last two in silence, and lose cells or whole lines.
-    """
-    files = spark.read.format("binaryFile").load(_matching_files(spark, paths))
-    parsed = parse_files(files.selectExpr("path", "content AS file_bytes"))
-    (problem,) = parsed.selectExpr(f"min(path || ': ' || nullif(status, '{OK}'))").first()
-    if problem:
-        raise ValueError(f"Cannot read {problem}")
-
-
-def _scan(
-    spark: SparkSession, files: Sequence[str], columns: Sequence[str | None], multi_line: bool
-) -> DataFrame:
-    """Read files that share one header. ``columns`` names their cells; None skips a cell."""
-    cells = {}
-    for place, name in enumerate(columns):
-        if name:
-            cells.setdefault(name, f"cell{place}")
-    value = as_latin9(unless_missing("cell"))
-    return (
-        spark.read.schema(", ".join(f"cell{place} string" for place in range(len(columns))))
-        .options(sep=";", escape='"', encoding="ISO-8859-1", header=True, multiLine=multi_line)
-        .csv(list(files))
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_no",
-            f"transform(array({', '.join(cells.values())}), cell -> {value}) AS _values",
-        )
-        .selectExpr(
-            "* EXCEPT (_values)",
-            *[f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(cells)],
-        )
-    )
-
-
 def read_statements(
     spark: SparkSession,
     paths: Sequence[str],
     *,
     multi_line: bool = True,
-    column_name: Callable[[str], str | None] = str,
+    column_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stack statement files in the order given, aligned by header, with all cells as text.
 
-    The columns of `STATEMENT_ORDER` come first. Of two columns with one name the first counts, and
-    columns without a name are left out.
+    The columns of `STATEMENT_ORDER` come first. Of a file's two columns with one name the first
+    counts, and columns without a name are left out. A name that Spark could not tell from an
+    earlier one, because they differ only in case, gets a trailing ``_``.
 
     Args:
         spark: the session.
@@ -100,17 +51,59 @@ def read_statements(
             twice.
         multi_line: allow line breaks inside quotes. Turn this off to have one large file read by
             many tasks.
-        column_name: the name of the column under a header, or None to leave it out.
+        column_names: the names of the columns under some headers; other headers are kept.
+
+    Raises:
+        ValueError: naming a file that has no header, an unclosed quote or an overlong record.
     """
-    files = _matching_files(spark, paths)
-    numbers = pa.table({"_path": files, "file_no": range(1, len(files) + 1)})
-    # A scan binds cells by position, so each header row needs a scan of its own.
-    rows = stack(
-        _scan(spark, alike, [column_name(name) for name in header], multi_line)
-        for header, alike in files_by_header(spark, files).items()
+    runs = checkpointed(read_runs(match_files(spark, paths), splittable=not multi_line))
+    _require_sound(runs)
+    headers = F.expr(split_cells("header"))
+    if column_names:
+        renaming = F.map_from_arrays(F.lit(list(column_names)), F.lit(list(column_names.values())))
+        headers = F.transform(headers, lambda header: F.coalesce(renaming[header], header))
+    runs = runs.withColumn("names", headers)
+
+    names = _names_by_appearance(runs)
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in names])
+    values = f"transform(places, place -> {unless_missing('get(cells, place)')}) AS values"
+    return (
+        runs.withColumn("places", places.cast("array<int>"))
+        .selectExpr("file_no", "split_start", "places", "posexplode(records) AS (row_no, record)")
+        .selectExpr("*", f"{split_cells('record')} AS cells")
+        .selectExpr("*", values)
+        .selectExpr(*STATEMENT_ORDER.columns, *[f"values[{at}]" for at in range(len(names))])
+        .toDF(*_told_apart([*STATEMENT_ORDER.columns, *names], (column_names or {}).values()))
     )
-    numbered = lookup(rows, spark.createDataFrame(numbers), ["_path"])
-    return numbered.selectExpr("file_no", "* EXCEPT (_path, file_no)")
+
+
+def _require_sound(runs: DataFrame) -> None:
+    problem = damage("array_prepend(records, header)", cell_count("header"))
+    (first,) = runs.selectExpr(f"min(path || ': ' || {problem})").first()
+    if first:
+        raise ValueError(f"Cannot read {first}")
+
+
+def _names_by_appearance(runs: DataFrame) -> list[str]:
+    """The columns of the stacked table; there is one row per name, however many files there are."""
+    firsts = (
+        runs.selectExpr("file_no", "posexplode(names) AS (place, name)")
+        .where("name <> ''")
+        .groupBy("name")
+        .agg(F.expr("min(struct(file_no, place)) AS first"))
+    )
+    return [row.name for row in sorted(firsts.collect(), key=lambda row: row.first)]
+
+
+def _told_apart(names: Sequence[str], preferred: Collection[str]) -> list[str]:
+    """The names made distinct regardless of case; the ``preferred`` ones never have to yield."""
+    taken, distinct = {name.lower() for name in preferred}, []
+    for name in names:
+        while name not in preferred and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        distinct.append(name)
+    return distinct
 
 
 def read_statement(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
@@ -121,9 +114,12 @@ def read_statement(spark: SparkSession, path: str, *, multi_line: bool = True) -
 def load_feed(
     feed: Feed, spark: SparkSession, paths: Sequence[str], *, multi_line: bool = True
 ) -> DataFrame:
-    """Statement files as lines that the feed's journal takes, in `STATEMENT_ORDER`."""
+    """Statement files as lines that the feed's journal takes, in `STATEMENT_ORDER`.
+
+    Columns that the feed doesn't know stay under their own headers.
+    """
     names = {header: column for column in feed.headers for header in feed.headers_of(column)}
-    return read_statements(spark, paths, multi_line=multi_line, column_name=names.get)
+    return read_statements(spark, paths, multi_line=multi_line, column_names=names)
 
 
 def load_card(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -149,7 +145,7 @@ def statement_columns(statement: DataFrame) -> list[str]:
 def load_stats(statements: DataFrame, paths: Sequence[str]) -> DataFrame:
     """One row with the number of ``files``, ``columns`` and ``lines``; header-only files count."""
     return statements.agg(
-        F.lit(len(_matching_files(statements.sparkSession, paths))).alias("files"),
+        F.lit(match_files(statements.sparkSession, paths).count()).alias("files"),
         F.lit(len(statement_columns(statements))).alias("columns"),
         row_count("lines"),
     )
@@ -161,5 +157,6 @@ def clean_statement(statement: DataFrame) -> DataFrame:
     Raises:
         ValueError: if two of the remaining headers have the same English name.
     """
-    profile = profile_columns(statement, statement_columns(statement))
-    return translate_headers(drop_profiled_columns(statement, profile), ENGLISH_NAMES)
+    profile = checkpointed(profile_columns(statement, statement_columns(statement)))
+    filled = drop_blank_columns(drop_null_columns(statement, profile), profile)
+    return translate_headers(filled, ENGLISH_NAMES)
