@@ -10,11 +10,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests import making
 from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_INVOICE
+from tripledger.intake.cleaning import clean_statements
+from tripledger.intake.salvage import salvaged_records
 from tripledger.journals.combined import feed_details, feed_journal
+from tripledger.matching.charges import double_billing
 from tripledger.operators.ordering import by_id, with_row_number
 from tripledger.operators.rows import lookup
 from tripledger.plans import journals, reports
+from tripledger.sources.records import parse_files
 from tripledger.sources.tables import read_lines
 
 
@@ -67,6 +72,25 @@ def test_numbering_spreads_a_single_sequence_over_tasks(cluster_like):
     assert largest_task_share(tasks) < 0.25
 
 
+def test_the_cells_of_one_large_file_are_split_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = "Name;Klasse\n" + "Roe\n" * 40_000
+    cleaned = clean_statements(parse_files(making.files(session, making.file(1, text))))
+    salvaged = salvaged_records(making.files(session, making.file(1, text + "a;b;c")))
+    for records in (cleaned, salvaged):
+        assert records.count() == 40_001
+        assert largest_task_share(records.withColumn("task", F.spark_partition_id())) < 0.55
+
+
+def test_a_spread_deals_one_hot_charge_over_tasks_and_repeats_no_pair(cluster_like):
+    charges = [{"traveller_name": "Roe", "travel_date": "1.1.2025", "gross_bc": "9"}] * 100
+    feeds = (making.lines(cluster_like, feed, *charges) for feed in (HOTEL_INVOICE, HOTEL_EXPENSE))
+    pairs = double_billing(*feeds, spread=3)
+    assert pairs.count() == pairs.distinct().count() == 100 * 100
+    assert largest_task_share(pairs.withColumn("task", F.spark_partition_id())) < 0.3
+
+
 @pytest.mark.parametrize("feed", [HOTEL_INVOICE, HOTEL_EXPENSE], ids=lambda feed: feed.name)
 def test_a_hotel_journal_shuffles_once_and_never_its_details(cluster_like, sample_dir, feed):
     lines = read_lines(cluster_like, sample_dir, feed)

@@ -18,8 +18,8 @@ from tests.stopping import Stop
 from tripledger.functions.spreadsheet import row_size_limit, row_xml
 from tripledger.sinks import store as store_module
 from tripledger.sinks.store import Store, changes_between
-from tripledger.sinks.tables import write_table
-from tripledger.sinks.workbooks import Sheet, write_workbooks
+from tripledger.sinks.tables import make_names_sortable, write_table
+from tripledger.sinks.workbooks import Sheet, superseded_workbooks, write_workbooks
 from tripledger.sinks.xlsx import write_workbook
 from tripledger.task_files import create_whole, open_location
 
@@ -147,15 +147,30 @@ def test_large_shards_fill_several_workbooks_in_order(spark, tmp_path):
     }
 
 
-def test_the_folder_of_an_export_holds_exactly_its_manifest(spark, tmp_path):
-    folders = []
-    for size in (3, 3, 2):
-        manifest = export(spark.range(size).selectExpr("id AS shard", "id"), tmp_path).collect()
-        paths = {Path(book.path) for book in manifest}
-        (folder,) = {path.parent for path in paths}
-        assert set(folder.iterdir()) == paths
-        folders.append(folder)
-    assert folders[0] == folders[1] != folders[2]
+def test_after_a_rerun_only_the_workbooks_of_the_manifest_hold_entries(spark, tmp_path):
+    (tmp_path / "foreign.xlsx").write_text("someone else's")
+    for size in (6, 6, 3):
+        rows = spark.range(size).selectExpr("id div 2 AS shard", f"id + {size} AS id")
+        manifest = export(rows, tmp_path, max_entries=1)
+
+    assert (tmp_path / "foreign.xlsx").read_text() == "someone else's"
+    assert {path.name: read_workbook(str(path)) for path in tmp_path.rglob("[0-9]*.xlsx")} == {
+        "0.xlsx": ("R&D", [("id",), (3,)]),
+        "0~2.xlsx": ("R&D", [("id",), (4,)]),
+        "1.xlsx": ("R&D", [("id",), (5,)]),
+        **dict.fromkeys(["1~2.xlsx", "2.xlsx", "2~2.xlsx"], ("Superseded", [])),
+    }
+    assert {Path(book.path).stem for book in manifest.collect()} == {"0", "0~2", "1"}
+    superseded = superseded_workbooks(str(tmp_path), manifest).select("file")
+    assert_same_rows(superseded, [("1~2.xlsx",), ("2.xlsx",), ("2~2.xlsx",)])
+
+
+def test_file_names_sort_by_number_beyond_five_digits(spark, tmp_path):
+    numbers = [0, 10_000, 99_999, 100_000, 999_999, 1_000_000]
+    for number in numbers:
+        (tmp_path / f"part-{number:05d}-job-c000.csv").write_text(str(number))
+    make_names_sortable(spark, str(tmp_path))
+    assert [int(path.read_text()) for path in sorted(tmp_path.iterdir())] == numbers
 
 
 def test_wide_rows_get_distinct_column_letters(spark, tmp_path):

@@ -5,11 +5,10 @@ from __future__ import annotations
 from random import Random
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests import awkward, by_hand, making
 from tests.comparing import assert_same_rows, rows_of
-from tripledger.sources import statements
+from tripledger.sources import record_runs, statements
 from tripledger.sources.inbox import deliver_files, read_inbox
 from tripledger.sources.records import file_records, parse_files
 from tripledger.sources.statements import STATEMENT_ORDER
@@ -52,10 +51,12 @@ def test_files_come_back_from_the_inbox_unchanged(spark, tmp_path):
         making.file(-1, b""),
         making.file(2, b"\0\xff", feed="../a b:ö%", batch_id=-7),
         making.file(3, b"plain", feed="") | {"file_name": "looks/packed.csv.gz"},
+        making.file(4, b"") | {"file_name": "ü" * 40 + "_Januar.csv"},
+        making.file(5, b"long") | {"file_name": "Überlänge " * 30},
     )
     inbox = deliver_files(files, str(tmp_path / "in box #1"))
-    assert_same_rows(read_inbox(spark, inbox), files.drop("received_at"))
-    assert rows_of(read_inbox(spark, inbox, ["card"]).select("file_id")) == [(-1,)]
+    assert_same_rows(read_inbox(spark, inbox), files.drop("received_at").selectExpr("*", "NULL"))
+    assert_same_rows(read_inbox(spark, inbox, ["card"]).select("file_id"), [(-1,), (4,), (5,)])
 
 
 def test_inbox_files_are_never_taken_for_a_small_table(spark, tmp_path, capsys):
@@ -64,20 +65,31 @@ def test_inbox_files_are_never_taken_for_a_small_table(spark, tmp_path, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_misplaced_files_and_missing_inboxes_are_errors(spark, tmp_path):
+def test_misplaced_files_are_marked_and_a_missing_inbox_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_inbox(spark, str(tmp_path / "nowhere"))
-    batch = tmp_path / "feed=card" / "batch=1"
-    batch.mkdir(parents=True)
-    (batch / ".still uploading").touch()
-    assert read_inbox(spark, str(tmp_path)).count() == 0
-    (batch / "7_one.csv").touch()
-    (batch / "07_other.csv").touch()
-    with pytest.raises(ValueError, match="batch 1 have the same id"):
-        read_inbox(spark, str(tmp_path))
-    (batch / "no number.csv").touch()
-    with pytest.raises(PythonException, match="no number.csv is not laid out"):
-        read_inbox(spark, str(tmp_path))
+    entries = {
+        "batch=1/.still uploading": None,
+        "batch=1/7_one.csv": (7, 1, "one.csv", "repeated_id"),
+        "group=a/batch=1/07_other.csv": (7, 1, "other.csv", "repeated_id"),
+        "group=a/batch=2/7": (7, 2, "", None),
+        "group=a/batch=2/no number.csv": (None, 2, "no number.csv", "stray_file"),
+        "group=a/batch=2/8_folder/9_inside.csv": (None, 2, "8_folder", "stray_file"),
+        f"batch={2**63}/1_a.csv": (None, None, f"batch={2**63}", "stray_file"),
+        "3_loose.csv": (None, None, "3_loose.csv", "stray_file"),
+    }
+    for path in map((tmp_path / "feed=card").joinpath, entries):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    listed = read_inbox(spark, str(tmp_path)).select("file_id", "batch_id", "file_name", "fault")
+    assert_same_rows(listed, filter(None, entries.values()))
+
+
+def test_no_folder_of_a_delivered_inbox_holds_all_batches_of_a_feed(spark, tmp_path):
+    files = making.files(spark, *[making.file(n, "", batch_id=n) for n in range(50)])
+    deliver_files(files, str(tmp_path))
+    sizes = [len(list(group.iterdir())) for group in (tmp_path / "feed=card").iterdir()]
+    assert sum(sizes) == 50 and max(sizes) < 5
 
 
 def write(folder, name: str, text: str) -> str:
@@ -111,12 +123,55 @@ def test_a_large_statement_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_
     assert in_order(statement) == [(str(number),) for number in range(2000)]
 
 
-def test_each_loader_takes_the_headers_of_its_feed(spark, tmp_path):
+def test_each_loader_renames_the_headers_of_its_feed_and_keeps_the_others(spark, tmp_path):
     path = write(tmp_path, "mixed.csv", "Account Code;Action No;Name;Beleg;Other\n1;2;Roe;B1;x\n")
-    assert statements.load_card(spark, [path]).first()[3:] == ("1", "Roe")
-    assert statements.load_hotel_invoice(spark, [path]).columns[3:] == ["traveller_name"]
+    card = statements.load_card(spark, [path])
+    assert card.columns[3:] == ["action_no", "traveller_name", "Beleg", "Other"]
+    assert in_order(card) == [("1", "Roe", "B1", "x")]
+    unknown = ["Account Code", "Action No"]
+    invoices = statements.load_hotel_invoice(spark, [path])
+    assert invoices.columns[3:] == [*unknown, "traveller_name", "Beleg", "Other"]
     expenses = statements.load_hotel_expense(spark, [path])
-    assert expenses.columns[3:] == ["traveller_name", "receipt_no"]
+    assert expenses.columns[3:] == [*unknown, "traveller_name", "receipt_no", "Other"]
+
+
+def test_names_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    path = write(tmp_path, "a.csv", "TAX;Tax;x;X;row_no\n1;2;3;4;5")
+    loaded = statements.load_card(spark, [path])
+    assert loaded.columns[3:] == ["TAX_", "tax", "x", "X_", "row_no_"]
+
+
+@pytest.mark.parametrize(
+    ("text", "status"),
+    [
+        ("", "no_header"),
+        ("Name;Brutto(AW)\nRoe; Ann;11,9\nPoe;1\n", "long_record"),
+        ('Name;Brutto(AW)\n"Roe;11,9\nPoe;1\n', "open_quote"),
+    ],
+)
+def test_a_loader_refuses_a_damaged_file_by_name(spark, tmp_path, text, status):
+    write(tmp_path, "sound.csv", "Name\nRoe\n")
+    write(tmp_path, "unsound.csv", text)
+    with pytest.raises(ValueError, match=f"/unsound.csv: {status}"):
+        statements.load_hotel_invoice(spark, [f"{tmp_path}/*.csv"])
+
+
+def test_a_pattern_must_match_a_file(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="none"):
+        statements.read_statement(spark, f"{tmp_path}/*/none*.csv")
+
+
+def test_streaming_in_small_runs_splits_files_as_by_hand(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(record_runs, "_RUN_BYTES", 3)
+    monkeypatch.setattr(record_runs, "_PEEK_BYTES", 2)
+    random, expected = Random(1), []
+    for number in range(300):
+        content = b"\r\n" * (number % 4) + b"A;B;C;D\n" + awkward.scrambled_bytes(random)
+        if (file := by_hand.statement(making.file(number, content))).status == "ok":
+            (tmp_path / f"{number:03d}.csv").write_bytes(content)
+            expected += file.records
+    assert len(expected) > 100
+    assert in_order(statements.read_statement(spark, f"{tmp_path}/*.csv")) == rows_of(expected)
 
 
 def test_cleaning_a_statement_translates_and_drops_empty_columns(spark, tmp_path):

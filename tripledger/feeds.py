@@ -32,6 +32,7 @@ class Feed:
         supplier_column: the column that names the merchant or hotel.
         supplier_id: the creditor that all postings carry.
         accounts: the expense accounts of detail postings.
+        workbook: the name of a journal's workbook, without ``.xlsx``.
         sheet: the name of the sheet in exported workbooks.
         synonyms: other headers that a file may use in place of those in ``headers``.
     """
@@ -47,6 +48,7 @@ class Feed:
     supplier_column: str
     supplier_id: int
     accounts: ExpenseAccounts
+    workbook: str
     sheet: str
     synonyms: Mapping[str, str] = field(default_factory=dict)
 
@@ -92,6 +94,7 @@ CARD = Feed(
     supplier_column="merchant",
     supplier_id=41297,
     accounts=CARD_ACCOUNTS,
+    workbook="Combined_Output",
     sheet="All Data",
 )
 
@@ -107,6 +110,7 @@ HOTEL_INVOICE = Feed(
     supplier_column="provider",
     supplier_id=41253,
     accounts=HOTEL_ACCOUNTS,
+    workbook="Rechnung_Journal",
     sheet="Journal",
 )
 
@@ -136,6 +140,7 @@ HOTEL_EXPENSE = Feed(
     supplier_column="provider",
     supplier_id=41253,
     accounts=HOTEL_ACCOUNTS,
+    workbook="Auslagen_Journal",
     sheet="Journal",
 )
 

@@ -11,11 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger import filesystem
 from tripledger.feeds import CARD, FEEDS, FEEDS_BY_NAME, Feed, of_feed
 from tripledger.functions.aggregates import row_count
 from tripledger.functions.reading import day_month_year, integer_code, is_unreadable
-from tripledger.intake.checks import absent_names, header_mask, missing_headers
-from tripledger.intake.salvage import parse_and_salvage
+from tripledger.intake.checks import FILE_PROBLEM, absent_names, header_mask, missing_headers
+from tripledger.intake.salvage import (
+    FRAGMENT,
+    INTACT,
+    parse_and_salvage,
+    postable_cells,
+    recovered_records,
+)
 from tripledger.journals.combined import feed_journal
 from tripledger.journals.hotel import ABSENT_COLUMNS
 from tripledger.journals.postings import journal_stats
@@ -23,13 +30,17 @@ from tripledger.ledger.exports import write_journal_workbooks
 from tripledger.operators.ordering import BATCH_ORDER
 from tripledger.operators.rows import lookup, stack
 from tripledger.runtime import cached, checkpointed, staged, together
-from tripledger.sinks.store import Store
-from tripledger.sources.inbox import read_inbox
-from tripledger.sources.records import OK, file_lines, parse_files
+from tripledger.sinks.store import DELETED, Store
+from tripledger.sinks.workbooks import empty_superseded
+from tripledger.sources.inbox import read_inbox_in_portions
+from tripledger.sources.records import OK, file_lines, numbered_cells, parse_files
 
 DONE = "done"
 FAILED = "failed"
 
+# A run commits after every so many bytes of files, which is the most that a stop can undo.
+COMMIT_BYTES = 256 << 30
+
 # Card cells that fail their batch if unreadable, in the order in which the errors are reported.
 _STRICT_CARD_CELLS = {
     "bad_account": ("action_no", integer_code),
@@ -55,6 +66,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
 
     ``reason`` names the first broken file or cell, or all missing headers.
     """
+    problem = f"struct(file_id, {FILE_PROBLEM} AS text)"
     batches = (
         of_feed(parsed, feed)
         .groupBy("batch_id", "feed")
@@ -62,10 +74,7 @@ def validate_batches(parsed: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
             row_count("files"),
             F.expr("sum(array_size(records)) AS records"),
             F.expr(f"bit_or({header_mask(feed)}) AS present"),
-            F.expr(
-                f"""min_by(format_string('file %d (%s): %s', file_id, file_name, status),
-                           IF(status = '{OK}', NULL, file_id)) AS unreadable_file"""
-            ),
+            F.expr(f"min(IF(status = '{OK}', NULL, {problem})).text AS unreadable_file"),
         )
         .selectExpr(
             "*",
@@ -104,27 +113,46 @@ def _run_log(batches: DataFrame) -> DataFrame:
     return batches.selectExpr("batch_id", "feed", "files", status, "error", *counts, "reason")
 
 
-def post_batches(parsed: DataFrame, feed: Feed, store: Store) -> None:
-    """Run the batches of one feed, and commit their outcome to three tables of ``store``.
+def _note_repairs(batches: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Let the ``reason`` of a sound batch count the records that salvage changed or held back."""
+    note = f"""format_string('records mended: %d, fragments not posted: %d',
+        count_if(repair <> '{FRAGMENT}'), count_if(repair = '{FRAGMENT}')) AS note"""
+    noted = batches.join(repairs.groupBy("batch_id").agg(F.expr(note)), "batch_id", "left")
+    return noted.withColumn("reason", F.coalesce("reason", "note"))
+
+
+def post_batches(parsed: DataFrame, feed: Feed, store: Store, salvage: bool = False) -> None:
+    """Run the batches of one feed, and commit their outcome to the tables of ``store``.
 
-    ``journal`` gets the postings, ``workbooks`` the manifest of each batch's workbook, and
-    ``run_log`` each batch's outcome and counts. ``parsed`` is read twice, so it should be cached.
+    ``journal`` gets the postings, ``workbooks`` the manifest of each sound batch's workbook, and
+    ``run_log`` each batch's outcome and counts. With ``salvage``, ``repairs`` gets every mended
+    record with its surplus cells, and every fragment. ``parsed`` should be cached.
     """
-    lines = checkpointed(file_lines(parsed, feed))
+    split = postable_cells if salvage else numbered_cells
+    lines = checkpointed(file_lines(parsed, feed, split=split))
     batches = staged(validate_batches(parsed, lines, feed))
     journal = store.append("journal", batch_journals(lines, batches, feed))
+    done = batches.where("error IS NULL").select("batch_id")
+    if salvage:
+        repairs = recovered_records(of_feed(parsed, feed)).where(f"repair <> '{INTACT}'")
+        repairs = store.append("repairs", lookup(repairs, done, ["batch_id"], "left_semi"))
+        batches = _note_repairs(batches, repairs)
     log = _run_log(batches.join(journal_stats(journal, "batch_id"), "batch_id", "left"))
-    folder = f"{store.folder}/workbooks"
+    folder = _workbook_folder(store)
     together(
         store.spark,
         lambda: store.upsert("run_log", log, ["batch_id", "feed"]),
         lambda: store.append(
-            "workbooks", write_journal_workbooks(journal, feed, folder, BATCH_ORDER)
+            "workbooks", write_journal_workbooks(journal, feed, folder, BATCH_ORDER, done)
         ),
     )
     store.commit()
 
 
+def _workbook_folder(store: Store) -> str:
+    return f"{store.folder}/workbooks"
+
+
 def _reject_unknown_feeds(parsed: DataFrame, store: Store) -> None:
     batches = (
         parsed.where(~F.col("feed").isin(*FEEDS_BY_NAME))
@@ -152,12 +180,14 @@ def run_batches(
     *,
     replace: bool = False,
     salvage: bool = False,
+    commit_bytes: int = COMMIT_BYTES,
 ) -> DataFrame:
     """Run every batch in the inbox through its feed's job, and return the whole run log.
 
-    Each feed commits on its own. Batches that an earlier run has finished are skipped unread,
-    while failed ones are tried again, so after a stop the same call completes the work. A finished
-    batch is closed: a file added to it later counts only with ``replace``.
+    The batches are run in portions, and each feed commits each portion on its own. Batches that an
+    earlier run has finished are skipped unread, while failed ones are tried again, so after a stop
+    the same call completes the work. A finished batch is closed: a file added to it later counts
+    only with ``replace``. A stray file fails its batch, or is logged without a batch id.
 
     Args:
         spark: the session.
@@ -166,21 +196,34 @@ def run_batches(
         feed: the name of the only feed to run.
         replace: run finished batches too, and let this run's output take the place of all earlier.
         salvage: mend damaged files instead of failing their batches.
+        commit_bytes: about how many bytes of files make a portion.
     """
-    jobs = []
-    for known in FEEDS:
-        if feed in (None, known.name):
-            jobs.append((partial(post_batches, feed=known), feed_store(spark, output, known)))
+    chosen = [known for known in FEEDS if feed in (None, known.name)]
+    stores = [feed_store(spark, output, known) for known in chosen]
+    jobs = [partial(post_batches, feed=known, salvage=salvage) for known in chosen]
+    exported_before = [one for one in stores if filesystem.exists(spark, _workbook_folder(one))]
     if feed not in FEEDS_BY_NAME:
-        jobs.append((_reject_unknown_feeds, Store(spark, f"{output}/unknown_feeds")))
+        stores.append(Store(spark, f"{output}/unknown_feeds"))
+        jobs.append(_reject_unknown_feeds)
     if replace:
-        for _, store in jobs:
+        for store in stores:
             store.clear()
 
-    logs = [store.read("run_log") for _, store in jobs if "run_log" in store]
-    finished = stack(logs).where(f"status = '{DONE}'").select("batch_id", "feed") if logs else None
-    files = read_inbox(spark, inbox, None if feed is None else [feed], skip=finished)
+    logs = [_drop_failures(store) for store in stores if "run_log" in store]
+    finished = stack(logs).select("batch_id", "feed") if logs else None
+    feeds = None if feed is None else [feed]
     parse = parse_and_salvage if salvage else parse_files
-    with cached(parse(files).drop("file_bytes")) as parsed:
-        together(spark, *[partial(job, parsed, store=store) for job, store in jobs])
-    return stack(store.read("run_log") for _, store in jobs)
+    for files in read_inbox_in_portions(spark, inbox, commit_bytes, feeds, finished):
+        with cached(parse(files).drop("file_bytes")) as parsed:
+            together(spark, *[partial(job, parsed, store=one) for job, one in zip(jobs, stores)])
+    for store in exported_before:
+        empty_superseded(_workbook_folder(store), store.read("workbooks"))
+    return stack(store.read("run_log") for store in stores)
+
+
+def _drop_failures(store: Store) -> DataFrame:
+    """Keep only finished batches in the log; the others fail anew, or have been put right."""
+    log = store.read("run_log")
+    failures = log.where(f"status = '{FAILED}'").withColumn(DELETED, F.lit(True))
+    store.upsert("run_log", failures, ["batch_id", "feed"])
+    return log.where(f"status = '{DONE}'")

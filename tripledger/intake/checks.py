@@ -14,6 +14,9 @@ from tripledger.headers import ENGLISH_NAMES
 from tripledger.operators.rows import lookup
 from tripledger.sources.records import OK, header_places
 
+# SQL that names a file of `parse_files` and says what is wrong with it.
+FILE_PROBLEM = "concat_ws(' ', 'file', file_id, '(' || file_name || '):', status)"
+
 
 def header_mask(feed: Feed) -> str:
     """SQL for a number with one bit set for each of the feed's columns that a file has.
@@ -47,6 +50,13 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return broken.drop("headers", "records").withColumnRenamed("status", "reason")
 
 
+def require_readable(parsed: DataFrame) -> None:
+    """Raise a `ValueError` that names a broken file, if there is one."""
+    (problem,) = parsed.where(f"status <> '{OK}'").selectExpr(f"min({FILE_PROBLEM})").first()
+    if problem:
+        raise ValueError(f"Cannot read {problem}")
+
+
 def describe_files(parsed: DataFrame) -> DataFrame:
     """One narrow row per file: status, size, missing headers and a digest of its bytes."""
     missing = by_feed(lambda feed: missing_headers(feed, "present"), otherwise="array()")
@@ -73,7 +83,8 @@ def mark_copies(described: DataFrame) -> DataFrame:
     )
 
 
-def _loader_names(feed: Feed) -> str:
+def loader_names(feed: Feed) -> str:
+    """SQL for ``headers`` under the names that the feed's loader gives them."""
     if feed is not CARD:
         return english_headers(feed.headers.values())
     name = "header"
@@ -102,7 +113,7 @@ def file_layouts(parsed: DataFrame) -> DataFrame:
         "first_file_id",
         "files",
         "headers",
-        by_feed(_loader_names).alias("column_names"),
+        by_feed(loader_names).alias("column_names"),
         F.expr("array_sort(array_except(headers, usual)) AS added"),
         F.expr("array_sort(array_except(usual, headers)) AS dropped"),
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tripledger.headers import ENGLISH_NAMES
 from tripledger.intake.checks import english_headers
+from tripledger.operators.rows import lookup
 from tripledger.sinks.workbooks import Sheet, write_workbooks
-from tripledger.sources.records import split_cells, unless_missing
+from tripledger.sources.records import file_records
 
 CLEAN_SHEET = "Sheet1"
 
@@ -18,22 +19,25 @@ def _with_english_names(parsed: DataFrame) -> DataFrame:
 
 
 def clean_statements(parsed: DataFrame) -> DataFrame:
-    """Clean each file on its own, without a shuffle: ``file_id, record_no, cells``.
+    """Clean each file on its own: ``file_id, record_no, cells``.
 
-    Record 0 holds the names of the kept columns. Files without records give no rows.
+    Record 0 holds the names of the kept columns. Files without records give no rows. ``parsed`` is
+    read more than once, so it should be cached.
     """
-    cells = f"transform({split_cells('one')}, cell -> {unless_missing('cell')})"
-    return (
-        _with_english_names(parsed)
-        .selectExpr("file_id", "names", f"transform(records, one -> {cells}) AS grid")
-        .selectExpr(
-            "file_id",
-            """filter(transform(names, (name, place) -> place),
-                      place -> exists(grid, one -> get(one, place) IS NOT NULL)) AS kept""",
-            "IF(size(grid) > 0, array_prepend(grid, names), NULL) AS sheet",
-        )
-        .selectExpr("file_id", "kept", "posexplode(coalesce(sheet, array())) AS (record_no, one)")
-        .selectExpr("file_id", "record_no", "transform(kept, place -> get(one, place)) AS cells")
+    records = file_records(parsed)
+    filled = "array_compact(transform(cells, (cell, place) -> IF(cell IS NULL, NULL, place)))"
+    kept = (
+        records.selectExpr("file_id", f"explode_outer({filled}) AS place")
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.expr("sort_array(collect_list(place)) AS kept"))
+    )
+    names = _with_english_names(parsed.where("size(records) > 0")).selectExpr(
+        "file_id", "0 AS record_no", "names AS cells"
+    )
+    # As the left side of an outer join, the records are never the side that Spark broadcasts.
+    return lookup(names.unionByName(records), kept, ["file_id"], "left").selectExpr(
+        "file_id", "record_no", "transform(kept, place -> cells[place]) AS cells"
     )
 
 

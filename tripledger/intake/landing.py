@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, HOTEL_FEEDS, Feed
 from tripledger.headers import CARD_NUMBERS
@@ -13,7 +14,7 @@ from tripledger.operators.columns import comma_amounts
 from tripledger.operators.rows import stack
 from tripledger.runtime import cached, together
 from tripledger.sinks.store import Store
-from tripledger.sources.inbox import read_inbox
+from tripledger.sources.inbox import REPEATED_ID, STRAY_FILE, read_inbox
 from tripledger.sources.records import file_lines, parse_files
 
 
@@ -43,16 +44,20 @@ def land_files(
     """Append the files not seen before to the table ``records``, and return all that it holds.
 
     Broken files go to the table ``quarantine``. Both tables are committed together with the
-    register of seen files, so a run that stops half way neither loses nor doubles a file.
+    register of seen files, so a run that stops half way neither loses nor doubles a file. Stray
+    files and those that share an id are not taken in; ``misplaced`` lists them until put right.
     """
     seen = store.read("seen") if "seen" in store else None
     files = read_inbox(store.spark, inbox, [feed.name for feed in feeds], skip=seen)
+    is_misplaced = F.col("status").isin(STRAY_FILE, REPEATED_ID)
     with cached(parse_files(files)) as parsed:
+        taken = parsed.where(~is_misplaced)
         together(
             store.spark,
-            lambda: store.append("records", records(parsed)),
-            lambda: store.append("quarantine", unreadable_files(parsed)),
-            lambda: store.append("seen", parsed.select("feed", "batch_id", "file_id")),
+            lambda: store.append("records", records(taken)),
+            lambda: store.append("quarantine", unreadable_files(taken)),
+            lambda: store.append("seen", taken.select("feed", "batch_id", "file_id")),
+            lambda: store.replace("misplaced", unreadable_files(parsed.where(is_misplaced))),
         )
     store.commit()
     return store.read("records")

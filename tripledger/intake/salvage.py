@@ -8,11 +8,17 @@ Three kinds of damage are mended:
   swallows the records after it.
 - ``long_record``: surplus cells either trail the record or come from an unquoted ``;`` in a text.
   The reading that best restores the file's usual pattern of dates, numbers and texts is chosen.
+
+A short record is legal, and is padded like anywhere else. The one exception is a *fragment*: a
+short last record that breaks off inside quotes, because the upload was cut. It is not fit to post.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.sources.records import (
     LATIN1_TEXT,
@@ -21,6 +27,8 @@ from tripledger.sources.records import (
     OPEN_QUOTE,
     QUOTED_TEXT,
     as_latin9,
+    cell_count,
+    numbered_cells,
     parse_files,
     split_cells,
     split_records,
@@ -29,7 +37,7 @@ from tripledger.sources.records import (
 
 WRONG_ENCODING = "utf8"
 
-# What was done to a record. A fragment has under half of its cells and is not fit to post.
+# What was done to a record.
 INTACT = "intact"
 MERGED = "merged"
 CUT = "cut"
@@ -38,6 +46,9 @@ FRAGMENT = "fragment"
 # At the start of a cell: either a properly quoted cell, which is captured, or stray quotes.
 _SOUND_OR_STRAY_QUOTE = rf'(?<![^;\n])(?:("{QUOTED_TEXT}"(?=;|\r?\n|\z))|"++)'
 
+# A quote that opens a cell of the last line and is never closed.
+_BREAKS_OFF = r'(?<![^;\n])"(?:[^"\n]++|"")*+\s*+\z'
+
 # The kinds of cell that make up a record's pattern. The first match counts; all else is text.
 _CELL_KINDS = {
     "date": r"\A\d+\.\d+\.\d+\z",
@@ -88,7 +99,8 @@ def _best(readings: str) -> str:
 def _mend(cells: str) -> str:
     """SQL for a record's fitted ``cells``, its ``surplus`` and the ``repair`` made."""
     return f"""CASE WHEN size({cells}) > width THEN {_best(_readings(cells))}
-                    WHEN 2 * size({cells}) < width THEN {_reading(FRAGMENT, cells)}
+                    WHEN size({cells}) < width AND record_no = breaks_off_in
+                        THEN {_reading(FRAGMENT, cells)}
                     ELSE {_reading(INTACT, cells)} END"""
 
 
@@ -108,68 +120,63 @@ def _with_mended_text(parsed: DataFrame) -> DataFrame:
     return decoded.selectExpr(
         *parsed.columns,
         f"array_compact({problems}) AS problems",
+        f"status = '{OPEN_QUOTE}' AND text RLIKE r'{_BREAKS_OFF}' AS breaks_off",
         f"IF(broken, regexp_replace(text, r'{_SOUND_OR_STRAY_QUOTE}', '$1'), text) AS text",
     )
 
 
-def _mended_files(files: DataFrame) -> DataFrame:
-    """`parse_files` plus ``problems`` and, if there are any, ``new_headers`` and ``mended``."""
-    first_whole_record = "get(filter(body, one -> size(one) = width), 0)"
+def parse_and_salvage(files: DataFrame) -> DataFrame:
+    """Like `parse_files`, but damaged files are `OK` and have ``problems``.
+
+    Their records may still be too long, so split them with `mended_cells` or `postable_cells`.
+    """
+    first_whole_record = f"get(filter(records, one -> {cell_count('one')} = width), 0)"
+    parsed = parse_files(files)
     return (
-        _with_mended_text(parse_files(files))
-        .selectExpr("*", f"transform({split_records('text')}, one -> {split_cells('one')}) AS grid")
+        _with_mended_text(parsed)
+        .selectExpr("*", f"{split_records('text')} AS _rows")
+        .selectExpr("*", "array_size(_rows) > 0 AS is_mended")
         .selectExpr(
-            "*",
-            "get(grid, 0) AS new_headers",
-            "array_size(get(grid, 0)) AS width",
-            "slice(grid, 2, array_size(grid)) AS body",
+            *parsed.drop("status", "headers", "records").columns,
+            f"IF(is_mended, '{OK}', status) AS status",
+            f"IF(is_mended, {split_cells('get(_rows, 0)')}, headers) AS headers",
+            "IF(is_mended, slice(_rows, 2, size(_rows)), records) AS records",
+            "IF(breaks_off, size(_rows) - 1, NULL) AS breaks_off_in",
+            "problems",
         )
-        .selectExpr("*", f"{_pattern(first_whole_record)} AS usual")
-        .selectExpr("*", f"transform(body, one -> {_mend('one')}) AS mended")
+        .selectExpr("*", "array_size(headers) AS width")
+        .selectExpr("*", f"IF(size(problems) > 0, {first_whole_record}, NULL) AS usual")
+        .withColumn("usual", F.expr(_pattern(split_cells("usual"))))
     )
 
 
-def salvaged_records(files: DataFrame) -> DataFrame:
-    """Every record of the damaged files, with the file's ``problems`` and the ``repair`` made.
-
-    ``cells`` lines up with ``headers``, and ``surplus`` keeps whatever was cut off.
-    """
+def mended_cells(salvaged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`numbered_cells` for `parse_and_salvage`, with each record's ``repair`` and ``surplus``."""
     return (
-        _mended_files(files)
-        .selectExpr(
-            "file_id",
-            "batch_id",
-            "feed",
-            "problems",
-            "new_headers",
-            "posexplode(coalesce(mended, array())) AS (place, record)",
-        )
-        .selectExpr(
-            "file_id",
-            "place + 1 AS record_no",
-            "batch_id",
-            "feed",
-            "problems",
-            "record.repair",
-            "new_headers AS headers",
-            f"""zip_with(record.cells, new_headers, (cell, header) -> {unless_missing("cell")})
-                AS cells""",
-            "record.surplus",
-        )
+        numbered_cells(salvaged, [*keep, "width", "usual", "breaks_off_in"])
+        .selectExpr(*keep, "record_no", f"{_mend('cells')} AS record")
+        .selectExpr(*keep, "record_no", "record.*")
     )
 
 
-def parse_and_salvage(files: DataFrame) -> DataFrame:
-    """Like `parse_files`, but damaged files are `OK` and hold their mended records.
+def postable_cells(salvaged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`mended_cells` without fragments."""
+    return mended_cells(salvaged, keep).where(f"repair <> '{FRAGMENT}'")
+
 
-    Fragments are left out; `salvaged_records` lists them.
+def recovered_records(salvaged: DataFrame) -> DataFrame:
+    """Every record of the damaged files of `parse_and_salvage`, with the ``repair`` made.
+
+    ``cells`` lines up with ``headers``, and ``surplus`` keeps whatever was cut off.
     """
-    quoted_cells = """transform(one.cells, cell -> concat('"', replace(cell, '"', '""'), '"'))"""
-    records = f"""transform(filter(mended, one -> one.repair <> '{FRAGMENT}'),
-                            one -> array_join({quoted_cells}, ';'))"""
-    return _mended_files(files).selectExpr(
-        *files.columns,
-        f"IF(new_headers IS NULL, status, '{OK}') AS status",
-        "coalesce(new_headers, headers) AS headers",
-        f"IF(new_headers IS NULL, records, {records}) AS records",
-    )
+    file = ["batch_id", "feed", "problems"]
+    # A filter would be pushed down and parse each file once more.
+    damaged = salvaged.withColumn("records", F.expr("IF(size(problems) > 0, records, NULL)"))
+    records = mended_cells(damaged, ["file_id", *file, "headers"])
+    cells = f"zip_with(cells, headers, (cell, header) -> {unless_missing('cell')}) AS cells"
+    return records.selectExpr("file_id", "record_no", *file, "repair", "headers", cells, "surplus")
+
+
+def salvaged_records(files: DataFrame) -> DataFrame:
+    """The `recovered_records` of unparsed files."""
+    return recovered_records(parse_and_salvage(files))

@@ -24,7 +24,6 @@ from tripledger.sources.statements import (
     load_feed,
     load_stats,
     read_statement,
-    require_sound_files,
     statement_columns,
 )
 
@@ -54,8 +53,7 @@ def post_statements(
     A damaged file fails the run. With ``strict``, so does an unreadable invoice date or account
     code on a card line. The feed `BASIC_CARD` gives the simpler card journal.
     """
-    require_sound_files(spark, paths)
-    # Staging parses the files once, and fixes the row numbers that all legs go by.
+    # Staging splits the cells once for all legs.
     lines = staged(load_feed(feed, spark, paths))
     if feed is BASIC_CARD:
         postings = card_journal_basic(lines, STATEMENT_ORDER, strict=strict)
@@ -78,8 +76,7 @@ def export_clean_statement(spark: SparkSession, path: str, output: str) -> DataF
 
     Returns the manifest.
     """
-    require_sound_files(spark, [path])
     cleaned = clean_statement(read_statement(spark, path))
     names = statement_columns(cleaned)
-    sheet = Sheet(F.lit(CLEAN_SHEET), F.lit(names), names)
+    sheet = Sheet(F.lit(CLEAN_SHEET), F.lit(names), names, F.lit("Cleaned_Statement"))
     return write_workbooks(cleaned, output, sheet, shard_by=[], order_by=STATEMENT_ORDER.columns)

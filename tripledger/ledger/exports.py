@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.feeds import Feed, by_feed
-from tripledger.functions.aggregates import total
+from tripledger.functions.aggregates import money, total
 from tripledger.functions.text import text_array
 from tripledger.journals.postings import (
     JOURNAL_COLUMNS,
@@ -17,6 +17,7 @@ from tripledger.journals.postings import (
     with_sort_key,
 )
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
+from tripledger.runtime import checkpointed
 from tripledger.sinks.tables import write_table
 from tripledger.sinks.workbooks import SHEET_ENTRIES, Sheet, write_workbooks
 
@@ -31,19 +32,31 @@ def _control_figures(sort_key: list[str]) -> dict[str, Column]:
 
 
 def write_journal_workbooks(
-    journal: DataFrame, feed: Feed, folder: str, order: RowOrder = LINE_ORDER
+    journal: DataFrame,
+    feed: Feed,
+    folder: str,
+    order: RowOrder = LINE_ORDER,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
-    """Write a stored journal, or that of each batch, as a workbook; return the manifest."""
+    """Write a stored journal as a workbook under the feed's usual name; return the manifest.
+
+    Given the ids of its ``batches``, each gets a workbook in a subfolder of its own, even without
+    entries, and those of other batches are left alone.
+    """
     labels = journal_labels(feed, journal)
-    keyed, sort_key = with_sort_key(journal.withColumn("feed", F.lit(feed.name)), order)
-    return write_workbooks(
+    keyed, sort_key = with_sort_key(journal, order)
+    file_stem = F.concat_ws("/", *order.within, F.lit(feed.workbook))
+    manifest = write_workbooks(
         keyed,
         folder,
-        Sheet(F.lit(feed.sheet), F.lit(list(labels.values())), list(labels)),
-        shard_by=["feed", *order.within],
+        Sheet(F.lit(feed.sheet), F.lit(list(labels.values())), list(labels), file_stem),
+        shard_by=order.within,
         order_by=sort_key,
+        shards=batches,
         figures={"total": total("amount")},
+        keep_others=batches is not None,
     )
+    return manifest.withColumn("total", money("total")).selectExpr(f"'{feed.name}' AS feed", "*")
 
 
 def write_monthly_workbooks(
@@ -74,7 +87,9 @@ def write_journal_csv(
 
     Returns the rows as they read back, under the journal's column names.
     """
-    written = write_table(labelled(order_journal(journal, order), feed), folder, "csv")
+    # Sorting by ranges reads its input twice, first to sample it.
+    ordered = order_journal(checkpointed(journal), order)
+    written = write_table(labelled(ordered, feed), folder, "csv")
     return written.withColumnsRenamed({label: name for name, label in journal_labels(feed).items()})
 
 

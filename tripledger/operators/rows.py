@@ -38,7 +38,8 @@ def join_with_nulls(
 ) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left table's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    equal = [f"{key} <=> {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(equal or ["true"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripledger import filesystem
 from tripledger.functions.text import quoted
 
 # Exports are UTF-8 with a header. An empty cell is null, and "" is the empty text.
@@ -27,14 +28,24 @@ def write_table(
 ) -> DataFrame:
     """Write ``rows`` to a new folder and return the table as it reads back.
 
-    Sorted rows keep their order across files taken by name, up to 100,000 files. An existing
-    ``path`` is an error; use a `Store` for tables that are written more than once.
+    Sorted rows keep their order across CSV files taken by name. An existing ``path`` is an error;
+    use a `Store` for tables that are written more than once.
     """
     options = _CSV_DIALECT if file_format == "csv" else {}
     rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(path)
+    if file_format == "csv":
+        make_names_sortable(rows.sparkSession, path)
     return read_table(rows.sparkSession, [path], rows.schema, file_format)
 
 
+def make_names_sortable(spark: SparkSession, folder: str) -> None:
+    """Rename the files just written whose number outgrew five digits, to follow the rest."""
+    for file in filesystem.expand(spark, f"{folder}/part-{'[0-9]' * 6}*"):
+        parent, _, name = file.rpartition("/")
+        _, number, rest = name.split("-", 2)
+        filesystem.rename(spark, file, f"{parent}/part-x{int(number):010d}-{rest}")
+
+
 def read_table(
     spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:

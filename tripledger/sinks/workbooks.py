@@ -3,10 +3,15 @@
 Spark splits the rows into workbooks, sorts them and renders their cells. A task only streams the
 rendered rows into a zip file. A shard beyond the row limit of a sheet is spread over several
 workbooks, and so over several tasks.
+
+A workbook's path follows from its shard, so exporting into a folder again replaces it. Every export
+first notes its paths in the subfolder ``_exports``. A later one can therefore tell the workbooks it
+has superseded, even those of a stopped run, from files that someone else has put there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +22,10 @@ from pyspark.sql.types import StructType
 
 from tripledger import filesystem
 from tripledger.functions.spreadsheet import row_size_limit, row_xml
-from tripledger.functions.text import quoted
 from tripledger.operators.positions import number_rows
 from tripledger.operators.rows import join_with_nulls, stack
-from tripledger.runtime import checkpointed
 from tripledger.sinks import xlsx
+from tripledger.sinks.tables import write_table
 
 # A sheet has 1,048,576 rows, one of which is the header.
 SHEET_ENTRIES = 1_048_575
@@ -29,6 +33,8 @@ SHEET_ENTRIES = 1_048_575
 # Older spreadsheet programs cannot open ZIP64, so only sheets that might exceed this size use it.
 _ZIP64_BYTES = 2_000_000_000
 
+_EXPORTS = "_exports"
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -38,11 +44,14 @@ class Sheet:
         name: the sheet's name, as an expression over the columns of its shard.
         labels: the header row as an array of texts, likewise.
         columns: the columns to export; see `row_xml`.
+        file_stem: the workbook's path in the folder without ``.xlsx``, likewise; by default the
+            values of the shard. Further workbooks of a shard get ``~2`` and so on.
     """
 
     name: Column
     labels: Column
     columns: Sequence[str]
+    file_stem: Column | None = None
 
 
 def write_workbooks(
@@ -55,62 +64,94 @@ def write_workbooks(
     shards: DataFrame | None = None,
     figures: Mapping[str, Column] | None = None,
     max_entries: int = SHEET_ENTRIES,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Write the rows as workbooks and return the manifest.
 
-    The workbooks go to a subfolder that is named after their content. A retry or rerun therefore
-    writes the same files again, while changed rows give a new subfolder. Either way that subfolder
-    holds exactly the workbooks of the manifest.
-
     Args:
         rows: what to export. They are read more than once, so pass a stored table.
         folder: a folder that all executors can reach.
         sheet: the content of each workbook.
-        shard_by: the columns whose values tell workbooks apart and make up their file names.
+        shard_by: the columns whose values tell workbooks apart.
         order_by: the order of rows within a shard.
-        shards: one row per shard with further columns for the sheet's name and labels.
+        shards: one row per shard with any further columns that ``sheet`` needs. A shard without
+            rows gets just the header, and null ``figures``.
         figures: further aggregates to report per workbook.
         max_entries: the most rows in one workbook.
+        keep_others: add to the earlier exports in ``folder``, instead of superseding them.
 
     Returns:
         One row per workbook: ``shard_by``, ``book_no``, ``sheet``, ``entries``, ``figures`` and
         ``path``.
     """
-    figures = figures or {}
+    spark, figures = rows.sparkSession, figures or {}
     book_key = [*shard_by, "book_no"]
     exported = StructType([rows.schema[name] for name in sheet.columns])
-    aggregates = [
-        F.count("*").alias("entries"),
-        F.sum(row_size_limit(exported)).alias("most_bytes"),
-        F.bit_xor(F.xxhash64(*map(quoted, [*sheet.columns, *order_by]))).alias("checksum"),
-        *[figure.alias(name) for name, figure in figures.items()],
-    ]
+    supersedes = not keep_others and filesystem.exists(spark, f"{folder}/{_EXPORTS}")
+
+    def totals(booked: DataFrame) -> DataFrame:
+        return booked.groupBy(*book_key).agg(
+            F.count("*").alias("entries"),
+            F.sum(row_size_limit(exported)).alias("most_bytes"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
+
+    def noted(books: DataFrame) -> DataFrame:
+        file = F.expr("file_stem || IF(book_no = 1, '', '~' || book_no) || '.xlsx'")
+        return write_table(books.withColumn("file", file), f"{folder}/{_EXPORTS}/{uuid.uuid4()}")
 
     booked = rows.withColumn("book_no", F.lit(1))
-    books = checkpointed(booked.groupBy(*book_key).agg(*aggregates))
-    if books.where(f"entries > {max_entries}").count():
-        booked = number_rows(rows, shard_by, order_by, "_entry").withColumn(
+    books = noted(_described(totals(booked), sheet, shard_by, shards))
+    overfull = books.where(f"entries > {max_entries}").drop("book_no", "entries", "most_bytes")
+    if not overfull.isEmpty():
+        # Only the rows of these shards need a place in their order to find their workbook.
+        theirs = join_with_nulls(rows, overfull, shard_by, "left_semi")
+        numbered = number_rows(theirs, shard_by, order_by, "_entry").withColumn(
             "book_no", F.expr(f"CAST((_entry - 1) DIV {max_entries} + 1 AS int)")
         )
-        books = checkpointed(booked.groupBy(*book_key).agg(*aggregates))
-    if shards is not None:
-        books = checkpointed(join_with_nulls(books, shards, shard_by))
-    books = _named(books.withColumns({"sheet": sheet.name, "labels": sheet.labels}), book_key)
+        split = join_with_nulls(totals(numbered), overfull.drop(*figures), shard_by)
+        booked = stack([join_with_nulls(booked, overfull, shard_by, "left_anti"), numbered])
+        books = noted(books.where(f"entries <= {max_entries}").unionByName(split))
 
-    write = partial(xlsx.write_partition, filesystem.qualified(rows.sparkSession, folder))
+    write = partial(xlsx.write_partition, filesystem.qualified(spark, folder))
     rendered = _rendered(books, booked, exported, book_key, order_by)
     rendered.mapInArrow(write, "file string").write.save(format="noop", mode="append")
-    path = F.concat(F.lit(f"{folder}/"), "file").alias("path")
-    return books.select(*book_key, "sheet", "entries", *figures, path)
+    manifest = books.select(*book_key, "sheet", "entries", *figures, _path(folder))
+    if supersedes:
+        empty_superseded(folder, manifest)
+    return manifest
+
 
+def superseded_workbooks(folder: str, manifest: DataFrame) -> DataFrame:
+    """The ``file`` and ``path`` of each workbook once exported that isn't in the ``manifest``."""
+    reader = manifest.sparkSession.read.schema("file string").option("recursiveFileLookup", True)
+    exported = reader.parquet(f"{folder}/{_EXPORTS}/*").select("file", _path(folder))
+    return exported.join(manifest, "path", "left_anti").distinct()
 
-def _named(books: DataFrame, book_key: Sequence[str]) -> DataFrame:
-    """Add each workbook's ``file``, in a subfolder named after the content of all of them."""
-    digest = F.xxhash64(*book_key, "sheet", "labels", "entries", "checksum")
-    edition = books.select(F.hex(F.bit_xor(digest))).first()[0]
+
+def empty_superseded(folder: str, manifest: DataFrame) -> None:
+    """Rewrite the `superseded_workbooks` without rows, so that importing them posts nothing."""
+    write = partial(xlsx.empty_partition, filesystem.qualified(manifest.sparkSession, folder))
+    emptied = superseded_workbooks(folder, manifest).mapInArrow(write, "file string")
+    emptied.write.save(format="noop", mode="append")
+
+
+def _path(folder: str) -> Column:
+    return F.concat(F.lit(f"{folder}/"), "file").alias("path")
+
+
+def _described(
+    books: DataFrame, sheet: Sheet, shard_by: Sequence[str], shards: DataFrame | None
+) -> DataFrame:
+    """Add the shards without rows, and what ``sheet`` says about each."""
+    if shards is not None:
+        books = join_with_nulls(shards, books, shard_by, "left")
+        books = books.fillna({"book_no": 1, "entries": 0, "most_bytes": 0})
     # Encoded values contain neither tildes nor brackets, so different shards get different names.
-    parts = ", ".join(f"coalesce(url_encode(string({name})), '(none)')" for name in book_key)
-    return books.withColumn("file", F.expr(f"'{edition}/' || concat_ws('~', {parts}) || '.xlsx'"))
+    values = [F.expr(f"coalesce(url_encode(string({name})), '(none)')") for name in shard_by]
+    by_values = F.concat_ws("~", *values) if values else F.lit("Workbook")
+    file_stem = by_values if sheet.file_stem is None else sheet.file_stem
+    return books.withColumns({"sheet": sheet.name, "labels": sheet.labels, "file_stem": file_stem})
 
 
 def _rendered(

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 from tripledger.task_files import create_whole, open_location, ship_by_value
 
+SUPERSEDED_SHEET = "Superseded"
+
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -104,4 +106,16 @@ def write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"file": [book["file"]]})
 
 
+def empty_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each existing ``file`` below ``folder`` one sheet without rows, `SUPERSEDED_SHEET`."""
+    system, root = open_location(folder)
+    for batch in batches:
+        paths = [f"{root}/{file}" for file in batch["file"].to_pylist()]
+        for entry in system.get_file_info(paths):
+            if entry.is_file:
+                with create_whole(system, entry.path, f"{root}/_drafts") as stream:
+                    write_workbook(stream, SUPERSEDED_SHEET, [], zip64=False)
+        yield batch.select(["file"])
+
+
 ship_by_value(__name__)

@@ -1,8 +1,12 @@
 """The inbox: a folder tree of uploaded statement files.
 
 Its layout is ``feed=<feed>/batch=<batch id>/<file id>_<file name>``, with feed and file name
-percent-encoded. File ids give the order of a batch's files. Names that start with ``.`` or ``_``
-are ignored, so an upload can be written under such a name and then renamed.
+percent-encoded. File ids give the order of a batch's files. A file whose name is too long for that
+is called by its id alone, and ``_<file id>.name`` beside it holds the name. Other names that start
+with ``.`` or ``_`` are ignored, so an upload can be written under such a name and then renamed.
+
+A feed's batches may lie in subfolders ``group=<any text>``, one per day for example. Groups are
+listed in parallel, so a large feed should use them.
 
 The executors list and read the tree. Spark's ``binaryFile`` source would hold the whole listing in
 one process, and it skips files without bytes, which must fail their batch.
@@ -25,8 +29,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger import filesystem
 from tripledger.runtime import checkpointed
+from tripledger.sources.records import FAULT
 from tripledger.task_files import create_whole, open_location, ship_by_value
 
+# The faults of an inbox entry: it doesn't follow the layout, or shares its id within its batch.
+STRAY_FILE = "stray_file"
+REPEATED_ID = "repeated_id"
+
 # How much one task reads, and what opening a file costs in the same unit.
 _BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
@@ -35,11 +44,14 @@ _OPEN_COST_BYTES = 16 << 10
 _BYTES_PER_BATCH = 8 << 20
 _NAMES_PER_BATCH = 10_000
 
-# File systems limit a name to 255 bytes; the id in front needs some of them.
-_NAME_LIMIT = 200
+# The bytes that file systems allow in a name.
+_NAME_LIMIT = 255
+
+# Delivered batches are dealt into this many groups.
+_GROUPS = 4096
 
-_BATCH_NAME = re.compile(r"batch=(-?\d+)")
-_FILE_NAME = re.compile(r"(-?\d+)_(.*)", re.DOTALL)
+_BATCH_NAME = re.compile(r"batch=(-?[0-9]+)")
+_FILE_NAME = re.compile(r"(-?[0-9]+)(?:_.*)?", re.DOTALL)
 
 _IDENTITY = [
     ("file_id", pa.int64()),
@@ -48,7 +60,7 @@ _IDENTITY = [
     ("file_name", pa.string()),
 ]
 _LISTING = pa.schema([*_IDENTITY, ("path", pa.string()), ("size", pa.int64())])
-_FILES = pa.schema([*_IDENTITY, ("file_bytes", pa.binary())])
+_FILES = pa.schema([*_IDENTITY, ("file_bytes", pa.binary()), (FAULT, pa.string())])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,7 +71,9 @@ def read_inbox(
     feeds: Sequence[str] | None = None,
     skip: DataFrame | None = None,
 ) -> DataFrame:
-    """The files now in the inbox: ``file_id, batch_id, feed, file_name, file_bytes``.
+    """The files now in the inbox: ``file_id, batch_id, feed, file_name, file_bytes, fault``.
+
+    An entry with a ``fault`` is left unread, and has null for the ids that its place doesn't give.
 
     Args:
         spark: the session.
@@ -67,103 +81,147 @@ def read_inbox(
         feeds: read only these feeds.
         skip: leave out, unread, the files that agree with one of these rows in all its columns.
     """
+    return _read(*_list(spark, inbox, feeds, skip))
+
+
+def read_inbox_in_portions(
+    spark: SparkSession,
+    inbox: str,
+    portion_bytes: int,
+    feeds: Sequence[str] | None = None,
+    skip: DataFrame | None = None,
+) -> Iterator[DataFrame]:
+    """`read_inbox` in one or more portions of about ``portion_bytes``, each of whole batches."""
+    inbox, listing, size = _list(spark, inbox, feeds, skip)
+    count = max(math.ceil(size / portion_bytes), 1)
+    for number in range(count):
+        portion = listing.where(f"pmod(xxhash64(batch_id), {count}) = {number}")
+        yield _read(inbox, portion, size // count)
+
+
+def deliver_files(files: DataFrame, inbox: str) -> str:
+    """Put archived files into the inbox, bytes unchanged, and return the inbox's full path."""
+    inbox = filesystem.qualified(files.sparkSession, inbox)
+    filesystem.make_folder(files.sparkSession, inbox)
+    group = f"pmod(xxhash64(batch_id), {_GROUPS}) AS group"
+    (
+        files.selectExpr(*dict(_IDENTITY), "file_bytes", group)
+        .mapInArrow(partial(_write_files, inbox), "file_id bigint")
+        .write.save(format="noop", mode="append")
+    )
+    return inbox
+
+
+def _list(
+    spark: SparkSession, inbox: str, feeds: Sequence[str] | None, skip: DataFrame | None
+) -> tuple[str, DataFrame, int]:
+    """The inbox's full path, its entries, and the cost in bytes of reading them."""
     inbox = filesystem.qualified(spark, inbox)
     feed_folders = [
         name
         for name in filesystem.list_names(spark, inbox)
         if name.startswith("feed=") and (feeds is None or _feed_of(name) in feeds)
     ]
-    cores = spark.sparkContext.defaultParallelism
     # Spark assumes no size for a table made from a list. Were it to go by these few rows, it would
     # take everything read from them for small enough to broadcast.
     listing = (
         spark.createDataFrame([(name,) for name in feed_folders], "path string")
-        .mapInArrow(partial(_list_batches, inbox), "path string")
-        .repartition(cores, "path")
+        .mapInArrow(partial(_list_feeds, inbox), "path string")
+        .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(partial(_list_files, inbox), from_arrow_schema(_LISTING))
     )
     if skip is not None:
         listing = listing.join(skip, skip.columns, "left_anti")
     # Every later step, and every retry of one, must see the same files.
     listing = checkpointed(listing)
-    tasks = max(cores, math.ceil(_checked_size(listing) / _BYTES_PER_TASK))
-    return listing.repartition(tasks, "path").mapInArrow(
-        partial(_read_files, inbox), from_arrow_schema(_FILES)
+    (size,) = listing.selectExpr(f"sum(coalesce(size, 0) + {_OPEN_COST_BYTES})").first()
+    return inbox, listing, size or 0
+
+
+def _read(inbox: str, listing: DataFrame, size: int) -> DataFrame:
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    identity = ("feed", "batch_id", "file_id")
+    fault = f"""CASE WHEN file_id IS NULL THEN '{STRAY_FILE}'
+        WHEN count(*) OVER (PARTITION BY {", ".join(identity)}) > 1 THEN '{REPEATED_ID}' END"""
+    return (
+        listing.repartition(max(cores, math.ceil(size / _BYTES_PER_TASK)), *identity)
+        .withColumn(FAULT, F.expr(fault))
+        .mapInArrow(partial(_read_files, inbox), from_arrow_schema(_FILES))
     )
 
 
-def _checked_size(listing: DataFrame) -> int:
-    """The cost in bytes of reading the listed files, none of which may share its id in a batch."""
-    size, clash = (
-        listing.groupBy("feed", "batch_id", "file_id")
-        .agg(F.expr("sum(size) AS size"), F.expr("count(*) AS files"))
-        .selectExpr(f"sum(size + {_OPEN_COST_BYTES})", "min(IF(files > 1, batch_id, NULL))")
-        .first()
-    )
-    if clash is not None:
-        raise ValueError(f"Several files of batch {clash} have the same id.")
-    return size or 0
+def _feed_of(folder_name: str) -> str:
+    return unquote(folder_name.removeprefix("feed="))
 
 
-def deliver_files(files: DataFrame, inbox: str) -> str:
-    """Put archived files into the inbox, bytes unchanged, and return the inbox's full path."""
-    inbox = filesystem.qualified(files.sparkSession, inbox)
-    filesystem.make_folder(files.sparkSession, inbox)
-    (
-        files.select(*_FILES.names)
-        .mapInArrow(partial(_write_files, inbox), "file_id bigint")
-        .write.save(format="noop", mode="append")
-    )
-    return inbox
+def _id_in(name: str, pattern: re.Pattern) -> int | None:
+    found = pattern.fullmatch(name)
+    return int(found[1]) if found and -(2**63) <= int(found[1]) < 2**63 else None
 
 
-def _feed_of(folder_name: str) -> str:
-    return unquote(folder_name.removeprefix("feed="))
+def _paths(batches: Batches) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
 
 
-def _entries(inbox: str, batches: Batches) -> Iterator[tuple[str, fs.FileInfo]]:
-    """What lies in each of the folders named by ``path``: (folder, entry)."""
-    system, root = open_location(inbox)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
-            if not entry.base_name.startswith((".", "_")):
-                yield folder, entry
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    entries = system.get_file_info(fs.FileSelector(folder))
+    return (entry for entry in entries if not entry.base_name.startswith((".", "_")))
 
 
-def _list_batches(inbox: str, batches: Batches) -> Batches:
-    for found in batched(_entries(inbox, batches), _NAMES_PER_BATCH):
-        yield pa.record_batch({"path": [f"{folder}/{entry.base_name}" for folder, entry in found]})
+def _list_feeds(inbox: str, batches: Batches) -> Batches:
+    system, root = open_location(inbox)
+    for folder in _paths(batches):
+        for found in batched(_entries(system, f"{root}/{folder}"), _NAMES_PER_BATCH):
+            yield pa.record_batch({"path": [f"{folder}/{entry.base_name}" for entry in found]})
 
 
 def _list_files(inbox: str, batches: Batches) -> Batches:
-    for found in batched(_entries(inbox, batches), _NAMES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist([_describe(*file) for file in found], _LISTING)
+    system, root = open_location(inbox)
+
+    def walk(path: str, entry: fs.FileInfo, batch_id: int | None = None) -> Iterator[dict]:
+        own_id = _id_in(entry.base_name, _BATCH_NAME)
+        holds_uploads = own_id is not None or entry.base_name.startswith("group=")
+        if batch_id is None and holds_uploads and not entry.is_file:
+            for inner in _entries(system, f"{root}/{path}"):
+                yield from walk(f"{path}/{inner.base_name}", inner, own_id)
+        else:
+            yield _describe(path, entry, batch_id)
 
+    tops = ((path, system.get_file_info(f"{root}/{path}")) for path in _paths(batches))
+    for found in batched((file for top in tops for file in walk(*top)), _NAMES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(found), _LISTING)
 
-def _describe(folder: str, entry: fs.FileInfo) -> dict[str, object]:
-    feed_name, batch_name = folder.split("/")
-    path = f"{folder}/{entry.base_name}"
-    batch = _BATCH_NAME.fullmatch(batch_name)
-    file = _FILE_NAME.fullmatch(entry.base_name)
-    if not (batch and file and entry.is_file):
-        raise ValueError(f"{path} is not laid out as feed=<feed>/batch=<id>/<file id>_<name>")
+
+def _describe(path: str, entry: fs.FileInfo, batch_id: int | None) -> dict[str, object]:
+    name = entry.base_name
+    file_id = _id_in(name, _FILE_NAME) if entry.is_file and batch_id is not None else None
     return {
-        "file_id": int(file[1]),
-        "batch_id": int(batch[1]),
-        "feed": _feed_of(feed_name),
-        "file_name": unquote(file[2]),
+        "file_id": file_id,
+        "batch_id": batch_id,
+        "feed": _feed_of(path.partition("/")[0]),
+        "file_name": name if file_id is None else unquote(name.partition("_")[2]),
         "path": path,
         "size": entry.size,
     }
 
 
+def _load(system: fs.FileSystem, path: str) -> dict[str, object]:
+    """A file's bytes, and its name if that is kept beside it."""
+    with system.open_input_file(path) as stream:
+        loaded = {"file_bytes": stream.read()}
+    folder, _, name = path.rpartition("/")
+    if "_" not in name and system.get_file_info(f"{folder}/_{name}.name").is_file:
+        with system.open_input_file(f"{folder}/_{name}.name") as stream:
+            loaded["file_name"] = stream.read().decode()
+    return loaded
+
+
 def _read_files(inbox: str, batches: Batches) -> Batches:
     system, root = open_location(inbox)
     pending, pending_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
-        with system.open_input_file(f"{root}/{file['path']}") as stream:
-            pending.append({**file, "file_bytes": stream.read()})
-        pending_bytes += file["size"]
+        pending.append(file if file[FAULT] else file | _load(system, f"{root}/{file['path']}"))
+        pending_bytes += file["size"] or 0
         if pending_bytes >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending, _FILES)
             pending, pending_bytes = [], 0
@@ -174,12 +232,20 @@ def _write_files(inbox: str, batches: Batches) -> Batches:
     system, root = open_location(inbox)
     drafts = f"{root}/_drafts"
     system.create_dir(drafts)
+
+    def write(path: str, content: bytes) -> None:
+        with create_whole(system, path, drafts) as stream:
+            stream.write(content)
+
     for batch in batches:
         for file in batch.to_pylist():
-            folder = f"{root}/feed={quote(file['feed'], safe='')}/batch={file['batch_id']}"
-            name = quote(file["file_name"], safe="")[:_NAME_LIMIT]
-            with create_whole(system, f"{folder}/{file['file_id']}_{name}", drafts) as stream:
-                stream.write(file["file_bytes"])
+            feed = quote(file["feed"], safe="")
+            folder = f"{root}/feed={feed}/group={file['group']}/batch={file['batch_id']}"
+            name = f"{file['file_id']}_{quote(file['file_name'], safe='')}"
+            if len(name) > _NAME_LIMIT:
+                name = str(file["file_id"])
+                write(f"{folder}/_{name}.name", file["file_name"].encode())
+            write(f"{folder}/{name}", file["file_bytes"])
         yield batch.select(["file_id"])
 
 
