@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,8 @@ from tests import making
 from tests.comparing import assert_matches_sql
 from tests.stopping import stop_after_commit, stop_before_commit
 from tripledger.feeds import CARD, FEEDS, HOTEL_EXPENSE
-from tripledger.ledger.incremental import stored_journal
+from tripledger.journals.postings import union_legs
+from tripledger.ledger.incremental import post_increment, stored_journal
 from tripledger.operators.rows import id_ranges
 from tripledger.plans import streams_sql
 from tripledger.sinks.store import Store
@@ -54,13 +57,48 @@ def test_hotel_totals_go_by_line_order_not_arrival(halves, awkward_dir, tmp_path
     job = partial(journals.post_hotel_stream, feed=HOTEL_EXPENSE)
     store = run_with_stops(job, [halves("hotel_expense_lines")[::-1]], str(tmp_path))
     expected = only("hotel_expense", streams_sql.STREAM_HOTEL_JOURNALS)
-    assert_matches_sql(stored_journal(store), expected, awkward_dir)
+    stored = union_legs(store.read("totals"), store.read("details"))
+    assert_matches_sql(stored, expected, awkward_dir)
 
 
 def test_a_late_first_line_corrects_the_card_payable(halves, awkward_dir, tmp_path):
     store = run_with_stops(journals.total_card_stream, [halves("card_lines")[::-1]], str(tmp_path))
-    invoices = store.read("invoices").drop("gross")
-    assert_matches_sql(invoices, streams_sql.STREAM_CARD_PAYABLES, awkward_dir)
+    assert_matches_sql(store.read("invoices"), streams_sql.STREAM_CARD_PAYABLES, awkward_dir)
+
+
+def standing_invoice(spark, portion: int):
+    """Ten new items of an invoice that goes on for ever, and once more its very first item."""
+    items = [0, *range(100 * portion + 1, 100 * portion + 11)]
+    rows = [
+        {"line_id": 20 * portion + at, "invoice_no": "S", "item_no": str(no), "gross_amount": "1"}
+        for at, no in enumerate(items)
+    ]
+    return making.lines(spark, CARD, *rows)
+
+
+def test_a_card_portion_reads_no_stored_table_and_updates_no_more_state_than_the_last(
+    spark, tmp_path
+):
+    arrivals, updated = str(tmp_path / "arrivals"), []
+    (tmp_path / "arrivals").mkdir()
+    lines = spark.readStream.schema(standing_invoice(spark, 0).schema).parquet(arrivals)
+    query = start_stream(spark, journals.total_card_stream(lines, f"{tmp_path}/out"))
+    with patch.object(Store, "read", side_effect=AssertionError), ExitStack() as stack:
+        stack.callback(query.stop)
+        for portion in range(6):
+            standing_invoice(spark, portion).coalesce(1).write.parquet(arrivals, mode="append")
+            query.processAllAvailable()
+            updated.append(sum(step.numRowsUpdated for step in query.lastProgress.stateOperators))
+    assert updated == [2] * 6
+    assert Store(spark, f"{tmp_path}/out").read("invoices").collect() == [("S", 66, 61, -61, 0)]
+
+
+def test_a_card_increment_reads_no_stored_table(spark, tmp_path):
+    with patch.object(Store, "read", side_effect=AssertionError):
+        for portion in range(3):
+            post_increment(standing_invoice(spark, portion), Store(spark, str(tmp_path)))
+    payable = stored_journal(Store(spark, str(tmp_path))).where("leg = 'payable'")
+    assert [posting.amount for posting in payable.collect()] == [-31]
 
 
 def test_late_lines_update_rolling_periods(halves, awkward_dir, tmp_path):

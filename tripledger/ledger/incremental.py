@@ -1,70 +1,97 @@
 """A stored card journal that grows with each delivery of lines.
 
-Earlier lines are never read again. The store remembers what later ones need instead: the items
-already counted, each invoice's unrounded totals, the carried activity and the last line posted.
+Earlier lines are never read again, and an increment does not scan what was kept of them either. Its
+details need only the carried activity. Its items go through a stream whose keyed state knows the
+items already counted and each invoice's unrounded totals.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripledger import filesystem
 from tripledger.journals.activity import last_mode
 from tripledger.journals.card import add_up_items, card_detail, card_items, post_card_invoices
 from tripledger.journals.postings import union_legs
-from tripledger.operators.rows import lookup, stack
-from tripledger.runtime import checkpointed, staged, together
+from tripledger.operators.rows import stack
+from tripledger.runtime import together
 from tripledger.sinks.store import Store
+from tripledger.streaming.portions import into_store, start_stream
+
+_ITEM = ["invoice_key", "item_no"]
+# What an item adds to its invoice only in the increment that has its first line.
+_ONCE_PER_ITEM = ["item_count", "gross", "payable_date", "payable_date_at"]
 
 
 def post_increment(lines: DataFrame, store: Store) -> None:
-    """Post the card lines that follow those in ``store``, in one commit.
+    """Post the card lines that follow those in ``store``; lines posted before change nothing.
 
-    Deliveries must come in the order of ``line_id``. Lines up to the last one posted are taken to
-    be a repeated delivery and change nothing.
+    Details and totals are committed one after the other, but `stored_journal` shows neither until
+    it can show both. After a stop, the next call completes the increment.
+
+    Raises:
+        ValueError: if a line that was never posted comes before the last one that was.
     """
-    if store.notes.get("last_line_id") is not None:
-        lines = lines.where(F.col("line_id") > store.notes["last_line_id"])
+    item_schema = card_items(lines).schema
+    _update_totals(store, item_schema)
+    if (last := store.notes.get("last_line_id")) is not None:
+        _require_posted(lines.where(F.col("line_id") <= last), store)
+        lines = lines.where(F.col("line_id") > last)
+
+    increment = uuid.uuid4().hex
     details = card_detail(lines, carried=store.notes.get("activity"))
     progress = lines.agg(F.max("line_id").alias("last_line_id"), last_mode().alias("activity"))
     reached, *_ = together(
         store.spark,
         progress.first,
         lambda: store.append("details", details),
-        lambda: _update_invoices(lines, store),
-    )
-    store.commit(**{name: value for name, value in reached.asDict().items() if value is not None})
-
-
-def _update_invoices(lines: DataFrame, store: Store) -> None:
-    items, earlier_totals = card_items(lines), []
-    if "invoices" in store:
-        # Stored rows are narrowed to the invoices that go on, so history is scanned but not moved.
-        touched = staged(lines.selectExpr("invoice_no AS invoice_key").distinct())
-        counted = lookup(store.read("items"), touched, ["invoice_key"], "left_semi")
-        items = _without_counted_gross(items, counted)
-        earlier_totals = [store.read("invoices").join(touched, "invoice_key", "left_semi")]
-    items = checkpointed(items)
-    invoices = add_up_items(stack([items.drop("item_no"), *earlier_totals]))
-    new_items = items.where("item_count > 0").select("invoice_key", "item_no")
-    together(
-        store.spark,
-        lambda: store.append("items", new_items),
-        lambda: store.upsert("invoices", invoices, ["invoice_key"]),
-        lambda: store.upsert("totals", post_card_invoices(invoices), ["invoice_key", "leg"]),
+        lambda: card_items(lines).write.parquet(f"{store.folder}/waiting/{increment}"),
     )
+    notes = {name: value for name, value in reached.asDict().items() if value is not None}
+    store.commit(increment=increment, **notes)
+    _update_totals(store, item_schema)
+
 
+def stored_journal(store: Store) -> DataFrame:
+    """The card journal of all increments that are completely posted."""
+    totals = _totals_store(store)
+    is_totalled = F.col("line_id") <= F.lit(totals.notes.get("last_line_id"))
+    return union_legs(totals.read("totals"), store.read("details").where(is_totalled))
 
-def _without_counted_gross(items: DataFrame, counted: DataFrame) -> DataFrame:
-    """Make the items that were ``counted`` in an earlier delivery add nothing to the payable."""
-    same_item = F.expr("invoice_key = counted_in AND item_no <=> counted_no")
-    marked = items.join(counted.toDF("counted_in", "counted_no"), same_item, "left")
-    first_line_values = ("item_count", "gross", "payable_date_at")
-    return marked.withColumns(
-        {name: F.expr(f"IF(counted_in IS NULL, {name}, NULL)") for name in first_line_values}
-    ).select(*items.columns)
 
+def _totals_store(store: Store) -> Store:
+    return Store(store.spark, f"{store.folder}/totals")
 
-def stored_journal(store: Store) -> DataFrame:
-    """The card journal of all lines posted so far."""
-    return union_legs(store.read("totals"), store.read("details"))
+
+def _require_posted(lines: DataFrame, store: Store) -> None:
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if first is None:
+        return
+    posted = store.read("details").where(F.col("line_id").between(first, last))
+    (missed,) = lines.join(posted, "line_id", "left_anti").agg(F.min("line_id")).first()
+    if missed is not None:
+        raise ValueError(f"Line {missed} arrived after line {store.notes['last_line_id']}.")
+
+
+def _update_totals(store: Store, item_schema: StructType) -> None:
+    """Add the items of the last committed increment to the totals, unless that has been done."""
+    spark, totals, increment = store.spark, _totals_store(store), store.notes.get("increment")
+    if totals.notes.get("increment") == increment:
+        return
+    waiting, arrived = f"{store.folder}/waiting/{increment}", f"{store.folder}/arrived"
+    if filesystem.exists(spark, waiting):
+        filesystem.rename(spark, waiting, f"{arrived}/{increment}")
+
+    def write(postings: DataFrame, target: Store) -> None:
+        target.upsert("totals", postings, ["invoice_key", "leg"])
+        target.notes.update(store.notes)
+
+    items = spark.readStream.schema(item_schema).parquet(f"{arrived}/*")
+    new_items = items.select(*_ITEM, *_ONCE_PER_ITEM).dropDuplicates(_ITEM)
+    postings = post_card_invoices(add_up_items(stack([items.drop(*_ONCE_PER_ITEM), new_items])))
+    writer = into_store(postings, totals.folder, write, "update")
+    start_stream(spark, writer.trigger(availableNow=True)).awaitTermination()

@@ -65,7 +65,7 @@ def stream_card_payables(
     output = output or run_folder(spark, "stream_card_payables")
     lines = _portions(spark, data_dir, CARD, ["invoice_no", "item_no", "gross_amount", "tax_sc"])
     backfill(partial(journals.total_card_stream, folder=output), [lines], f"{output}/deliveries")
-    return Store(spark, output).read("invoices").drop("gross")
+    return Store(spark, output).read("invoices")
 
 
 def stream_card_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

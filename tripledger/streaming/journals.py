@@ -1,6 +1,7 @@
 """Posting lines as they arrive. Each function returns a writer into the store in ``folder``.
 
-No line is ever dropped for being late, so there are no watermarks and state does not expire.
+No line is ever dropped for being late, so there are no watermarks and state does not expire. Start
+the writers with `start_stream`.
 """
 
 from __future__ import annotations
@@ -10,19 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripledger.feeds import CARD, Feed
-from tripledger.functions.aggregates import money, total
+from tripledger.functions.aggregates import total
 from tripledger.journals.activity import last_mode
 from tripledger.journals.card import card_detail, payable_amount
 from tripledger.journals.combined import ledger
 from tripledger.journals.postings import DETAIL
 from tripledger.operators.ordering import LINE_ORDER, MAX, with_preceding
-from tripledger.operators.rows import join_with_nulls, stack
-from tripledger.runtime import cached, checkpointed, together
+from tripledger.operators.rows import stack
+from tripledger.runtime import cached, together
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import typed_lines
-from tripledger.streaming.portions import into_store
-
-_ITEM = ["invoice_key", "item_no"]
+from tripledger.streaming.items import item_changes
+from tripledger.streaming.portions import into_store, upsert_into_store
 
 
 def post_hotel_stream(lines: DataFrame, feed: Feed, folder: str) -> DataStreamWriter:
@@ -45,50 +45,21 @@ def post_hotel_stream(lines: DataFrame, feed: Feed, folder: str) -> DataStreamWr
 def total_card_stream(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the payable and VAT of each card invoice in ``invoices``; lines come in any order.
 
-    Each portion adds only its difference to an invoice. If an item's first line arrives late, that
-    difference swaps the gross counted so far for the right one.
+    Items and totals are keyed state, so a portion reads nothing of the invoices that it lacks.
     """
-
-    def write(portion: DataFrame, store: Store) -> None:
-        items = checkpointed(_item_changes(portion, store))
-        parts = items.selectExpr("invoice_key", "lines", "item_count", "added AS gross", "tax")
-        if "invoices" in store:
-            touched = portion.select("invoice_key").distinct()
-            parts = stack([parts, store.read("invoices").join(touched, "invoice_key", "left_semi")])
-        invoices = parts.groupBy("invoice_key").agg(
-            F.expr("sum(lines) AS lines"),
+    fields = ("invoice_key", "item_no", "line_id", "gross", "vat")
+    typed = typed_lines({CARD: lines}, *fields).where("invoice_key IS NOT NULL")
+    invoices = (
+        stack([typed.select("invoice_key", "line_id", "vat"), item_changes(typed)])
+        .groupBy("invoice_key")
+        .agg(
+            F.expr("count(line_id) AS lines"),
             F.expr("sum(item_count) AS item_count"),
             payable_amount(total("gross")).alias("payable"),
-            total("tax").alias("tax"),
-            total("gross").alias("gross"),
+            total("vat").alias("tax"),
         )
-        together(
-            store.spark,
-            lambda: store.append("items", items.select(*_ITEM, "line_id", "gross")),
-            lambda: store.upsert("invoices", invoices, ["invoice_key"]),
-        )
-
-    typed = typed_lines({CARD: lines}, *_ITEM, "line_id", "gross", "vat")
-    return into_store(typed.where("invoice_key IS NOT NULL"), folder, write)
-
-
-def _item_changes(portion: DataFrame, store: Store) -> DataFrame:
-    """Per item in the portion: its first line so far, and what the portion adds to its invoice."""
-    lines = portion.selectExpr("*", "true AS fresh")
-    if "items" in store:
-        touched = portion.select(*_ITEM).distinct()
-        earlier = join_with_nulls(store.read("items"), touched, _ITEM, "left_semi")
-        lines = stack([lines, earlier.selectExpr("*", "false AS fresh")])
-    gross = F.expr("min_by(gross, line_id)")
-    gross_so_far = F.expr("min_by(gross, IF(fresh, NULL, line_id))")
-    return lines.groupBy(*_ITEM).agg(
-        F.expr("min(line_id) AS line_id"),
-        gross.alias("gross"),
-        F.expr("count_if(fresh) AS lines"),
-        F.expr("bigint(every(fresh)) AS item_count"),
-        (money(gross) - money(gross_so_far)).alias("added"),
-        total("vat").alias("tax"),
     )
+    return upsert_into_store(invoices, folder, "invoices", ["invoice_key"])
 
 
 def _advance(portion: DataFrame, store: Store, carried: Column) -> Row:

@@ -18,7 +18,7 @@ from tripledger.runtime import together
 from tripledger.sinks.store import Store
 from tripledger.sources.records import OK, file_records, parse_files
 from tripledger.sources.tables import typed_lines
-from tripledger.streaming.portions import into_store
+from tripledger.streaming.portions import into_store, upsert_into_store
 
 # What one file adds to the intake figures of its day.
 _INTAKE_FIGURES = {
@@ -29,10 +29,6 @@ _INTAKE_FIGURES = {
 }
 
 
-def _upserted(figures: DataFrame, folder: str, table: str, key: list[str]) -> DataStreamWriter:
-    return into_store(figures, folder, lambda rows, store: store.upsert(table, rows, key), "update")
-
-
 def take_in_files(files: DataFrame, folder: str) -> DataStreamWriter:
     """Land the ``records`` of arriving files, ``quarantine`` broken ones, count all ``daily``."""
     key = ["feed", "day"]
@@ -75,7 +71,7 @@ def track_rolling_spend(streams: FeedLines, folder: str, weeks: int = 4) -> Data
         .groupBy(*key)
         .agg(row_count("lines"), total("net").alias("net"), F.expr("max(net) AS largest_net"))
     )
-    return _upserted(periods, folder, "periods", key)
+    return upsert_into_store(periods, folder, "periods", key)
 
 
 def register_versions(uploads: DataFrame, folder: str) -> DataStreamWriter:
@@ -91,12 +87,16 @@ def register_versions(uploads: DataFrame, folder: str) -> DataStreamWriter:
             F.expr("max_by(date(received_at), file_id) AS current_day"),
         )
     )
-    return _upserted(register, folder, "register", key)
+    return upsert_into_store(register, folder, "register", key)
 
 
 def alert_double_billing(
-    invoice_lines: DataFrame, expense_lines: DataFrame, folder: str
+    invoice_lines: DataFrame, expense_lines: DataFrame, folder: str, spread: int = 2
 ) -> DataStreamWriter:
-    """Append to ``alerts`` as soon as the same hotel charge has arrived on both streams."""
-    alerts = double_billing(invoice_lines, expense_lines)
+    """Append to ``alerts`` as soon as the same hotel charge has arrived on both streams.
+
+    Spark cannot split a hot key of a stream join by itself, so each key is dealt over ``spread``
+    squared state partitions, at ``spread`` times the state. It must not change between restarts.
+    """
+    alerts = double_billing(invoice_lines, expense_lines, spread=spread)
     return into_store(alerts, folder, lambda rows, store: store.append("alerts", rows))

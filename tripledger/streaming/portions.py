@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from threading import Lock
 
@@ -18,20 +18,27 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without watermarks, one stateful step cannot hand rows to the next too late.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 _STARTING = Lock()
 
 
 def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream whose state lives in RocksDB, in one partition per core.
+    """Start a stream whose state lives in RocksDB.
 
-    These are only defaults: whatever the session sets itself wins. A stream copies its settings as
-    it starts, so the session is left as it was.
+    The first start fixes the state's partitions for good, at ``spark.sql.shuffle.partitions``, so
+    set that for the size the state will reach. Only a local session defaults to one per core.
+
+    Whatever the session sets itself wins. A stream copies its settings as it starts, so the session
+    is left as it was.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _STARTING, ExitStack() as restore:
-        for name, value in {**_STATE_SETTINGS, **partitions}.items():
+        for name, value in defaults.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
                 restore.callback(spark.conf.unset, name)
@@ -68,3 +75,10 @@ def into_store(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(commit_portion)
     )
+
+
+def upsert_into_store(
+    figures: DataFrame, folder: str, table: str, key: Sequence[str]
+) -> DataStreamWriter:
+    """A writer that keeps a ``table`` equal to a streaming aggregate by ``key``."""
+    return into_store(figures, folder, lambda rows, store: store.upsert(table, rows, key), "update")
