@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from datetime import datetime
 from inspect import signature
 from pathlib import Path
 
@@ -80,9 +81,7 @@ def journal_order(posting: dict) -> tuple:
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_each_batch_gets_its_own_journal_and_workbook(spark, runs, journals, feed):
     result, output = runs[f"{feed.name}_files_to_journal"]
-    expected = {
-        batch: rows for (batch, name), rows in journals.items() if name == feed.name and rows
-    }
+    expected = {batch: rows for (batch, name), rows in journals.items() if name == feed.name}
     assert_same_records(result, [posting for rows in expected.values() for posting in rows])
 
     books = feed_store(spark, output, feed).read("workbooks").collect()
@@ -108,6 +107,48 @@ def test_the_run_report_counts_entries_and_names_errors(runs, journals):
     assert_same_rows(runs["batch_run_report"][0], expected)
 
 
+def test_the_outbox_reports_each_change_and_holds_the_current_workbooks(runs, journals):
+    result, output = runs["batch_workbook_outbox"]
+    archive = making.read_rows(runs.data_dir, "statement_files")
+    early = {row["file_id"] for row in archive if row["received_at"] < datetime(2025, 7, 1)}
+    expected = []
+    for (batch_id, feed), batch in by_hand.batches(runs.data_dir).items():
+        was_done = batch[0].file_id in early and by_hand.batch_error(batch[:1]) is None
+        if (postings := journals.get((batch_id, feed))) is None:
+            expected.append((batch_id, feed, "withdrawn" if was_done else "none", None, None, None))
+            continue
+        change = "added" if not was_done else "kept" if len(batch) == 1 else "replaced"
+        path = f"{feed}/{batch_id}/{FEEDS_BY_NAME[feed].workbook}.xlsx"
+        amounts = [posting["amount"] for posting in sorted(postings, key=journal_order)]
+        expected.append((batch_id, feed, change, path, len(amounts), sum(filter(None, amounts))))
+        assert [row[7] for row in by_hand.read_workbook(f"{output}/{path}")[1][1:]] == amounts
+    assert_same_rows(result, expected)
+
+
+def test_batches_stack_by_column_name_unless_damaged(spark, runs):
+    def columns(file: by_hand.Statement) -> list[tuple[str, int]]:
+        names = [loader_name(FEEDS_BY_NAME[file.feed], header) for header in file.headers]
+        return [(name, names[:place].count(name)) for place, name in enumerate(names)]
+
+    expected = []
+    for key, batch in by_hand.batches(runs.data_dir).items():
+        if key[1] not in FEEDS_BY_NAME:
+            continue
+        if damaged := [file for file in batch if file.status != "ok"]:
+            expected += [(*key, file.file_id, 0, None, file.status) for file in damaged]
+            continue
+        shared = dict.fromkeys(column for file in batch for column in columns(file))
+        expected.append((*key, batch[0].file_id, 0, [name for name, _ in shared], None))
+        for file in batch:
+            for number, cells in enumerate(file.records, 1):
+                aligned = shared | dict(zip(columns(file), cells))
+                expected.append((*key, file.file_id, number, list(aligned.values()), None))
+    result, output = runs["statement_batch_stack"]
+    assert_same_rows(result, expected)
+    reported = Store(spark, output).read("damaged_files").select("file_id", "reason")
+    assert_same_rows(reported, [file[:2] for file in runs.broken(FEEDS_BY_NAME)])
+
+
 def test_records_and_the_list_of_unreadable_files(spark, runs):
     result, output = runs["statement_records"]
     assert_same_rows(result, records_of(runs.files))
@@ -174,8 +215,7 @@ def test_cleaned_statements_and_their_workbooks(spark, runs):
             kept = [at for at, column in enumerate(zip(*file.records)) if set(column) != {None}]
             sheet = [tuple(row[at] for at in kept) for row in [names, *file.records]]
             expected += [(file.file_id, *row) for row in enumerate(sheet)]
-            (book,) = Path(output, "workbooks").glob(f"*/{file.file_id}~*.xlsx")
-            assert by_hand.read_workbook(str(book))[1] == sheet
+            assert by_hand.read_workbook(f"{output}/workbooks/{file.file_id}.xlsx")[1] == sheet
     assert_same_rows(result, expected)
     reported = spark.read.parquet(f"{output}/name_collisions")
     assert_same_rows(reported.select("file_id", "name"), colliding)

@@ -10,12 +10,13 @@ import pytest
 
 from tests import awkward, by_hand, making
 from tests.comparing import assert_same_rows, rows_of
-from tests.stopping import Stop, stop_before_commit
+from tests.stopping import Stop, stop_after_commit, stop_before_commit
 from tripledger import cli
 from tripledger.feeds import HOTEL_INVOICE
 from tripledger.intake.batches import feed_store, run_batches
 from tripledger.intake.landing import land_hotel_files
 from tripledger.intake.salvage import salvaged_records
+from tripledger.plans.files import statement_batch_stack
 from tripledger.sinks.store import Store
 
 HEADER = "Rechnungsnummer;Name;Rechnungsdatum;Kostenstelle;Netto(AbrW);MwSt(AbrW);Brutto(AW)\n"
@@ -51,6 +52,58 @@ def test_a_restart_skips_finished_batches_and_retries_failed_ones(spark, tmp_pat
     assert_same_rows(journal.groupBy("batch_id").count(), [(1, 3), (2, 4)])
 
 
+def test_a_restart_within_a_feed_skips_the_batches_already_committed(spark, tmp_path):
+    for batch_id in range(8):
+        inbox = upload(tmp_path / "in", batch_id, 1, HEADER + LINE)
+    with stop_after_commit(), pytest.raises(Stop):
+        run_batches(spark, inbox, f"{tmp_path}/out", "hotel_invoice", commit_bytes=70_000)
+    log = feed_store(spark, f"{tmp_path}/out", HOTEL_INVOICE).read("run_log").collect()
+    assert 0 < len(log) < 8
+
+    for batch in log:
+        upload(tmp_path / "in", batch.batch_id, 1, '"would fail if it were read again')
+    log = run_batches(spark, inbox, f"{tmp_path}/out", "hotel_invoice")
+    assert_same_rows(log.select("batch_id", "total_entries"), [(n, 3) for n in range(8)])
+    books = [by_hand.read_workbook(path)[1] for path in tmp_path.glob("out/**/*.xlsx")]
+    assert list(map(len, books)) == [4] * 8
+
+
+def test_a_stray_file_or_a_repeated_id_fails_only_its_batch(spark, tmp_path):
+    for batch_id in (1, 2, 3):
+        inbox = upload(tmp_path / "in", batch_id, 1, HEADER + LINE)
+    folder = tmp_path / "in" / "feed=hotel_invoice"
+    strays = [folder / name for name in ("batch=2/Thumbs.db", "batch=3/1_copy.csv", "notes.txt")]
+    for path in strays:
+        path.touch()
+
+    log = run_batches(spark, inbox, f"{tmp_path}/out", "hotel_invoice")
+    assert_same_rows(
+        log.select("batch_id", "status", "reason"),
+        [
+            (1, "done", None),
+            (2, "failed", "file (Thumbs.db): stray_file"),
+            (3, "failed", "file 1 (copy.csv): repeated_id"),
+            (None, "failed", "file (notes.txt): stray_file"),
+        ],
+    )
+    landing = Store(spark, f"{tmp_path}/landing")
+    assert (land_hotel_files(inbox, landing).count(), landing.read("misplaced").count()) == (2, 4)
+
+    for path in strays:
+        path.rename(path.with_name(f"_{path.name}"))
+    log = run_batches(spark, inbox, f"{tmp_path}/out", "hotel_invoice")
+    assert_same_rows(log.select("batch_id", "status"), [(1, "done"), (2, "done"), (3, "done")])
+    assert (land_hotel_files(inbox, landing).count(), landing.read("misplaced").count()) == (3, 0)
+
+
+def test_strict_stacking_names_the_damaged_file_in_full(spark, tmp_path):
+    name = "Überlänge" * 40
+    files = [making.file(1, "A\n1"), making.file(2, "A\n1;2") | {"file_name": name}]
+    data_dir = making.write_tables(tmp_path, statement_files=files)
+    with pytest.raises(ValueError, match=rf"file 2 \({name}\): long_record"):
+        statement_batch_stack(spark, data_dir, strict=True)
+
+
 def test_a_rerun_replaces_its_output_and_adds_nothing(spark, tmp_path):
     inbox, output = upload(tmp_path / "in", 1, 1, HEADER + LINE), tmp_path / "out"
     for _ in range(2):
@@ -129,3 +182,24 @@ def test_with_salvage_a_damaged_batch_no_longer_fails_the_command(spark, tmp_pat
     assert cli.main([*command, "--salvage"]) == 0
     journal = feed_store(spark, str(tmp_path / "out"), HOTEL_INVOICE).read("journal")
     assert sorted(f"{row.amount:.2f}" for row in journal.collect()) == ["-10.70", "0.70", "10.00"]
+
+
+def test_salvage_posts_short_records_and_accounts_for_all_it_leaves_out(spark, tmp_path):
+    wide = HEADER[:-1] + ";Klasse" * 20 + "\n"
+    short = "R2;Jäger;1.2.2025;K1;500;95;595\n"
+    inbox = upload(tmp_path / "in", 1, 1, (wide + LINE + short).encode().decode("iso-8859-15"))
+    upload(tmp_path / "in", 2, 2, wide + LINE.replace(";M", ';"M') + short)
+    upload(tmp_path / "in", 3, 3, HEADER + LINE[:-1] + ';more;cells\nR3;"cut o')
+
+    plain = run_batches(spark, inbox, f"{tmp_path}/plain", "hotel_invoice")
+    mended = run_batches(spark, inbox, f"{tmp_path}/mended", "hotel_invoice", salvage=True)
+    assert_same_rows(plain.select("batch_id", "records"), [(1, 2), (2, None), (3, None)])
+    assert_same_rows(
+        mended.select("batch_id", "records", "detail_entries", "reason"),
+        [(1, 2, 2, None), (2, 2, 2, None), (3, 2, 1, "records mended: 1, fragments not posted: 1")],
+    )
+    repairs = feed_store(spark, f"{tmp_path}/mended", HOTEL_INVOICE).read("repairs")
+    assert_same_rows(
+        repairs.selectExpr("file_id", "record_no", "repair", "slice(cells, 1, 2)", "surplus"),
+        [(3, 1, "cut", CELLS[:2], ["more", "cells"]), (3, 2, "fragment", ["R3", "cut o"], [])],
+    )

@@ -11,7 +11,7 @@ import pytest
 from tests import making
 from tests.by_hand import read_workbook
 from tests.comparing import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.stopping import Stop, stop_before_commit
+from tests.stopping import Stop, stop_after_commit, stop_before_commit
 from tripledger.feeds import CARD, FEEDS_BY_NAME, HOTEL_EXPENSE, HOTEL_INVOICE
 from tripledger.journals.combined import feed_journal, ledger
 from tripledger.journals.postings import journal_labels
@@ -91,12 +91,23 @@ def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path):
     incremental.post_increment(first, Store(spark, folder))
     with stop_before_commit(), pytest.raises(Stop):
         incremental.post_increment(second, Store(spark, folder))
+    earlier = rows_of(incremental.stored_journal(Store(spark, folder)))
+    with stop_after_commit(), pytest.raises(Stop):
+        incremental.post_increment(second, Store(spark, folder))
+    assert_same_rows(incremental.stored_journal(Store(spark, folder)), earlier)
     for delivery in (second, second):
         incremental.post_increment(delivery, Store(spark, folder))
     stored = incremental.stored_journal(Store(spark, folder))
     assert_matches_sql(stored, journals_sql.CARD_JOURNAL, awkward_dir)
 
 
+def test_an_increment_that_was_overtaken_is_refused(spark, tmp_path):
+    lines = making.lines(spark, CARD, *[{"invoice_no": "A"}] * 4)
+    incremental.post_increment(lines.where("line_id IN (1, 3)"), Store(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="Line 2 arrived after line 3"):
+        incremental.post_increment(lines, Store(spark, str(tmp_path)))
+
+
 def test_a_merge_recodes_later_files_and_writes_only_what_changed(spark, tmp_path):
     lines = making.lines(
         spark,
@@ -124,6 +135,26 @@ def test_a_merge_recodes_later_files_and_writes_only_what_changed(spark, tmp_pat
     assert written == len(earlier) + deleted + inserted + recoded
 
 
+def test_a_release_accounts_for_every_line_and_replaces_the_one_before(
+    spark, empty_dir, awkward_dir, tmp_path
+):
+    invoices = jobs.ledger_release_run(spark, awkward_dir, str(tmp_path))
+    store, key = Store(spark, str(tmp_path)), ["feed", "invoice_key"]
+    released = store.read("released").selectExpr("*", "'released' AS status")
+    assert_same_rows(
+        released.union(store.read("held")).groupBy(*key, "status").count(),
+        invoices.where("entries > 0").select(*key, "status", "entries"),
+    )
+    assert released.count() and store.read("held").where("status = 'released'").isEmpty()
+    left_out = store.read("left_out").groupBy(*key).pivot("reason", ["superseded", "repeated"])
+    counted = invoices.select(*key, "superseded_lines", "dropped_repeats")
+    assert_same_rows(left_out.count().fillna(0), counted.where(counted[2] + counted[3] > 0))
+
+    jobs.ledger_release_run(spark, empty_dir, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert all(store.read(name).isEmpty() for name in ("released", "held", "left_out"))
+
+
 def test_a_late_line_splits_a_stored_period(spark, tmp_path):
     def load(*stays: tuple[int, str, str]):
         rows = [

@@ -1,19 +1,21 @@
 """Jobs on the archive of uploaded files.
 
-The jobs that work on an inbox first restore the archived files to ``<output>/inbox``, so a run
-from the archive takes the same path as a run on fresh uploads.
+The jobs that work on an inbox first restore the archived files to a new one, so a run from the
+archive takes the same path as a run on fresh uploads, and sees nothing of an earlier run's files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.feeds import CARD, HOTEL_EXPENSE, HOTEL_FEEDS, HOTEL_INVOICE, Feed
-from tripledger.intake import batches, checks, cleaning, landing, salvage
-from tripledger.operators.rows import id_ranges
+from tripledger.feeds import CARD, FEEDS, HOTEL_EXPENSE, HOTEL_FEEDS, HOTEL_INVOICE, Feed
+from tripledger.intake import batches, checks, cleaning, landing, outbox, salvage, stacking
+from tripledger.operators.ordering import by_id
+from tripledger.operators.rows import dedup_first, id_ranges
 from tripledger.runtime import cached, checkpointed, run_folder, together
 from tripledger.sinks.store import Store
 from tripledger.sinks.tables import write_table
@@ -26,11 +28,15 @@ def _archived(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Data
     return read_archive(spark, data_dir).where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
+def _restored(files: DataFrame) -> str:
+    return deliver_files(files, run_folder(files.sparkSession, "inbox"))
+
+
 def _files_to_journal(
     feed: Feed, spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:
     output = output or run_folder(spark, f"{feed.name}_files_to_journal")
-    inbox = deliver_files(_archived(spark, data_dir, [feed]), f"{output}/inbox")
+    inbox = _restored(_archived(spark, data_dir, [feed]))
     batches.run_batches(spark, inbox, output, feed.name, replace=True)
     return batches.feed_store(spark, output, feed).read("journal")
 
@@ -59,14 +65,53 @@ def hotel_expense_files_to_journal(
 def batch_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every batch through its feed's job, and report its outcome and entry counts."""
     output = output or run_folder(spark, "batch_run_report")
-    inbox = deliver_files(read_archive(spark, data_dir), f"{output}/inbox")
+    inbox = _restored(read_archive(spark, data_dir))
     return batches.run_batches(spark, inbox, output).drop("reason")
 
 
+def batch_workbook_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_run: date = date(2025, 7, 1),
+) -> DataFrame:
+    """Keep one current workbook per batch while files arrive, and report which ones changed.
+
+    A first run sees each batch's first file, if received before ``first_run``. The second sees all.
+    """
+    output = output or run_folder(spark, "batch_workbook_outbox")
+    archive = read_archive(spark, data_dir)
+    firsts = dedup_first(archive.drop("file_bytes"), ["batch_id", "feed"], by_id("file_id"))
+    early = firsts.where(F.to_date("received_at") < first_run)
+    outbox.publish_outbox(spark, _restored(archive.join(early, "file_id", "left_semi")), output)
+    return outbox.publish_outbox(spark, _restored(archive), output)
+
+
+def statement_batch_stack(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stack each batch's files by column name, keeping all columns, and list ``damaged_files``.
+
+    A damaged file fails its batch or, with ``strict``, the whole load.
+    """
+    store = Store(spark, output or run_folder(spark, "statement_batch_stack"))
+    inbox = _restored(_archived(spark, data_dir, FEEDS))
+    with cached(parse_files(read_inbox(spark, inbox)).drop("file_bytes")) as parsed:
+        if strict:
+            checks.require_readable(parsed)
+        stacked, _ = together(
+            spark,
+            lambda: store.replace("stacked", stacking.stack_batches(parsed)),
+            lambda: store.replace("damaged_files", checks.unreadable_files(parsed)),
+        )
+    store.commit()
+    return stacked
+
+
 def statement_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split every file into numbered records of cells, and list the ``unreadable_files``."""
     output = output or run_folder(spark, "statement_records")
-    inbox = deliver_files(read_archive(spark, data_dir), f"{output}/inbox")
+    inbox = _restored(read_archive(spark, data_dir))
     parsed = checkpointed(parse_files(read_inbox(spark, inbox)).drop("file_bytes"))
     write_table(checks.unreadable_files(parsed), f"{output}/unreadable_files")
     return file_records(parsed)
@@ -94,8 +139,9 @@ def statement_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_in_runs(
     files: DataFrame, land: Callable[[str, Store], DataFrame], output: str, runs: int
 ) -> DataFrame:
+    folder = run_folder(files.sparkSession, "inbox")
     for delivery in id_ranges(files, "file_id", runs):
-        inbox = deliver_files(delivery, f"{output}/inbox")
+        inbox = deliver_files(delivery, folder)
         landed = land(inbox, Store(files.sparkSession, f"{output}/landing"))
     return landed
 
@@ -122,7 +168,7 @@ def clean_statement_export(
 ) -> DataFrame:
     """Export each hotel statement with English headers and without its empty columns."""
     output = output or run_folder(spark, "clean_statement_export")
-    inbox = deliver_files(_archived(spark, data_dir, HOTEL_FEEDS), f"{output}/inbox")
+    inbox = _restored(_archived(spark, data_dir, HOTEL_FEEDS))
     with cached(parse_files(read_inbox(spark, inbox)).drop("file_bytes")) as parsed:
         cleaned, _ = together(
             spark,

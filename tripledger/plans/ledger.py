@@ -17,6 +17,7 @@ from tripledger.ledger import (
     incremental,
     merging,
     publishing,
+    release,
     versions,
 )
 from tripledger.operators.rows import id_ranges
@@ -98,6 +99,12 @@ def ledger_merge_resent_files(
     return merging.merge_files(tables, resent.where("NOT latest"), store)
 
 
+def ledger_release_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Post every current line once, release complete and balanced invoices, and hold the others."""
+    store = Store(spark, output or run_folder(spark, "ledger_release_run"))
+    return release.release_ledger(read_feeds(spark, data_dir), read_uploads(spark, data_dir), store)
+
+
 def ledger_correction_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that take a closed ledger from first to latest versions of its statements."""
     return versions.correction_postings(read_feeds(spark, data_dir), read_uploads(spark, data_dir))

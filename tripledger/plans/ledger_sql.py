@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tripledger.plans import journals_sql
-from tripledger.plans.cells_sql import LINES, filled, month, total
+from tripledger.plans.cells_sql import LINES, account, filled, month, total
 from tripledger.plans.journals_sql import JOURNAL_COLUMNS, LEDGER, ledger
 
 DEBIT_AND_CREDIT = f"""{total("amount", "amount > 0")} AS debit,
@@ -37,17 +37,46 @@ JOURNAL_ENTRIES_BY_KIND = f"WITH {LEDGER} SELECT * FROM ledger WHERE account_cod
 CARD_JOURNAL_INCREMENTAL = journals_sql.CARD_JOURNAL
 
 
-def _ledger_without(comparison: str) -> str:
-    """The ledger of the lines whose statement has no version with such an id."""
-    only = f"""NOT EXISTS (
+def _has_version(comparison: str) -> str:
+    """Whether the statement of the line ``l`` has a version with such an id."""
+    return f"""EXISTS (
         SELECT 1 FROM statement_uploads own JOIN statement_uploads other USING (feed, file_name)
         WHERE own.feed = l.feed AND own.file_id = l.file_id
           AND other.file_id {comparison} own.file_id)"""
-    return f"WITH {ledger(only)} SELECT * FROM ledger"
+
+
+def _ledger_without(comparison: str) -> str:
+    return f"WITH {ledger(f'NOT {_has_version(comparison)}')} SELECT * FROM ledger"
 
 
 LEDGER_MERGE_RESENT_FILES = _ledger_without(">")
 
+LEDGER_RELEASE_RUN = f"""WITH {LINE_CELLS},
+fate AS MATERIALIZED (
+    SELECT feed, line_id, invoice_no AS invoice_key, superseded,
+           NOT superseded AND line_id = min(line_id) OVER (PARTITION BY feed, superseded, cells)
+           AS posted
+    FROM (SELECT *, {_has_version(">")} AS superseded FROM line_cells l)),
+{ledger("l.line_id IN (SELECT line_id FROM fate WHERE posted AND fate.feed = l.feed)")},
+judged AS (
+    SELECT feed, invoice_key, count(*) FILTER (superseded) AS superseded_lines,
+           count(*) FILTER (NOT superseded AND NOT posted) AS dropped_repeats,
+           count(*) FILTER (posted) AS posted_lines, count(leg) AS entries,
+           {total("amount", "leg = 'payable'")} AS payable, {total("amount", "leg = 'tax'")} AS tax,
+           {total("amount", "leg = 'detail'")} AS detail, bool_or(fatal) AS unreadable,
+           bool_or(leg = 'detail' AND (amount IS NULL OR posting_date IS NULL)) AS incomplete
+    FROM (SELECT * FROM fate UNION ALL BY NAME SELECT * FROM ledger UNION ALL BY NAME
+          SELECT feed, invoice_key, invoice_date IS NOT NULL AND posting_date IS NULL
+                 OR action_no IS NOT NULL AND {account("action_no")} IS NULL AS fatal FROM card)
+    GROUP BY ALL)
+SELECT feed, invoice_key,
+       CASE WHEN posted_lines = 0 THEN 'withdrawn' WHEN invoice_key IS NULL THEN 'no_invoice'
+            WHEN unreadable THEN 'unreadable' WHEN incomplete THEN 'incomplete'
+            WHEN abs(payable + tax + detail) >= 0.01 THEN 'unbalanced'
+            ELSE 'released' END AS status,
+       * EXCLUDE (feed, invoice_key, unreadable, incomplete)
+FROM judged"""
+
 LEDGER_CORRECTION_POSTINGS = f"""
 SELECT *, (new_amount - old_amount)::DECIMAL(28, 4) AS correction
 FROM (SELECT feed, invoice_key, account_code, cost_centre, project_no, tax_code,
