@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a text.
 
 A text is covered by overlapping chunks. In each chunk the bytes are embedded, learned filters slide
-over them, and each filter keeps its strongest response. A hidden layer turns those into the chunk's
-logit, and the mean logit of all chunks gives the text's probability.
+over them, and each filter is max-pooled over the whole chunk and over each quarter of it. How far
+the two differ shows variety, which repetitive text lacks. A hidden layer turns all that into the
+chunk's logit, and the mean logit of all chunks gives the text's probability.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ CHUNK_BYTES = 128
 CHUNK_STRIDE = 120
 _FILTER_BYTES = 5
 _FILTERS = 32
+_POOLS = 4
 _EMBEDDING = 8
 _HIDDEN = 32
 
@@ -30,8 +32,8 @@ _SYMBOLS = 257
 # Chunks scored at a time; their responses should stay in the processor's cache.
 _SCORED_CHUNKS = 48
 # One training step looks at so many texts, and at so many random chunks of each.
-_STEP_TEXTS = 48
-_STEP_CHUNKS = 4
+_STEP_TEXTS = 64
+_STEP_CHUNKS = 3
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.05
 
@@ -55,50 +57,55 @@ class ByteConvNet(NamedTuple):
         logits = np.empty(len(owners))
         for start in range(0, len(owners), _SCORED_CHUNKS):
             part = slice(start, start + _SCORED_CHUNKS)
-            pooled = self._responses(_windows(data, owners[part], numbers[part])).max(axis=0)
-            logits[part] = self._activations(pooled) @ self.output
+            peaks = self._responses(_windows(data, owners[part], numbers[part])).max(axis=1)
+            logits[part] = self._activations(_features(peaks)) @ self.output
         return _sigmoid(np.bincount(owners, logits) / counts + self.output_bias)
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> ByteConvNet:
         """The slope of the mean log loss, for texts with equally many consecutive chunks each."""
         responses = self._responses(windows)
-        strongest, pooled = responses.argmax(axis=0), responses.max(axis=0)
-        activations = self._activations(pooled)
+        peaks = responses.max(axis=1)
+        features = _features(peaks)
+        activations = self._activations(features)
         logits = (activations @ self.output).reshape(len(labels), -1)
         errors = _sigmoid(logits.mean(axis=1) + self.output_bias) - labels
 
         by_logit = np.repeat(errors / logits.size, logits.shape[1])
         by_hidden = np.outer(by_logit, self.output) * (activations > 0)
-        by_pooled = by_hidden @ self.hidden.T
+        by_highest, by_variety = np.hsplit(by_hidden @ self.hidden.T, 2)
+        pools, chunks, _ = np.indices(peaks.shape, sparse=True)
+        by_peak = (pools == peaks.argmax(axis=0)) * (by_highest + by_variety) - by_variety / _POOLS
         # Only the window that won a filter's pooling has any influence through that filter.
-        winners = windows[strongest, np.arange(len(pooled))[:, None]]
+        winners = windows[pools * responses.shape[1] + responses.argmax(axis=1), chunks]
         cells = np.arange(_FILTERS * _FILTER_BYTES).reshape(_FILTERS, -1) * _SYMBOLS + winners
         by_symbol = np.bincount(
-            cells.ravel(), by_pooled.repeat(_FILTER_BYTES), _FILTERS * _FILTER_BYTES * _SYMBOLS
+            cells.ravel(), by_peak.repeat(_FILTER_BYTES), _FILTERS * _FILTER_BYTES * _SYMBOLS
         ).reshape(_FILTERS, _FILTER_BYTES, _SYMBOLS)
         return ByteConvNet(
             embedding=np.tensordot(by_symbol, self.filters, axes=([0, 1], [0, 1])),
             filters=by_symbol @ self.embedding,
-            hidden=pooled.T @ by_hidden,
+            hidden=features.T @ by_hidden,
             hidden_bias=by_hidden.sum(axis=0),
             output=by_logit @ activations,
             output_bias=by_logit.sum(keepdims=True),
         )
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:
-        """Every filter at every window, by position, chunk and filter."""
+        """Every filter at every window, by pool, position in it, chunk and filter."""
         embedded = self.embedding.take(windows, axis=0).reshape(*windows.shape[:2], -1)
-        return embedded @ np.ascontiguousarray(self.filters.reshape(_FILTERS, -1).T)
+        responses = embedded @ np.ascontiguousarray(self.filters.reshape(_FILTERS, -1).T)
+        return responses.reshape(_POOLS, -1, *responses.shape[1:])
 
-    def _activations(self, pooled: np.ndarray) -> np.ndarray:
-        return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
+    def _activations(self, features: np.ndarray) -> np.ndarray:
+        return np.maximum(features @ self.hidden + self.hidden_bias, 0)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ByteConvNet:
     """Train a network on texts with labels 0 and 1, by Adam with a falling learning rate.
 
-    Unless both labels occur there is nothing to learn, and the network gives every text the share
-    of label 1, counting one more example of each label.
+    Both labels are drawn equally often, so that the rarer is learnt as well as the other. Unless
+    both occur there is nothing to learn, and the network gives every text the share of label 1,
+    counting one more example of each label.
     """
     random = np.random.default_rng(seed)
     net = _untrained(random, share=(labels.sum() + 1) / (len(labels) + 2))
@@ -107,9 +114,10 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ByteConvN
 
     data = utf8_bytes(texts)
     counts = _chunk_counts(data)
+    chances = 0.5 / np.bincount(labels)[labels]
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in net]
     for step in range(1, steps + 1):
-        rows = random.integers(len(labels), size=_STEP_TEXTS)
+        rows = random.choice(len(labels), _STEP_TEXTS, p=chances)
         owners = rows.repeat(_STEP_CHUNKS)
         slopes = net.gradient(_windows(data, owners, random.integers(counts[owners])), labels[rows])
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
@@ -128,13 +136,19 @@ def _untrained(random: np.random.Generator, share: float) -> ByteConvNet:
     return ByteConvNet(
         embedding=noise(0.1, _SYMBOLS, _EMBEDDING),
         filters=noise(0.2, _FILTERS, _FILTER_BYTES, _EMBEDDING),
-        hidden=noise(0.2, _FILTERS, _HIDDEN),
+        hidden=noise(0.2, 2 * _FILTERS, _HIDDEN),
         hidden_bias=np.zeros(_HIDDEN, np.float32),
         output=np.zeros(_HIDDEN, np.float32),
         output_bias=np.log([share / (1 - share)], dtype=np.float32),
     )
 
 
+def _features(peaks: np.ndarray) -> np.ndarray:
+    """Per chunk, each filter's highest peak, and then how far that exceeds its mean peak."""
+    highest = peaks.max(axis=0)
+    return np.hstack([highest, highest - peaks.mean(axis=0)])
+
+
 def _chunk_counts(texts: Ragged) -> np.ndarray:
     return 1 + (np.maximum(texts.lengths - CHUNK_BYTES, 0) + CHUNK_STRIDE - 1) // CHUNK_STRIDE
 
