@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _OVERLAP = pa.struct(
         "n_hit": pa.int64(),
         "items": pa.list_(pa.string()),
         "spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})),
+        "remainder": pa.string(),
     }
 )
 
@@ -57,8 +59,9 @@ def benchmark_overlap(
 
     Returns:
         A struct of ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``items``,
-        the ids of the items found, as sorted strings; and ``spans``, the merged stretches of hit
-        words as character offsets ``start`` (from 0) and ``stop`` (exclusive).
+        the ids of the items found, as sorted strings; ``spans``, the merged stretches of hit words
+        as character offsets ``start`` (from 0) and ``stop`` (exclusive); and the ``remainder`` of
+        the text without the spans, or null if there are none.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -88,13 +91,10 @@ def find_contamination(
     columns are ignored.
     """
     overlap = benchmark_overlap("text", benchmark, window, shard_bytes)
-    without_spans = """
-        aggregate(
-            reverse(overlap.spans), text,
-            (kept, span) -> overlay(kept, '', span.start + 1, span.stop - span.start))
-    """
-    return docs.select("doc_id", "text", overlap.alias("overlap")).selectExpr(
-        "doc_id", "overlap.*", f"{without_spans} AS clean_text"
+    return (
+        docs.select("doc_id", "text", overlap.alias("overlap"))
+        .selectExpr("doc_id", "overlap.*", "coalesce(overlap.remainder, text) AS clean_text")
+        .drop("remainder")
     )
 
 
@@ -160,13 +160,16 @@ class _Shard:
         """The result for each text."""
         positions = np.arange(len(self._longest_match))
         is_hit = np.maximum.accumulate(positions + self._longest_match) > positions
-        items, spans = [[]] * len(self._texts), [[]] * len(self._texts)
+        items, spans, remainders = ([nothing] * len(self._texts) for nothing in ([], [], None))
         for row, item_ids in self._items.items():
             start, stop = self._bounds[row : row + 2]
+            text = self._texts[row].as_py()
             items[row] = sorted(item_ids - {None})
-            spans[row] = _spans(self._texts[row].as_py(), is_hit[start:stop])
+            spans[row] = _spans(text, is_hit[start:stop])
+            remainders[row] = _without(text, spans[row])
         counts = np.diff(self._bounds) - 1, np.diff(bounds_of(is_hit)[self._bounds])
-        return pa.record_batch([*counts, items, spans], pa.schema(_OVERLAP)).to_struct_array()
+        fields = [*counts, items, spans, remainders]
+        return pa.record_batch(fields, pa.schema(_OVERLAP)).to_struct_array()
 
 
 def _spans(text: str, is_hit: np.ndarray) -> list[tuple[int, int]]:
@@ -176,4 +179,9 @@ def _spans(text: str, is_hit: np.ndarray) -> list[tuple[int, int]]:
     return [(words[first][0], words[stop - 1][1]) for first, stop in runs]
 
 
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    return "".join(text[start:stop] for start, stop in batched(edges, 2))
+
+
 ship_by_value(__name__)
