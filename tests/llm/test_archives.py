@@ -58,7 +58,8 @@ def test_the_files_are_plain_warc_from_start_to_end(archive):
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
             fields = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode()))
-            assert head.startswith(b"WARC/1.1\r\n") and {"WARC-Record-ID", "WARC-Date"} < set(fields)
+            assert head.startswith(b"WARC/1.1\r\n")
+            assert {"WARC-Record-ID", "WARC-Date"} < set(fields)
             rest = rest[int(fields["Content-Length"]) + 4 :]
             kinds.append(fields["WARC-Type"])
     assert kinds.count("warcinfo") == len(list(archive.glob("*.warc.gz"))) > 3

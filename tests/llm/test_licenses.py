@@ -9,7 +9,15 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, as_tuples, documents, final_plan, in_order, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_DOCS,
+    as_tuples,
+    documents,
+    final_plan,
+    in_order,
+    prose,
+    with_clashes,
+)
 from tripledger.llm import queries
 from tripledger.llm.license_templates import TEMPLATES, Template
 from tripledger.llm.licenses import scan_licenses
@@ -31,8 +39,9 @@ def test_notices_are_found_in_any_dress_and_place(spark):
     # The copyright holder is made up for the test.
     holder = "Copyright (c) 2021 Example Widgets"
     comment = textwrap.indent(textwrap.fill(full_text("GPL-3.0"), 40), " * ")
+    licence_file = f"{holder}\nAll rights reserved.\n\n{full_text('BSD-3-Clause')}"
     cases = [
-        (f"{holder}\nAll rights reserved.\n\n{full_text('BSD-3-Clause')}", ["BSD-3-Clause", RESERVED]),
+        (licence_file, ["BSD-3-Clause", RESERVED]),
         (full_text("BSD-2-Clause").replace("COPYRIGHT HOLDERS", "AUTHOR"), ["BSD-2-Clause"]),
         (f"/* {holder}\n{comment}\n */\nint main() {{ return 0; }}", ["GPL-3.0"]),
         (f"{prose(1, 30_000)}\nRELEASED under the  MIT Licence\n{prose(2, 9)}", ["MIT"]),

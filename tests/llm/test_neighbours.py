@@ -79,9 +79,9 @@ def test_recall_over_many_shards_with_clusters_and_one_very_common_vector(spark)
     matrix[1::3] = random.normal(size=(10, 24)).repeat(100, axis=0) + matrix[1::3] / 20
     matrix[::3] = matrix[0]
     table = vectors(spark, list(enumerate(matrix.tolist())))
-    found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), shard_rows=150, sample_rows=999)
+    asked = table.where("vec_id % 10 = 0")
 
-    rows = found.collect()
+    rows = nearest_neighbours(table, asked, shard_rows=150, sample_rows=999).collect()
     assert recall(rows, matrix, range(0, 3000, 10)) >= 0.97
     assert recall(rows, matrix, range(0, 3000, 30)) == 1
 

@@ -18,7 +18,8 @@ LEAKS = [(300, f"{prose(300, 50)} {prose(777, 12)} {prose(301, 50)}")]
 def write_tables(spark, folder, docs, labels, items) -> str:
     table = with_clashes(documents(spark, docs), "score", "row", "ids")
     table.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     documents(spark, items).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -31,7 +32,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     columns = docs.dtypes
 
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), kept in zip(filters, [CLEAN + COPIES + LEAKS, CLEAN + LEAKS, CLEAN], strict=True):
+    survivors = [CLEAN + COPIES + LEAKS, CLEAN + LEAKS, CLEAN]
+    for (_, stage), kept in zip(filters, survivors, strict=True):
         docs = staged(stage(spark, docs, folder))
         assert docs.dtypes == columns
         assert as_tuples(docs.select("doc_id", "text")) == in_order(kept)

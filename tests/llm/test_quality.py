@@ -77,7 +77,7 @@ def test_odd_rows_get_a_score_and_rejected_rows_go(spark, model):
 
 @pytest.mark.parametrize(
     ("count", "bounds", "share"),
-    [(0, {}, 1 / 2), (8, {}, 9 / 10), (8, {"sample_rows": 3}, 4 / 5), (8, {"sample_bytes": 9}, 3 / 4)],
+    [(0, {}, 0.5), (8, {}, 0.9), (8, {"sample_rows": 3}, 0.8), (8, {"sample_bytes": 9}, 0.75)],
 )
 def test_one_kind_of_label_gives_its_share_in_the_bounded_sample(spark, count, bounds, share):
     docs = documents(spark, [(n, "text") for n in range(count)])
@@ -87,7 +87,8 @@ def test_one_kind_of_label_gives_its_share_in_the_bounded_sample(spark, count, b
 
 def test_held_out_labels_are_not_learnt(spark, tmp_path):
     held_out = [n for n in range(50) if zlib.crc32(str(n).encode()) % 5 == 0]
-    documents(spark, [(n, "text") for n in range(50)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [(n, "text") for n in range(50)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     marks = labels(spark, [(n, int(n not in held_out)) for n in range(50)])
     marks.write.parquet(f"{tmp_path}/labels.parquet")
 

@@ -25,7 +25,8 @@ def shards_of(table, max_bytes: int):
 
 def test_only_oversized_buckets_split(spark):
     table = documents(spark, [(n, "é" * (n % 55)) for n in range(600)])
-    hashed = table.selectExpr("doc_id", "lpad(bin(xxhash64(doc_id)), 64, '0')", "octet_length(text)")
+    bits = "lpad(bin(xxhash64(doc_id)), 64, '0')"
+    hashed = table.selectExpr("doc_id", bits, "octet_length(text)")
     expected = dict(split_bit_by_bit(as_tuples(hashed), 100))
     sharded = shards_of(table, 100)
 

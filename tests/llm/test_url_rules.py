@@ -76,7 +76,9 @@ def test_no_pages_or_no_rules(spark):
     assert as_tuples(judged) == [(1, "a", "/b", None, "allow")]
 
 
-@pytest.mark.parametrize("rule", [("deny", "a"), ("block", "A"), ("block", ""), ("block", "a", "b")])
+@pytest.mark.parametrize(
+    "rule", [("deny", "a"), ("block", "A"), ("block", ""), ("block", "a", "b")]
+)
 def test_malformed_rules_are_refused(rule):
     with pytest.raises(ValueError):
         Rule(*rule)
