@@ -7,19 +7,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.feeds import CARD, HOTEL_EXPENSE, FeedLines
+from tripledger.feeds import BILLING_CURRENCY, CARD, FeedLines
 from tripledger.functions.aggregates import first_filled, total
 from tripledger.functions.coding import is_ticket
 from tripledger.functions.reading import CENT, TOTAL_TYPE, UNITS, day_month_year
 from tripledger.functions.text import folded, non_blank
+from tripledger.operators.columns import grouped_amounts
 from tripledger.operators.medians import doubled_median
 from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
-# The currency of all billing amounts.
-BILLING_CURRENCY = "EUR"
-
 
 def vat_gaps(tables: FeedLines, tolerance: Decimal = 2 * CENT) -> DataFrame:
     """The lines whose VAT misses their rate, or whose net and VAT miss their gross.
@@ -65,14 +63,15 @@ def revalue_fallbacks(lines: DataFrame) -> DataFrame:
     A day's rate is implied by that day's lines that have both amounts. A line takes the latest rate
     on or before its receipt date. The window runs over the days of one currency, not over lines.
     """
-    foreign = lines.where(
+    amounts = grouped_amounts(lines, ["gross_bc", "gross_sc"])
+    foreign = amounts.where(
         F.isnotnull(non_blank("sales_currency")) & (F.col("sales_currency") != BILLING_CURRENCY)
     ).select(
         "line_id",
         "sales_currency",
         day_month_year("receipt_date").alias("day"),
-        HOTEL_EXPENSE.read_number("gross_bc").alias("billed"),
-        HOTEL_EXPENSE.read_number("gross_sc").alias("posted"),
+        F.col("gross_bc").alias("billed"),
+        F.col("gross_sc").alias("posted"),
     )
     both = "FILTER (WHERE billed > 0 AND posted > 0)"
     so_far = Window.partitionBy("sales_currency").orderBy("day")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.feeds import HOTEL_EXPENSE, FeedLines
-from tripledger.functions.aggregates import first_filled, row_count, total
+from tripledger.functions.aggregates import row_count, total
 from tripledger.functions.coding import compact_invoice_no
 from tripledger.functions.descriptions import RECEIPT_COLUMNS, receipt_reference
 from tripledger.journals.card import card_invoices, payable_amount
+from tripledger.journals.postings import first_by_invoice
 from tripledger.operators.ordering import MAX, by_id, with_preceding
 from tripledger.operators.rows import lookup
 from tripledger.runtime import checkpointed
@@ -41,10 +42,8 @@ def reference_mismatches(lines: DataFrame) -> DataFrame:
         .groupBy("invoice_key", *RECEIPT_COLUMNS)
         .agg(F.expr("min(line_id) AS line_id"), row_count("lines"), total("net").alias("net"))
     )
-    payables = (
-        parts.groupBy("invoice_key")
-        .agg(*[first_filled(name, "line_id").alias(name) for name in RECEIPT_COLUMNS])
-        .select("invoice_key", receipt_reference().alias("payable_reference"))
+    payables = first_by_invoice(parts, *RECEIPT_COLUMNS).select(
+        "invoice_key", receipt_reference().alias("payable_reference")
     )
     stray = "own_reference <> payable_reference"
     return (

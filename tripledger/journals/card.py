@@ -29,7 +29,7 @@ from tripledger.journals.postings import (
     union_legs,
     with_legs,
 )
-from tripledger.operators.columns import select_columns
+from tripledger.operators.columns import lenient_dates, select_columns, strict_dates
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
 
 # The payable amount of a card invoice is rounded to cents.
@@ -166,9 +166,9 @@ def post_card_lines(
     wording: CardWording = FULL_WORDING,
 ) -> DataFrame:
     """The detail postings of card lines that `card_activity` has given their activity."""
-    read_date = strictly(day_month_year) if strict else day_month_year
+    read_dates = strict_dates if strict else lenient_dates
     read_account = strictly(integer_code) if strict else integer_code
-    worded = coded.withColumns(
+    worded = read_dates(coded, ["invoice_date"]).withColumns(
         {
             "invoice_key": F.col("invoice_no"),
             "invoice_no": wording.invoice_no("invoice_no"),
@@ -187,7 +187,7 @@ def post_card_lines(
         project_no=project,
         activity_code=F.col("activity_code"),
         invoice_no=F.col("invoice_no"),
-        posting_date=read_date("invoice_date"),
+        posting_date=F.col("invoice_date"),
         amount=feed.amount("net"),
         description=descriptions.card_description("invoice_no", wording.routing),
         tax_code=coding.tax_code(F.col("vat_rate")),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD
 from tripledger.functions import coding, descriptions
-from tripledger.functions.aggregates import row_count, total
+from tripledger.functions.aggregates import row_count
 from tripledger.functions.reading import integer_code
 from tripledger.journals.activity import card_activity
 from tripledger.journals.card import BASIC_CARD, card_invoices, payable_amount
-from tripledger.journals.postings import LEDGER_POSTING, PAYABLE_POSTING, by_invoice
+from tripledger.journals.postings import LEDGER_POSTING, PAYABLE_POSTING, by_invoice, grand_total
 from tripledger.operators.rows import dedup_first
 from tripledger.sources.tables import typed_lines
 
@@ -79,8 +79,5 @@ def card_coding_review(lines: DataFrame) -> DataFrame:
 
 def card_payable_total(lines: DataFrame) -> DataFrame:
     """One row with what is owed on all card invoices, as a control figure for the payment."""
-    return card_invoices(lines).agg(
-        row_count("invoices"),
-        F.expr("coalesce(sum(item_count), 0) AS item_count"),
-        total(payable_amount()).alias("total"),
-    )
+    items = F.expr("coalesce(sum(item_count), 0) AS item_count")
+    return grand_total(card_invoices(lines), payable_amount(), row_count("invoices"), items)

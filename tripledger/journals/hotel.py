@@ -7,6 +7,7 @@ before its shuffle. The functions accept streams as well as tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tripledger.journals.postings import (
     union_legs,
     with_legs,
 )
-from tripledger.operators.columns import require_columns
+from tripledger.operators.columns import currency_fallback, read_columns, require_columns
 from tripledger.operators.ordering import LINE_ORDER, RowOrder
 
 # An optional array column that names the columns which a line's batch lacks. Descriptions leave
@@ -34,7 +35,7 @@ ABSENT_COLUMNS = "absent_columns"
 
 
 def _prepared(lines: DataFrame, feed: Feed, order: RowOrder) -> DataFrame:
-    """Check the required columns, pad the optional ones, and read key and date."""
+    """Check the required columns, pad the optional ones, and read key, date and amounts."""
     require_columns(lines, [*order.within, *order.columns, *feed.required])
     present = set(lines.columns)
     absent = [name for name in feed.headers if name not in present]
@@ -43,13 +44,16 @@ def _prepared(lines: DataFrame, feed: Feed, order: RowOrder) -> DataFrame:
         added[ABSENT_COLUMNS] = F.lit(absent).cast("array<string>")
     added["invoice_key"] = F.col("invoice_no")
     added["posting_date"] = day_month_year(feed.date_column)
-    return lines.withColumns(added)
+    typed = read_columns(lines.withColumns(added), chain(*feed.amounts.values()), feed.read_number)
+    twins = {billing: sales for billing, *others in feed.amounts.values() for sales in others}
+    return currency_fallback(typed, twins).withColumns(
+        {kind: F.col(billing) for kind, (billing, *_) in feed.amounts.items()}
+    )
 
 
 def _invoices(lines: DataFrame, feed: Feed, order: RowOrder, texts: Sequence[str]) -> DataFrame:
-    amounts = {kind: feed.amount(kind) for kind in ("gross", "vat")}
-    typed = _prepared(lines, feed, order).withColumns(amounts)
-    return by_invoice(typed, list(amounts), ["posting_date", *texts], order)
+    typed = _prepared(lines, feed, order)
+    return by_invoice(typed, ["gross", "vat"], ["posting_date", *texts], order)
 
 
 def _leg_amount() -> Column:
@@ -69,7 +73,7 @@ def _details(lines: DataFrame, feed: Feed, order: RowOrder, invoice_no: Column)
         activity_code=F.lit(coding.HOTEL),
         invoice_no=invoice_no,
         posting_date=F.col("posting_date"),
-        amount=feed.amount("net"),
+        amount=F.col("net"),
         description=descriptions.hotel_description(invoice_no, ABSENT_COLUMNS),
         tax_code=coding.tax_code(F.col("vat_rate")),
     )

@@ -193,6 +193,6 @@ def journal_stats(journal: DataFrame, *keys: str) -> DataFrame:
     return journal.groupBy(*keys).agg(*counts, row_count("total_entries"))
 
 
-def grand_total(postings: DataFrame, amount: str = "amount") -> DataFrame:
-    """One row with the ``total`` of an amount column."""
-    return postings.agg(total(amount).alias("total"))
+def grand_total(postings: DataFrame, amount: Column | str = "amount", *counts: Column) -> DataFrame:
+    """One row with any further ``counts`` and the ``total`` of an amount."""
+    return postings.agg(*counts, total(amount).alias("total"))

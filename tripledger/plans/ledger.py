@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripledger.feeds import CARD, FEEDS_BY_NAME, HOTEL_FEEDS, Feed
 from tripledger.journals.combined import feed_journal, ledger, with_posting_date
-from tripledger.journals.postings import ENTRY_KINDS, TAX
+from tripledger.journals.postings import ENTRY_KINDS, TAX, filter_entries
 from tripledger.ledger import (
     allocation,
     exports,
@@ -74,7 +73,7 @@ def journal_entries_by_kind(
         raise ValueError(f"The kinds of entry are {', '.join(ENTRY_KINDS)}.")
     output = output or run_folder(spark, "journal_entries_by_kind")
     extracts = exports.write_extracts(ledger(read_feeds(spark, data_dir)), f"{output}/extracts")
-    return extracts.where(F.col("kind") == kind).drop("kind")
+    return filter_entries(extracts, kind).drop("kind")
 
 
 def card_journal_incremental(

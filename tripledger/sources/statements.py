@@ -19,6 +19,7 @@ from tripledger.operators.columns import (
     drop_blank_columns,
     drop_null_columns,
     profile_columns,
+    replace_in_headers,
     translate_headers,
 )
 from tripledger.operators.ordering import RowOrder
@@ -116,10 +117,11 @@ def load_feed(
 ) -> DataFrame:
     """Statement files as lines that the feed's journal takes, in `STATEMENT_ORDER`.
 
-    Columns that the feed doesn't know stay under their own headers.
+    Columns that the feed doesn't know stay under their own headers, reworded by its synonyms.
     """
     names = {header: column for column in feed.headers for header in feed.headers_of(column)}
-    return read_statements(spark, paths, multi_line=multi_line, column_names=names)
+    lines = read_statements(spark, paths, multi_line=multi_line, column_names=names)
+    return replace_in_headers(lines, feed.synonyms)
 
 
 def load_card(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.feeds import FEEDS, Feed, FeedLines
+from tripledger.feeds import BILLING_CURRENCY, FEEDS, Feed, FeedLines
 from tripledger.functions.reading import day_month_year
 from tripledger.functions.text import folded, non_blank
 from tripledger.operators.rows import stack
@@ -18,8 +18,6 @@ from tripledger.runtime import together
 # The columns of a line table that place a line; all others are its cells.
 PLACE_COLUMNS = ("line_id", "file_id", "line_no")
 
-BILLING_CURRENCY = "EUR"
-
 
 def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The lines of one feed, with their cells as written."""
