@@ -61,7 +61,7 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 
 
 def test_upserts_follow_every_change_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MERGED_FOLDERS", 3)
     states = [{None: 1, "a": 1}, {None: 2, "b": None, "c": 1}, {"a": 3, "c": 1}, {"a": 3, None: 4}]
     store = Store(spark, str(tmp_path))
     for state in states:
@@ -73,6 +73,23 @@ def test_upserts_follow_every_change_and_are_compacted(spark, tmp_path, monkeypa
     assert len({Path(file).parent for file in store.read("values").inputFiles()}) == 2
 
 
+def test_a_long_history_has_few_folders_and_leaves_old_rows_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_FOLDERS", 2)
+    folders = []
+    for step in range(7):
+        store = Store(spark, str(tmp_path))
+        assert store.notes.get("steps", 0) == step
+        store.append("log", table(spark, step=[step]))
+        change = table(spark, key=[step % 3], step=[step], _deleted=[step == 4])
+        store.upsert("state", change, ["key"])
+        store.commit(steps=step + 1)
+        folders.append({Path(file).parent for file in store.read("log").inputFiles()})
+
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] < folders[6]
+    assert_same_rows(store.read("log"), [(step,) for step in range(7)])
+    assert_same_rows(store.read("state"), [(0, 6), (2, 5)])
+
+
 def test_csv_files_lose_nothing(spark, tmp_path):
     rows = table(spark, first=TEXTS, last=TEXTS[::-1]).selectExpr(
         "1L AS `A.B`", "first", "DATE'0001-01-01' AS day", "0.0001BD AS amount", "last"

@@ -45,12 +45,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern, without fetching them one by one."""
-    system, path = _resolve(spark, pattern)
-    return len(system.globStatus(path) or [])
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -26,8 +27,9 @@ from tripledger.sinks.tables import read_table, write_table
 # An optional boolean column of the rows given to `Store.upsert`: true removes the row's key.
 DELETED = "_deleted"
 
-# After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 16
+# So many folders of equally many writes are merged into one. A table then has few folders, and a
+# row is rewritten only a few times however long the history.
+MERGED_FOLDERS = 16
 
 
 @dataclass
@@ -43,6 +45,7 @@ class _Table:
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     hidden: dict[str, list[str]] = field(default_factory=dict)
+    writes: int = 0
 
 
 class Store:
@@ -59,7 +62,7 @@ class Store:
         self.folder = folder
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        self._version = filesystem.count_matches(spark, f"{folder}/commits/*.json")
+        self._version = self._last_version()
         if self._version:
             commit = json.loads(filesystem.read_text(spark, self._commit_path(self._version)))
             self.notes = commit["notes"]
@@ -98,10 +101,6 @@ class Store:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or update ``rows``, which are unique by ``key``. Only these rows are written."""
-        if name in self and len(self._tables[name].folders) > MAX_PENDING_UPSERTS:
-            current = self.read(name)
-            del self._tables[name]
-            self.upsert(name, current, key)
         table = self._tables.get(name)
         changes = rows.selectExpr(
             *[column for column in rows.columns if column != DELETED],
@@ -143,13 +142,40 @@ class Store:
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_last(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_path(version + 1))
+
+        bound = 0
+        while not is_last(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, bound // 2, key=is_last)
+
     def _add(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+        written = self._write(name, table, rows)
+        self._tables[name] = table
+        writes = table.writes = table.writes + 1
+        while writes % MERGED_FOLDERS == 0 and not table.partition_by:
+            self._merge_newest(name, table)
+            writes //= MERGED_FOLDERS
+        return written
+
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
         folder = f"data/{name}/{uuid.uuid4().hex}"
         written = write_table(rows, f"{self.folder}/{folder}", partition_by=table.partition_by)
         table.folders.append(folder)
-        self._tables[name] = table
         return written
 
+    def _merge_newest(self, name: str, table: _Table) -> None:
+        first = len(table.folders) - MERGED_FOLDERS
+        rows = self._scan(table, table.folders[first:])
+        if table.key:
+            rows = _latest(rows, table.key).withColumn("_step", F.lit(first))
+        self._write(name, table, rows)
+        del table.folders[first:-1]
+
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         return read_table(self.spark, paths, StructType.fromJson(table.schema))
@@ -166,12 +192,16 @@ class Store:
             changes = self._scan(table, upserts)
             untouched = join_with_nulls(rows, changes.select(*table.key), table.key, "left_anti")
             if len(upserts) > 1:
-                age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_step")))
-                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+                changes = _latest(changes, table.key)
             rows = untouched.unionByName(changes)
         return rows.where(f"NOT {DELETED}").drop(DELETED, "_step")
 
 
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_step")))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def changes_between(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletions that `Store.upsert` needs to turn one into the other."""
     values = ", ".join(name for name in wanted.columns if name not in key)
