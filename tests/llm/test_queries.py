@@ -20,7 +20,7 @@ CASES = [
 def test_job_agrees_with_its_sql_when_no_broadcast_is_asked_for(
     spark, sample_dir, monkeypatch, job, sql
 ):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with duckdb.connect() as database:
         for name in ("documents", "pages", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)

@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from tripledger.operators.rows import lookup
 
-# With rows of a few numbers or digests, a broadcast stays below about 100 MB.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+# What a field takes in a hash table, apart from the content of a text.
+_FIELD_BYTES = 16
 
 
 def lookup_narrow(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a written ``table`` whose rows have a small, fixed size.
+    """Join ``rows`` to a written ``table`` without arrays or maps.
 
-    The table is counted, and broadcast if short enough, so that the texts need not move. Otherwise
+    The table is measured, and broadcast if small enough, so that the texts need not move. Otherwise
     both sides are shuffled in a way that lets Spark split hot keys.
     """
-    is_short = table.count() <= BROADCAST_ROWS
-    return lookup(rows, F.broadcast(table) if is_short else table, keys, how)
+    (size,) = table.agg(F.sum(_size(F.struct("*"), table.schema))).first()
+    is_small = (size or 0) <= BROADCAST_BYTES
+    return lookup(rows, F.broadcast(table) if is_small else table, keys, how)
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    size = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_size(value[field.name], field.dataType) for field in kind), size)
+    return size + F.octet_length(value) if isinstance(kind, StringType | BinaryType) else size
