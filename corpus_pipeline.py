@@ -10,6 +10,8 @@ rows, and a text of any length is processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.llm.decontamination import drop_contaminated
@@ -17,7 +19,7 @@ from tripledger.llm.minhash import MinHash
 from tripledger.llm.near_duplicates import drop_near_duplicates
 from tripledger.llm.quality import drop_low_quality
 from tripledger.llm.queries import LEAST_QUALITY, packed_pieces, quality_model, read_table
-from tripledger.runtime import staged
+from tripledger.runtime import session_builder, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
