@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,14 @@ def test_small_payloads_can_be_stored_in_full(spark, tmp_path):
     assert as_tuples(records.select("page_id")) == [(1,)]
 
 
+def test_the_order_in_which_rows_reach_a_task_changes_no_byte(spark, tmp_path):
+    contents = []
+    for name, rows in {"one": PAGES, "other": PAGES[::-1]}.items():
+        write_archive(table(spark, rows).coalesce(1), f"{tmp_path}/{name}", datetime(2024, 1, 1))
+        contents.append({path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/**/*.gz")})
+    assert contents[0] == contents[1] != {}
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     write_archive(table(spark, []), f"{tmp_path}/out")
     assert resolve_revisits(fetch_records(urls(spark, "a"), f"{tmp_path}/out")).collect() == []

@@ -84,6 +84,15 @@ def test_a_small_vocabulary_takes_few_bits_and_any_range_can_be_read(spark, tmp_
         TokenFile(source)
 
 
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tokenizer, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = documents(session, [(7, "the same")] * 400, partitions=4)
+    write_token_files(flood, tokenizer, f"{tmp_path}/out")
+    manifest = spark.read.parquet(f"{tmp_path}/out/manifest").orderBy("file")
+    assert manifest.select("start", "n_docs").collect() == [(300 * n, 100) for n in range(4)]
+
+
 def test_no_documents_give_no_files_and_a_folder_is_not_written_twice(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, []), tokenizer, f"{tmp_path}/out")
     assert read_token_files(spark, f"{tmp_path}/out").collect() == []
