@@ -5,6 +5,7 @@ An archive is a folder of ``.warc.gz`` files with a capture index in its subfold
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -28,8 +29,8 @@ from tripledger.task_files import ship_by_value
 _RECORDS = """page_id long, url string, record_id string, record_type string, original_id string,
     payload_digest string, payload binary"""
 
-# Records that start within the same so many bytes of a file are read by one task.
-_READ_BYTES = 4 << 20
+# The compressed records that one task reads.
+_READ_BYTES = 32 << 20
 
 
 def write_archive(
@@ -84,13 +85,13 @@ def fetch_records(urls: DataFrame, folder: str, prefix: bool = False) -> DataFra
         The fields of `Record`. Each payload has been checked against its ``payload_digest``.
     """
     folder = qualified(urls.sparkSession, folder)
-    places = (
-        find_captures(urls, f"{folder}/index", prefix)
-        .select("file", "offset", "length")
-        .repartition("file", F.expr(f"offset div {_READ_BYTES}"))
-        .sortWithinPartitions("file", "offset")
-    )
-    return map_rows(places, partial(_read_places, folder), _RECORDS)
+    places = staged(find_captures(urls, f"{folder}/index", prefix).drop("key"))
+    # Spark would size the tasks by these small rows, and not by the records that they point to.
+    (size,) = places.selectExpr("coalesce(sum(length), 0)").first()
+    tasks = max(urls.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _READ_BYTES))
+    stretches = places.repartitionByRange(tasks, "file", "offset")
+    ordered = stretches.sortWithinPartitions("file", "offset")
+    return map_rows(ordered, partial(_read_places, folder), _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -84,7 +84,7 @@ def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFra
         "part string, offset long, length long, key binary",
     )
     return map_rows(
-        requests.repartition(*block).sortWithinPartitions(*block),
+        requests.repartition(max(len(parts), 1), *block).sortWithinPartitions(*block),
         partial(_read_blocks, folder, end),
         "key string, file string, offset long, length long",
     )
