@@ -120,6 +120,16 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20) -> Dat
     """
     directory = build_directory(docs, max_bytes)
     sharded = assign_shards(docs, directory, max_bytes)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/shards")
+    gathered = _one_task_each(sharded, directory.count())
+    gathered.write.parquet(f"{folder}/shards", partitionBy="shard")
     directory.write.parquet(f"{folder}/directory")
     return docs.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/shards")
+
+
+def _one_task_each(sharded: DataFrame, buckets: int) -> DataFrame:
+    """Send each shard to the task of its leading bits; hashing the names would pile some up."""
+    depth = buckets.bit_length()
+    leading = f"conv('0' || rpad(regexp_extract(shard, 'h([01]*)', 1), {depth}, '0'), 2, 10)"
+    overflow = "hash(regexp_extract(shard, '-.*', 0))"
+    task = F.expr(f"int(pmod(bigint({leading}) + {overflow}, {1 << depth}))")
+    return sharded.repartitionById(1 << depth, task)
