@@ -32,4 +32,6 @@ def _size(value: Column, kind: DataType) -> Column:
     size = F.lit(_FIELD_BYTES).cast("long")
     if isinstance(kind, StructType):
         return sum((_size(value[field.name], field.dataType) for field in kind), size)
-    return size + F.octet_length(value) if isinstance(kind, StringType | BinaryType) else size
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(size + F.octet_length(value), size)
+    return size
