@@ -44,9 +44,9 @@ def write_archive(
     """Write one record for each ``page_id, url, html`` row to a new ``folder``, and index them.
 
     Of pages with equal payloads, that with the largest id is a response and the others revisit it.
-    A null id is the smallest, and rows that tie for the largest are all responses. A null html is
-    an empty payload, and a null or empty URL is recorded as ``about:blank``. Other columns are
-    ignored, and no rows give an archive without records.
+    A null id is the smallest, and rows that tie for the largest are all responses. A page of any
+    length is one record, a null html is an empty payload, and a null or empty URL is recorded as
+    ``about:blank``. Other columns are ignored, and no rows give an archive without records.
 
     Args:
         pages: the pages.

@@ -88,7 +88,7 @@ def find_contamination(
     """``doc_id``, the fields of `benchmark_overlap`, and ``clean_text``: the text minus the spans.
 
     Each row gives one row, also if its id is null or repeated, and a null text stays null. Other
-    columns are ignored.
+    columns are ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
     overlap = benchmark_overlap("text", benchmark, window, shard_bytes)
     return (
@@ -104,7 +104,10 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """The whole rows whose ``text``, null included, holds no window of the ``benchmark``."""
+    """The whole rows whose ``text``, null included, holds no window of the ``benchmark``.
+
+    Repeated rows stay or go together. All other columns pass unread, whatever their names.
+    """
     return docs.where(benchmark_overlap("text", benchmark, window, shard_bytes)["n_hit"] == 0)
 
 

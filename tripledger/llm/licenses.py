@@ -39,8 +39,9 @@ def scan_licenses(
     its most similar template, if that reaches the ``threshold``. A document's matches rank by the
     bigrams shared, so that a full licence outranks a passing remark; ties go to the first name.
 
-    Each row gives one row, also if its id is null or repeated. A null or empty text states no
-    licence, and a template of under two words matches nothing. Other columns are ignored.
+    Each row gives one row, also if its id is null or repeated, and no rows give none. A text of any
+    length is scanned whole, and a null or empty one states no licence. A template of under two
+    words matches nothing. Other columns are ignored.
 
     Returns:
         ``doc_id``; the best match's ``license`` and ``dice``, both null if there is none; and all

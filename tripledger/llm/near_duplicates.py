@@ -36,7 +36,8 @@ def near_duplicate_groups(
 
     Each row is judged by its own text and gives one result row, also if its id is null or repeated.
     A null id names a group only if it has no other. A null or wordless text is linked with nothing.
-    Other columns are ignored, and no rows give no rows.
+    Texts of any length are compared whole, and a pair right at the threshold is linked. Other
+    columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, true if the two ids agree.
@@ -55,6 +56,7 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each of the `near_duplicate_groups`: that with the least id.
 
     Among equal ids a hash of the text decides, and of rows equal in id and text any one stays.
+    All other columns pass unread, whatever their names and values.
     """
     contested = staged(
         _with_keepers(docs, minhash, block_bytes)

@@ -69,5 +69,9 @@ def quality_score(text: Column | str, model: ByteConvNet) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, model: ByteConvNet, least_score: float) -> DataFrame:
-    """The whole rows of ``docs``, repeats included, whose ``text`` scores at least so much."""
+    """The whole rows of ``docs`` whose ``text`` scores ``least_score`` or more.
+
+    Each row is judged alone, so repeats stay or go together, and no rows give no rows. All other
+    columns pass unread, whatever their names and values.
+    """
     return docs.where(quality_score("text", model) >= least_score)

@@ -105,8 +105,8 @@ def write_token_files(
     """Write the ids of the ``doc_id, text`` rows to a new ``folder``, in ascending id order.
 
     Every row is written. Null ids come last, and rows with equal ids are ordered by a hash of their
-    text. A null or empty text is just the end id. Other columns are ignored, and no rows give a
-    manifest without files.
+    text. A null or empty text is just the end id, and a text of any length lies whole in one file.
+    Other columns are ignored, and no rows give a manifest without files.
 
     Args:
         docs: the documents.

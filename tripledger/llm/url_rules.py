@@ -87,8 +87,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#`` and has A-Z in lower case. The
     path follows, up to a ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``.
-    Among equally long rules a block wins, then the first pattern. Each row gives one row, also if
-    its id is null or repeated, and other columns are ignored.
+    Among equally long rules a block wins, then the first pattern. Each row gives one row, however
+    long its URL and also if its id is null or repeated; no rows give none. Other columns are
+    ignored.
 
     Returns:
         ``page_id``, ``host``, ``path``, the deciding ``rule`` or null, and the ``verdict``.
