@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tripledger.filesystem import create_scratch
 from tripledger.runtime import shared_folder, together
 
 
@@ -29,6 +30,11 @@ def test_a_local_session_gets_a_folder_of_its_own():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        create_scratch(spark, str(tmp_path))
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -45,6 +45,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def create_scratch(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that goes again, with its content, when the application ends.
+
+    Raises:
+        FileExistsError: if ``folder`` exists, so that nothing but this run's own files can go.
+    """
+    system, path = _resolve(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger import filesystem
+
 T = TypeVar("T")
 
 # Actions that one job submits to Spark at the same time.
@@ -62,9 +64,11 @@ def staged(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as a table, so that Spark knows the true size of ``rows``.
 
     A join with them is then a broadcast if they are small enough, and a shuffle if they are not.
+    The table lasts as long as the application.
     """
     folder = run_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    filesystem.create_scratch(rows.sparkSession, folder)
+    rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
