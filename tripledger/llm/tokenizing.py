@@ -16,6 +16,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,7 +28,7 @@ from tripledger.task_files import ship_by_value
 TOKEN_ID = np.dtype("<u4")
 
 # Bytes of text that a task encodes at a time.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 # A worker forgets the later half of its words once they have more ids than this.
 _REMEMBERED_IDS = 8_000_000
@@ -109,15 +110,22 @@ class WordEncoder:
             # Frequent words turn up early, so the earlier half is the one worth keeping.
             self._words = self._words[: len(self._words) // 2]
             self._ids = self._ids.take(np.arange(len(self._words)))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = self._ask_library(coded.dictionary[known:])
-        self._words = coded.dictionary
+        # Hashing the few distinct words at hand takes far less memory than hashing all known ones.
+        coded = words.dictionary_encode()
+        recurring = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new_words = coded.dictionary.take(unknown)
+        new = self._ask_library(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate([self._ids.values, new.values]),
             np.concatenate([self._ids.bounds, self._ids.bounds[-1] + new.bounds[1:]]),
         )
-        return coded.indices.to_numpy()[known:]
+        return places[coded.indices.to_numpy()]
 
     def _ask_library(self, texts: pa.Array) -> Ragged:
         ids, lengths = [np.empty(0, TOKEN_ID)], []
