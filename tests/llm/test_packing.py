@@ -93,6 +93,11 @@ def test_the_order_in_which_rows_reach_a_task_changes_nothing(spark, tokenizer):
     assert one == other
 
 
+def test_sequence_ids_stay_unique_when_one_task_reads_several_partitions(spark, tokenizer):
+    sequences = pack_sequences(documents(spark, [(n, "a") for n in range(30)]), tokenizer, 2)
+    assert len({row.sequence_id for row in sequences.coalesce(1).collect()}) == 30
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     assert unpack_pieces(pack_sequences(documents(spark, []), tokenizer, 64)).collect() == []
 

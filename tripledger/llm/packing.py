@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, count
+from itertools import batched, chain, count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -111,14 +110,17 @@ def pack_sequences(
         raise ValueError("capacity and open_bins must be positive.")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        closed = best_fit(_cut_documents(batches, tokenizer, capacity), capacity, open_bins)
-        sequences = map(_sequence, count(TaskContext.get().partitionId() << 32), closed)
+        if (first := next(batches, None)) is None:
+            return
+        pieces = _cut_documents(chain([first], batches), tokenizer, capacity)
+        sequence_ids = count(first["part"][0].as_py() << 32)
+        sequences = map(_sequence, sequence_ids, best_fit(pieces, capacity, open_bins))
         for rows in batched(sequences, max(_BATCH_TOKENS // capacity, 1)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SEQUENCES)))
 
     # In a fixed order, a task that is run again builds the very same sequences.
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     )
