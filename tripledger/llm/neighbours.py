@@ -49,7 +49,7 @@ def nearest_neighbours(
         ``query_id``; ``rank`` from 1, ties going to the smaller id; ``vec_id``; and ``score``, the
         exact distance.
     """
-    vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
+    vectors = staged(_usable(vectors))
     cells = _fit_cells(vectors, search, shard_rows, sample_rows)
 
     @F.arrow_udf("long")
@@ -67,7 +67,8 @@ def nearest_neighbours(
     own_part = F.expr("pmod(xxhash64(vec_id), parts)")
     shards = lookup_narrow(vectors, parts, ["cell"]).withColumn("part", own_part)
 
-    queries = queries.withColumn("home", cell_of("vector"))
+    # Both searches must agree on the home of a query that lies right on a cut.
+    queries = staged(_usable(queries).withColumn("home", cell_of("vector")))
     at_home = lookup_narrow(queries.withColumnRenamed("home", "cell"), parts, ["cell"])
     at_home = at_home.withColumns({"part": own_part, "radius": F.lit(float("inf"))})
     first = staged(_search_shards(shards, at_home, search, shard_rows))
@@ -75,11 +76,11 @@ def nearest_neighbours(
     radii = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.expr(f"IF(count(*) = {search.k}, max(score), NULL) AS radius")
     )
-    nearby = (
+    nearby = staged(
         queries.join(radii, "vec_id", "left")
         .fillna({"radius": float("inf")})
-        .withColumn("cell", F.explode(cells_within("vector", "radius")))
-    )
+        .withColumn("cells", cells_within("vector", "radius"))
+    ).withColumn("cell", F.explode("cells"))
     elsewhere = (
         lookup_narrow(nearby, parts, ["cell"])
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
