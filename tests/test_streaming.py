@@ -13,7 +13,6 @@ from tests import making
 from tests.comparing import assert_matches_sql
 from tests.stopping import stop_after_commit, stop_before_commit
 from tripledger.feeds import CARD, FEEDS, HOTEL_EXPENSE
-from tripledger.journals.postings import union_legs
 from tripledger.ledger.incremental import post_increment, stored_journal
 from tripledger.operators.rows import id_ranges
 from tripledger.plans import streams_sql
@@ -57,8 +56,7 @@ def test_hotel_totals_go_by_line_order_not_arrival(halves, awkward_dir, tmp_path
     job = partial(journals.post_hotel_stream, feed=HOTEL_EXPENSE)
     store = run_with_stops(job, [halves("hotel_expense_lines")[::-1]], str(tmp_path))
     expected = only("hotel_expense", streams_sql.STREAM_HOTEL_JOURNALS)
-    stored = union_legs(store.read("totals"), store.read("details"))
-    assert_matches_sql(stored, expected, awkward_dir)
+    assert_matches_sql(journals.streamed_journal(store), expected, awkward_dir)
 
 
 def test_a_late_first_line_corrects_the_card_payable(halves, awkward_dir, tmp_path):

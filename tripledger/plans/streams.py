@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.feeds import CARD, FEEDS, HOTEL_FEEDS, Feed
-from tripledger.ledger.incremental import stored_journal
 from tripledger.operators.columns import select_columns
 from tripledger.operators.rows import id_ranges, stack
 from tripledger.runtime import run_folder, together
@@ -53,7 +52,7 @@ def stream_hotel_journals(
         lines = _portions(spark, data_dir, feed, list(feed.headers))
         job = partial(journals.post_hotel_stream, feed=feed, folder=folder)
         backfill(job, [lines], f"{folder}/deliveries")
-        return stored_journal(Store(spark, folder))
+        return journals.streamed_journal(Store(spark, folder))
 
     return stack(together(spark, *[partial(post, feed) for feed in HOTEL_FEEDS]))
 

@@ -15,7 +15,7 @@ from tripledger.functions.aggregates import total
 from tripledger.journals.activity import last_mode
 from tripledger.journals.card import card_detail, payable_amount
 from tripledger.journals.combined import ledger
-from tripledger.journals.postings import DETAIL
+from tripledger.journals.postings import DETAIL, union_legs
 from tripledger.operators.ordering import LINE_ORDER, MAX, with_preceding
 from tripledger.operators.rows import stack
 from tripledger.runtime import cached, together
@@ -42,6 +42,11 @@ def post_hotel_stream(lines: DataFrame, feed: Feed, folder: str) -> DataStreamWr
     return into_store(ledger({feed: lines}), folder, write, "update")
 
 
+def streamed_journal(store: Store) -> DataFrame:
+    """All postings that `post_hotel_stream` has stored."""
+    return union_legs(store.read("totals"), store.read("details"))
+
+
 def total_card_stream(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the payable and VAT of each card invoice in ``invoices``; lines come in any order.
 
