@@ -27,6 +27,9 @@ BLOCK_BYTES = 4 << 20
 # Every member counts as at least this many bytes, which also bounds the members of a block.
 _LEAST_BYTES = 4 << 10
 
+# The block that a member belongs to.
+_HOME = "pmod(xxhash64(node), coalesce(blocks, 1))"
+
 
 def link_within_groups(
     members: DataFrame, compare: Comparison, block_bytes: int = BLOCK_BYTES
@@ -46,35 +49,32 @@ def link_within_groups(
         .agg(F.expr(f"{blocks} AS blocks"), F.expr("max_by(node, typicality) AS pivot"))
         .where("blocks > 1")
     )
-    placed = lookup_narrow(members, large_groups, ["group"], "left").withColumn(
-        "home", F.expr("pmod(xxhash64(node), coalesce(blocks, 1))")
-    )
-    own_blocks = placed.selectExpr(
+    own_blocks = lookup_narrow(members, large_groups, ["group"], "left").selectExpr(
         "group",
-        "explode(IF(node <=> pivot, sequence(0, blocks - 1), array(home))) AS block",
+        f"explode(IF(node <=> pivot, sequence(0, blocks - 1), array({_HOME}))) AS block",
         *("node", "content", "pivot", "node AS side"),
     )
     reached = staged(_search(own_blocks, ["block"], compare))
-    strays = reached.where("leader <> pivot").select("group", "node")
-    if strays.count():
-        stray_members = lookup_narrow(placed, strays, ["group", "node"], "left_semi")
-        stray_blocks = stray_members.groupBy("group").agg(F.expr(f"{blocks} AS stray_blocks"))
-        meetings = _meetings(stray_members, placed, staged(stray_blocks))
+    unreached = reached.where("leader <> pivot").select("group", "node")
+    if unreached.count():
+        strays = staged(lookup_narrow(members, unreached, ["group", "node"], "left_semi"))
+        stray_blocks = strays.groupBy("group").agg(F.expr(f"{blocks} AS stray_blocks"))
+        meetings = _meetings(strays, members, staged(stray_blocks.join(large_groups, "group")))
         reached = reached.unionByName(_search(meetings, ["block", "stray_block"], compare))
     return reached.where("node <> leader").select("node", "leader")
 
 
-def _meetings(strays: DataFrame, placed: DataFrame, stray_blocks: DataFrame) -> DataFrame:
+def _meetings(strays: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """Bring each block of strays together with each block of its group."""
-    visitors = lookup_narrow(strays, stray_blocks, ["group"]).selectExpr(
+    visitors = lookup_narrow(strays, groups, ["group"]).selectExpr(
         "group",
-        "explode(array_remove(sequence(0, blocks - 1), home)) AS block",
+        f"explode(array_remove(sequence(0, blocks - 1), {_HOME})) AS block",
         "pmod(xxhash64(group, node), stray_blocks) AS stray_block",
         *("node", "content", "pivot", "0L AS side"),
     )
-    residents = lookup_narrow(placed, stray_blocks, ["group"]).selectExpr(
+    residents = lookup_narrow(members, groups, ["group"]).selectExpr(
         "group",
-        "home AS block",
+        f"{_HOME} AS block",
         "explode(sequence(0, stray_blocks - 1)) AS stray_block",
         *("node", "content", "pivot", "1L AS side"),
     )
