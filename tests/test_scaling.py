@@ -83,6 +83,19 @@ def test_the_cells_of_one_large_file_are_split_by_several_tasks(spark):
         assert largest_task_share(records.withColumn("task", F.spark_partition_id())) < 0.55
 
 
+def test_a_column_is_kept_whichever_task_holds_its_only_value(cluster_like):
+    text = "Name;NA;Klasse;Reiseziel\n" + "Roe;;null\n" * 12_000 + "Doe;x;;N/A\n"
+    files = making.files(cluster_like, making.file(1, text), making.file(2, "Name;Klasse\n;NaN"))
+    cleaned = clean_statements(parse_files(files)).where("record_no IN (0, 1, 12001)")
+    assert sorted(map(tuple, cleaned.collect())) == [
+        (1, 0, ["Name", "NA"]),
+        (1, 1, ["Roe", None]),
+        (1, 12_001, ["Doe", "x"]),
+        (2, 0, []),
+        (2, 1, []),
+    ]
+
+
 def test_a_spread_deals_one_hot_charge_over_tasks_and_repeats_no_pair(cluster_like):
     charges = [{"traveller_name": "Roe", "travel_date": "1.1.2025", "gross_bc": "9"}] * 100
     feeds = (making.lines(cluster_like, feed, *charges) for feed in (HOTEL_INVOICE, HOTEL_EXPENSE))

@@ -9,7 +9,7 @@ from tripledger.headers import ENGLISH_NAMES
 from tripledger.intake.checks import english_headers
 from tripledger.operators.rows import lookup
 from tripledger.sinks.workbooks import Sheet, write_workbooks
-from tripledger.sources.records import file_records
+from tripledger.sources.records import numbered_cells, unless_missing
 
 CLEAN_SHEET = "Sheet1"
 
@@ -24,10 +24,11 @@ def clean_statements(parsed: DataFrame) -> DataFrame:
     Record 0 holds the names of the kept columns. Files without records give no rows. ``parsed`` is
     read more than once, so it should be cached.
     """
-    records = file_records(parsed)
-    filled = "array_compact(transform(cells, (cell, place) -> IF(cell IS NULL, NULL, place)))"
+    records = numbered_cells(parsed, ["file_id"])
+    # Exploded cells are tested in generated code, whereas a lambda over the array is interpreted.
     kept = (
-        records.selectExpr("file_id", f"explode_outer({filled}) AS place")
+        records.selectExpr("file_id", "posexplode_outer(cells) AS (place, cell)")
+        .selectExpr("file_id", f"IF({unless_missing('cell')} IS NULL, NULL, place) AS place")
         .distinct()
         .groupBy("file_id")
         .agg(F.expr("sort_array(collect_list(place)) AS kept"))
@@ -35,9 +36,11 @@ def clean_statements(parsed: DataFrame) -> DataFrame:
     names = _with_english_names(parsed.where("size(records) > 0")).selectExpr(
         "file_id", "0 AS record_no", "names AS cells"
     )
+    cell = "get(cells, place)"
+    cells = f"transform(kept, place -> IF(record_no = 0, {cell}, {unless_missing(cell)})) AS cells"
     # As the left side of an outer join, the records are never the side that Spark broadcasts.
     return lookup(names.unionByName(records), kept, ["file_id"], "left").selectExpr(
-        "file_id", "record_no", "transform(kept, place -> cells[place]) AS cells"
+        "file_id", "record_no", cells
     )
 
 
