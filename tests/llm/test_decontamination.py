@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tripledger.llm import queries
+from tripledger.llm import decontamination, queries
 from tripledger.llm.decontamination import drop_contaminated, find_contamination
 from tripledger.llm.fm_index import FmIndex, suffix_array
 
@@ -99,6 +99,26 @@ def test_overlapping_and_touching_occurrences_merge_into_spans_that_are_cut_out(
     ]
 
 
+@pytest.mark.parametrize(("kept_bytes", "reads"), [(1 << 20, 1), (0, 6)])
+def test_a_task_reads_the_benchmark_again_only_if_it_is_too_large_to_keep(
+    spark, monkeypatch, kept_bytes, reads
+):
+    opened, open_file = spark.sparkContext.accumulator(0), decontamination.open_file
+
+    def counting(folder, name):
+        opened.add(1)
+        return open_file(folder, name)
+
+    monkeypatch.setattr(decontamination, "open_file", counting)
+    monkeypatch.setattr(decontamination, "KEPT_BENCHMARK_BYTES", kept_bytes)
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(6)], partitions=1)
+    items = benchmark(spark, [(n, prose(n, 12)) for n in (0, 2, 5)])
+    found = find_contamination(docs, items, shard_bytes=1).select("doc_id", "n_hit")
+
+    assert as_tuples(found) == [(0, 12), (1, 0), (2, 12), (3, 0), (4, 0), (5, 12)]
+    assert opened.value == reads
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1

@@ -2,7 +2,7 @@
 
 Each task builds an FM-index over one shard of its documents at a time and searches it for all
 windows of the benchmark. The documents are never shuffled. The benchmark is streamed from the
-shared folder in blocks, so it need not fit in memory either.
+shared folder in blocks, so it need not fit in memory either; a small one is read once per task.
 
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,21 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tripledger import filesystem
 from tripledger.llm.fm_index import FmIndex
 from tripledger.llm.folders import open_file
-from tripledger.llm.texts import bounds_of, split_words, spread, text_function, text_portions
+from tripledger.llm.texts import (
+    Ragged,
+    bounds_of,
+    split_words,
+    spread,
+    text_function,
+    text_portions,
+)
 from tripledger.runtime import run_folder
 from tripledger.task_files import ship_by_value
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
+# A task keeps a benchmark of up to this size between its shards, and reads a larger one anew.
+KEPT_BENCHMARK_BYTES = 32 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
@@ -69,10 +79,11 @@ def benchmark_overlap(
     folder = filesystem.qualified(spark, run_folder(spark, "benchmark"))
     benchmark.selectExpr("string(item_id)", "text").hint("rebalance").write.parquet(folder)
     files = [name for name in filesystem.list_names(spark, folder) if name.endswith(".parquet")]
+    blocks = _BenchmarkBlocks(folder, files, shard_bytes)
 
     def search_shard(texts: pa.Array) -> pa.Array:
         shard = _Shard(texts)
-        for items in text_portions(_read_batches(folder, files), shard_bytes):
+        for items in blocks:
             shard.mark(items, window)
         return shard.overlaps()
 
@@ -111,10 +122,41 @@ def drop_contaminated(
     return docs.where(benchmark_overlap("text", benchmark, window, shard_bytes)["n_hit"] == 0)
 
 
-def _read_batches(folder: str, files: Iterable[str]) -> Iterator[pa.RecordBatch]:
-    for name in files:
-        with open_file(folder, name) as source:
-            yield from pq.ParquetFile(source).iter_batches(4096, use_threads=False)
+class _Items(NamedTuple):
+    """A block of benchmark items, split into words."""
+
+    ids: pa.Array
+    words: Ragged
+    vocabulary: pa.Array
+
+
+class _BenchmarkBlocks:
+    """The items in some Parquet files, to be gone through once for each shard."""
+
+    def __init__(self, folder: str, files: Sequence[str], block_bytes: int) -> None:
+        self._folder = folder
+        self._files = files
+        self._block_bytes = block_bytes
+        self._kept: list[_Items] | None = None
+
+    def __iter__(self) -> Iterator[_Items]:
+        return self._read() if self._kept is None else iter(self._kept)
+
+    def _read(self) -> Iterator[_Items]:
+        blocks, room = [], KEPT_BENCHMARK_BYTES
+        for batch in text_portions(self._batches(), self._block_bytes):
+            items = _Items(batch["item_id"], *split_words(batch["text"], _SEPARATORS))
+            room -= batch.nbytes
+            if room >= 0:
+                blocks.append(items)
+            yield items
+        if room >= 0:
+            self._kept = blocks
+
+    def _batches(self) -> Iterator[pa.RecordBatch]:
+        for name in self._files:
+            with open_file(self._folder, name) as source:
+                yield from pq.ParquetFile(source).iter_batches(4096, use_threads=False)
 
 
 class _Shard:
@@ -132,12 +174,12 @@ class _Shard:
         self._longest_match = np.zeros(len(symbols), np.int64)
         self._items: dict[int, set[str | None]] = defaultdict(set)
 
-    def mark(self, items: pa.RecordBatch, window: int) -> None:
+    def mark(self, items: _Items, window: int) -> None:
         """Note every occurrence of the windows of some benchmark items."""
-        words, vocabulary = split_words(items["text"], _SEPARATORS)
-        as_symbols = pc.index_in(vocabulary, self._vocabulary).fill_null(self._unknown_word)
+        words = items.words
+        as_symbols = pc.index_in(items.vocabulary, self._vocabulary).fill_null(self._unknown_word)
         windows = np.maximum(words.lengths - window + 1, words.lengths > 0)
-        owners = np.repeat(np.arange(len(items)), windows)
+        owners = np.repeat(np.arange(len(items.ids)), windows)
         lengths = np.minimum(words.lengths, window)[owners]
         first_rows, counts = self._index.search(
             as_symbols.to_numpy()[words.values], spread(words.bounds[:-1], windows), lengths
@@ -148,8 +190,8 @@ class _Shard:
         matches = np.column_stack([first_rows, counts, lengths])[found]
         phrases, phrase_of_match = np.unique(matches, axis=0, return_inverse=True)
         item_ids = [set() for _ in phrases]
-        for phrase, item_id in zip(phrase_of_match, items["item_id"].take(owners[found])):
-            item_ids[phrase].add(item_id.as_py())
+        for phrase, item_id in zip(phrase_of_match, items.ids.take(owners[found]).to_pylist()):
+            item_ids[phrase].add(item_id)
 
         first_rows, counts, lengths = phrases.T
         occurring = np.repeat(np.arange(len(phrases)), counts)
