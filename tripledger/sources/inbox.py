@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger import filesystem
-from tripledger.runtime import checkpointed
+from tripledger.runtime import checkpointed, default_settings
 from tripledger.sources.records import FAULT
 from tripledger.task_files import create_whole, open_location, ship_by_value
 
@@ -40,7 +40,7 @@ REPEATED_ID = "repeated_id"
 _BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 
-# How much is handed to the JVM at a time.
+# How much passes between Python and the JVM at a time.
 _BYTES_PER_BATCH = 8 << 20
 _NAMES_PER_BATCH = 10_000
 
@@ -104,11 +104,14 @@ def deliver_files(files: DataFrame, inbox: str) -> str:
     inbox = filesystem.qualified(files.sparkSession, inbox)
     filesystem.make_folder(files.sparkSession, inbox)
     group = f"pmod(xxhash64(batch_id), {_GROUPS}) AS group"
-    (
-        files.selectExpr(*dict(_IDENTITY), "file_bytes", group)
-        .mapInArrow(partial(_write_files, inbox), "file_id bigint")
-        .write.save(format="noop", mode="append")
-    )
+    # Spark's usual batch of 10,000 rows would here be as many whole files.
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_BATCH)}
+    with default_settings(files.sparkSession, small_batches):
+        (
+            files.selectExpr(*dict(_IDENTITY), "file_bytes", group)
+            .mapInArrow(partial(_write_files, inbox), "file_id bigint")
+            .write.save(format="noop", mode="append")
+        )
     return inbox
 
 

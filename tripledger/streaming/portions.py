@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripledger.runtime import cached
+from tripledger.runtime import cached, default_settings
 from tripledger.sinks.store import Store
 
 # State never expires here, so it is kept on disk and checkpointed by its changes.
@@ -37,11 +36,7 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuer
     defaults, context = dict(_STATE_SETTINGS), spark.sparkContext
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _STARTING, ExitStack() as restore:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
+    with _STARTING, default_settings(spark, defaults):
         return writer.start()
 
 
