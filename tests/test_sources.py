@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward, by_hand, making
 from tests.comparing import assert_same_rows, rows_of
@@ -123,6 +124,26 @@ def test_a_large_statement_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_
     assert in_order(statement) == [(str(number),) for number in range(2000)]
 
 
+def test_as_many_files_as_tasks_get_a_task_each(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "9")
+    for number in range(12):
+        write(tmp_path, f"{number}.csv", "Name\nRoe\n")
+    files = record_runs.match_files(session, [f"{tmp_path}/*.csv"])
+    runs = record_runs.read_runs(files, splittable=False)
+    assert runs.select(F.spark_partition_id()).distinct().count() == 12
+
+
+def test_quoted_empty_cells_are_told_from_other_quotes(spark, tmp_path):
+    path = write(tmp_path, "a.csv", 'A;B;C\n1;"";""\n2;""x;y\n3;"""";""\n4;"a;""";""\n')
+    assert in_order(statements.read_statement(spark, path)) == [
+        ("1", None, None),
+        ("2", "x", "y"),
+        ("3", '"', None),
+        ("4", 'a;"', None),
+    ]
+
+
 def test_each_loader_renames_the_headers_of_its_feed_and_keeps_the_others(spark, tmp_path):
     path = write(tmp_path, "mixed.csv", "Account Code;Action No;Name;Beleg;Other\n1;2;Roe;B1;x\n")
     card = statements.load_card(spark, [path])

@@ -64,10 +64,11 @@ def read_runs(files: DataFrame, splittable: bool) -> DataFrame:
     step = task_bytes if splittable else "size + 1"
     (size,) = files.selectExpr("coalesce(sum(size), 0)").first()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes))
+    # Dealt in turn: with about one piece per task, a hash would give some several and others none.
     return (
         files.selectExpr("*", f"explode(sequence(0L, size, {step})) AS start")
         .selectExpr("*", f"start + {step} AS stop")
-        .repartition(tasks, "file_no", "start")
+        .repartition(tasks)
         .mapInArrow(_read_ranges, from_arrow_schema(_RUNS))
     )
 

@@ -91,9 +91,18 @@ def _ends_in_quote(record: str) -> str:
     return f"{_unquoted_outline(record)} RLIKE r'{_OPENING_QUOTE}'"
 
 
+def _bare(record: str) -> str:
+    """SQL for a record without the quotes that many programs put around an empty cell.
+
+    If that leaves no quote, it has the same cells and can be cut at every separator.
+    """
+    return f"""replace({record}, ';""', ';')"""
+
+
 def cell_count(record: str) -> str:
     """SQL for the number of cells in a record, which is cheaper than splitting it."""
-    return f"""1 + IF(contains({record}, '"'), regexp_count({_unquoted_outline(record)}, ';'),
+    return f"""1 + IF(contains({_bare(record)}, '"'),
+                      regexp_count({_unquoted_outline(record)}, ';'),
                       octet_length({record}) - octet_length(replace({record}, ';')))"""
 
 
@@ -102,9 +111,9 @@ def split_cells(record: str) -> str:
     unquoted = f"""IF(startswith(raw, '"'),
         concat(replace(regexp_extract(raw, r'{_QUOTED_CELL}', 1), '""', '"'),
                regexp_extract(raw, r'{_QUOTED_CELL}', 2)), raw)"""
-    return f"""IF(contains({record}, '"'),
+    return f"""IF(contains({_bare(record)}, '"'),
         transform(regexp_extract_all(concat({record}, ';'), r'{_CELL}', 1), raw -> {unquoted}),
-        split({record}, ';'))"""
+        split({_bare(record)}, ';'))"""
 
 
 def split_records(text: str) -> str:
