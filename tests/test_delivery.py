@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
+
+from tests import making
 from tripledger.sources import inbox
 
 MIB = 1 << 20
@@ -24,3 +29,17 @@ def test_a_task_is_handed_only_a_few_megabytes_of_files_at_a_time(spark, tmp_pat
     sizes = [int(size) for size in (tmp_path / "sizes").read_text().split()]
     assert sum(sizes) == 40 and max(sizes) <= 9
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_files_are_written_without_a_second_copy_of_their_bytes(tmp_path):
+    files = [making.file(number, bytes([number]) * MIB) | {"group": 0} for number in range(8)]
+    batches = iter([pa.RecordBatch.from_pylist(files)])
+    tracemalloc.start()
+    try:
+        list(inbox._write_files(f"file:{tmp_path}", batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < MIB
+    written = [path.read_bytes() for path in sorted(tmp_path.rglob("*.csv"))]
+    assert written == [file["file_bytes"] for file in files]

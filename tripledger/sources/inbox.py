@@ -109,7 +109,7 @@ def deliver_files(files: DataFrame, inbox: str) -> str:
     with default_settings(files.sparkSession, small_batches):
         (
             files.selectExpr(*dict(_IDENTITY), "file_bytes", group)
-            .mapInArrow(partial(_write_files, inbox), "file_id bigint")
+            .mapInArrow(partial(_write_files, inbox), "files bigint")
             .write.save(format="noop", mode="append")
         )
     return inbox
@@ -236,20 +236,21 @@ def _write_files(inbox: str, batches: Batches) -> Batches:
     drafts = f"{root}/_drafts"
     system.create_dir(drafts)
 
-    def write(path: str, content: bytes) -> None:
+    def write(path: str, content: bytes | pa.Buffer) -> None:
         with create_whole(system, path, drafts) as stream:
             stream.write(content)
 
     for batch in batches:
-        for file in batch.to_pylist():
+        for file, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
             feed = quote(file["feed"], safe="")
             folder = f"{root}/feed={feed}/group={file['group']}/batch={file['batch_id']}"
             name = f"{file['file_id']}_{quote(file['file_name'], safe='')}"
             if len(name) > _NAME_LIMIT:
                 name = str(file["file_id"])
                 write(f"{folder}/_{name}.name", file["file_name"].encode())
-            write(f"{folder}/{name}", file["file_bytes"])
-        yield batch.select(["file_id"])
+            write(f"{folder}/{name}", content.as_buffer())
+        # A column of the batch itself would keep all its bytes in memory.
+        yield pa.record_batch({"files": [len(batch)]})
 
 
 ship_by_value(__name__)
