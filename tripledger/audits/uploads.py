@@ -9,6 +9,7 @@ from tripledger.feeds import Feed, FeedLines, of_feed
 from tripledger.functions.aggregates import row_count, total
 from tripledger.operators.ordering import by_id, with_row_number
 from tripledger.operators.rows import lookup
+from tripledger.operators.sieves import candidates
 from tripledger.runtime import checkpointed, staged
 from tripledger.sources.tables import cell_columns, per_feed, received_files, typed_lines
 
@@ -102,8 +103,8 @@ def repeated_lines(feed: Feed, lines: DataFrame) -> DataFrame:
     """
     hashed = lines.withColumn("hash", F.xxhash64(*cell_columns(lines)))
     shared = staged(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    sharing = lookup(hashed, shared, ["hash"], "left_semi").drop("hash")
-    suspects = checkpointed(_packed(feed, sharing))
+    sharing = lookup(candidates(hashed, shared, ["hash"]), shared, ["hash"], "left_semi")
+    suspects = checkpointed(_packed(feed, sharing.drop("hash")))
     originals = suspects.groupBy("cells").agg(
         F.expr("min(line_id) AS original_line_id"),
         F.expr("min_by(file_id, line_id) AS original_file_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tripledger.journals.combined import ledger
 from tripledger.journals.postings import DETAIL, LEGS
 from tripledger.ledger.versions import resent_files
 from tripledger.operators.rows import lookup, stack
+from tripledger.operators.sieves import candidates, sieve, with_certain_label
 from tripledger.runtime import staged, together
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import per_feed
@@ -50,18 +53,12 @@ def release_ledger(tables: FeedLines, uploads: DataFrame, store: Store) -> DataF
     left_out = store.replace(
         "left_out", per_feed(tables, lambda feed, lines: _left_out(feed, lines, superseded))
     )
-    posted = {
-        feed: lines.join(of_feed(left_out, feed), "line_id", "left_anti")
-        for feed, lines in tables.items()
-    }
+    remaining = [partial(_without, tables[feed], of_feed(left_out, feed)) for feed in tables]
+    posted = dict(zip(tables, together(store.spark, *remaining)))
     entries = staged(ledger(posted))
     invoices = store.replace("invoices", _judge(entries, left_out, per_feed(posted, _unreadable)))
 
-    # Wrapped in a struct, a missing invoice number joins like any other.
-    invoice = "struct(feed, invoice_key) AS invoice"
-    judged = lookup(
-        entries.selectExpr("*", invoice), invoices.selectExpr(invoice, "status"), ["invoice"]
-    ).drop("invoice")
+    judged = _with_status(entries, invoices)
     is_released = F.col("status") == RELEASED
     together(
         store.spark,
@@ -76,15 +73,33 @@ def _left_out(feed: Feed, lines: DataFrame, superseded: DataFrame) -> DataFrame:
     files = of_feed(superseded, feed).select("file_id")
     current = lookup(lines, files, ["file_id"], "left_anti").select(lines.columns)
     repeats = staged(repeated_lines(feed, current).select("line_id"))
+    suspects = candidates(lines, repeats, ["line_id"])
     return stack(
         rows.selectExpr("line_id", "file_id", "invoice_no AS invoice_key", f"'{reason}' AS reason")
         for reason, rows in {
             "superseded": lookup(lines, files, ["file_id"], "left_semi"),
-            "repeated": lines.join(repeats, "line_id", "left_semi"),
+            "repeated": suspects.join(repeats, "line_id", "left_semi"),
         }.items()
     )
 
 
+def _without(lines: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The lines that are not ``left_out``. However often they are read, none is shuffled again."""
+    doubtful, clear = sieve(lines, left_out, ["line_id"])
+    return stack([clear, staged(doubtful.join(left_out, "line_id", "left_anti"))])
+
+
+def _with_status(entries: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add its invoice's ``status`` to each entry; only those left in doubt are shuffled, once."""
+    key, statuses = ["feed", "invoice_key"], [RELEASED, *_OBSTACLES]
+    marked = with_certain_label(entries, invoices, key, "status", statuses)
+    # Wrapped in a struct, a missing invoice number joins like any other.
+    invoice = "struct(feed, invoice_key) AS invoice"
+    doubtful = marked.where("status IS NULL").drop("status").selectExpr("*", invoice)
+    joined = lookup(doubtful, invoices.selectExpr(invoice, "status"), ["invoice"]).drop("invoice")
+    return stack([marked.where("status IS NOT NULL"), staged(joined)])
+
+
 def _unreadable(feed: Feed, lines: DataFrame) -> DataFrame:
     return lines_with_unreadable_cells(feed, lines, FATAL_KINDS).selectExpr(
         "invoice_no AS invoice_key", "array_contains(reasons.fatal, true) AS unreadable"

@@ -19,15 +19,22 @@ _BITS_PER_KEY = 7
 _FEWEST_WORDS = 1024
 
 
-def _with_bits(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
-    columns = ", ".join(key)
+def word_of(key: Sequence[str], words: int) -> str:
+    """SQL for the number of the word that holds a key."""
+    return f"pmod(xxhash64('word', {', '.join(key)}), {words}L)"
+
+
+def bits_of(key: Sequence[str], draws: int = _BITS_PER_KEY) -> str:
+    """SQL for the bits that a key sets in its word."""
     bits = " | ".join(
-        f"shiftleft(1L, int(shiftright(xxhash64('bits', {columns}), {6 * draw}) & 63))"
-        for draw in range(_BITS_PER_KEY)
-    )
-    return rows.selectExpr(
-        "*", f"pmod(xxhash64('word', {columns}), {words}L) AS word_no", f"{bits} AS key_bits"
+        f"shiftleft(1L, int(shiftright(xxhash64('bits', {', '.join(key)}), {6 * draw}) & 63))"
+        for draw in range(draws)
     )
+    return f"({bits})"
+
+
+def _with_bits(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+    return rows.selectExpr("*", f"{word_of(key, words)} AS word_no", f"{bits_of(key)} AS key_bits")
 
 
 def words_for(key_count: int) -> int:
