@@ -1,12 +1,18 @@
 """Counting each card item's gross once on a stream whose lines come in any order.
 
-The first line of every item is kept in keyed state, so a portion touches only its own items however
-long the history is. Items whose numbers differ only in the last two characters share a key: an
-ordinary invoice is then one small group, and even the largest is many groups of about a hundred.
+The first line of every item is kept in keyed state. Items whose numbers differ only in the last two
+characters form a group: an ordinary invoice is then one small group, and even the largest is many
+groups of about a hundred.
+
+Handing a key's state to Python costs far more than counting a group, so groups are hashed into
+buckets that share a key. A portion loads only the buckets of its own groups, and unpacks only those
+groups; the others in a bucket stay packed as text.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -16,26 +22,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tripledger.functions.reading import TOTAL_TYPE
+from tripledger.functions.reading import TOTAL_TYPE, UNITS
 from tripledger.task_files import ship_by_value
 
+# With a hundred million items, a bucket holds about twelve thousand.
+BUCKETS = 8192
+
+# A line as it is counted: two columns that name its group, then its item.
+_LINE = ("invoice_key", "item_group", "item_no", "line_id", "units")
+_STATE = "groups array<struct<invoice_key: string, item_group: string, items: string>>"
+
 
-def item_changes(lines: DataFrame) -> DataFrame:
+def item_changes(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """What each portion of ``invoice_key, item_no, line_id, gross`` rows adds to its invoices.
 
     Returns:
         Rows of ``invoice_key``, the ``item_count`` of new items, and the change in ``gross``. If an
         item's first line arrives late, that swaps the gross counted so far for the right one.
     """
-    lines = lines.selectExpr("invoice_key", "item_no", "line_id", "coalesce(gross, 0) AS gross")
+    units = f"bigint(coalesce(gross, 0) * {UNITS}) AS units"
+    lines = lines.selectExpr("invoice_key", "item_no", "line_id", units)
     return (
         lines.mapInArrow(_first_lines, lines.schema)
         .selectExpr("*", "left(item_no, length(item_no) - 2) AS item_group")
-        .groupBy("invoice_key", "item_group")
+        .selectExpr("*", f"pmod(xxhash64(invoice_key, item_group), {buckets}) AS bucket")
+        .groupBy("bucket")
         .applyInPandasWithState(
             _count_once,
             outputStructType=f"invoice_key string, item_count long, gross {TOTAL_TYPE}",
-            stateStructType=f"items array<struct<no: string, line_id: long, gross: {TOTAL_TYPE}>>",
+            stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -50,20 +65,28 @@ def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pc.is_in(batch["line_id"], firsts.combine_chunks()))
 
 
-def _count_once(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    before = {no: (line_id, gross) for no, line_id, gross in state.get[0]} if state.exists else {}
-    now = dict(before)
+def _count_once(_bucket: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    arrived = defaultdict(list)
     for part in parts:
-        for no, *line in zip(part["item_no"], part["line_id"], part["gross"]):
-            now[no] = min(tuple(line), now.get(no, tuple(line)))
-    if now != before:
-        state.update(([(no, *line) for no, line in now.items()],))
-        change = (key[0], len(now) - len(before), _gross(now) - _gross(before))
-        yield pd.DataFrame([change], columns=["invoice_key", "item_count", "gross"])
+        for line in zip(*(part[name].tolist() for name in _LINE)):
+            arrived[line[:2]].append(line[2:])
+    groups = {tuple(name): items for *name, items in state.get[0]} if state.exists else {}
+    changes = []
+    for name, lines in arrived.items():
+        before = {item[0]: tuple(item) for item in json.loads(groups.get(name, "[]"))}
+        now = dict(before)
+        for line in lines:
+            now[line[0]] = min(line, now.get(line[0], line))
+        if now != before:
+            groups[name] = json.dumps(list(now.values()), separators=(",", ":"))
+            changes.append((name[0], len(now) - len(before), _gross(now) - _gross(before)))
+    if changes:
+        state.update(([(*name, items) for name, items in groups.items()],))
+        yield pd.DataFrame(changes, columns=["invoice_key", "item_count", "gross"])
 
 
 def _gross(items: dict) -> Decimal:
-    return sum((gross for _, gross in items.values()), Decimal(0))
+    return Decimal(sum(units for _, _, units in items.values())) / UNITS
 
 
 ship_by_value(__name__)

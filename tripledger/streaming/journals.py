@@ -21,7 +21,7 @@ from tripledger.operators.rows import stack
 from tripledger.runtime import cached, together
 from tripledger.sinks.store import Store
 from tripledger.sources.tables import typed_lines
-from tripledger.streaming.items import item_changes
+from tripledger.streaming.items import BUCKETS, item_changes
 from tripledger.streaming.portions import into_store, upsert_into_store
 
 
@@ -47,15 +47,16 @@ def streamed_journal(store: Store) -> DataFrame:
     return union_legs(store.read("totals"), store.read("details"))
 
 
-def total_card_stream(lines: DataFrame, folder: str) -> DataStreamWriter:
+def total_card_stream(lines: DataFrame, folder: str, buckets: int = BUCKETS) -> DataStreamWriter:
     """Keep the payable and VAT of each card invoice in ``invoices``; lines come in any order.
 
-    Items and totals are keyed state, so a portion reads nothing of the invoices that it lacks.
+    Totals are state keyed by invoice, and items are state in ``buckets``; see `item_changes`. Allow
+    one bucket per ten thousand items or so. Their number must not change between restarts.
     """
     fields = ("invoice_key", "item_no", "line_id", "gross", "vat")
     typed = typed_lines({CARD: lines}, *fields).where("invoice_key IS NOT NULL")
     invoices = (
-        stack([typed.select("invoice_key", "line_id", "vat"), item_changes(typed)])
+        stack([typed.select("invoice_key", "line_id", "vat"), item_changes(typed, buckets)])
         .groupBy("invoice_key")
         .agg(
             F.expr("count(line_id) AS lines"),
