@@ -15,6 +15,7 @@ from tripledger.journals.card import post_card_lines
 from tripledger.journals.combined import feed_details, feed_totals, ledger, with_posting_date
 from tripledger.journals.postings import DETAIL, union_legs
 from tripledger.operators.rows import lookup, stack
+from tripledger.operators.sieves import candidates
 from tripledger.runtime import staged, together
 from tripledger.sinks.store import Store, changes_between
 from tripledger.sources.tables import per_feed, typed_lines
@@ -64,18 +65,23 @@ def _changes(feed: Feed, stored: DataFrame, current: DataFrame, moving: DataFram
         lambda: staged(_recoded(details, current) if is_card else moving.select("line_id")),
         lambda: staged(moving.select("invoice_no").distinct()),
     )
-    reposted = current.join(lines, "line_id")
+    reposted = candidates(current, lines, ["line_id"]).join(lines, "line_id")
     new_details = post_card_lines(reposted, feed) if is_card else feed_details(feed, reposted)
-    new_totals = feed_totals(feed, lookup(current, invoices, ["invoice_no"], "left_semi"))
+    new_totals = feed_totals(feed, _among(current, invoices, "invoice_no"))
 
     affected = union_legs(
-        totals.join(invoices.toDF("invoice_key"), "invoice_key", "left_semi"),
-        details.join(lines, "line_id", "left_semi"),
+        _among(totals, invoices.toDF("invoice_key"), "invoice_key"),
+        _among(details, lines, "line_id"),
     )
     wanted = with_posting_date(feed, union_legs(new_totals, new_details))
     return changes_between(affected, wanted, _POSTING_KEY)
 
 
+def _among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``table``; few of the others are shuffled."""
+    return lookup(candidates(rows, table, [key]), table, [key], "left_semi")
+
+
 def _recoded(details: DataFrame, current: DataFrame) -> DataFrame:
     """The card lines that enter, leave or get another activity, with the activity they now have."""
     before = details.selectExpr("line_id", "struct(activity_code) AS before")

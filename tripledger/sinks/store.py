@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tripledger import filesystem
 from tripledger.operators.rows import join_with_nulls, stack
+from tripledger.operators.sieves import sieve
 from tripledger.sinks.tables import read_table, write_table
 
 # An optional boolean column of the rows given to `Store.upsert`: true removes the row's key.
@@ -190,10 +191,11 @@ class Store:
         rows = self._scan(table, [base])
         if upserts:
             changes = self._scan(table, upserts)
-            untouched = join_with_nulls(rows, changes.select(*table.key), table.key, "left_anti")
+            doubtful, clear = sieve(rows, changes, table.key)
+            cleared = join_with_nulls(doubtful, changes.select(*table.key), table.key, "left_anti")
             if len(upserts) > 1:
                 changes = _latest(changes, table.key)
-            rows = untouched.unionByName(changes)
+            rows = stack([clear, cleared, changes])
         return rows.where(f"NOT {DELETED}").drop(DELETED, "_step")
 
 
