@@ -14,6 +14,9 @@ from tripledger.operators.rows import dedup_first, lookup
 from tripledger.runtime import checkpointed
 from tripledger.sources.tables import typed_lines
 
+# A period is so many times as long as charges may be apart, so few lines reach into a second one.
+_PERIOD_FACTOR = 16
+
 
 def _charges(feed: Feed, lines: DataFrame, id_name: str) -> DataFrame:
     return (
@@ -28,17 +31,25 @@ def double_billing(
 ) -> DataFrame:
     """The hotel charges found on both feeds: same traveller, same gross, nearly the same day.
 
-    Each expense line is offered for every day that it could match, so this is an equality join
-    which meets only the pairs it returns. It accepts two streams as well as two tables.
+    Lines meet by traveller, gross and a short period of days. An expense line is offered for each
+    period that it could match: mostly one, and never more than two. It accepts two streams as well
+    as two tables.
 
     With a ``spread``, the lines of one key meet on a square grid of that size: an invoice line
     fills one row of it and an expense line one column, so each pair still meets exactly once.
     """
-    invoiced = _charges(HOTEL_INVOICE, invoice_lines, "invoice_line_id")
+    period_days = max(_PERIOD_FACTOR * max_days_apart, 1)
+    earliest, own, latest = (
+        f"floor((unix_date(travel_date) + {days}) / {period_days})"
+        for days in (-max_days_apart, 0, max_days_apart)
+    )
+    invoiced = _charges(HOTEL_INVOICE, invoice_lines, "invoice_line_id").selectExpr(
+        "*", f"{own} AS period"
+    )
     claimed = (
         _charges(HOTEL_EXPENSE, expense_lines, "expense_line_id")
-        .selectExpr("*", f"explode(sequence(-{max_days_apart}, {max_days_apart})) AS days_apart")
-        .withColumn("travel_date", F.date_sub("travel_date", "days_apart"))
+        .selectExpr("*", f"explode(sequence({earliest}, {latest})) AS period")
+        .withColumnRenamed("travel_date", "claimed_date")
     )
     every = f"explode(sequence(0L, {spread - 1}))"
     invoiced = invoiced.selectExpr(
@@ -47,9 +58,12 @@ def double_billing(
     claimed = claimed.selectExpr(
         "*", f"pmod(xxhash64(expense_line_id), {spread}) AS grid_column", f"{every} AS grid_row"
     )
-    keys = ["traveller", "gross", "travel_date", "grid_row", "grid_column"]
-    return invoiced.join(claimed, keys).selectExpr(
-        "invoice_line_id", "expense_line_id", "traveller", "gross", "days_apart"
+    keys = ["traveller", "gross", "period", "grid_row", "grid_column"]
+    return (
+        invoiced.join(claimed, keys)
+        .withColumn("days_apart", F.datediff("claimed_date", "travel_date"))
+        .where(f"abs(days_apart) <= {max_days_apart}")
+        .select("invoice_line_id", "expense_line_id", "traveller", "gross", "days_apart")
     )
 
 
